@@ -19,6 +19,16 @@ FIELD_PATTERNS = {
     "timestamp_ntz": r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}",
 }
 
+# Narrower forms that are sure to be in range and in the calendar. Nearly all real fields have them.
+_SURE_DAY = r"(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30))"
+SURE_PATTERNS = {
+    "int": r"-?[0-9]{1,9}",
+    "bigint": r"-?[0-9]{1,18}",
+    "boolean": r"true|false",
+    "timestamp_ntz": rf"2[0-9]{{3}}-{_SURE_DAY} (?:[01][0-9]|2[0-3])(?::[0-5][0-9]){{2}}\.[0-9]{{3}}",
+    "string": r"[^,]+",
+}
+
 
 def parse_field(text: Column, type_name: str) -> Column:
     """The field's value, or null if it is empty, missing or not of that type."""
@@ -36,6 +46,12 @@ def split_fields(line: Column) -> Column:
     return F.explode(F.array(F.split(line, ",")))
 
 
+def surely_fits(line: Column, schema: StructType) -> Column:
+    """A quick test that only well-formed unquoted lines pass, though not all of them do."""
+    fields = (f"(?:{SURE_PATTERNS[column.dataType.simpleString()]})?+" for column in schema)
+    return line.rlike(rf"\A{','.join(fields)}\z")
+
+
 def is_data_line(line: Column, schema: StructType) -> Column:
     """Whether the line is neither the schema's header nor blank."""
     return (line != ",".join(schema.names)) & (F.trim(line) != "")

@@ -12,6 +12,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillhouse.functions.clock import date_of
 from tillhouse.functions.metrics import is_cancel
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.operators.cleaning import (
@@ -23,11 +24,15 @@ from tillhouse.operators.cleaning import (
     unflagged_silver,
 )
 from tillhouse.operators.quality import QualityError, acceptance_checks
-from tillhouse.session import cached
+from tillhouse.session import cached, concurrently
 from tillhouse.sources.versioned import Slice, Snapshot, VersionedTable, slices_near
 
 log = logging.getLogger(__name__)
 
+# Each task writes a file for every day that it meets. Beyond so many days a shuffle is the lesser
+# evil; below, the rows are written straight from the tasks that deduplicated them.
+MAX_DAYS_UNGROUPED = 4
+
 
 @dataclass(frozen=True)
 class MergeReport:
@@ -40,29 +45,28 @@ class MergeReport:
 
 
 def merge(
-    silver: VersionedTable, raw: DataFrame, stores: DataFrame, **summary: object
+    silver: VersionedTable, raw: DataFrame, stores: DataFrame, apply_cancels: bool = True
 ) -> MergeReport:
     """Insert the operations of ``raw`` that are not stored yet and apply its cancels.
 
-    A cancel whose sale is neither stored nor in ``raw`` is forgotten. To feed the table piece by
-    piece, use ``merge_increment``.
+    Much of ``raw`` may be stored already, so a narrow pass finds the new ids first, and only their
+    rows are carried at full width. Without ``apply_cancels`` the merge ends after the inserts, and
+    the next one sets the flags. A cancel whose sale is neither stored nor in ``raw`` is forgotten:
+    to feed the table piece by piece, use ``merge_increment``.
     """
     base = silver.snapshot()
     nearby = slices_near(base.slices, ids_named_by(raw))
-    if not nearby:
-        added = _stage(silver, fold_cancels(clean_rows(raw, stores)))
-        return _commit(silver, base, added, set(), summary)
-    unstored = _not_in(clean_rows(raw, stores), silver.read_slices(nearby))
-    cancelled = cancelled_ids(clean_rows(raw, stores, CANCEL_COLUMNS))
-    return _upsert(silver, base, nearby, unstored, cancelled, summary)
-
+    if not nearby and apply_cancels:
+        return _commit(silver, base, _stage_from_scratch(silver, raw, stores), set())
 
-def insert_unflagged(silver: VersionedTable, raw: DataFrame, stores: DataFrame) -> MergeReport:
-    """Only the insert step of ``merge``. The next merge of the same rows applies the cancels."""
-    base = silver.snapshot()
-    stored = silver.read_slices(slices_near(base.slices, raw.select("event_id")))
-    added = _stage(silver, unflagged_silver(_not_in(clean_rows(raw, stores), stored)))
-    return _commit(silver, base, added, set(), {})
+    keys = clean_rows(raw, stores, ["event_ts", *CANCEL_COLUMNS])
+    stored = silver.read_slices(nearby).select(F.col("event_id").alias("stored_id"))
+    is_stored = (F.col("event_id") == F.col("stored_id")) & ~is_cancel()
+    with cached(keys.join(stored, is_stored, "left_anti")) as pending:
+        new = clean_rows(raw, stores).join(pending.where(~is_cancel()), "event_id", "left_semi")
+        cancelled = cancelled_ids(pending.where(F.lit(apply_cancels)))
+        added, stale = _stage_changes(silver, nearby, new, _days(pending), cancelled)
+    return _commit(silver, base, added, stale)
 
 
 def merge_increment(
@@ -77,15 +81,21 @@ def merge_increment(
     silver, ledger = house.silver, house.cancel_ledger
     base, ledger_base = silver.snapshot(), ledger.snapshot()
     nearby = slices_near(base.slices | ledger_base.slices, ids_named_by(batch))
-    stored = silver.read_slices(nearby & base.slices).select("event_id")
     earlier_cancels = ledger.read_slices(nearby & ledger_base.slices)
+    stored_ids = silver.read_slices(nearby & base.slices).select("event_id")
+    known = stored_ids.union(earlier_cancels.select("event_id"))
 
-    known = stored.union(earlier_cancels.select("event_id"))
-    with cached(_not_in(clean_rows(batch, stores), known)) as unseen:
-        new_cancels = unseen.where(is_cancel()).select(ledger.schema.names)
+    with cached(clean_rows(batch, stores).join(known, "event_id", "left_anti")) as new:
+        days = _days(new)
+        new_cancels = new.where(is_cancel()).select(ledger.schema.names)
         named = new_cancels.union(earlier_cancels).select(F.col("ref_event_id").alias("event_id"))
-        report = _upsert(silver, base, nearby & base.slices, unseen, named.distinct(), summary)
-        ledger.append(ledger.regroup(new_cancels), **{**ledger_base.summary, **summary})
+        (added, stale), noted = concurrently(
+            house.spark,
+            lambda: _stage_changes(silver, nearby & base.slices, new, days, named.distinct()),
+            lambda: ledger.stage(ledger.regroup(new_cancels)),
+        )
+    report = _commit(silver, base, added, stale, **summary)
+    ledger.commit(ledger_base, "append", noted, **{**ledger_base.summary, **summary})
     return report
 
 
@@ -103,8 +113,7 @@ def merge_new_loads(house: Lakehouse) -> MergeReport:
 def rebuild(silver: VersionedTable, raw: DataFrame, stores: DataFrame) -> Snapshot:
     """Replace the table by what ``raw`` gives from scratch, so that corrections take effect."""
     base = silver.snapshot()
-    added = _stage(silver, fold_cancels(clean_rows(raw, stores)))
-    return silver.commit(base, "replace", added, base.slices)
+    return silver.commit(base, "replace", _stage_from_scratch(silver, raw, stores), base.slices)
 
 
 def rebuild_from_bronze(house: Lakehouse) -> Snapshot:
@@ -139,34 +148,43 @@ def ids_named_by(raw: DataFrame) -> DataFrame:
     return raw.select(F.explode(ids).alias("event_id"))
 
 
-def _not_in(clean: DataFrame, stored: DataFrame) -> DataFrame:
-    return clean.join(stored.select("event_id"), "event_id", "left_anti")
+def _days(rows: DataFrame) -> int:
+    """How many partitions the rows other than cancels fall in."""
+    return rows.where(~is_cancel()).agg(F.approx_count_distinct(date_of("event_ts"))).first()[0]
 
 
-def _upsert(
-    silver: VersionedTable,
-    base: Snapshot,
-    nearby: Set[Slice],
-    unstored: DataFrame,
-    cancelled: DataFrame,
-    summary: dict,
-) -> MergeReport:
+def _stage(silver: VersionedTable, rows: DataFrame, days: int) -> list[Slice]:
+    if days == 0:
+        return []
+    return silver.stage(silver.regroup(rows) if days > MAX_DAYS_UNGROUPED else rows)
+
+
+def _stage_from_scratch(silver: VersionedTable, raw: DataFrame, stores: DataFrame) -> list[Slice]:
+    return _stage(silver, fold_cancels(clean_rows(raw, stores)), _days(raw))
+
+
+def _stage_changes(
+    silver: VersionedTable, nearby: Set[Slice], new: DataFrame, days: int, cancelled: DataFrame
+) -> tuple[list[Slice], set[Slice]]:
+    """Write the new rows and reflagged copies of stale slices; return these and the stale ones."""
+
+    def insert() -> list[Slice]:
+        return _stage(silver, flag_cancelled(unflagged_silver(new), cancelled), days)
+
+    def reflag() -> tuple[list[Slice], set[Slice]]:
+        stale = silver.slices_with_unflagged(nearby, cancelled) if nearby and any_cancel else set()
+        rows = flag_cancelled(silver.read_slices(stale), cancelled)
+        return _stage(silver, rows, len({piece.partition for piece in stale})), stale
+
     with cached(cancelled):
         # Once counted, the ids have a measured size, and Spark can broadcast them if it is small.
         any_cancel = cancelled.count() > 0
-        added = _stage(silver, flag_cancelled(unflagged_silver(unstored), cancelled))
-        stale = silver.slices_with_unflagged(nearby, cancelled) if nearby and any_cancel else set()
-        if stale:
-            added += _stage(silver, flag_cancelled(silver.read_slices(stale), cancelled))
-    return _commit(silver, base, added, stale, summary)
-
-
-def _stage(silver: VersionedTable, rows: DataFrame) -> list[Slice]:
-    return silver.stage(silver.regroup(rows))
+        inserted, (rewritten, stale) = concurrently(silver.spark, insert, reflag)
+    return inserted + rewritten, stale
 
 
 def _commit(
-    silver: VersionedTable, base: Snapshot, added: list[Slice], stale: Set[Slice], summary: dict
+    silver: VersionedTable, base: Snapshot, added: list[Slice], stale: Set[Slice], **summary: object
 ) -> MergeReport:
     after = Snapshot(slices=base.slices - stale | set(added))
     report = MergeReport(

@@ -1,7 +1,6 @@
 """The stored tables of one retail chain, under one root folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.cleaning import first_copies
@@ -43,8 +42,7 @@ class Lakehouse:
     def dimension(self, name: str) -> DataFrame:
         """A dimension as it is safe to join: where its file repeats an id, the first line wins."""
         columns = DIMENSIONS[name].names
-        identified = self.dimensions[name].read().where(F.col(columns[0]).isNotNull())
-        return first_copies(identified, columns, key=columns[0])
+        return first_copies(self.dimensions[name].read(), columns, key=columns[0])
 
     def create_namespace(self) -> None:
         """Enter the lakehouse's namespace in the session's catalog, if it is absent."""

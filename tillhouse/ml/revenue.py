@@ -17,6 +17,9 @@ INPUTS = Inputs(
     base_level=first_level,
 )
 
+# Every row passes through every tree, so a forest is worth spreading even over few rows.
+FOREST_TASKS = 8
+
 
 def fit_mean(store_hours: DataFrame) -> float | None:
     """The mean train revenue: the forecast that any model has to beat."""
@@ -42,9 +45,10 @@ def fit_forest(
         minInstancesPerNode=min_leaf_rows,
         maxDepth=max_depth,
         featureSubsetStrategy="all",
+        cacheNodeIds=True,
         seed=SEED,
     )
-    return fit(train_rows(store_hours), INPUTS, Pipeline(stages=[forest]))
+    return fit(train_rows(store_hours), INPUTS, Pipeline(stages=[forest]), min_tasks=FOREST_TASKS)
 
 
 def with_forecast(

@@ -16,21 +16,19 @@ from tillhouse.sources.literals import small_table
 # A value of a categorical feature. Null is a level like any other.
 Level = str | None
 
-# A small training set still gets a few tasks; a large one gets one per so many rows.
-MIN_ROWS_PER_TASK = 2_000
-MAX_ROWS_PER_TASK = 500_000
-FEW_TASKS = 8
+# Most trainers make dozens of cheap passes, where each task costs more to start than to run.
+ROWS_PER_TASK = 100_000
 
 
-def stable_layout(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
-    """Spread and sort rows by their key alone.
+def stable_layout(
+    rows: DataFrame, key: Sequence[str], row_count: int, min_tasks: int = 1
+) -> DataFrame:
+    """Spread and sort rows by their key alone, over as many tasks as their number calls for.
 
     Spark ML draws its random numbers per partition and row position. With this layout a seed
     gives the same model whatever the input's order and the cluster's size.
     """
-    tasks = max(
-        math.ceil(row_count / MAX_ROWS_PER_TASK), min(row_count // MIN_ROWS_PER_TASK, FEW_TASKS), 1
-    )
+    tasks = max(math.ceil(row_count / ROWS_PER_TASK), min_tasks)
     return rows.repartition(tasks, *key).sortWithinPartitions(*key)
 
 
@@ -92,7 +90,9 @@ class FittedModel:
         return self.pipeline.transform(self.encoding.apply(rows))
 
 
-def fit(train: DataFrame, inputs: Inputs, pipeline: Pipeline) -> FittedModel | None:
+def fit(
+    train: DataFrame, inputs: Inputs, pipeline: Pipeline, min_tasks: int = 1
+) -> FittedModel | None:
     """Learn the levels and fit the pipeline on the same rows; ``None`` if there are none."""
     counts: dict[str, dict[Level, int]] = {name: {} for name in inputs.categorical}
     for name, level, rows in code_counts(train, *inputs.categorical).collect():
@@ -106,7 +106,7 @@ def fit(train: DataFrame, inputs: Inputs, pipeline: Pipeline) -> FittedModel | N
         for level in sorted(levels.keys() - {inputs.base_level(levels)}, key=_level_order)
     ]
     encoding = Encoding(inputs.numeric, indicators)
-    with cached(encoding.apply(stable_layout(train, inputs.key, row_count))) as encoded:
+    with cached(encoding.apply(stable_layout(train, inputs.key, row_count, min_tasks))) as encoded:
         return FittedModel(encoding, pipeline.fit(encoded))
 
 

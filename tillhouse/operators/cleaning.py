@@ -45,7 +45,7 @@ def with_defects(raw: DataFrame, stores: DataFrame) -> DataFrame:
 def first_copies(
     rows: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS, key: str = "event_id"
 ) -> DataFrame:
-    """The key and ``columns`` of the row that arrived first for each key.
+    """The key and ``columns`` of the row that arrived first for each key that is not null.
 
     Arrival goes by file hour and then by line, as far as the rows carry these. As an aggregate
     this thins out copies before the shuffle, however many one key has. The columns travel as one
@@ -55,7 +55,12 @@ def first_copies(
     order = [name for name in ("file_hour", "line_position") if name in rows.columns]
     arrival = F.struct(*order) if len(order) > 1 else F.col(order[0])
     carried = F.struct(*(name for name in dict.fromkeys(columns) if name != key))
-    return rows.groupBy(key).agg(F.min_by(carried, arrival).alias("first")).select(key, "first.*")
+    return (
+        rows.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.min_by(carried, arrival).alias("first"))
+        .select(key, "first.*")
+    )
 
 
 def clean_rows(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.fields import is_data_line, parse_field, split_fields
+from tillhouse.functions.fields import is_data_line, parse_field, split_fields, surely_fits
 from tillhouse.schemas import TILL_FILE
 
 # The types that inference tries, in order, each with the narrowest types whose values it holds.
@@ -31,6 +31,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
         reason = reason.when((text != "") & parse_field(text, type_name).isNull(), name)
     return (
         _data_lines(lines)
+        .where(~surely_fits(F.col("line_text"), TILL_FILE))
         .withColumn("fields", split_fields(F.col("line_text")))
         .select(*lines.columns, field_count.alias("field_count"), reason.alias("reason"))
         .where(F.col("reason").isNotNull())
@@ -47,7 +48,8 @@ def inferred_schema(lines: DataFrame) -> DataFrame:
         _data_lines(lines)
         .select(F.posexplode(fields).alias("index", "text"))
         .where(F.col("text") != "")
-        .groupBy("index", _narrowest_type(F.col("text")).alias("narrowest"))
+        .withColumn("number", parse_field(F.col("text"), "bigint"))
+        .groupBy("index", _narrowest_type(F.col("text"), F.col("number")).alias("narrowest"))
         .count()
     )
     misfits = {
@@ -81,8 +83,11 @@ def _data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_data_line(F.col("line_text"), TILL_FILE))
 
 
-def _narrowest_type(text: Column) -> Column:
-    return F.coalesce(*(F.when(parse_field(text, name).isNotNull(), name) for name in HOLDS))
+def _narrowest_type(text: Column, number: Column) -> Column:
+    narrowest = F.when(number.between(-(2**31), 2**31 - 1), "int").when(number.isNotNull(), "bigint")
+    for name in ("double", "timestamp_ntz", "boolean"):
+        narrowest = narrowest.when(parse_field(text, name).isNotNull(), name)
+    return narrowest.otherwise("string")
 
 
 def _shown(type_name: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The rows of one key are spread over at most this many groups.
+# The rows of one key are spread over at most this many groups, a power of two.
 SALTS = 1024
 
 # Runs of 2**8 neighbouring ids share a salt, so an ordinary receipt stays one group.
@@ -21,7 +21,7 @@ def with_store(rows: DataFrame, stores: DataFrame, *attributes: str) -> DataFram
 
 def salt(unique_id: str) -> Column:
     """A repeatable number below ``SALTS`` that splits any large group of distinct ids evenly."""
-    return F.pmod(F.hash(F.shiftright(unique_id, _NEIGHBOUR_BITS)), F.lit(SALTS))
+    return F.hash(F.shiftright(unique_id, _NEIGHBOUR_BITS)).bitwiseAND(SALTS - 1)
 
 
 def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, unique_id: str) -> DataFrame:

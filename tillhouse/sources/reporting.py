@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.sources.literals import small_table
 from tillhouse.sources.storage import unique_name
 from tillhouse.sources.versioned import VersionedTable
 
@@ -84,7 +85,7 @@ class ReportingDatabase:
         return self._spark.read.jdbc(self._url, self._prefix + name, properties=self._options)
 
     def _publish(self, target: str, rows: DataFrame, clear: bool) -> int:
-        self._write(rows.limit(0), target, "ignore")
+        self._write(small_table(self._spark, [], rows.schema.toNullable()), target, "ignore")
         numbered = rows.withColumn(_STAGED_ROW, F.monotonically_increasing_id())
         for _ in range(STAGING_ATTEMPTS):
             with self._staged(numbered) as staging, self._transaction() as database:
@@ -109,7 +110,7 @@ class ReportingDatabase:
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
         staging = f"{self._prefix}staging_{unique_name()}"
-        self._write(rows.limit(0), staging, "errorifexists")
+        self._write(small_table(self._spark, [], rows.schema), staging, "errorifexists")
         try:
             self._write(rows, staging, "append")
             yield staging
