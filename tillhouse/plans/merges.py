@@ -72,7 +72,7 @@ def silver_restart_repair(spark: SparkSession, data_dir: str) -> DataFrame:
         return house.silver.read().groupBy("event_date").agg(rows, cancelled)
 
     silver.merge(house.silver, inputs.before(LAST_DAY).raw, inputs.stores)
-    silver.insert_unflagged(house.silver, inputs.raw, inputs.stores)
+    silver.merge(house.silver, inputs.raw, inputs.stores, apply_cancels=False)
     at_stop = counts("at_stop")
     silver.merge(house.reopened().silver, inputs.raw, inputs.stores)
     return side_by_side("event_date", at_stop, counts("final"))
