@@ -107,7 +107,8 @@ def stage_feed(bronze: VersionedTable, feed: DataFrame) -> list[Slice]:
         "source_file": till_file_name("file_hour"),
         "line_position": F.lit(None).cast(LINE_POSITION),
     }
-    staged = bronze.stage(with_load_time(bronze.regroup(feed).withColumns(origin)))
+    by_hour = feed if _lies_by_hour(feed) else bronze.regroup(feed)
+    staged = bronze.stage(with_load_time(by_hour.withColumns(origin)))
     return sorted(staged, key=lambda piece: piece.partition)
 
 
@@ -116,12 +117,18 @@ def load_feed(bronze: VersionedTable, feed: DataFrame) -> Snapshot:
     return bronze.overwrite_partitions(stage_feed(bronze, feed))
 
 
-def load_feed_by_hour(bronze: VersionedTable, feed: DataFrame) -> None:
-    """Like ``load_feed``, but with one version per hour. The rows are still written in one pass."""
-    for piece in stage_feed(bronze, feed):
-        bronze.overwrite_partitions([piece])
-
-
 def with_load_time(rows: DataFrame) -> DataFrame:
     """Stamp rows with ``loaded_at``."""
     return rows.withColumn("loaded_at", F.current_timestamp())
+
+
+def _lies_by_hour(feed: DataFrame) -> bool:
+    """Whether the rows keep the cluster busy as they are, with each task meeting few hours.
+
+    Reading one column to find out spares an ordered feed the shuffle of all its columns.
+    """
+    pieces = feed.select(F.spark_partition_id().alias("task"), "file_hour").distinct()
+    counts = F.count("*"), F.approx_count_distinct("task"), F.approx_count_distinct("file_hour")
+    files, tasks, hours = pieces.agg(*counts).first()
+    cores = feed.sparkSession.sparkContext.defaultParallelism
+    return 2 * tasks >= cores and files <= 2 * (tasks + hours)

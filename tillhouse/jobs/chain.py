@@ -5,19 +5,20 @@ from tillhouse.jobs.dimensions import load_dimensions
 from tillhouse.jobs.marts import DAILY_REVENUE, publish_mart
 from tillhouse.jobs.silver import accept, merge_new_loads
 from tillhouse.lakehouse import Lakehouse
-from tillhouse.sources.reporting import Reporting
+from tillhouse.session import concurrently
 
 
-def files_to_revenue(
-    house: Lakehouse, reporting: Reporting, dimension_landing: str, till_landing: str
-) -> int:
+def files_to_revenue(house: Lakehouse, dimension_landing: str, till_landing: str) -> int:
     """Load, merge, check and publish; return the rows of the mart.
 
     Each stage reads what the one before has stored and skips what it has done already, so the
     chain can be started again after a stop anywhere. A failed check keeps the mart as it was.
     """
-    load_dimensions(house, dimension_landing)
-    backfill(house.bronze, till_landing)
+    concurrently(
+        house.spark,
+        lambda: load_dimensions(house, dimension_landing),
+        lambda: backfill(house.bronze, till_landing),
+    )
     merge_new_loads(house)
     accept(house.silver)
-    return publish_mart(house, reporting, DAILY_REVENUE)
+    return publish_mart(house, DAILY_REVENUE)

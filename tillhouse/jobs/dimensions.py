@@ -1,14 +1,15 @@
 """Full load of the store, category and product tables."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.lakehouse import Lakehouse
-from tillhouse.schemas import DIMENSIONS, LINE_POSITION
+from tillhouse.schemas import DIMENSIONS
 from tillhouse.session import concurrently
-from tillhouse.sources.csv_files import list_landing, read_dimension_file
+from tillhouse.sources.csv_files import line_position, list_landing, read_dimension_file
 
 log = logging.getLogger(__name__)
 
@@ -37,10 +38,10 @@ def replace_dimensions(house: Lakehouse, **dimensions: DataFrame) -> dict[str, i
     def replace(name: str) -> int:
         rows = dimensions[name]
         if "line_position" not in rows.columns:
-            rows = rows.withColumn("line_position", F.lit(None).cast(LINE_POSITION))
+            rows = rows.withColumn("line_position", line_position(F.lit(""), F.lit(0)))
         stored = house.dimensions[name].replace(rows).rows
         log.info("%s: %d rows stored", name, stored)
         return stored
 
-    steps = [lambda name=name: replace(name) for name in dimensions]
+    steps = [partial(replace, name) for name in dimensions]
     return dict(zip(dimensions, concurrently(house.spark, *steps), strict=True))

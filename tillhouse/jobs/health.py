@@ -6,30 +6,20 @@ from pyspark.sql import functions as F
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.operators.ranking import numbered
 
+JOURNAL = "run_journal"
+
 
 def record_run(house: Lakehouse, feed: DataFrame) -> None:
-    """Count the feed and append the count to the journal, a managed table of the catalog."""
-    house.create_namespace()
-    house.spark.sql(
-        "CREATE TABLE IF NOT EXISTS IDENTIFIER(:journal)"
-        " (run_at TIMESTAMP, rows_counted BIGINT) USING parquet",
-        args={"journal": _journal(house)},
-    )
-    feed.agg(F.current_timestamp(), F.count("*")).write.insertInto(_journal(house))
+    """Count the feed and append the count to the journal, a plain table of the catalog."""
+    journal = house.catalog_table(JOURNAL, "run_at TIMESTAMP, rows_counted BIGINT")
+    feed.agg(F.current_timestamp(), F.count("*")).write.insertInto(journal)
 
 
 def read_journal(house: Lakehouse) -> DataFrame:
     """The recorded runs, with ``run_no`` in run order."""
-    return numbered(house.spark.table(_journal(house)), "run_no", "run_at")
-
-
-def drop_journal(house: Lakehouse) -> None:
-    """Have the catalog drop the journal together with its data."""
-    house.create_namespace()
-    house.spark.sql(
-        "DROP TABLE IF EXISTS IDENTIFIER(:journal) PURGE", args={"journal": _journal(house)}
-    )
+    return numbered(house.spark.table(f"{house.namespace}.{JOURNAL}"), "run_no", "run_at")
 
 
-def _journal(house: Lakehouse) -> str:
-    return f"{house.namespace}.run_journal"
+def rows_per_task(feed: DataFrame) -> DataFrame:
+    """How a scan's rows fall to its tasks, to tune ``spark.sql.files.maxPartitionBytes`` by."""
+    return feed.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("row_count"))

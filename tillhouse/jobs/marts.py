@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.operators import marts
-from tillhouse.sources.reporting import Reporting
 
 DAILY_REVENUE = "mart_daily_revenue"
 AVERAGE_CHECK = "mart_avg_check"
@@ -24,13 +23,14 @@ MARTS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
 }
 
 
-def publish_mart(house: Lakehouse, reporting: Reporting, name: str) -> int:
+def publish_mart(house: Lakehouse, name: str) -> int:
     """Compute one of the ``MARTS`` in full and replace its rows; return how many were written."""
     operator, dimensions = MARTS[name]
-    return reporting.replace(name, operator(house.silver.read(), *map(house.dimension, dimensions)))
+    mart = operator(house.silver.read(), *map(house.dimension, dimensions))
+    return house.reporting.replace(name, mart)
 
 
-def refresh_daily_revenue(house: Lakehouse, reporting: Reporting, stores: DataFrame) -> list[str]:
+def refresh_daily_revenue(house: Lakehouse, stores: DataFrame) -> list[str]:
     """Restate the days whose silver rows changed since the last refresh, and return them.
 
     Only those days are read. The silver version is noted after the mart is published, so a stop
@@ -46,7 +46,7 @@ def refresh_daily_revenue(house: Lakehouse, reporting: Reporting, stores: DataFr
     mart = marts.daily_revenue(rows, stores)
     if last.version:
         unchanged = ~F.col("event_date").cast("string").isin(days)
-        mart = mart.unionByName(reporting.read(DAILY_REVENUE).where(unchanged))
-    reporting.replace(DAILY_REVENUE, mart)
+        mart = mart.unionByName(house.reporting.read(DAILY_REVENUE).where(unchanged))
+    house.reporting.replace(DAILY_REVENUE, mart)
     refreshes.commit(last, "refresh", silver_version=current.version)
     return sorted(days)

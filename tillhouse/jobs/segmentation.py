@@ -14,7 +14,6 @@ from tillhouse.operators.ranking import numbered
 from tillhouse.session import concurrently
 from tillhouse.sources.editions import Publisher, current_edition
 from tillhouse.sources.literals import small_table
-from tillhouse.sources.reporting import Reporting
 
 log = logging.getLogger(__name__)
 
@@ -43,10 +42,10 @@ class JournalEntry:
 class SegmentationJob:
     """Trains, saves and publishes segmentations, and keeps a journal of doing so."""
 
-    def __init__(self, house: Lakehouse, reporting: Reporting):
+    def __init__(self, house: Lakehouse):
         self._spark = house.spark
         self._models = house.path("models/store_segments")
-        self._reporting = reporting
+        self._reporting = house.reporting
         self._publisher = Publisher(house.spark)
 
     def run(

@@ -33,6 +33,9 @@ log = logging.getLogger(__name__)
 # evil; below, the rows are written straight from the tasks that deduplicated them.
 MAX_DAYS_UNGROUPED = 4
 
+# An increment is cached while it is merged, and a stop loses the work done on it.
+MAX_ROWS_PER_MERGE = 2_000_000_000
+
 
 @dataclass(frozen=True)
 class MergeReport:
@@ -99,15 +102,24 @@ def merge_increment(
     return report
 
 
-def merge_new_loads(house: Lakehouse) -> MergeReport:
-    """Merge the bronze hours loaded since the last such merge, and read no others."""
-    merged = house.bronze.snapshot(
-        int(house.cancel_ledger.snapshot().summary.get("bronze_version", 0))
-    )
-    current = house.bronze.snapshot()
-    loads = house.bronze.read_slices(current.slices - merged.slices)
-    stores = house.dimension("stores")
-    return merge_increment(house, loads, stores, bronze_version=current.version)
+def merge_new_loads(
+    house: Lakehouse, everything: bool = False, max_rows: int = MAX_ROWS_PER_MERGE
+) -> list[MergeReport]:
+    """Merge the bronze hours loaded since the last such merge, and read no others.
+
+    A long backlog goes in several merges, oldest hours first. With ``everything`` all hours are
+    offered again, which admits the rows of stores that have been listed since.
+    """
+    bookmark = int(house.cancel_ledger.snapshot().summary.get("bronze_version", 0))
+    merged = house.bronze.snapshot(0 if everything else bookmark)
+    current, stores = house.bronze.snapshot(), house.dimension("stores")
+    batches = _in_batches(current.slices - merged.slices, max_rows)
+    reports = []
+    for batch in batches:
+        reached = current.version if batch is batches[-1] else merged.version
+        loads = house.bronze.read_slices(batch)
+        reports.append(merge_increment(house, loads, stores, bronze_version=reached))
+    return reports
 
 
 def rebuild(silver: VersionedTable, raw: DataFrame, stores: DataFrame) -> Snapshot:
@@ -148,6 +160,18 @@ def ids_named_by(raw: DataFrame) -> DataFrame:
     return raw.select(F.explode(ids).alias("event_id"))
 
 
+def _in_batches(hours: Set[Slice], max_rows: int) -> list[list[Slice]]:
+    """At least one run of whole hours, in order; only a single hour may exceed ``max_rows``."""
+    batches, rows = [[]], 0
+    for hour in sorted(hours, key=lambda piece: piece.partition):
+        if rows and rows + hour.rows > max_rows:
+            batches.append([])
+            rows = 0
+        batches[-1].append(hour)
+        rows += hour.rows
+    return batches
+
+
 def _days(rows: DataFrame) -> int:
     """How many partitions the rows other than cancels fall in."""
     return rows.where(~is_cancel()).agg(F.approx_count_distinct(date_of("event_ts"))).first()[0]

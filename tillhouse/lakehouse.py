@@ -1,11 +1,14 @@
 """The stored tables of one retail chain, under one root folder."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.cleaning import first_copies
 from tillhouse.schemas import BRONZE, CANCEL_LEDGER, DIMENSIONS, LINE_POSITION, SILVER, schema_of
-from tillhouse.sources.reporting import ResultTables
+from tillhouse.sources.reporting import Reporting, ReportingDatabase, ResultTables
+from tillhouse.sources.storage import Folder
 from tillhouse.sources.versioned import VersionedTable
 
 
@@ -31,6 +34,11 @@ class Lakehouse:
         }
         self.results = ResultTables(spark, self.path("results"))
 
+    @cached_property
+    def reporting(self) -> Reporting:
+        """Where marts are published: the configured database, or else the ``results`` tables."""
+        return ReportingDatabase.configured(self.spark) or self.results
+
     def path(self, name: str) -> str:
         """A folder below the root."""
         return f"{self.root}/{name}"
@@ -46,12 +54,25 @@ class Lakehouse:
 
     def create_namespace(self) -> None:
         """Enter the lakehouse's namespace in the session's catalog, if it is absent."""
-        location = self.path("catalog").replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
-            f"CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name) LOCATION '{location}'",
-            args={"name": self.namespace},
+            "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
+            args={"name": self.namespace, "folder": self.path("catalog")},
         )
 
+    def catalog_table(self, name: str, columns: str) -> str:
+        """Create a managed Parquet table in the namespace if it is absent; return its full name.
+
+        Without a metastore each session starts with an empty catalog. It then takes up the folder
+        that an earlier session left, so that no rows are lost.
+        """
+        self.create_namespace()
+        table, folder = f"{self.namespace}.{name}", self.path(f"catalog/{name}")
+        statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({columns}) USING parquet"
+        if Folder(self.spark, folder).exists():
+            statement += " LOCATION :folder"
+        self.spark.sql(statement, args={"table": table, "folder": folder})
+        return table
+
     def register_views(self) -> None:
         """Let ``spark.sql`` see the current tables, and the layers' histories, by name."""
         for name, table in (("sales_bronze", self.bronze), ("sales_silver", self.silver)):

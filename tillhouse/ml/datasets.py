@@ -92,13 +92,16 @@ def labels_by_payment(receipt_rows: DataFrame) -> DataFrame:
 
 def store_features(silver: DataFrame, stores: DataFrame) -> DataFrame:
     """Each selling store's daily traffic, average check, basket size and cash share."""
+    # A receipt counts under its least method. Comparing first lets Spark aggregate without a sort.
+    method = F.col("payment_method")
+    against_cash = F.when(method < CASH, -1).when(method == CASH, 0).when(method > CASH, 1)
     per_receipt = (
         silver.where(is_live_sale())
         .groupBy("receipt_id", "store_id", "event_date")
         .agg(
             F.count("*").alias("items"),
             F.sum("price_paid_kop").alias("paid_kop"),
-            (F.min("payment_method") == CASH).alias("in_cash"),
+            (F.min(against_cash) == 0).alias("in_cash"),
         )
     )
     count = F.count("*")

@@ -5,13 +5,13 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomF
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.ml.datasets import SEED, TEST, held_out_rows, train_rows
-from tillhouse.ml.training import FittedModel, Inputs, fit, rarest_level
+from tillhouse.ml.training import FeatureSet, FittedModel, fit, rarest_level
 
-INPUTS = Inputs(
+FEATURES = FeatureSet(
     key=("receipt_id", "format"),
     numeric=("items", "amount_rub", "discount_pct", "hour_msk"),
     categorical=("payment_method", "format"),
@@ -28,9 +28,9 @@ def fit_logistic(receipts: DataFrame) -> FittedModel | None:
     return _fit(receipts, scaler, LogisticRegression(featuresCol="scaled", maxIter=200))
 
 
-def fit_forest(receipts: DataFrame, trees: int = 50) -> FittedModel | None:
-    """A random forest."""
-    return _fit(receipts, RandomForestClassifier(numTrees=trees, seed=SEED))
+def fit_forest(receipts: DataFrame, trees: int = 50, max_depth: int = 8) -> FittedModel | None:
+    """A random forest. All its trees grow in the same passes, one for each level."""
+    return _fit(receipts, RandomForestClassifier(numTrees=trees, maxDepth=max_depth, seed=SEED))
 
 
 def fit_boosted(receipts: DataFrame, trees: int = 50, max_depth: int = 3) -> FittedModel | None:
@@ -89,6 +89,28 @@ def evaluation(scored: DataFrame) -> DataFrame:
     )
 
 
+def threshold_curve(scored: DataFrame, steps: int = 20) -> DataFrame:
+    """Precision and recall on the test rows, for each multiple of ``1 / steps`` that adds some.
+
+    Receipts are counted by step first, so the running totals pass over ``steps`` rows only.
+    """
+    per_step = (
+        held_out_rows(scored.dropna(subset="probability"))
+        .groupBy((F.floor(F.col("probability") * steps) / steps).alias("threshold"))
+        .agg(F.count("*").alias("receipts"), F.sum("label").alias("members"))
+    )
+    downward = Window.orderBy(F.desc("threshold"))
+    everywhere = downward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    picked, found = F.sum("receipts").over(downward), F.sum("members").over(downward)
+    return per_step.select(
+        "threshold",
+        picked.alias("picked_receipts"),
+        found.alias("picked_members"),
+        (found / picked).alias("precision"),
+        F.try_divide(found, F.sum("members").over(everywhere)).alias("recall"),
+    )
+
+
 def card_prospects(receipts: DataFrame, model: FittedModel | None) -> DataFrame:
     """Non-members' receipts; ``offer_card`` marks those that look like a member's."""
     return with_scores(receipts.where(F.col("label") == 0), model).select(
@@ -104,7 +126,7 @@ def card_prospects(receipts: DataFrame, model: FittedModel | None) -> DataFrame:
 
 def _fit(receipts: DataFrame, *stages: Estimator) -> FittedModel | None:
     train = train_rows(receipts).where(F.col("label").isNotNull())
-    return fit(train, INPUTS, Pipeline(stages=list(stages))) if _has_both_labels(train) else None
+    return fit(train, FEATURES, Pipeline(stages=list(stages))) if _has_both_labels(train) else None
 
 
 def _has_both_labels(rows: DataFrame) -> bool:

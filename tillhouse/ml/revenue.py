@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.ml.datasets import SEED, TEST, TRAIN, held_out_rows, train_rows
-from tillhouse.ml.training import FittedModel, Inputs, first_level, fit
+from tillhouse.ml.training import FeatureSet, FittedModel, first_level, fit
 from tillhouse.operators.ranking import numbered
 from tillhouse.sources.literals import small_table
 
-INPUTS = Inputs(
+FEATURES = FeatureSet(
     key=("store_id", "event_date", "hour_msk"),
     numeric=("hour_msk",),
     categorical=("format", "region"),
@@ -32,7 +32,7 @@ def fit_linear(store_hours: DataFrame) -> FittedModel | None:
     The iteration limits only matter for collinear inputs, which Spark solves iteratively.
     """
     regression = LinearRegression(labelCol="revenue_rub", solver="normal", maxIter=5000, tol=1e-15)
-    return fit(train_rows(store_hours), INPUTS, Pipeline(stages=[regression]))
+    return fit(train_rows(store_hours), FEATURES, Pipeline(stages=[regression]))
 
 
 def fit_forest(
@@ -48,7 +48,7 @@ def fit_forest(
         cacheNodeIds=True,
         seed=SEED,
     )
-    return fit(train_rows(store_hours), INPUTS, Pipeline(stages=[forest]), min_tasks=FOREST_TASKS)
+    return fit(train_rows(store_hours), FEATURES, Pipeline(stages=[forest]), min_tasks=FOREST_TASKS)
 
 
 def with_forecast(

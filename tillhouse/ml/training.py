@@ -16,8 +16,13 @@ from tillhouse.sources.literals import small_table
 # A value of a categorical feature. Null is a level like any other.
 Level = str | None
 
-# Most trainers make dozens of cheap passes, where each task costs more to start than to run.
-ROWS_PER_TASK = 100_000
+# Trainers make dozens of cheap passes, where a task can cost more to start than to run. A small
+# set is cut into a few small tasks; beyond that the tasks grow before their number does.
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 10_000, 1_000_000
+FEW_TASKS = 16
+
+# Each level is a column of the model, so a feature with more is a fault in the data.
+MAX_LEVELS = 4000
 
 
 def stable_layout(
@@ -28,7 +33,8 @@ def stable_layout(
     Spark ML draws its random numbers per partition and row position. With this layout a seed
     gives the same model whatever the input's order and the cluster's size.
     """
-    tasks = max(math.ceil(row_count / ROWS_PER_TASK), min_tasks)
+    small_tasks = min(math.ceil(row_count / MIN_ROWS_PER_TASK), FEW_TASKS)
+    tasks = max(small_tasks, math.ceil(row_count / MAX_ROWS_PER_TASK), min_tasks)
     return rows.repartition(tasks, *key).sortWithinPartitions(*key)
 
 
@@ -43,7 +49,7 @@ def rarest_level(counts: Mapping[Level, int]) -> Level:
 
 
 @dataclass(frozen=True)
-class Inputs:
+class FeatureSet:
     """What a model reads. Every level of a categorical feature but its base gets an indicator."""
 
     key: Sequence[str]
@@ -54,7 +60,7 @@ class Inputs:
 
 @dataclass(frozen=True)
 class Encoding:
-    """A model's input columns. A level unseen in training counts as the base, a null number as 0."""
+    """A model's input columns. An unseen level counts as the base, and a null number as 0."""
 
     numeric: Sequence[str]
     indicators: Sequence[tuple[str, Level]]
@@ -91,22 +97,21 @@ class FittedModel:
 
 
 def fit(
-    train: DataFrame, inputs: Inputs, pipeline: Pipeline, min_tasks: int = 1
+    train: DataFrame, features: FeatureSet, pipeline: Pipeline, min_tasks: int = 1
 ) -> FittedModel | None:
     """Learn the levels and fit the pipeline on the same rows; ``None`` if there are none."""
-    counts: dict[str, dict[Level, int]] = {name: {} for name in inputs.categorical}
-    for name, level, rows in code_counts(train, *inputs.categorical).collect():
-        counts[name][level] = rows
-    row_count = sum(counts[inputs.categorical[0]].values())
+    counts = _level_counts(train, features.categorical)
+    row_count = sum(counts[features.categorical[0]].values())
     if row_count == 0:
         return None
     indicators = [
         (name, level)
         for name, levels in counts.items()
-        for level in sorted(levels.keys() - {inputs.base_level(levels)}, key=_level_order)
+        for level in sorted(levels.keys() - {features.base_level(levels)}, key=_level_order)
     ]
-    encoding = Encoding(inputs.numeric, indicators)
-    with cached(encoding.apply(stable_layout(train, inputs.key, row_count, min_tasks))) as encoded:
+    encoding = Encoding(features.numeric, indicators)
+    laid_out = stable_layout(train, features.key, row_count, min_tasks)
+    with cached(encoding.apply(laid_out)) as encoded:
         return FittedModel(encoding, pipeline.fit(encoded))
 
 
@@ -120,5 +125,12 @@ def coefficients(spark: SparkSession, model: FittedModel | None) -> DataFrame:
     return small_table(spark, rows, "feature string, level string, coefficient double")
 
 
+def _level_counts(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict[Level, int]]:
+    found = code_counts(rows, *columns).take(MAX_LEVELS + 1)
+    if len(found) > MAX_LEVELS:
+        raise ValueError(f"{', '.join(columns)} hold more than {MAX_LEVELS} different values")
+    return {name: {code: n for column, code, n in found if column == name} for name in columns}
+
+
 def _level_order(level: Level) -> tuple[bool, str]:
     return level is None, level or ""

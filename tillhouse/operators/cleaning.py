@@ -98,6 +98,10 @@ def fold_cancels(clean: DataFrame) -> DataFrame:
 
 
 def apply_corrections(raw: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The feed with every corrected hour replaced, whole, by its correction."""
-    hours = corrections.select("file_hour").distinct()
-    return raw.join(hours, "file_hour", "left_anti").unionByName(corrections).select(raw.columns)
+    """The feed with every corrected hour replaced, whole, by its correction.
+
+    The calendar bounds the broadcast hours: under 9,000 a year, however many rows they hold.
+    """
+    hours = F.broadcast(corrections.select("file_hour").distinct())
+    kept = raw.join(hours, "file_hour", "left_anti")
+    return kept.unionByName(corrections, allowMissingColumns=True).select(raw.columns)

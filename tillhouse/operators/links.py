@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import date_of, millis_between, seconds_between
+from tillhouse.functions.clock import SECONDS_PER_HOUR, date_of, millis_between, seconds_between
 from tillhouse.functions.metrics import is_cancel, is_return, is_sale
 from tillhouse.operators.cleaning import fold_cancels
 from tillhouse.operators.joins import salted_lookup
 
-SECONDS_PER_HOUR = 3600
-
 # A cashier can cancel a line for five minutes.
 CANCEL_WINDOW_SECONDS = 300
 

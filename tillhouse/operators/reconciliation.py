@@ -25,9 +25,9 @@ def side_by_side(key: str, *totals: DataFrame) -> DataFrame:
     return rows.groupBy(key).agg(*sums)
 
 
-def hour_totals(raw: DataFrame, moment: str) -> DataFrame:
-    """Control totals of each file hour: ``rows_<moment>`` and ``paid_kop_<moment>``."""
-    return raw.groupBy("file_hour").agg(
+def control_totals(rows: DataFrame, partition: str, moment: str) -> DataFrame:
+    """Each partition's ``rows_<moment>`` and ``paid_kop_<moment>``."""
+    return rows.groupBy(partition).agg(
         F.count("*").alias(f"rows_{moment}"), F.sum("price_paid_kop").alias(f"paid_kop_{moment}")
     )
 

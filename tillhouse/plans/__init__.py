@@ -1,4 +1,4 @@
-"""Ready-made reports and rehearsals over a folder of input tables.
+"""Ready-made reports and rehearsals over a lakehouse or a folder of input tables.
 
 Every public function in these modules takes ``(spark, data_dir)`` and returns a DataFrame. One
 that stores or publishes anything does so in a fresh ``Workspace``, never in live tables. A constant

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import exploration
-from tillhouse.plans.inputs import Inputs
+from tillhouse.plans.inputs import open_inputs
 from tillhouse.plans.shared_sql import mean_rub, rub
 from tillhouse.plans.workspace import Workspace
 
@@ -16,7 +16,7 @@ _LINE_AMOUNTS = """price_paid_kop / 100 AS price_rub,
 def sold_line_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sold line with its price and discount in roubles and its hour of day."""
     unused = ("event_id", "line_no", "product_id", "customer_id", "ref_event_id", "file_hour")
-    return exploration.sold_lines(Inputs(spark, data_dir).raw).drop(*unused)
+    return exploration.sold_lines(open_inputs(spark, data_dir).raw).drop(*unused)
 
 
 SOLD_LINE_AMOUNTS_SQL = f"""
@@ -29,7 +29,7 @@ FROM {_SOLD}
 
 def top_stores_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five stores with the highest raw sales."""
-    return exploration.top_stores(Inputs(spark, data_dir).raw)
+    return exploration.top_stores(open_inputs(spark, data_dir).raw)
 
 
 TOP_STORES_BY_REVENUE_SQL = f"""
@@ -41,7 +41,7 @@ FROM till_operations WHERE operation_type = 'SALE' GROUP BY store_id QUALIFY ran
 
 def top_priced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most expensive sold lines."""
-    return exploration.top_lines(Inputs(spark, data_dir).raw)
+    return exploration.top_lines(open_inputs(spark, data_dir).raw)
 
 
 TOP_PRICED_LINES_SQL = f"""
@@ -54,7 +54,7 @@ FROM {_SOLD} QUALIFY rank <= 5
 
 def sales_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily cycle: lines, receipts and revenue by hour of day."""
-    return exploration.sales_by(Inputs(spark, data_dir).raw, "hour")
+    return exploration.sales_by(open_inputs(spark, data_dir).raw, "hour")
 
 
 SALES_BY_HOUR_SQL = f"""
@@ -66,7 +66,7 @@ FROM {_SOLD} GROUP BY ALL
 
 def revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw sales and average check by region, saved as a result table and read back."""
-    inputs, results = Inputs(spark, data_dir), Workspace(spark).results
+    inputs, results = open_inputs(spark, data_dir), Workspace(spark).results
     results.replace("revenue_by_region", exploration.regions(inputs.raw, inputs.stores))
     return results.read("revenue_by_region")
 
@@ -80,7 +80,7 @@ FROM {_SOLD} JOIN stores USING (store_id) GROUP BY region
 
 def payment_method_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment methods by lines, receipts and revenue."""
-    return exploration.payment_methods(Inputs(spark, data_dir).raw)
+    return exploration.payment_methods(open_inputs(spark, data_dir).raw)
 
 
 PAYMENT_METHOD_SUMMARY_SQL = f"""
@@ -94,7 +94,7 @@ FROM {_SOLD} GROUP BY payment_method
 
 def revenue_by_category_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw sales by group of product categories."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return exploration.category_groups(inputs.raw, inputs.table("categories"))
 
 
@@ -106,7 +106,7 @@ FROM {_SOLD} JOIN categories USING (category_id) GROUP BY group_name
 
 def loyalty_discount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average line price and discount of loyalty members and of other buyers."""
-    return exploration.loyalty_discounts(Inputs(spark, data_dir).raw)
+    return exploration.loyalty_discounts(open_inputs(spark, data_dir).raw)
 
 
 LOYALTY_DISCOUNT_SQL = f"""
@@ -119,7 +119,7 @@ FROM {_SOLD} GROUP BY is_loyalty
 
 def user_function_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """A caller's Python function, here ten times the quantity, applied to every operation."""
-    rows = Inputs(spark, data_dir).raw.select("event_id", "file_hour", "quantity")
+    rows = open_inputs(spark, data_dir).raw.select("event_id", "file_hour", "quantity")
     return exploration.with_user_column(
         rows, "quantity_x10", lambda quantity: quantity * 10, "bigint", "quantity"
     )

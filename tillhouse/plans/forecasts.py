@@ -1,18 +1,20 @@
 """Forecasting each store's hourly revenue, with the period's last day held out."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.ml import datasets, revenue
 from tillhouse.ml.training import coefficients
-from tillhouse.plans.inputs import LAST_DAY, Inputs
+from tillhouse.plans.inputs import LAST_DAY, open_inputs
 from tillhouse.plans.shared_sql import LIVE_SALES
-from tillhouse.session import checkpoint
+from tillhouse.session import checkpoint, concurrently
 
 
 def store_hour_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by store and hour, split by time into train and test."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return datasets.store_hours(inputs.silver(), inputs.stores, test_from=LAST_DAY)
 
 
@@ -65,7 +67,7 @@ def revenue_linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     store_hours = _store_hours(spark, data_dir)
     model = revenue.fit_linear(store_hours)
     forecast = revenue.with_forecast(datasets.held_out_rows(store_hours), model)
-    return forecast.select(*revenue.INPUTS.key, "revenue_rub", "forecast_rub")
+    return forecast.select(*revenue.FEATURES.key, "revenue_rub", "forecast_rub")
 
 
 def revenue_linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +79,7 @@ def revenue_forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every store-hour with the forecast of a random forest, for planning cashier shifts."""
     store_hours = _store_hours(spark, data_dir)
     forecast = revenue.with_forecast(store_hours, revenue.fit_forest(store_hours))
-    return forecast.select(*revenue.INPUTS.key, "split", "revenue_rub", "forecast_rub")
+    return forecast.select(*revenue.FEATURES.key, "split", "revenue_rub", "forecast_rub")
 
 
 def revenue_forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +91,10 @@ def revenue_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test errors of the mean, the linear model and the forest."""
     store_hours = _store_hours(spark, data_dir)
     fitters = {"mean": revenue.fit_mean, "linear": revenue.fit_linear, "forest": revenue.fit_forest}
+    models = concurrently(spark, *(partial(fit, store_hours) for fit in fitters.values()))
     forecasts = store_hours
-    for name, fit in fitters.items():
-        forecasts = revenue.with_forecast(forecasts, fit(store_hours), name)
+    for name, model in zip(fitters, models, strict=True):
+        forecasts = revenue.with_forecast(forecasts, model, name)
     return revenue.forecast_errors(forecasts, *fitters)
 
 

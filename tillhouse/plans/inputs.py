@@ -1,4 +1,4 @@
-"""The input tables of a data folder, and the trading period that the plans look at."""
+"""What the plans read, a folder of tables or a lakehouse, and the period that they look at."""
 
 from datetime import date, datetime
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.functions.clock import wall_clock
+from tillhouse.lakehouse import Lakehouse
 from tillhouse.operators.cleaning import CANCEL_COLUMNS, clean_rows, fold_cancels
 
 FIRST_HOUR = datetime(2026, 9, 4, 0)
@@ -28,12 +29,12 @@ _REVENUE_COLUMNS = ("event_ts", "store_id", "price_paid_kop", *CANCEL_COLUMNS)
 
 
 class Inputs:
-    """The tables ``<data_dir>/<name>.parquet``, read with their declared schemas."""
+    """The tables ``<data_dir>/<name>.parquet`` with their declared schemas, or those ``given``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, **given: DataFrame):
         self._spark = spark
         self._data_dir = data_dir
-        self._opened: dict[str, DataFrame] = {}
+        self._opened = given
 
     def table(self, name: str) -> DataFrame:
         """One of the ``INPUT_SCHEMAS``."""
@@ -54,9 +55,8 @@ class Inputs:
 
     def before(self, day: date) -> "Inputs":
         """The inputs as they stood when that day began, without its files and any later ones."""
-        earlier = Inputs(self._spark, self._data_dir)
-        earlier._opened["till_operations"] = self.raw.where(F.col("file_hour") < wall_clock(day))
-        return earlier
+        earlier = self.raw.where(F.col("file_hour") < wall_clock(day))
+        return Inputs(self._spark, self._data_dir, **(self._opened | {"till_operations": earlier}))
 
     def clean(self, *more_columns: str) -> DataFrame:
         """Clean rows with id, time, store, type and amount paid, and any further columns."""
@@ -65,3 +65,22 @@ class Inputs:
     def silver(self, *more_columns: str) -> DataFrame:
         """Silver with those same columns, computed on the fly instead of stored."""
         return fold_cancels(self.clean(*more_columns))
+
+
+class StoredInputs(Inputs):
+    """A lakehouse's stored tables. Those that it does not keep are looked for in its folder."""
+
+    def __init__(self, house: Lakehouse):
+        dimensions = {name: house.dimension(name) for name in schemas.DIMENSIONS}
+        super().__init__(house.spark, house.root, till_operations=house.bronze.read(), **dimensions)
+        self._silver = house.silver
+
+    def silver(self, *more_columns: str) -> DataFrame:
+        """Stored silver, of which Spark reads only the days and columns that a plan uses."""
+        return self._silver.read()
+
+
+def open_inputs(spark: SparkSession, data_dir: str) -> Inputs:
+    """The inputs in a folder, which is either the root of a lakehouse or holds plain tables."""
+    house = Lakehouse(spark, data_dir)
+    return StoredInputs(house) if house.bronze.exists() else Inputs(spark, data_dir)

@@ -1,6 +1,7 @@
 """Loading files: dimensions, the raw table and its versions, the export and the whole chain."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +10,8 @@ from tillhouse.jobs import bronze, export, health
 from tillhouse.jobs.chain import files_to_revenue
 from tillhouse.jobs.dimensions import DIMENSION_FILES, load_dimensions, replace_dimensions
 from tillhouse.jobs.marts import DAILY_REVENUE
-from tillhouse.operators.reconciliation import hour_totals, side_by_side, stacked
-from tillhouse.plans.inputs import FIRST_HOUR, LAST_HOUR, Inputs
+from tillhouse.operators.reconciliation import control_totals, side_by_side, stacked
+from tillhouse.plans.inputs import FIRST_HOUR, LAST_HOUR, Inputs, open_inputs
 from tillhouse.plans.shared_sql import (
     CORRECTED,
     DIMENSION_FIELDS,
@@ -23,9 +24,11 @@ from tillhouse.plans.shared_sql import (
 )
 from tillhouse.plans.workspace import Workspace
 from tillhouse.schemas import DIMENSIONS, FEED
+from tillhouse.session import concurrently
 from tillhouse.sources.archive import restore_files
 from tillhouse.sources.csv_files import HOUR_FORMAT, earliest_by_hour, list_landing
 from tillhouse.sources.literals import small_table
+from tillhouse.sources.versioned import Slice, VersionedTable
 
 LOADED_COLUMNS = (*FEED.names, "source_file")
 SINGLE_HOUR = datetime(2026, 9, 4, 14)
@@ -33,7 +36,7 @@ SINGLE_HOUR = datetime(2026, 9, 4, 14)
 
 def dims_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all three dimensions after a fresh CSV export has replaced them."""
-    inputs, house = Inputs(spark, data_dir), Workspace(spark)
+    inputs, house = open_inputs(spark, data_dir), Workspace(spark)
     replace_dimensions(house, **{name: inputs.table(name) for name in DIMENSIONS})
     load_dimensions(house, _dimension_landing(inputs, house))
 
@@ -63,7 +66,8 @@ FROM dimension_fields WHERE source_file = 'products.csv'
 def bronze_load_hour(spark: SparkSession, data_dir: str, hour: datetime = SINGLE_HOUR) -> DataFrame:
     """The raw table after one hourly file was loaded twice: the rerun replaces, never doubles."""
     house, name = Workspace(spark), f"sales_{hour:{HOUR_FORMAT}}.csv"
-    lines = Inputs(spark, data_dir).table("till_export_lines").where(F.col("source_file") == name)
+    archive = open_inputs(spark, data_dir).table("till_export_lines")
+    lines = archive.where(F.col("source_file") == name)
     landing = restore_files(lines, house.path("landing"), expected=[name])
     for _ in range(2):
         bronze.load_hour(house.bronze, landing, hour)
@@ -80,9 +84,9 @@ WHERE is_last AND source_file = 'sales_2026-09-04T14.csv'
 def bronze_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after a catch-up of the period that stopped after a day and was restarted."""
     house = Workspace(spark)
-    landing = _till_landing(Inputs(spark, data_dir), house)
+    landing = _till_landing(open_inputs(spark, data_dir), house)
     bronze.backfill(house.bronze, landing, FIRST_HOUR, FIRST_HOUR + timedelta(hours=23))
-    bronze.backfill(house.bronze, landing, FIRST_HOUR, LAST_HOUR)
+    bronze.backfill(house.reopened().bronze, landing, FIRST_HOUR, LAST_HOUR)
     return house.bronze.read().select(*LOADED_COLUMNS)
 
 
@@ -96,12 +100,13 @@ WHERE is_last AND file_hour BETWEEN '2026-09-04 00:00:00' AND '2026-09-06 23:00:
 def bronze_reload_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour of the raw table before and after the files that came again were reloaded."""
     house = Workspace(spark)
-    landing = _till_landing(Inputs(spark, data_dir), house)
+    landing = _till_landing(open_inputs(spark, data_dir), house)
     first_sendings = earliest_by_hour(list_landing(spark, landing))
     bronze.load_files(house.bronze, list(first_sendings.values()))
-    before = hour_totals(house.bronze.read(), "before")
+    before = control_totals(house.bronze.read(), "file_hour", "before")
     reloaded = set(bronze.reload_redelivered(house.bronze, landing))
-    totals = side_by_side("file_hour", before, hour_totals(house.bronze.read(), "after"))
+    after = control_totals(house.bronze.read(), "file_hour", "after")
+    totals = side_by_side("file_hour", before, after)
 
     files = small_table(
         spark,
@@ -123,9 +128,10 @@ FROM till_files LEFT JOIN till_rows USING (source_file) GROUP BY 1, 2, 3
 
 def bronze_commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table's commits after each hour was loaded and the corrected hours reloaded."""
-    inputs, table = Inputs(spark, data_dir), Workspace(spark).bronze
-    bronze.load_feed_by_hour(table, inputs.raw)
-    bronze.load_feed_by_hour(table, inputs.table("till_corrections"))
+    table = Workspace(spark).bronze
+    hours, corrected_hours = _stage_feeds(open_inputs(spark, data_dir), table)
+    for hour in hours + corrected_hours:
+        table.overwrite_partitions([hour])
     return table.history().select(
         F.col("version").alias("commit_no"),
         F.get("partitions", 0).cast("timestamp_ntz").alias("file_hour"),
@@ -153,13 +159,9 @@ FROM commits
 
 def bronze_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table as of three versions: its first hour, all hours, and after corrections."""
-    inputs, table = Inputs(spark, data_dir), Workspace(spark).bronze
-    hours = bronze.stage_feed(table, inputs.raw)
-    commits = [
-        table.overwrite_partitions(hours[:1]),
-        table.overwrite_partitions(hours[1:]),
-        bronze.load_feed(table, inputs.table("till_corrections")),
-    ]
+    table = Workspace(spark).bronze
+    hours, corrected_hours = _stage_feeds(open_inputs(spark, data_dir), table)
+    commits = [table.overwrite_partitions(load) for load in (hours[:1], hours[1:], corrected_hours)]
     versions = {commit.version: table.read(commit.version) for commit in commits}
     return (
         stacked("version_no", versions)
@@ -186,12 +188,13 @@ GROUP BY version_no, file_hour
 
 def bronze_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour of the raw table just before and just after an unwanted reload is undone."""
-    inputs, table = Inputs(spark, data_dir), Workspace(spark).bronze
-    wanted = bronze.load_feed(table, inputs.raw)
-    bronze.load_feed(table, inputs.table("till_corrections"))
-    before = hour_totals(table.read(), "before")
+    table = Workspace(spark).bronze
+    hours, corrected_hours = _stage_feeds(open_inputs(spark, data_dir), table)
+    wanted = table.overwrite_partitions(hours)
+    table.overwrite_partitions(corrected_hours)
+    before = control_totals(table.read(), "file_hour", "before")
     table.rollback(wanted.version)
-    return side_by_side("file_hour", before, hour_totals(table.read(), "after"))
+    return side_by_side("file_hour", before, control_totals(table.read(), "file_hour", "after"))
 
 
 BRONZE_ROLLBACK_SQL = f"""
@@ -207,7 +210,7 @@ GROUP BY file_hour
 def daily_feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of each day's CSV folder, taken from the files that the export wrote."""
     house = Workspace(spark)
-    export.export_days(spark, _till_landing(Inputs(spark, data_dir), house), house.path("export"))
+    export.export_days(spark, _till_landing(open_inputs(spark, data_dir), house), house.path("export"))
     return (
         export.read_export(spark, house.path("export"))
         .groupBy("file_date")
@@ -234,8 +237,8 @@ FROM till_rows WHERE is_last GROUP BY file_date
 
 def run_journal_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health check's journal after two runs: an append is not idempotent, so two rows."""
-    raw, house = Inputs(spark, data_dir).raw, Workspace(spark)
-    health.drop_journal(house)
+    raw, house = open_inputs(spark, data_dir).raw, Workspace(spark)
+    house.drop_table(health.JOURNAL)
     for _ in range(2):
         health.record_run(house, raw)
     return health.read_journal(house).select("run_no", "rows_counted")
@@ -248,9 +251,9 @@ SELECT unnest([1, 2]) AS run_no, count(*) AS rows_counted FROM till_operations
 
 def files_to_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily revenue mart as the whole chain publishes it, starting from the CSV files."""
-    inputs, house = Inputs(spark, data_dir), Workspace(spark)
+    inputs, house = open_inputs(spark, data_dir), Workspace(spark)
     landings = _dimension_landing(inputs, house), _till_landing(inputs, house)
-    files_to_revenue(house, house.reporting, *landings)
+    files_to_revenue(house, *landings)
     return house.reporting.read(DAILY_REVENUE)
 
 
@@ -276,6 +279,12 @@ FROM flagged GROUP BY event_date, region
 """
 
 
+def _stage_feeds(inputs: Inputs, table: VersionedTable) -> list[list[Slice]]:
+    """The hours of the feed and of its corrections, written but not yet committed."""
+    feeds = inputs.raw, inputs.table("till_corrections")
+    return concurrently(table.spark, *(partial(bronze.stage_feed, table, feed) for feed in feeds))
+
+
 def _till_landing(inputs: Inputs, house: Workspace) -> str:
     return restore_files(inputs.table("till_export_lines"), house.path("landing"))
 

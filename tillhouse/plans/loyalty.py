@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.ml import datasets, loyalty
 from tillhouse.ml.training import FittedModel, coefficients
-from tillhouse.plans.inputs import RECEIPT_DAY, Inputs
+from tillhouse.plans.inputs import RECEIPT_DAY, open_inputs
 from tillhouse.plans.shared_sql import LIVE_SALES
 from tillhouse.session import checkpoint
 
@@ -66,7 +66,7 @@ FROM ({RECEIPT_DATASET_SQL}) GROUP BY payment_method
 def receipt_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every receipt's side of the repeatable random split into 80% train and 20% test."""
     receipts = datasets.with_random_split(receipt_dataset(spark, data_dir))
-    return receipts.select(*loyalty.INPUTS.key, "label", "split")
+    return receipts.select(*loyalty.FEATURES.key, "label", "split")
 
 
 def loyalty_logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +80,11 @@ def loyalty_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return loyalty.evaluation(loyalty_logistic_scores(spark, data_dir))
 
 
+def loyalty_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How precision and recall trade off as the logistic model's threshold moves."""
+    return loyalty.threshold_curve(loyalty_logistic_scores(spark, data_dir))
+
+
 def loyalty_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic model's coefficients per standard deviation; positive ones favour members."""
     return coefficients(spark, loyalty.fit_logistic(_split_receipts(spark, data_dir)))
@@ -108,7 +113,7 @@ def loyalty_card_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     silver = inputs.silver("receipt_id", "is_loyalty", "price_regular_kop", "payment_method")
     return datasets.receipts(silver, inputs.stores)
 
@@ -123,4 +128,4 @@ def _split_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scores(receipts: DataFrame, model: FittedModel | None) -> DataFrame:
     scored = loyalty.with_scores(receipts, model)
-    return scored.select(*loyalty.INPUTS.key, "label", "split", "probability", "prediction")
+    return scored.select(*loyalty.FEATURES.key, "label", "split", "probability", "prediction")

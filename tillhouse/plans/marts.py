@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.marts import AVERAGE_CHECK, DAILY_REVENUE, PAYMENT_MIX, TOP_PRODUCTS
-from tillhouse.operators import dashboards, estimates, marts
-from tillhouse.plans.inputs import LAST_DAY, Inputs
+from tillhouse.operators import assortment, dashboards, estimates, marts
+from tillhouse.plans.inputs import LAST_DAY, Inputs, open_inputs
 from tillhouse.plans.shared_sql import (
     BEFORE_LAST_DAY,
     LIVE,
@@ -22,7 +22,7 @@ from tillhouse.session import checkpoint
 
 def mart_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue and receipts by day and region, as published."""
-    return Workspace(spark).published(DAILY_REVENUE, _daily_revenue(Inputs(spark, data_dir)))
+    return Workspace(spark).published(DAILY_REVENUE, _daily_revenue(open_inputs(spark, data_dir)))
 
 
 MART_DAILY_REVENUE_SQL = f"""
@@ -35,7 +35,7 @@ FROM silver JOIN stores USING (store_id) GROUP BY event_date, region
 
 def mart_avg_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average receipt amount by region, store format and loyalty, as published."""
-    return Workspace(spark).published(AVERAGE_CHECK, _average_check(Inputs(spark, data_dir)))
+    return Workspace(spark).published(AVERAGE_CHECK, _average_check(open_inputs(spark, data_dir)))
 
 
 MART_AVG_CHECK_SQL = f"""
@@ -51,7 +51,7 @@ FROM receipt_amounts GROUP BY region, format, is_loyalty
 
 def mart_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's five products with the highest net revenue, as published."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     silver = inputs.silver("category_id", "product_id", "quantity")
     mart = marts.top_products(silver, inputs.table("products"), inputs.table("categories"))
     return Workspace(spark).published(TOP_PRODUCTS, mart)
@@ -76,7 +76,7 @@ QUALIFY rank <= 5
 
 def mart_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each region's sales divide among payment methods, as published."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     mart = marts.payment_mix(inputs.silver("payment_method"), inputs.stores)
     return Workspace(spark).published(PAYMENT_MIX, mart)
 
@@ -92,7 +92,7 @@ FROM live_sales GROUP BY region, payment_method
 
 def mart_refresh_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the last day's files, with their late rows and cancels, restate the published days."""
-    inputs, workspace = Inputs(spark, data_dir), Workspace(spark)
+    inputs, workspace = open_inputs(spark, data_dir), Workspace(spark)
     before = checkpoint(workspace.published(DAILY_REVENUE, _daily_revenue(inputs.before(LAST_DAY))))
     after = workspace.published(DAILY_REVENUE, _daily_revenue(inputs))
     return dashboards.restatement(before, after)
@@ -129,7 +129,7 @@ FROM ({MART_DAILY_REVENUE_SQL})
 
 def avg_check_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receipt-weighted average check by region and loyalty, beside the mean of means."""
-    return dashboards.check_by_region(_average_check(Inputs(spark, data_dir)))
+    return dashboards.check_by_region(_average_check(open_inputs(spark, data_dir)))
 
 
 AVG_CHECK_ROLLUP_SQL = f"""
@@ -142,7 +142,7 @@ FROM ({MART_AVG_CHECK_SQL}) GROUP BY region, is_loyalty
 
 def revenue_before_discount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue at regular prices, net revenue and the discount given, by day and region."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return marts.discounts(inputs.silver("price_regular_kop"), inputs.stores)
 
 
@@ -156,7 +156,7 @@ FROM silver JOIN stores USING (store_id) GROUP BY event_date, region
 
 def cumulative_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's running total of net revenue."""
-    return dashboards.running_revenue(_daily_revenue(Inputs(spark, data_dir)))
+    return dashboards.running_revenue(_daily_revenue(open_inputs(spark, data_dir)))
 
 
 CUMULATIVE_REVENUE_SQL = f"""
@@ -169,7 +169,7 @@ FROM ({MART_DAILY_REVENUE_SQL})
 
 def store_plan_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's net revenue against its plan, keeping stores that lack one of the two."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return marts.plan_attainment(inputs.silver(), inputs.stores, inputs.table("store_targets"))
 
 
@@ -186,16 +186,62 @@ FROM plans FULL JOIN actuals USING (store_id) LEFT JOIN stores USING (store_id)
 """
 
 
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's products divided into best sellers, middle and long tail."""
+    inputs = open_inputs(spark, data_dir)
+    return assortment.abc_classes(inputs.silver("product_id"), inputs.table("products"))
+
+
+PRODUCT_ABC_CLASSES_SQL = f"""
+WITH {LIVE_SALES},
+totals AS (SELECT product_id, sum(price_paid_kop) AS kop FROM live_sales GROUP BY product_id),
+placed AS (
+    SELECT *, sum(kop) OVER (PARTITION BY category_id) AS whole,
+           sum(kop) OVER (PARTITION BY category_id ORDER BY kop DESC, product_id) - kop AS ahead
+    FROM totals JOIN products USING (product_id))
+SELECT category_id, product_id, product_name, {rub("kop")} AS sales_rub,
+       100 * kop / nullif(whole, 0) AS share_pct,
+       100 * (ahead + kop) / nullif(whole, 0) AS cumulative_pct,
+       CASE WHEN 5 * ahead < 4 * whole THEN 'A' WHEN 20 * ahead < 19 * whole THEN 'B' ELSE 'C' END
+           AS abc_class
+FROM placed
+"""
+
+
+def product_promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many more units each promoted product sold on its promotion days."""
+    inputs = open_inputs(spark, data_dir)
+    silver = inputs.silver("product_id", "quantity", "price_regular_kop")
+    return assortment.promotion_lift(silver, inputs.table("products"))
+
+
+PRODUCT_PROMOTION_LIFT_SQL = f"""
+WITH {LIVE_SALES},
+days AS (
+    SELECT product_id, event_date, sum(quantity) AS units,
+           sum(price_regular_kop) > 0 AND 10 * sum(price_paid_kop) <= 9 * sum(price_regular_kop)
+               AS promoted
+    FROM live_sales GROUP BY product_id, event_date)
+SELECT product_id, count(*) FILTER (promoted) AS promotion_days,
+       count(*) FILTER (NOT promoted) AS other_days,
+       avg(units) FILTER (promoted) AS promotion_units,
+       avg(units) FILTER (NOT promoted) AS other_units,
+       promotion_units / nullif(other_units, 0) AS lift, product_name
+FROM days JOIN products USING (product_id)
+GROUP BY product_id, product_name HAVING promotion_days > 0
+"""
+
+
 def approx_daily_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated receipts and known buyers by region, per day and for the whole period."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     silver = inputs.silver("receipt_id", "customer_id")
     return estimates.distinct_receipts_and_buyers(silver, inputs.stores)
 
 
 def approx_check_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper quantiles of receipt amounts by region and format."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return estimates.check_quantiles(inputs.silver("receipt_id"), inputs.stores)
 
 

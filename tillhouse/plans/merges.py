@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import date_of, falls_on
-from tillhouse.jobs import bronze, silver
+from tillhouse.jobs import bronze, silver, upkeep
 from tillhouse.jobs.read_audit import audit_reads
 from tillhouse.operators.cleaning import apply_corrections
 from tillhouse.operators.quality import acceptance_checks
-from tillhouse.operators.reconciliation import side_by_side, silver_changes, stacked
-from tillhouse.plans.inputs import LAST_DAY, Inputs
+from tillhouse.operators.reconciliation import control_totals, side_by_side, silver_changes, stacked
+from tillhouse.plans.inputs import LAST_DAY, Inputs, open_inputs
 from tillhouse.plans.shared_sql import BEFORE_LAST_DAY, CORRECTED, SILVER, SOURCE, cleaning
 from tillhouse.plans.workspace import Workspace
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored clean table, checked, after the whole feed was merged into it twice."""
-    inputs, table = Inputs(spark, data_dir), Workspace(spark).silver
+    inputs, table = open_inputs(spark, data_dir), Workspace(spark).silver
     for _ in range(2):
         silver.merge(table, inputs.raw, inputs.stores)
     silver.accept(table)
@@ -28,7 +28,7 @@ SILVER_BUILD_SQL = f"WITH {SILVER} SELECT * FROM silver"
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each merge changed when the feed came day by day and the last day was merged again."""
-    inputs, house = Inputs(spark, data_dir), Workspace(spark)
+    inputs, house = open_inputs(spark, data_dir), Workspace(spark)
     days = sorted(row[0] for row in inputs.raw.select(date_of("file_hour")).distinct().collect())
     for day in days + days[-1:]:
         files_of_day = inputs.raw.where(falls_on("file_hour", day))
@@ -64,7 +64,7 @@ FROM runs WINDOW so_far AS (ORDER BY through_date, again)
 
 def silver_restart_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's counts when a merge stopped after its inserts, and after it was restarted."""
-    inputs, house = Inputs(spark, data_dir), Workspace(spark)
+    inputs, house = open_inputs(spark, data_dir), Workspace(spark)
 
     def counts(moment: str) -> DataFrame:
         rows = F.count("*").alias(f"rows_{moment}")
@@ -90,7 +90,7 @@ FROM silver GROUP BY event_date
 
 def silver_merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table after the corrected feed was merged over the first. First writes win."""
-    inputs, table = Inputs(spark, data_dir), Workspace(spark).silver
+    inputs, table = open_inputs(spark, data_dir), Workspace(spark).silver
     silver.merge(table, inputs.raw, inputs.stores)
     silver.merge(table, _corrected(inputs), inputs.stores)
     return table.read()
@@ -112,7 +112,7 @@ FROM stored AS s
 
 def silver_rebuild_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operations that a rebuild from the corrected feed adds, removes or changes."""
-    inputs, table = Inputs(spark, data_dir), Workspace(spark).silver
+    inputs, table = open_inputs(spark, data_dir), Workspace(spark).silver
     old = silver.rebuild(table, inputs.raw, inputs.stores)
     new = silver.rebuild(table, _corrected(inputs), inputs.stores)
     return silver_changes(table.read(old.version), table.read(new.version))
@@ -132,7 +132,7 @@ FULL JOIN (FROM new_silver EXCEPT FROM silver) AS n USING (event_id)
 
 def silver_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four acceptance checks on the clean rows, beside the same checks on the raw feed."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     layers = {
         "bronze": inputs.raw.withColumn("is_cancelled", F.lit(False)),
         "silver": inputs.silver("product_id"),
@@ -159,14 +159,31 @@ FROM counts
 
 def silver_partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, files and bytes of each stored day of the clean table."""
-    inputs, table = Inputs(spark, data_dir), Workspace(spark).silver
+    inputs, table = open_inputs(spark, data_dir), Workspace(spark).silver
     silver.merge(table, inputs.raw, inputs.stores)
     return table.partitions()
 
 
+def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's control totals before and after its files are compacted, which must agree."""
+    inputs, table = open_inputs(spark, data_dir), Workspace(spark).silver
+    silver.merge(table, inputs.raw, inputs.stores)
+    before = control_totals(table.read(), "event_date", "before")
+    upkeep.compact(table)
+    return side_by_side("event_date", before, control_totals(table.read(), "event_date", "after"))
+
+
+SILVER_COMPACTION_SQL = f"""
+WITH {SILVER}
+SELECT event_date, count(*) AS rows_before, CAST(sum(price_paid_kop) AS BIGINT) AS paid_kop_before,
+       rows_before AS rows_after, paid_kop_before AS paid_kop_after
+FROM silver GROUP BY event_date
+"""
+
+
 def load_under_concurrent_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of both layers, and whether it read the same all through loads and merges."""
-    inputs, house = Inputs(spark, data_dir), Workspace(spark)
+    inputs, house = open_inputs(spark, data_dir), Workspace(spark)
 
     def load_and_merge() -> None:
         for feed in (inputs.raw, inputs.table("till_corrections")):

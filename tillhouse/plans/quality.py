@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators import csv_audit, links, profiles, quality, reconciliation, source_rules
 from tillhouse.operators.cleaning import CANCEL_COLUMNS, first_copies
-from tillhouse.plans.inputs import Inputs
+from tillhouse.plans.inputs import open_inputs
 from tillhouse.plans.shared_sql import (
     FIRST_COPIES,
     SILVER,
@@ -20,7 +20,7 @@ from tillhouse.plans.shared_sql import (
 
 def bronze_rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that came in each hourly file."""
-    return profiles.rows_per_file(Inputs(spark, data_dir).raw)
+    return profiles.rows_per_file(open_inputs(spark, data_dir).raw)
 
 
 BRONZE_ROWS_PER_FILE_SQL = """
@@ -32,7 +32,7 @@ FROM till_operations GROUP BY file_hour
 
 def operation_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which operation types and payment methods the source sends, and how often."""
-    return profiles.code_counts(Inputs(spark, data_dir).raw, "operation_type", "payment_method")
+    return profiles.code_counts(open_inputs(spark, data_dir).raw, "operation_type", "payment_method")
 
 
 OPERATION_TYPE_COUNTS_SQL = """
@@ -45,7 +45,7 @@ SELECT 'payment_method', payment_method, count(*) FROM till_operations GROUP BY
 
 def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw rows are copies, and how many operations came in several files."""
-    return profiles.duplicates(Inputs(spark, data_dir).raw)
+    return profiles.duplicates(open_inputs(spark, data_dir).raw)
 
 
 DUPLICATE_PROFILE_SQL = """
@@ -60,7 +60,7 @@ FROM till_operations
 
 def cross_file_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operations that the source sent again in another hourly file."""
-    return profiles.resent_operations(Inputs(spark, data_dir).raw)
+    return profiles.resent_operations(open_inputs(spark, data_dir).raw)
 
 
 CROSS_FILE_DUPLICATES_SQL = """
@@ -72,7 +72,7 @@ FROM till_operations GROUP BY event_id HAVING file_count > 1
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many hours after their event the raw rows arrive."""
-    return profiles.lateness(Inputs(spark, data_dir).raw)
+    return profiles.lateness(open_inputs(spark, data_dir).raw)
 
 
 LATE_ARRIVAL_PROFILE_SQL = """
@@ -84,7 +84,7 @@ FROM till_operations GROUP BY ALL
 
 def broken_row_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw rows have a negative price, no product or an unknown store."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return profiles.defects(inputs.raw, inputs.stores)
 
 
@@ -99,7 +99,7 @@ FROM till_operations
 
 def unknown_store_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw operations whose store is missing from the store list."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return quality.of_unknown_stores(inputs.raw, inputs.stores).select(
         "event_id",
         "event_ts",
@@ -119,7 +119,7 @@ FROM till_operations WHERE store_id NOT IN (SELECT store_id FROM stores)
 
 def missing_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operations without a known buyer, by loyalty membership."""
-    return profiles.anonymous_buyers(Inputs(spark, data_dir).raw)
+    return profiles.anonymous_buyers(open_inputs(spark, data_dir).raw)
 
 
 MISSING_CUSTOMER_PROFILE_SQL = """
@@ -131,7 +131,7 @@ FROM till_operations GROUP BY is_loyalty
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows that cleaning rejects, with every reason, to send back to the source."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return quality.rejected(inputs.raw, inputs.stores)
 
 
@@ -144,7 +144,7 @@ FROM till_operations WHERE NOT {VALID}
 
 def price_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price rule's verdict on each file, and whether the strict check would stop a job."""
-    raw = Inputs(spark, data_dir).raw
+    raw = open_inputs(spark, data_dir).raw
     try:
         quality.check_prices(raw)
         strict_failed = False
@@ -163,7 +163,7 @@ FROM till_operations GROUP BY file_hour
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row of every file accounted for as rejected, duplicate, cancel or silver."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return reconciliation.row_fates(inputs.raw, inputs.stores)
 
 
@@ -182,7 +182,7 @@ FROM copies GROUP BY file_hour
 
 def revenue_overstatement_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why adding up the raw sales overstates each day's net revenue."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return reconciliation.revenue_bridge(inputs.raw, inputs.stores)
 
 
@@ -215,7 +215,7 @@ FROM steps
 def cancel_sale_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cancel beside the sale that it names, broken rows and missing sales included."""
     columns = ["event_ts", "receipt_id", "line_no", "price_paid_kop", "file_hour", *CANCEL_COLUMNS]
-    return links.cancels_with_sales(first_copies(Inputs(spark, data_dir).raw, columns))
+    return links.cancels_with_sales(first_copies(open_inputs(spark, data_dir).raw, columns))
 
 
 CANCEL_SALE_PAIRS_SQL = f"""
@@ -234,7 +234,7 @@ WHERE c.operation_type = 'CANCEL'
 
 def return_sale_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which day's purchase each clean return undoes, and how much later."""
-    return links.returns_with_sales(Inputs(spark, data_dir).clean("receipt_id"))
+    return links.returns_with_sales(open_inputs(spark, data_dir).clean("receipt_id"))
 
 
 RETURN_SALE_LINKS_SQL = f"""
@@ -251,7 +251,7 @@ WHERE r.operation_type = 'RETURN'
 
 def source_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every breach of the source's documented rules on cancels, returns, payments and products."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     return source_rules.violations(inputs.raw, inputs.table("products"))
 
 
@@ -304,7 +304,7 @@ field_types AS (
 
 def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV lines that do not fit the declared schema, which a load silently turns into nulls."""
-    return csv_audit.malformed_lines(Inputs(spark, data_dir).table("till_export_lines"))
+    return csv_audit.malformed_lines(open_inputs(spark, data_dir).table("till_export_lines"))
 
 
 CSV_MALFORMED_LINES_SQL = f"""
@@ -321,7 +321,7 @@ FROM till_fields LEFT JOIN misfits USING (line_id) WHERE reason IS NOT NULL
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types that the CSV text suggests, beside the declared ones."""
-    return csv_audit.inferred_schema(Inputs(spark, data_dir).table("till_export_lines"))
+    return csv_audit.inferred_schema(open_inputs(spark, data_dir).table("till_export_lines"))
 
 
 CSV_SCHEMA_INFERENCE_SQL = f"""

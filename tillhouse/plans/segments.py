@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.jobs.segmentation import PROFILE_TABLE, SEGMENTS_TABLE, SegmentationJob
 from tillhouse.ml import datasets, segments
 from tillhouse.ml.fixed_start import segment_from_revenue_bands
-from tillhouse.plans.inputs import LAST_DAY, Inputs
+from tillhouse.plans.inputs import LAST_DAY, open_inputs
 from tillhouse.plans.shared_sql import LIVE_SALES
 from tillhouse.plans.workspace import Workspace
 from tillhouse.session import concurrently
@@ -20,7 +20,7 @@ NEXT_WEEK = date(2026, 9, 14)
 
 def store_features(spark: SparkSession, data_dir: str, before: date | None = None) -> DataFrame:
     """Each store's traffic, average check, basket size and cash share, up to a day if given."""
-    inputs = Inputs(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     silver = inputs.silver("receipt_id", "payment_method")
     if before is not None:
         silver = silver.where(F.col("event_date") < before)
@@ -43,7 +43,7 @@ FROM receipts JOIN stores USING (store_id) GROUP BY ALL
 def store_segments_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segment table that the weekly job publishes."""
     house = Workspace(spark)
-    SegmentationJob(house, house.reporting).run(_scaled_stores(spark, data_dir), THIS_WEEK)
+    SegmentationJob(house).run(_scaled_stores(spark, data_dir), THIS_WEEK)
     return house.reporting.read(SEGMENTS_TABLE)
 
 
@@ -72,17 +72,17 @@ def segment_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_new_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores that might open, placed by the newer of two saved models."""
     house, stores = Workspace(spark), _scaled_stores(spark, data_dir)
-    job = SegmentationJob(house, house.reporting)
+    job = SegmentationJob(house)
     job.run(stores, THIS_WEEK, k=5)
     job.run(stores, NEXT_WEEK, k=4)
-    placed = job.place(Inputs(spark, data_dir).table("store_scenarios"))
+    placed = job.place(open_inputs(spark, data_dir).table("store_scenarios"))
     return placed.select("scenario_id", "model_date", "cluster", "segment")
 
 
 def segment_run_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The journal after three trainings, of which the second repeats the first's date."""
     house, stores = Workspace(spark), _scaled_stores(spark, data_dir)
-    job = SegmentationJob(house, house.reporting)
+    job = SegmentationJob(house)
     for model_date, k in ((THIS_WEEK, 4), (THIS_WEEK, 5), (NEXT_WEEK, 4)):
         job.run(stores, model_date, k)
     return job.journal().select(
@@ -93,7 +93,7 @@ def segment_run_journal(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stores changed segment between the models without and with the last day's sales."""
     house = Workspace(spark)
-    job = SegmentationJob(house, house.reporting)
+    job = SegmentationJob(house)
     old_stores, new_stores = concurrently(
         spark, *(partial(_scaled_stores, spark, data_dir, before) for before in (LAST_DAY, None))
     )

@@ -13,8 +13,8 @@ from tillhouse.sources.storage import unique_name
 class Workspace(Lakehouse):
     """A new, empty lakehouse in the shared folder. It stays, since lazy results read from it."""
 
-    def __init__(self, spark: SparkSession):
-        name = unique_name()
+    def __init__(self, spark: SparkSession, name: str | None = None):
+        name = name or unique_name()
         super().__init__(spark, f"{shared_folder(spark)}/tillhouse/{name}", namespace=name)
 
     @cached_property
@@ -27,11 +27,17 @@ class Workspace(Lakehouse):
             return ReportingDatabase.embedded(self.spark, prefix)
         return self.results
 
-    def reopened(self) -> Lakehouse:
+    def reopened(self) -> "Workspace":
         """The same tables as another process would find them, knowing only what is stored."""
-        return Lakehouse(self.spark, self.root, self.namespace)
+        return Workspace(self.spark, self.namespace)
 
     def published(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish the rows and read the table back."""
         self.reporting.replace(name, rows)
         return self.reporting.read(name)
+
+    def drop_table(self, name: str) -> None:
+        """Drop a catalog table with its data. Only a workspace can: all it holds is this run's."""
+        self.create_namespace()
+        table = f"{self.namespace}.{name}"
+        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table) PURGE", args={"table": table})

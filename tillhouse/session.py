@@ -19,6 +19,12 @@ SESSION_SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Recording the Python call site of each column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One merge generates more classes than the default cache holds, so each batch would recompile.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Streaming state holds hours of operation ids, which would not fit on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

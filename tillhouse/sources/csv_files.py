@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.clock import hour_label
 from tillhouse.functions.fields import is_data_line, parse_field, split_fields
-from tillhouse.schemas import TILL_FILE
+from tillhouse.schemas import LINE_POSITION, TILL_FILE
 from tillhouse.sources.storage import Folder
 
 FIRST_DELIVERY = 1
@@ -72,6 +72,12 @@ def list_landing(spark: SparkSession, landing: str) -> list[LandedFile]:
     return sorted(found)
 
 
+def landed_file(path: str) -> LandedFile:
+    """The sending that a file, or a part of one, anywhere in a landing folder belongs to."""
+    place = re.search(rf"/(?:{_DELIVERY_FOLDER}/)?(?:{_PARTS_PREFIX}([^/]+)/)?([^/]+)\Z", path)
+    return LandedFile(int(place[1] or FIRST_DELIVERY), place[2] or place[3], path)
+
+
 def latest_by_hour(files: Iterable[LandedFile]) -> dict[datetime, LandedFile]:
     """The last sending of each hour's till file. Other names, such as ``.tmp``, are ignored."""
     return {file.hour: file for file in sorted(files) if file.hour}
@@ -97,17 +103,9 @@ def locate_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def identify_till_lines(lines: DataFrame) -> DataFrame:
-    """Keep the located lines of till files and add their ``file_hour`` and ``delivery``."""
-    pattern = rf"/(?:{_DELIVERY_FOLDER}/)?(?:{_PARTS_PREFIX})?{TILL_FILE_NAME}(?:/[^/]+)?\z"
-    delivery = F.nullif(F.regexp_extract("path", pattern, 1), F.lit("")).try_cast("int")
-    identified = lines.withColumns(
-        {
-            "file_hour": _hour_from_label(F.regexp_extract("path", pattern, 2)),
-            "delivery": F.coalesce(delivery, F.lit(FIRST_DELIVERY)),
-        }
-    )
-    return identified.where(F.col("file_hour").isNotNull())
+def line_position(part: Column, block: Column) -> Column:
+    """A value that sorts rows in the order in which they stand in their file."""
+    return F.struct(part, block, F.monotonically_increasing_id()).cast(LINE_POSITION)
 
 
 def parse_till_lines(lines: DataFrame) -> DataFrame:
@@ -122,7 +120,7 @@ def parse_till_lines(lines: DataFrame) -> DataFrame:
     fields = [F.get("fields", position) for position in range(len(TILL_FILE))]
     return split.select(
         *_typed(fields, TILL_FILE),
-        _hour_from_label(F.col("label")).alias("file_hour"),
+        F.concat("label", F.lit(":00:00")).try_cast("timestamp_ntz").alias("file_hour"),
         F.concat(F.lit("sales_"), "label", F.lit(".csv")).alias("source_file"),
         "line_position",
     )
@@ -144,9 +142,8 @@ def read_dimension_file(spark: SparkSession, path: str, schema: StructType) -> D
 
 
 def _data_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    position = F.struct("part", "block", F.monotonically_increasing_id().alias("line"))
     kept = lines.where(is_data_line(F.col("line_text"), schema))
-    return kept.withColumn("line_position", position)
+    return kept.withColumn("line_position", line_position(F.col("part"), F.col("block")))
 
 
 def _typed(fields: Sequence[Column], schema: StructType) -> list[Column]:
@@ -154,7 +151,3 @@ def _typed(fields: Sequence[Column], schema: StructType) -> list[Column]:
         parse_field(text, column.dataType.simpleString()).alias(column.name)
         for text, column in zip(fields, schema, strict=True)
     ]
-
-
-def _hour_from_label(label: Column) -> Column:
-    return F.concat(label, F.lit(":00:00")).try_cast("timestamp_ntz")

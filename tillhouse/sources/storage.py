@@ -2,6 +2,7 @@
 
 import posixpath
 import uuid
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -16,8 +17,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
 
     def path(self, relative: str) -> str:
         """The full path, as Spark's readers and writers take it."""
@@ -73,6 +73,14 @@ class Folder:
             error = FileExistsError if self.exists(target) else OSError
             raise error(f"cannot rename {self.path(source)} to {self.path(target)}")
 
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")
+
+    @cached_property
+    def _files(self):
+        return self._resolve("").getFileSystem(self._spark._jsc.hadoopConfiguration())
+
     def _resolve(self, relative: str):
         return self._hadoop_path(self.path(relative))
 

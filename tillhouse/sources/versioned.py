@@ -55,6 +55,7 @@ class Slice:
     min_key: int | None = None
     max_key: int | None = None
     delivery: int | None = None
+    compacted: bool = False
 
 
 @dataclass(frozen=True)
@@ -100,6 +101,10 @@ class VersionedTable:
         self._folder = Folder(spark, root)
         self._last_seen = Snapshot()
 
+    def exists(self) -> bool:
+        """Whether anything was ever committed."""
+        return self._folder.exists(_commit_file(1))
+
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The given version, or the current one."""
         latest = self._folder.count("commits/*.json")
@@ -127,7 +132,7 @@ class VersionedTable:
 
     def history(self) -> DataFrame:
         """One row per commit: its time, operation, partitions, row counts and summary."""
-        if self.snapshot().version == 0:
+        if not self.exists():
             return small_table(self.spark, [], HISTORY_SCHEMA)
         return self.spark.read.schema(HISTORY_SCHEMA).json(self._folder.path("commits"))
 
@@ -151,6 +156,16 @@ class VersionedTable:
             )
         )
 
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """The data folders that none of the last versions reads: superseded or never committed.
+
+        They may be deleted while no job is writing. The library itself leaves them alone.
+        """
+        versions = range(self.snapshot().version + 1)[-keep_versions:]
+        used = {f"write_id={piece.write_id}" for n in versions for piece in self.snapshot(n).slices}
+        unused = set(self._folder.names("data")) - used
+        return [self._folder.path(f"data/{name}") for name in sorted(unused)]
+
     def slices_with_unflagged(self, slices: Iterable[Slice], keys: DataFrame) -> set[Slice]:
         """Exactly those of the slices that hold an unflagged row with one of the ``keys``."""
         by_name = {(piece.write_id, piece.partition): piece for piece in slices}

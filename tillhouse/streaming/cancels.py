@@ -5,6 +5,7 @@ Here both sides wait in a narrow stored log, in which a batch looks up only the
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tillhouse.functions.metrics import is_cancel
@@ -38,7 +39,9 @@ class CancelMatcher:
     def __call__(self, batch: DataFrame, label: str) -> None:
         """Handle one batch."""
         matched = self._log.snapshot(int(self.pairs.snapshot().summary.get("log_version", 0)))
-        logged = append_unseen(self._log, valid_rows(batch, self._stores))
+        # The sale of a return may be days old; logging its id would make every slice seem near.
+        rows = batch.withColumn("ref_event_id", F.when(is_cancel(), F.col("ref_event_id")))
+        logged = append_unseen(self._log, valid_rows(rows, self._stores))
         new = self._log.read_slices(logged.slices - matched.slices)
         old = self._log.read_slices(slices_near(matched.slices, ids_named_by(new)))
         of_new_cancels = timely_cancels(new.where(is_cancel()), new.union(old))

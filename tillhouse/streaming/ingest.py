@@ -1,14 +1,14 @@
 """Hourly CSV files into the raw table as they appear."""
 
-from collections.abc import Set
+from collections.abc import Sequence
+from posixpath import basename
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.jobs.bronze import finished_hours, with_load_time
 from tillhouse.lakehouse import Lakehouse
-from tillhouse.sources.csv_files import parse_till_lines
-from tillhouse.sources.literals import small_table
+from tillhouse.sources.csv_files import LandedFile, landed_file, latest_by_hour, parse_till_lines
 
 
 class BronzeIngest:
@@ -24,21 +24,25 @@ class BronzeIngest:
     def __call__(self, lines: DataFrame, label: str) -> None:
         """Handle one batch."""
         stored = finished_hours(self._bronze)
-        latest = lines.groupBy("file_hour").agg(F.max("delivery").alias("delivery"))
-        arrived = {hour: sent for hour, sent in latest.collect() if sent >= stored.get(hour, sent)}
-        if not arrived:
+        arrived = [landed_file(row.path) for row in lines.select("path").distinct().collect()]
+        deliveries = {
+            str(hour): file.delivery
+            for hour, file in latest_by_hour(arrived).items()
+            if file.delivery >= stored.get(hour, file.delivery)
+        }
+        wanted = [file for file in arrived if file.delivery == deliveries.get(str(file.hour))]
+        if not wanted:
             return
-        wanted = small_table(self._bronze.spark, arrived.items(), latest.schema)
-        current = lines.join(wanted, wanted.columns, "left_semi")
-        rows = with_load_time(parse_till_lines(current))
-        if continued := {str(hour) for hour, sent in arrived.items() if stored.get(hour) == sent}:
-            rows = rows.unionByName(self._other_parts(continued, current))
-        deliveries = {str(hour): sent for hour, sent in arrived.items()}
+        is_wanted = F.col("path").isin([file.path for file in wanted])
+        rows = with_load_time(parse_till_lines(lines.where(is_wanted)))
+        if continued := [file for file in wanted if file.delivery == stored.get(file.hour)]:
+            rows = rows.unionByName(self._other_parts(continued))
         self._bronze.overwrite_partitions(self._bronze.stage(rows), deliveries, batch=label)
 
-    def _other_parts(self, hours: Set[str], lines: DataFrame) -> DataFrame:
-        """The stored rows of these hours that came from other parts than the lines did."""
+    def _other_parts(self, parts: Sequence[LandedFile]) -> DataFrame:
+        """The stored rows that came from the same files as these parts, but not from them."""
+        hours = {str(part.hour) for part in parts}
         slices = [piece for piece in self._bronze.snapshot().slices if piece.partition in hours]
-        rows = self._bronze.read_slices(slices).withColumn("part", F.col("line_position.part"))
-        resent = lines.select("file_hour", "part").distinct()
-        return rows.dropna(subset="part").join(resent, resent.columns, "left_anti").drop("part")
+        origin = F.concat("source_file", F.lit("/"), "line_position.part")
+        resent = origin.isin([f"{part.name}/{basename(part.path)}" for part in parts])
+        return self._bronze.read_slices(slices).where(~resent)

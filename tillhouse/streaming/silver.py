@@ -3,25 +3,39 @@
 from pyspark.sql import DataFrame
 
 from tillhouse.jobs.marts import refresh_daily_revenue
-from tillhouse.jobs.silver import merge_increment
+from tillhouse.jobs.silver import merge_increment, merge_new_loads
 from tillhouse.lakehouse import Lakehouse
-from tillhouse.sources.reporting import Reporting
+from tillhouse.streaming.ingest import BronzeIngest
 
 
 class SilverUpsert:
-    """Merges each batch into silver and, given ``reporting``, restates the days it changed.
+    """Merges each batch into silver and, with ``refresh_mart``, restates the days it changed.
 
     No row is dropped for lateness, and a cancel that overtakes its sale waits in the cancel
     ledger, across restarts too.
     """
 
-    def __init__(self, house: Lakehouse, stores: DataFrame, reporting: Reporting | None = None):
+    def __init__(self, house: Lakehouse, stores: DataFrame, refresh_mart: bool = False):
         self._house = house
         self._stores = stores
-        self._reporting = reporting
+        self._refresh_mart = refresh_mart
 
     def __call__(self, batch: DataFrame, label: str) -> None:
         """Handle one batch."""
         merge_increment(self._house, batch, self._stores, stream_batch=label)
-        if self._reporting is not None:
-            refresh_daily_revenue(self._house, self._reporting, self._stores)
+        if self._refresh_mart:
+            refresh_daily_revenue(self._house, self._stores)
+
+
+class LiveChain:
+    """Takes each batch of till lines all the way: into bronze, into silver and into the mart."""
+
+    def __init__(self, house: Lakehouse):
+        self._house = house
+        self._ingest = BronzeIngest(house)
+
+    def __call__(self, lines: DataFrame, label: str) -> None:
+        """Handle one batch."""
+        self._ingest(lines, label)
+        merge_new_loads(self._house)
+        refresh_daily_revenue(self._house, self._house.dimension("stores"))
