@@ -16,25 +16,26 @@ from tillhouse.functions.clock import date_of
 from tillhouse.functions.metrics import is_cancel
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.operators.cleaning import (
-    CANCEL_COLUMNS,
-    cancelled_ids,
-    clean_rows,
+    Operations,
     flag_cancelled,
-    fold_cancels,
+    named_ids,
+    touched_ids,
     unflagged_silver,
+    valid_rows,
 )
+from tillhouse.operators.id_sets import IdSet
 from tillhouse.operators.quality import QualityError, acceptance_checks
-from tillhouse.session import cached, concurrently
+from tillhouse.session import concurrently
 from tillhouse.sources.versioned import Slice, Snapshot, VersionedTable, slices_near
 
 log = logging.getLogger(__name__)
 
 # Each task writes a file for every day that it meets. Beyond so many days a shuffle is the lesser
-# evil; below, the rows are written straight from the tasks that deduplicated them.
+# evil; below, the rows are written straight from the tasks that read them.
 MAX_DAYS_UNGROUPED = 4
 
-# An increment is cached while it is merged, and a stop loses the work done on it.
-MAX_ROWS_PER_MERGE = 2_000_000_000
+# A stop loses the work of one merge, and the id sets of so many rows can still be broadcast.
+MAX_ROWS_PER_MERGE = 250_000_000
 
 
 @dataclass(frozen=True)
@@ -52,24 +53,27 @@ def merge(
 ) -> MergeReport:
     """Insert the operations of ``raw`` that are not stored yet and apply its cancels.
 
-    Much of ``raw`` may be stored already, so a narrow pass finds the new ids first, and only their
-    rows are carried at full width. Without ``apply_cancels`` the merge ends after the inserts, and
-    the next one sets the flags. A cancel whose sale is neither stored nor in ``raw`` is forgotten:
-    to feed the table piece by piece, use ``merge_increment``.
+    Much of ``raw`` may be stored already, so the new ids are found first and only their rows are
+    carried on. Without ``apply_cancels`` the merge ends after the inserts, and the next one sets
+    the flags. A cancel whose sale is neither stored nor in ``raw`` is forgotten: to feed the table
+    piece by piece, use ``merge_increment``.
     """
     base = silver.snapshot()
-    nearby = slices_near(base.slices, ids_named_by(raw))
+    clean, days, nearby = _size_up(raw, stores, base.slices)
     if not nearby and apply_cancels:
-        return _commit(silver, base, _stage_from_scratch(silver, raw, stores), set())
+        return _commit(silver, base, _stage(silver, clean.silver(), days), set())
 
-    keys = clean_rows(raw, stores, ["event_ts", *CANCEL_COLUMNS])
-    stored = silver.read_slices(nearby).select(F.col("event_id").alias("stored_id"))
-    is_stored = (F.col("event_id") == F.col("stored_id")) & ~is_cancel()
-    with cached(keys.join(stored, is_stored, "left_anti")) as pending:
-        new = clean_rows(raw, stores).join(pending.where(~is_cancel()), "event_id", "left_semi")
-        cancelled = cancelled_ids(pending.where(F.lit(apply_cancels)))
-        added, stale = _stage_changes(silver, nearby, new, _days(pending), cancelled)
-    return _commit(silver, base, added, stale)
+    new_ids, cancelled = concurrently(
+        silver.spark,
+        lambda: IdSet.unshared(clean.rows.where(~is_cancel()), silver.read_slices(nearby)),
+        lambda: IdSet.of(named_ids(clean.cancels().where(F.lit(apply_cancels)))),
+    )
+    inserted, (rewritten, stale) = concurrently(
+        silver.spark,
+        lambda: [] if new_ids.is_empty else _insert(silver, clean.only(new_ids), cancelled, days),
+        lambda: _reflag(silver, nearby, cancelled),
+    )
+    return _commit(silver, base, inserted + rewritten, stale)
 
 
 def merge_increment(
@@ -83,21 +87,21 @@ def merge_increment(
     """
     silver, ledger = house.silver, house.cancel_ledger
     base, ledger_base = silver.snapshot(), ledger.snapshot()
-    nearby = slices_near(base.slices | ledger_base.slices, ids_named_by(batch))
-    earlier_cancels = ledger.read_slices(nearby & ledger_base.slices)
-    stored_ids = silver.read_slices(nearby & base.slices).select("event_id")
-    known = stored_ids.union(earlier_cancels.select("event_id"))
-
-    with cached(clean_rows(batch, stores).join(known, "event_id", "left_anti")) as new:
-        days = _days(new)
-        new_cancels = new.where(is_cancel()).select(ledger.schema.names)
-        named = new_cancels.union(earlier_cancels).select(F.col("ref_event_id").alias("event_id"))
-        (added, stale), noted = concurrently(
-            house.spark,
-            lambda: _stage_changes(silver, nearby & base.slices, new, days, named.distinct()),
-            lambda: ledger.stage(ledger.regroup(new_cancels)),
-        )
-    report = _commit(silver, base, added, stale, **summary)
+    new, days, nearby = _size_up(batch, stores, base.slices | ledger_base.slices)
+    stored, earlier_cancels = nearby & base.slices, nearby & ledger_base.slices
+    if nearby:
+        known = silver.read_slices(stored).select("event_id")
+        known = known.union(ledger.read_slices(earlier_cancels).select("event_id"))
+        new = new.without(IdSet.shared(batch, known))
+
+    noted = ledger.stage(new.cancels())
+    cancelled = IdSet.of(named_ids(ledger.read_slices([*earlier_cancels, *noted])))
+    inserted, (rewritten, stale) = concurrently(
+        house.spark,
+        lambda: _insert(silver, new, cancelled, days),
+        lambda: _reflag(silver, stored, cancelled),
+    )
+    report = _commit(silver, base, inserted + rewritten, stale, **summary)
     ledger.commit(ledger_base, "append", noted, **{**ledger_base.summary, **summary})
     return report
 
@@ -112,7 +116,7 @@ def merge_new_loads(
     """
     bookmark = int(house.cancel_ledger.snapshot().summary.get("bronze_version", 0))
     merged = house.bronze.snapshot(0 if everything else bookmark)
-    current, stores = house.bronze.snapshot(), house.dimension("stores")
+    current, stores = house.bronze.snapshot(), house.store_list()
     batches = _in_batches(current.slices - merged.slices, max_rows)
     reports = []
     for batch in batches:
@@ -125,16 +129,16 @@ def merge_new_loads(
 def rebuild(silver: VersionedTable, raw: DataFrame, stores: DataFrame) -> Snapshot:
     """Replace the table by what ``raw`` gives from scratch, so that corrections take effect."""
     base = silver.snapshot()
-    return silver.commit(base, "replace", _stage_from_scratch(silver, raw, stores), base.slices)
+    clean, days, _ = _size_up(raw, stores)
+    return silver.commit(base, "replace", _stage(silver, clean.silver(), days), base.slices)
 
 
 def rebuild_from_bronze(house: Lakehouse) -> Snapshot:
     """Rebuild silver and the cancel ledger from the current raw table and store list."""
-    current, stores = house.bronze.snapshot(), house.dimension("stores")
+    current, stores = house.bronze.snapshot(), house.store_list()
     raw = house.bronze.read_slices(current.slices)
     rebuilt = rebuild(house.silver, raw, stores)
-    ledger = house.cancel_ledger
-    cancels = clean_rows(raw, stores, CANCEL_COLUMNS).where(is_cancel())
+    ledger, cancels = house.cancel_ledger, Operations.clean(raw, stores).cancels()
     ledger.replace(ledger.regroup(cancels), bronze_version=current.version)
     return rebuilt
 
@@ -154,17 +158,25 @@ def accept(silver: VersionedTable) -> Row:
     return verdicts
 
 
-def ids_named_by(raw: DataFrame) -> DataFrame:
-    """The ids of the rows themselves and of the sales that they cancel, repeats included."""
-    ids = F.array("event_id", F.when(is_cancel(), F.col("ref_event_id")))
-    return raw.select(F.explode(ids).alias("event_id"))
+def _size_up(
+    raw: DataFrame, stores: DataFrame, slices: Set[Slice] = frozenset()
+) -> tuple[Operations, int, set[Slice]]:
+    """The clean operations, about how many days they fall on, and the slices they may touch."""
+    valid = valid_rows(raw, stores)
+    clean, days, nearby = concurrently(
+        raw.sparkSession,
+        lambda: Operations.of(valid),
+        lambda: raw.agg(F.approx_count_distinct(date_of("event_ts"))).first()[0],
+        lambda: slices_near(slices, touched_ids(raw)),
+    )
+    return clean, days, nearby
 
 
 def _in_batches(hours: Set[Slice], max_rows: int) -> list[list[Slice]]:
-    """At least one run of whole hours, in order; only a single hour may exceed ``max_rows``."""
-    batches, rows = [[]], 0
+    """Runs of whole hours, in order; only a single hour may exceed ``max_rows``."""
+    batches, rows = [], 0
     for hour in sorted(hours, key=lambda piece: piece.partition):
-        if rows and rows + hour.rows > max_rows:
+        if not batches or rows + hour.rows > max_rows:
             batches.append([])
             rows = 0
         batches[-1].append(hour)
@@ -172,39 +184,25 @@ def _in_batches(hours: Set[Slice], max_rows: int) -> list[list[Slice]]:
     return batches
 
 
-def _days(rows: DataFrame) -> int:
-    """How many partitions the rows other than cancels fall in."""
-    return rows.where(~is_cancel()).agg(F.approx_count_distinct(date_of("event_ts"))).first()[0]
-
-
 def _stage(silver: VersionedTable, rows: DataFrame, days: int) -> list[Slice]:
     if days == 0:
         return []
     return silver.stage(silver.regroup(rows) if days > MAX_DAYS_UNGROUPED else rows)
 
 
-def _stage_from_scratch(silver: VersionedTable, raw: DataFrame, stores: DataFrame) -> list[Slice]:
-    return _stage(silver, fold_cancels(clean_rows(raw, stores)), _days(raw))
+def _insert(silver: VersionedTable, new: Operations, cancelled: IdSet, days: int) -> list[Slice]:
+    return _stage(silver, flag_cancelled(unflagged_silver(new.all()), cancelled), days)
 
 
-def _stage_changes(
-    silver: VersionedTable, nearby: Set[Slice], new: DataFrame, days: int, cancelled: DataFrame
+def _reflag(
+    silver: VersionedTable, slices: Set[Slice], cancelled: IdSet
 ) -> tuple[list[Slice], set[Slice]]:
-    """Write the new rows and reflagged copies of stale slices; return these and the stale ones."""
-
-    def insert() -> list[Slice]:
-        return _stage(silver, flag_cancelled(unflagged_silver(new), cancelled), days)
-
-    def reflag() -> tuple[list[Slice], set[Slice]]:
-        stale = silver.slices_with_unflagged(nearby, cancelled) if nearby and any_cancel else set()
-        rows = flag_cancelled(silver.read_slices(stale), cancelled)
-        return _stage(silver, rows, len({piece.partition for piece in stale})), stale
-
-    with cached(cancelled):
-        # Once counted, the ids have a measured size, and Spark can broadcast them if it is small.
-        any_cancel = cancelled.count() > 0
-        inserted, (rewritten, stale) = concurrently(silver.spark, insert, reflag)
-    return inserted + rewritten, stale
+    """Write flagged copies of the slices that a new cancel hits; return copies and originals."""
+    if cancelled.is_empty or not slices:
+        return [], set()
+    stale = silver.slices_with(slices, lambda rows: cancelled.keep(rows.where("NOT is_cancelled")))
+    rows = flag_cancelled(silver.read_slices(stale), cancelled)
+    return _stage(silver, rows, len({piece.partition for piece in stale})), stale
 
 
 def _commit(

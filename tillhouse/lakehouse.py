@@ -52,6 +52,12 @@ class Lakehouse:
         columns = DIMENSIONS[name].names
         return first_copies(self.dimensions[name].read(), columns, key=columns[0])
 
+    def store_list(self) -> DataFrame:
+        """The stores to validate against. Without a loaded list every row would be rejected."""
+        if not self.dimensions["stores"].exists():
+            raise FileNotFoundError(f"{self.root} has no store list yet; load the dimensions first")
+        return self.dimension("stores")
+
     def create_namespace(self) -> None:
         """Enter the lakehouse's namespace in the session's catalog, if it is absent."""
         self.spark.sql(

@@ -1,12 +1,15 @@
 """From raw rows to silver: drop broken rows, keep each operation's first copy, fold in cancels."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import date_of
-from tillhouse.functions.metrics import has_negative_price, is_cancel
+from tillhouse.functions.metrics import has_negative_price, is_cancel, is_sale
+from tillhouse.operators.id_sets import IdSet
 from tillhouse.schemas import SOURCE_COLUMNS
 
 DEFECTS = ("negative_price", "no_product", "unknown_store")
@@ -63,24 +66,77 @@ def first_copies(
     )
 
 
-def clean_rows(
-    raw: DataFrame, stores: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS
-) -> DataFrame:
-    """The first valid copy of every operation, cancels included."""
-    return first_copies(valid_rows(raw, stores), columns)
+@dataclass(frozen=True)
+class Operations:
+    """The operations in a feed, each as its first copy.
 
+    Nine rows in ten are lone sales: they came once and no other row names them, so there is
+    nothing to decide about them. One narrow pass finds the ids that are mentioned again. Only
+    these, the cancels and the returns are shuffled; lone sales stay in their task and in file
+    order. If the set of such ids is too large to broadcast, every row takes the shuffle.
+    """
 
-def cancelled_ids(clean: DataFrame) -> DataFrame:
-    """Each ``event_id`` that a cancel names, once, so that joining to it never multiplies rows."""
-    named = clean.where(is_cancel() & F.col("ref_event_id").isNotNull())
-    return named.select(F.col("ref_event_id").alias("event_id")).distinct()
+    rows: DataFrame
+    mentioned_again: IdSet
 
+    @classmethod
+    def of(cls, rows: DataFrame) -> Self:
+        """The operations among some rows, valid or not. Rows without an id are left out."""
+        identified = rows.where(F.col("event_id").isNotNull())
+        mentions = F.explode(F.array("event_id", "ref_event_id")).alias("event_id")
+        return cls(identified, IdSet.maybe_repeated(identified.select(mentions)))
 
-def flag_cancelled(silver: DataFrame, cancelled: DataFrame) -> DataFrame:
-    """Set ``is_cancelled`` on the rows whose id is in ``cancelled``. No flag is ever cleared."""
-    marked = silver.join(cancelled.withColumn("named", F.lit(True)), "event_id", "left")
-    flag = F.col("is_cancelled") | F.col("named").isNotNull()
-    return marked.withColumn("is_cancelled", flag).drop("named")
+    @classmethod
+    def clean(cls, raw: DataFrame, stores: DataFrame) -> Self:
+        """The operations among the valid rows."""
+        return cls.of(valid_rows(raw, stores))
+
+    def only(self, ids: IdSet) -> Self:
+        """The operations with one of these ids."""
+        return replace(self, rows=ids.keep(self.rows))
+
+    def without(self, ids: IdSet) -> Self:
+        """The operations with none of these ids."""
+        return replace(self, rows=ids.drop(self.rows))
+
+    def linked(self, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
+        """At least every cancel and return, and every operation that one of them names."""
+        return first_copies(self._split()[1], columns)
+
+    def cancels(self) -> DataFrame:
+        """The ``event_id`` and ``ref_event_id`` of every cancel."""
+        return self.linked(CANCEL_COLUMNS).where(is_cancel()).drop("operation_type")
+
+    def all(self, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
+        """Every operation, cancels included."""
+        lone, others = self._split()
+        linked = first_copies(others, columns)
+        return lone.select(linked.columns).union(linked)
+
+    def silver(self, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
+        """Every operation other than a cancel, with ``is_cancelled`` and ``event_date``."""
+        lone, others = self._split()
+        linked = first_copies(others, columns)
+        return unflagged_silver(lone.select(linked.columns)).unionByName(fold_cancels(linked))
+
+    def _split(self) -> tuple[DataFrame, DataFrame]:
+        """The rows known to be lone sales, and all others."""
+        if not self.mentioned_again.is_small:
+            return self.rows.where(F.lit(False)), self.rows
+        marked = self.mentioned_again.mark(self.rows, "mentioned_again")
+        is_lone = is_sale().eqNullSafe(True) & ~F.col("mentioned_again")
+        return marked.where(is_lone), marked.where(~is_lone)
+
+
+def named_ids(cancels: DataFrame) -> DataFrame:
+    """The operations that these rows name, as ``event_id``, repeats included."""
+    return cancels.select(F.col("ref_event_id").alias("event_id"))
+
+
+def touched_ids(raw: DataFrame) -> DataFrame:
+    """The ids of the rows themselves and of the sales that they cancel, repeats included."""
+    ids = F.array("event_id", F.when(is_cancel(), F.col("ref_event_id")))
+    return raw.select(F.explode(ids).alias("event_id"))
 
 
 def unflagged_silver(clean: DataFrame) -> DataFrame:
@@ -89,12 +145,21 @@ def unflagged_silver(clean: DataFrame) -> DataFrame:
     return clean.where(~is_cancel()).withColumns(silver_columns)
 
 
+def flag_cancelled(silver: DataFrame, cancelled: IdSet) -> DataFrame:
+    """Set ``is_cancelled`` on the rows whose id is in ``cancelled``. No flag is ever cleared."""
+    flag = F.col("is_cancelled") | F.col("named")
+    return cancelled.mark(silver, "named").withColumn("is_cancelled", flag).drop("named")
+
+
 def fold_cancels(clean: DataFrame) -> DataFrame:
     """Silver rows: cancels turn into a flag on the row they name, whichever arrived first.
 
-    Clean rows are already partitioned by ``event_id``, so only the cancelled ids are shuffled.
+    First copies are already partitioned by ``event_id``, so only the cancelled ids are shuffled,
+    each once however many cancels name it.
     """
-    return flag_cancelled(unflagged_silver(clean), cancelled_ids(clean))
+    named = named_ids(clean.where(is_cancel())).distinct().withColumn("named", F.lit(True))
+    marked = unflagged_silver(clean).join(named, "event_id", "left")
+    return marked.withColumn("is_cancelled", F.col("named").isNotNull()).drop("named")
 
 
 def apply_corrections(raw: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -1,0 +1,92 @@
+"""Sets of operation ids, to test a large feed against without shuffling it."""
+
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.functions.bitmaps import id_bit, id_block, ids_repeated, ids_seen
+from tillhouse.session import broadcast_limit, checkpoint
+
+_ID = "event_id"
+_BYTES_PER_BLOCK = 16
+
+
+@dataclass(frozen=True)
+class IdSet:
+    """Values of ``event_id`` as bitmaps, checkpointed and counted.
+
+    Making a set runs a job that reads the ids and shuffles only their bitmaps. A set within the
+    session's broadcast threshold is broadcast; a larger one is joined by a shuffle on the block.
+    """
+
+    blocks: DataFrame
+    block_count: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Self:
+        """The ids of the rows."""
+        return cls._measured(_by_block(rows, bits=ids_seen(_ID)))
+
+    @classmethod
+    def maybe_repeated(cls, rows: DataFrame) -> Self:
+        """Every id that occurs more than once, and the neighbours of those that occur often."""
+        return cls._measured(_by_block(rows, bits=ids_repeated(_ID)))
+
+    @classmethod
+    def shared(cls, rows: DataFrame, others: DataFrame) -> Self:
+        """The ids that occur on both sides."""
+        return cls._measured(_masked(rows, others, F.col("other_bits")))
+
+    @classmethod
+    def unshared(cls, rows: DataFrame, others: DataFrame) -> Self:
+        """The ids of ``rows`` that ``others`` lack."""
+        return cls._measured(_masked(rows, others, F.bitwise_not(F.zeroifnull("other_bits"))))
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether the set holds no id."""
+        return self.block_count == 0
+
+    @property
+    def is_small(self) -> bool:
+        """Whether rows can be tested against the set where they lie."""
+        return self.block_count * _BYTES_PER_BLOCK <= broadcast_limit(self.blocks.sparkSession)
+
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a column, never null, that says whether the row's id is in the set."""
+        if self.is_empty:
+            return rows.withColumn(name, F.lit(False))
+        blocks = F.broadcast(self.blocks) if self.is_small else self.blocks.hint("shuffle_hash")
+        is_member = F.col("bits").bitwiseAND(id_bit(_ID)) != 0
+        joined = rows.join(blocks, id_block(_ID) == F.col("block"), "left")
+        return joined.select(*rows.columns, is_member.eqNullSafe(True).alias(name))
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows whose id is in the set."""
+        return self.mark(rows, "is_member").where("is_member").drop("is_member")
+
+    def drop(self, rows: DataFrame) -> DataFrame:
+        """The rows whose id is not in the set."""
+        return self.mark(rows, "is_member").where("NOT is_member").drop("is_member")
+
+    def prefilter(self, rows: DataFrame) -> DataFrame:
+        """Like ``keep`` where that is free, to thin out a later shuffle; otherwise all rows."""
+        return self.keep(rows) if self.is_small else rows
+
+    @classmethod
+    def _measured(cls, blocks: DataFrame) -> Self:
+        occupied = checkpoint(blocks.where(F.col("bits") != 0))
+        return cls(occupied, occupied.count())
+
+
+def _by_block(rows: DataFrame, **bitmaps: Column) -> DataFrame:
+    blocks = rows.where(F.col(_ID).isNotNull()).groupBy(id_block(_ID).alias("block"))
+    return blocks.agg(*(bitmap.alias(name) for name, bitmap in bitmaps.items()))
+
+
+def _masked(rows: DataFrame, others: DataFrame, mask: Column) -> DataFrame:
+    ours, theirs = _by_block(rows, bits=ids_seen(_ID)), _by_block(others, other_bits=ids_seen(_ID))
+    masked = F.col("bits").bitwiseAND(mask).alias("bits")
+    return ours.join(theirs.hint("shuffle_hash"), "block", "left").select("block", masked)

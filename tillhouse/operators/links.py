@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import SECONDS_PER_HOUR, date_of, millis_between, seconds_between
 from tillhouse.functions.metrics import is_cancel, is_return, is_sale
-from tillhouse.operators.cleaning import fold_cancels
+from tillhouse.operators.cleaning import CANCEL_COLUMNS, Operations, fold_cancels
 from tillhouse.operators.joins import salted_lookup
 
 # A cashier can cancel a line for five minutes.
@@ -23,13 +23,11 @@ def with_sale(rows: DataFrame, operations: DataFrame, *columns: str) -> DataFram
     return linked.withColumn("sale_found", F.col("sale_found").isNotNull())
 
 
-def cancels_with_sales(operations: DataFrame) -> DataFrame:
+def cancels_with_sales(operations: Operations) -> DataFrame:
     """Every cancel, and how it relates to its sale if there is one."""
-    linked = with_sale(
-        operations.where(is_cancel()),
-        operations,
-        *("event_ts", "price_paid_kop", "receipt_id", "line_no", "file_hour"),
-    )
+    compared = ("event_ts", "price_paid_kop", "receipt_id", "line_no", "file_hour")
+    rows = operations.linked([*compared, *CANCEL_COLUMNS])
+    linked = with_sale(rows.where(is_cancel()), rows, *compared)
     same_receipt = F.col("receipt_id") == F.col("sale_receipt_id")
     file_lag = seconds_between("sale_file_hour", "file_hour") / SECONDS_PER_HOUR
     return linked.select(
@@ -58,13 +56,11 @@ def timely_cancels(cancels: DataFrame, operations: DataFrame) -> DataFrame:
     )
 
 
-def returns_with_sales(clean: DataFrame) -> DataFrame:
+def returns_with_sales(operations: Operations) -> DataFrame:
     """Every return, and the purchase that it undoes if that is known."""
-    linked = with_sale(
-        clean.where(is_return()),
-        fold_cancels(clean),
-        *("event_ts", "receipt_id", "price_paid_kop", "is_cancelled"),
-    )
+    compared = ("event_ts", "receipt_id", "price_paid_kop")
+    rows = operations.linked([*compared, *CANCEL_COLUMNS])
+    linked = with_sale(rows.where(is_return()), fold_cancels(rows), *compared, "is_cancelled")
     delay = seconds_between("sale_event_ts", "event_ts").cast("double") / SECONDS_PER_HOUR
     return linked.select(
         F.col("event_id").alias("return_event_id"),

@@ -1,11 +1,13 @@
 """Profiles of the raw feed: how much of it is repeated, late, broken or anonymous."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.bitmaps import id_block, ids_seen
 from tillhouse.functions.metrics import late_hours
 from tillhouse.functions.money import percent
 from tillhouse.operators.cleaning import DEFECTS, with_defects
+from tillhouse.operators.id_sets import IdSet
 from tillhouse.sources.csv_files import till_file_name
 
 
@@ -24,12 +26,24 @@ def code_counts(raw: DataFrame, *columns: str) -> DataFrame:
 
 def duplicates(raw: DataFrame) -> DataFrame:
     """One row: how many rows are copies, and how many operations came in several files."""
-    per_event = raw.groupBy("event_id").agg(
-        F.count("*").alias("copies"), (F.min("file_hour") < F.max("file_hour")).alias("resent")
+    per_file = raw.groupBy(id_block("event_id").alias("block"), "file_hour").agg(
+        F.count("*").alias("rows"), ids_seen("event_id").alias("ids")
     )
-    rows, events = F.zeroifnull(F.sum("copies")), F.count("event_id")
-    resent = F.count_if(F.col("resent") & F.col("event_id").isNotNull())
-    return per_event.agg(
+    earlier_files = (
+        Window.partitionBy("block").orderBy("file_hour").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    seen_before = F.col("ids").bitwiseAND(F.bit_or("ids").over(earlier_files))
+    blocks = (
+        per_file.withColumn("resent", seen_before)
+        .groupBy("block")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.bit_count(F.bit_or("ids")).alias("events"),
+            F.bit_count(F.bit_or("resent")).alias("resent"),
+        )
+    )
+    rows, events, resent = (F.zeroifnull(F.sum(name)) for name in ("rows", "events", "resent"))
+    return blocks.agg(
         rows.alias("row_count"),
         events.alias("unique_events"),
         (rows - events).alias("duplicates"),
@@ -40,7 +54,8 @@ def duplicates(raw: DataFrame) -> DataFrame:
 def resent_operations(raw: DataFrame) -> DataFrame:
     """The operations that came in more than one hourly file."""
     return (
-        raw.where(F.col("event_id").isNotNull())
+        IdSet.maybe_repeated(raw)
+        .prefilter(raw.where(F.col("event_id").isNotNull()))
         .groupBy("event_id")
         .agg(
             F.count_distinct("file_hour").alias("file_count"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.bitmaps import id_block, ids_counted
 from tillhouse.functions.metrics import has_negative_price, is_cancel
 from tillhouse.operators.cleaning import with_defects
 
@@ -52,13 +53,17 @@ def price_report(raw: DataFrame) -> DataFrame:
 
 def acceptance_checks(silver: DataFrame) -> DataFrame:
     """One row: five counts, and the four verdicts on a silver table that follow from them."""
-    counts = silver.agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("event_id").alias("unique_events"),
-        F.count_if(is_cancel()).alias("cancel_rows"),
-        F.count_if("is_cancelled").alias("cancelled_sales"),
-        F.count_if(has_negative_price() | F.col("product_id").isNull()).alias("broken_rows"),
+    counted = {
+        "row_count": F.count("*"),
+        "unique_events": ids_counted("event_id"),
+        "cancel_rows": F.count_if(is_cancel()),
+        "cancelled_sales": F.count_if("is_cancelled"),
+        "broken_rows": F.count_if(has_negative_price() | F.col("product_id").isNull()),
+    }
+    blocks = silver.groupBy(id_block("event_id")).agg(
+        *(count.alias(name) for name, count in counted.items())
     )
+    counts = blocks.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counted))
     return counts.withColumns(
         {
             "no_duplicates": F.col("row_count") == F.col("unique_events"),

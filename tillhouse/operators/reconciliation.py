@@ -6,10 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.bitmaps import id_block, ids_counted
 from tillhouse.functions.clock import date_of
 from tillhouse.functions.metrics import is_cancel, is_return, is_sale, net_kop, paid_kop
 from tillhouse.functions.money import roubles
-from tillhouse.operators.cleaning import CANCEL_COLUMNS, clean_rows, fold_cancels, with_defects
+from tillhouse.operators.cleaning import CANCEL_COLUMNS, Operations, with_defects
 from tillhouse.schemas import SOURCE_COLUMNS
 
 
@@ -32,6 +33,24 @@ def control_totals(rows: DataFrame, partition: str, moment: str) -> DataFrame:
     )
 
 
+def feed_totals(rows: DataFrame, *keys: str) -> DataFrame:
+    """For each key, the figures by which to tell that a copy of the feed is whole."""
+    blocks = rows.groupBy(*keys, id_block("event_id")).agg(
+        F.count("*").alias("row_count"),
+        ids_counted("event_id").alias("unique_events"),
+        F.count_if(F.col("customer_id").isNull()).alias("no_customer"),
+        F.sum("price_paid_kop").alias("paid_kop"),
+        F.min("event_ts").alias("first_ts"),
+        F.max("event_ts").alias("last_ts"),
+    )
+    summed = ("row_count", "unique_events", "no_customer", "paid_kop")
+    return blocks.groupBy(*keys).agg(
+        *(F.sum(name).alias(name) for name in summed),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+    )
+
+
 def row_fates(raw: DataFrame, stores: DataFrame) -> DataFrame:
     """Each file's rows, divided into rejected rows, duplicates, cancels and silver rows."""
     arrived = (
@@ -40,7 +59,8 @@ def row_fates(raw: DataFrame, stores: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("raw_rows"), F.count_if("is_valid").alias("valid_rows"))
     )
     kept = (
-        clean_rows(raw, stores, ["file_hour", "operation_type"])
+        Operations.clean(raw, stores)
+        .all(["file_hour", "operation_type"])
         .groupBy("file_hour")
         .agg(F.count("*").alias("kept_rows"), F.count_if(is_cancel()).alias("cancel_rows"))
     )
@@ -65,7 +85,8 @@ def revenue_bridge(raw: DataFrame, stores: DataFrame) -> DataFrame:
         )
     )
     kept = (
-        fold_cancels(clean_rows(raw, stores, ["event_ts", "price_paid_kop", *CANCEL_COLUMNS]))
+        Operations.clean(raw, stores)
+        .silver(["event_ts", "price_paid_kop", *CANCEL_COLUMNS])
         .groupBy("event_date")
         .agg(
             paid_kop(is_sale()).alias("clean"),

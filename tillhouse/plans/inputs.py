@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.functions.clock import wall_clock
 from tillhouse.lakehouse import Lakehouse
-from tillhouse.operators.cleaning import CANCEL_COLUMNS, clean_rows, fold_cancels
+from tillhouse.operators.cleaning import CANCEL_COLUMNS, Operations
 
 FIRST_HOUR = datetime(2026, 9, 4, 0)
 LAST_HOUR = datetime(2026, 9, 6, 23)
@@ -58,13 +58,9 @@ class Inputs:
         earlier = self.raw.where(F.col("file_hour") < wall_clock(day))
         return Inputs(self._spark, self._data_dir, **(self._opened | {"till_operations": earlier}))
 
-    def clean(self, *more_columns: str) -> DataFrame:
-        """Clean rows with id, time, store, type and amount paid, and any further columns."""
-        return clean_rows(self.raw, self.stores, [*_REVENUE_COLUMNS, *more_columns])
-
     def silver(self, *more_columns: str) -> DataFrame:
-        """Silver with those same columns, computed on the fly instead of stored."""
-        return fold_cancels(self.clean(*more_columns))
+        """Silver, computed on the fly: id, time, store, type, amount paid and further columns."""
+        return Operations.clean(self.raw, self.stores).silver([*_REVENUE_COLUMNS, *more_columns])
 
 
 class StoredInputs(Inputs):

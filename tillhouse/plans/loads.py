@@ -10,7 +10,7 @@ from tillhouse.jobs import bronze, export, health
 from tillhouse.jobs.chain import files_to_revenue
 from tillhouse.jobs.dimensions import DIMENSION_FILES, load_dimensions, replace_dimensions
 from tillhouse.jobs.marts import DAILY_REVENUE
-from tillhouse.operators.reconciliation import control_totals, side_by_side, stacked
+from tillhouse.operators.reconciliation import control_totals, feed_totals, side_by_side, stacked
 from tillhouse.plans.inputs import FIRST_HOUR, LAST_HOUR, Inputs, open_inputs
 from tillhouse.plans.shared_sql import (
     CORRECTED,
@@ -163,15 +163,8 @@ def bronze_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     hours, corrected_hours = _stage_feeds(open_inputs(spark, data_dir), table)
     commits = [table.overwrite_partitions(load) for load in (hours[:1], hours[1:], corrected_hours)]
     versions = {commit.version: table.read(commit.version) for commit in commits}
-    return (
-        stacked("version_no", versions)
-        .groupBy("version_no", "file_hour")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("event_id").alias("unique_events"),
-            F.sum("price_paid_kop").alias("paid_kop"),
-        )
-    )
+    totals = feed_totals(stacked("version_no", versions), "version_no", "file_hour")
+    return totals.select("version_no", "file_hour", "row_count", "unique_events", "paid_kop")
 
 
 BRONZE_TIME_TRAVEL_SQL = f"""
@@ -210,19 +203,9 @@ GROUP BY file_hour
 def daily_feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of each day's CSV folder, taken from the files that the export wrote."""
     house = Workspace(spark)
-    export.export_days(spark, _till_landing(open_inputs(spark, data_dir), house), house.path("export"))
-    return (
-        export.read_export(spark, house.path("export"))
-        .groupBy("file_date")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("event_id").alias("unique_events"),
-            F.count_if(F.col("customer_id").isNull()).alias("no_customer"),
-            F.sum("price_paid_kop").alias("paid_kop"),
-            F.min("event_ts").alias("first_ts"),
-            F.max("event_ts").alias("last_ts"),
-        )
-    )
+    landing, target = _till_landing(open_inputs(spark, data_dir), house), house.path("export")
+    export.export_days(spark, landing, target)
+    return feed_totals(export.read_export(spark, target), "file_date")
 
 
 DAILY_FEED_EXPORT_SQL = f"""

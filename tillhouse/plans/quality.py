@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import csv_audit, links, profiles, quality, reconciliation, source_rules
-from tillhouse.operators.cleaning import CANCEL_COLUMNS, first_copies
+from tillhouse.operators.cleaning import Operations
 from tillhouse.plans.inputs import open_inputs
 from tillhouse.plans.shared_sql import (
     FIRST_COPIES,
@@ -32,7 +32,8 @@ FROM till_operations GROUP BY file_hour
 
 def operation_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which operation types and payment methods the source sends, and how often."""
-    return profiles.code_counts(open_inputs(spark, data_dir).raw, "operation_type", "payment_method")
+    raw = open_inputs(spark, data_dir).raw
+    return profiles.code_counts(raw, "operation_type", "payment_method")
 
 
 OPERATION_TYPE_COUNTS_SQL = """
@@ -214,8 +215,7 @@ FROM steps
 
 def cancel_sale_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cancel beside the sale that it names, broken rows and missing sales included."""
-    columns = ["event_ts", "receipt_id", "line_no", "price_paid_kop", "file_hour", *CANCEL_COLUMNS]
-    return links.cancels_with_sales(first_copies(open_inputs(spark, data_dir).raw, columns))
+    return links.cancels_with_sales(Operations.of(open_inputs(spark, data_dir).raw))
 
 
 CANCEL_SALE_PAIRS_SQL = f"""
@@ -234,7 +234,8 @@ WHERE c.operation_type = 'CANCEL'
 
 def return_sale_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which day's purchase each clean return undoes, and how much later."""
-    return links.returns_with_sales(open_inputs(spark, data_dir).clean("receipt_id"))
+    inputs = open_inputs(spark, data_dir)
+    return links.returns_with_sales(Operations.clean(inputs.raw, inputs.stores))
 
 
 RETURN_SALE_LINKS_SQL = f"""

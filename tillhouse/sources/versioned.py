@@ -13,7 +13,8 @@ time; a commit that finds its version number taken fails with ``ConcurrentWriteE
 """
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 from urllib.parse import quote
@@ -166,11 +167,12 @@ class VersionedTable:
         unused = set(self._folder.names("data")) - used
         return [self._folder.path(f"data/{name}") for name in sorted(unused)]
 
-    def slices_with_unflagged(self, slices: Iterable[Slice], keys: DataFrame) -> set[Slice]:
-        """Exactly those of the slices that hold an unflagged row with one of the ``keys``."""
+    def slices_with(
+        self, slices: Iterable[Slice], pick: Callable[[DataFrame], DataFrame]
+    ) -> set[Slice]:
+        """Exactly those of the slices of which the filter ``pick`` lets at least one row pass."""
         by_name = {(piece.write_id, piece.partition): piece for piece in slices}
-        unflagged = self._scan(self.folders(by_name.values())).where(~F.col(self._flag))
-        hits = unflagged.join(keys, keys.columns, "left_semi").select(self._slice_columns())
+        hits = pick(self._scan(self.folders(by_name.values()))).select(self._slice_columns())
         return {by_name[name] for name in self._collect_by_slice(hits.distinct())}
 
     def stage(self, rows: DataFrame) -> list[Slice]:
@@ -298,12 +300,9 @@ def slices_near(slices: Iterable[Slice], keys: DataFrame) -> set[Slice]:
     key = F.col(keys.columns[0])
     bucket = F.shiftright(key, ((high - low) // KEY_RANGES).bit_length())
     ranges = keys.where(key.between(low, high)).groupBy(bucket).agg(F.min(key), F.max(key))
-    found = ranges.collect()
-    return {
-        piece
-        for piece in keyed
-        if any(first <= piece.max_key and piece.min_key <= last for _, first, last in found)
-    }
+    found = sorted(ranges.collect())
+    starts, ends = [row[1] for row in found], [row[2] for row in found]
+    return {p for p in keyed if bisect_left(ends, p.min_key) < bisect_right(starts, p.max_key)}
 
 
 def _commit_file(version: int) -> str:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tillhouse.functions.metrics import is_cancel
-from tillhouse.jobs.silver import ids_named_by
 from tillhouse.lakehouse import Lakehouse
-from tillhouse.operators.cleaning import CANCEL_COLUMNS, valid_rows
+from tillhouse.operators.cleaning import CANCEL_COLUMNS, named_ids, touched_ids, valid_rows
+from tillhouse.operators.id_sets import IdSet
 from tillhouse.operators.links import timely_cancels
 from tillhouse.schemas import schema_of, source_schema
 from tillhouse.sources.versioned import slices_near
@@ -43,8 +43,9 @@ class CancelMatcher:
         rows = batch.withColumn("ref_event_id", F.when(is_cancel(), F.col("ref_event_id")))
         logged = append_unseen(self._log, valid_rows(rows, self._stores))
         new = self._log.read_slices(logged.slices - matched.slices)
-        old = self._log.read_slices(slices_near(matched.slices, ids_named_by(new)))
-        of_new_cancels = timely_cancels(new.where(is_cancel()), new.union(old))
-        of_waiting_cancels = timely_cancels(old.where(is_cancel()), new)
+        old = self._log.read_slices(slices_near(matched.slices, touched_ids(new)))
+        named = IdSet.of(named_ids(new.union(old)))
+        of_new_cancels = timely_cancels(new.where(is_cancel()), named.prefilter(new.union(old)))
+        of_waiting_cancels = timely_cancels(old.where(is_cancel()), named.prefilter(new))
         found = self.pairs.regroup(of_new_cancels.union(of_waiting_cancels))
         self.pairs.append(found, log_version=logged.version, batch=label)

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.metrics import late_hours
 from tillhouse.lakehouse import Lakehouse
-from tillhouse.operators.cleaning import first_copies
+from tillhouse.operators.cleaning import Operations
+from tillhouse.operators.id_sets import IdSet
 from tillhouse.schemas import FEED, TILL_FILE
+from tillhouse.session import concurrently
 from tillhouse.sources.versioned import Snapshot, VersionedTable, slices_near
 
 HORIZON_HOURS = 5
@@ -18,9 +20,14 @@ HORIZON_HOURS = 5
 
 def append_unseen(table: VersionedTable, rows: DataFrame) -> Snapshot:
     """Append the first copy of each operation that the table does not hold yet."""
-    nearby = slices_near(table.snapshot().slices, rows.select("event_id"))
-    seen = table.read_slices(nearby).select("event_id")
-    return table.append(first_copies(rows, table.schema.names).join(seen, "event_id", "left_anti"))
+    new, nearby = concurrently(
+        table.spark,
+        lambda: Operations.of(rows),
+        lambda: slices_near(table.snapshot().slices, rows.select("event_id")),
+    )
+    if nearby:
+        new = new.without(IdSet.shared(rows, table.read_slices(nearby)))
+    return table.append(new.all(table.schema.names))
 
 
 class Deduplicator:
