@@ -1,5 +1,6 @@
 """The command line: one command for each job that a scheduler or an analyst starts."""
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -59,7 +60,7 @@ def rollback(house: Lakehouse, args: Namespace) -> object:
 
 def merge(house: Lakehouse, args: Namespace) -> object:
     """Merge the newly loaded hours into silver."""
-    return "\n".join(map(str, silver.merge_new_loads(house, args.all)))
+    return "\n".join(map(str, silver.merge_new_loads(house, args.all))) or "nothing new to merge"
 
 
 def rebuild(house: Lakehouse, args: Namespace) -> object:
@@ -84,7 +85,7 @@ def publish(house: Lakehouse, args: Namespace) -> object:
 
 def refresh(house: Lakehouse, args: Namespace) -> object:
     """Restate only the days of the daily revenue mart whose silver rows changed."""
-    return f"{len(marts.refresh_daily_revenue(house, house.dimension('stores')))} days restated"
+    return f"{len(marts.refresh_daily_revenue(house, house.store_list()))} days restated"
 
 
 def run_chain(house: Lakehouse, args: Namespace) -> object:
@@ -99,7 +100,7 @@ def export_days(house: Lakehouse, args: Namespace) -> object:
 
 def segment(house: Lakehouse, args: Namespace) -> object:
     """Retrain the store segments, save the model and publish the results."""
-    features = datasets.store_features(house.silver.read(), house.dimension("stores"))
+    features = datasets.store_features(house.silver.read(), house.store_list())
     SegmentationJob(house).run(segments.standardize(features), args.model_date, args.k)
     return house.reporting.read(PROFILE_TABLE).orderBy("segment")
 
@@ -119,7 +120,7 @@ def stream_files(house: Lakehouse, args: Namespace) -> None:
 def stream_feed(house: Lakehouse, args: Namespace) -> None:
     """Run a streaming job over typed till rows that arrive as Parquet files."""
     feed = runner.feed_stream(house.spark, args.inbox, args.max_files)
-    stores, progress = house.dimension("stores"), house.path(f"progress/{args.job}")
+    stores, progress = house.store_list(), house.path(f"progress/{args.job}")
     handlers = {
         "dedup": Deduplicator(house),
         "hourly": HourlyRevenue(house, stores),
@@ -164,7 +165,17 @@ def sql(house: Lakehouse, args: Namespace) -> object:
 
 def report(house: Lakehouse, args: Namespace) -> object:
     """Run one of the ready-made reports."""
-    return PLANS[args.name](house.spark, house.root, **({"day": args.day} if args.day else {}))
+    plan = PLANS[args.name]
+    if args.day is None:
+        return plan(house.spark, house.root)
+    if "day" not in inspect.signature(plan).parameters:
+        raise SystemExit(f"the report {args.name} takes no --day")
+    return plan(house.spark, house.root, day=args.day)
+
+
+def reports(house: Lakehouse, args: Namespace) -> object:
+    """List the ready-made reports."""
+    return "\n".join(f"{name}: {plan.__doc__}" for name, plan in PLANS.items())
 
 
 def build_parser() -> ArgumentParser:
@@ -180,7 +191,7 @@ def build_parser() -> ArgumentParser:
         subparser = commands.add_parser(name, help=about, description=about)
         subparser.set_defaults(command=function)
         for argument in positional:
-            subparser.add_argument(argument, choices=_CHOICES.get(argument))
+            subparser.add_argument(argument, choices=_CHOICES.get(argument), metavar=argument)
         return subparser.add_argument
 
     command(load_dimensions, "landing")
@@ -215,6 +226,7 @@ def build_parser() -> ArgumentParser:
     command(health_check)
     command(sql, "statement")
     command(report, "name")("--day", type=date.fromisoformat, help="for reports that take a day")
+    command(reports)
     return parser
 
 

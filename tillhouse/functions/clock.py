@@ -23,7 +23,7 @@ def date_of(timestamp: str) -> Column:
 
 
 def falls_on(timestamp: str, day: date) -> Column:
-    """Whether a timestamp lies on a day, as a range that a scan can use to skip data."""
+    """Whether a timestamp lies on a day, as a range by which a scan can skip partitions."""
     moment = F.col(timestamp)
     return (moment >= wall_clock(day)) & (moment < wall_clock(day + timedelta(days=1)))
 

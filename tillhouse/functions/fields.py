@@ -21,11 +21,12 @@ FIELD_PATTERNS = {
 
 # Narrower forms that are sure to be in range and in the calendar. Nearly all real fields have them.
 _SURE_DAY = r"(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30))"
+_SURE_TIME = r"(?:[01][0-9]|2[0-3])(?::[0-5][0-9]){2}\.[0-9]{3}"
 SURE_PATTERNS = {
     "int": r"-?[0-9]{1,9}",
     "bigint": r"-?[0-9]{1,18}",
     "boolean": r"true|false",
-    "timestamp_ntz": rf"2[0-9]{{3}}-{_SURE_DAY} (?:[01][0-9]|2[0-3])(?::[0-5][0-9]){{2}}\.[0-9]{{3}}",
+    "timestamp_ntz": rf"2[0-9]{{3}}-{_SURE_DAY} {_SURE_TIME}",
     "string": r"[^,]+",
 }
 

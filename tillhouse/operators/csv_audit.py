@@ -84,7 +84,8 @@ def _data_lines(lines: DataFrame) -> DataFrame:
 
 
 def _narrowest_type(text: Column, number: Column) -> Column:
-    narrowest = F.when(number.between(-(2**31), 2**31 - 1), "int").when(number.isNotNull(), "bigint")
+    narrowest = F.when(number.between(-(2**31), 2**31 - 1), "int")
+    narrowest = narrowest.when(number.isNotNull(), "bigint")
     for name in ("double", "timestamp_ntz", "boolean"):
         narrowest = narrowest.when(parse_field(text, name).isNotNull(), name)
     return narrowest.otherwise("string")

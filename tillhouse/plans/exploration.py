@@ -119,10 +119,12 @@ FROM {_SOLD} GROUP BY is_loyalty
 
 def user_function_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """A caller's Python function, here ten times the quantity, applied to every operation."""
+
+    def tenfold(quantity: int | None) -> int | None:
+        return None if quantity is None else quantity * 10
+
     rows = open_inputs(spark, data_dir).raw.select("event_id", "file_hour", "quantity")
-    return exploration.with_user_column(
-        rows, "quantity_x10", lambda quantity: quantity * 10, "bigint", "quantity"
-    )
+    return exploration.with_user_column(rows, "quantity_x10", tenfold, "bigint", "quantity")
 
 
 USER_FUNCTION_COLUMN_SQL = """

@@ -1,5 +1,6 @@
-"""Forecasting each store's hourly revenue, with the period's last day held out."""
+"""Forecasting each store's hourly revenue. Models learn from the days before ``day`` only."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,10 @@ from tillhouse.plans.shared_sql import LIVE_SALES
 from tillhouse.session import checkpoint, concurrently
 
 
-def store_hour_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_hour_dataset(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
     """Revenue by store and hour, split by time into train and test."""
     inputs = open_inputs(spark, data_dir)
-    return datasets.store_hours(inputs.silver(), inputs.stores, test_from=LAST_DAY)
+    return datasets.store_hours(inputs.silver(), inputs.stores, test_from=day)
 
 
 STORE_HOUR_DATASET_SQL = f"""
@@ -27,9 +28,9 @@ FROM live_sales GROUP BY ALL
 """
 
 
-def hour_format_mean_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def hour_format_mean_revenue(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
     """A store's mean revenue by hour of day, in thousands, with one column per format."""
-    return datasets.mean_revenue_by_format(store_hour_dataset(spark, data_dir))
+    return datasets.mean_revenue_by_format(store_hour_dataset(spark, data_dir, day))
 
 
 HOUR_FORMAT_MEAN_REVENUE_SQL = f"""
@@ -40,9 +41,9 @@ FROM ({STORE_HOUR_DATASET_SQL}) GROUP BY hour_msk
 """
 
 
-def revenue_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_baseline_metrics(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
     """The test errors of always forecasting the train mean."""
-    store_hours = _store_hours(spark, data_dir)
+    store_hours = _store_hours(spark, data_dir, day)
     mean = revenue.fit_mean(store_hours)
     errors = revenue.forecast_errors(revenue.with_forecast(store_hours, mean), "forecast_rub")
     forecast = F.lit(mean).cast("double").alias("forecast_rub")
@@ -62,34 +63,38 @@ FROM test
 """
 
 
-def revenue_linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_linear_forecast(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
     """The held-out store-hours with the forecast of a linear model."""
-    store_hours = _store_hours(spark, data_dir)
+    store_hours = _store_hours(spark, data_dir, day)
     model = revenue.fit_linear(store_hours)
     forecast = revenue.with_forecast(datasets.held_out_rows(store_hours), model)
     return forecast.select(*revenue.FEATURES.key, "revenue_rub", "forecast_rub")
 
 
-def revenue_linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_linear_coefficients(
+    spark: SparkSession, data_dir: str, day: date = LAST_DAY
+) -> DataFrame:
     """How many roubles each format, region and hour adds in the linear model."""
-    return coefficients(spark, revenue.fit_linear(_store_hours(spark, data_dir)))
+    return coefficients(spark, revenue.fit_linear(_store_hours(spark, data_dir, day)))
 
 
-def revenue_forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_forest_forecast(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
     """Every store-hour with the forecast of a random forest, for planning cashier shifts."""
-    store_hours = _store_hours(spark, data_dir)
+    store_hours = _store_hours(spark, data_dir, day)
     forecast = revenue.with_forecast(store_hours, revenue.fit_forest(store_hours))
     return forecast.select(*revenue.FEATURES.key, "split", "revenue_rub", "forecast_rub")
 
 
-def revenue_forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_forest_importances(
+    spark: SparkSession, data_dir: str, day: date = LAST_DAY
+) -> DataFrame:
     """The inputs on which the revenue forest relies most."""
-    return revenue.importances(spark, revenue.fit_forest(_store_hours(spark, data_dir)))
+    return revenue.importances(spark, revenue.fit_forest(_store_hours(spark, data_dir, day)))
 
 
-def revenue_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_model_comparison(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
     """The test errors of the mean, the linear model and the forest."""
-    store_hours = _store_hours(spark, data_dir)
+    store_hours = _store_hours(spark, data_dir, day)
     fitters = {"mean": revenue.fit_mean, "linear": revenue.fit_linear, "forest": revenue.fit_forest}
     models = concurrently(spark, *(partial(fit, store_hours) for fit in fitters.values()))
     forecasts = store_hours
@@ -98,10 +103,10 @@ def revenue_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.forecast_errors(forecasts, *fitters)
 
 
-def store_forecast_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_forecast_bias(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
     """How far the forest's forecast runs high or low for each store on the held-out day."""
-    return revenue.bias_by_store(revenue_forest_forecast(spark, data_dir))
+    return revenue.bias_by_store(revenue_forest_forecast(spark, data_dir, day))
 
 
-def _store_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checkpoint(store_hour_dataset(spark, data_dir))
+def _store_hours(spark: SparkSession, data_dir: str, day: date) -> DataFrame:
+    return checkpoint(store_hour_dataset(spark, data_dir, day))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
-from tillhouse.functions.clock import wall_clock
+from tillhouse.functions.clock import date_of, falls_on, wall_clock
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.operators.cleaning import CANCEL_COLUMNS, Operations
 
+# The period that the plans look at unless they are given another.
 FIRST_HOUR = datetime(2026, 9, 4, 0)
 LAST_HOUR = datetime(2026, 9, 6, 23)
 LAST_DAY = LAST_HOUR.date()
@@ -58,6 +59,19 @@ class Inputs:
         earlier = self.raw.where(F.col("file_hour") < wall_clock(day))
         return Inputs(self._spark, self._data_dir, **(self._opened | {"till_operations": earlier}))
 
+    def days_of_files(self) -> list[tuple[date, DataFrame]]:
+        """Each day on which files came, in order, with the raw rows of those files.
+
+        Spark skips no Parquet data by a zoneless timestamp, so each day also names its range of
+        ids, by which it does.
+        """
+        days = self.raw.groupBy(date_of("file_hour")).agg(F.min("event_id"), F.max("event_id"))
+        event_id = F.col("event_id")
+        return [
+            (day, self.raw.where(falls_on("file_hour", day) & event_id.between(first, last)))
+            for day, first, last in sorted(days.collect())
+        ]
+
     def silver(self, *more_columns: str) -> DataFrame:
         """Silver, computed on the fly: id, time, store, type, amount paid and further columns."""
         return Operations.clean(self.raw, self.stores).silver([*_REVENUE_COLUMNS, *more_columns])

@@ -81,12 +81,14 @@ WHERE is_last AND source_file = 'sales_2026-09-04T14.csv'
 """
 
 
-def bronze_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_backfill(
+    spark: SparkSession, data_dir: str, first: datetime = FIRST_HOUR, last: datetime = LAST_HOUR
+) -> DataFrame:
     """The raw table after a catch-up of the period that stopped after a day and was restarted."""
     house = Workspace(spark)
     landing = _till_landing(open_inputs(spark, data_dir), house)
-    bronze.backfill(house.bronze, landing, FIRST_HOUR, FIRST_HOUR + timedelta(hours=23))
-    bronze.backfill(house.reopened().bronze, landing, FIRST_HOUR, LAST_HOUR)
+    bronze.backfill(house.bronze, landing, first, min(first + timedelta(hours=23), last))
+    bronze.backfill(house.reopened().bronze, landing, first, last)
     return house.bronze.read().select(*LOADED_COLUMNS)
 
 

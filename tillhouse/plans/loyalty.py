@@ -1,6 +1,7 @@
-"""Telling loyalty members' receipts from others, learned from one day's receipts."""
+"""Telling loyalty members' receipts from others, learned from the receipts of one ``day``."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,9 @@ from tillhouse.session import checkpoint
 log = logging.getLogger(__name__)
 
 
-def receipt_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+def receipt_dataset(spark: SparkSession, data_dir: str, day: date = RECEIPT_DAY) -> DataFrame:
     """The day's receipts with their features and loyalty label."""
-    return _of_day(_all_receipts(spark, data_dir)).select(
+    return _of_day(_all_receipts(spark, data_dir), day).select(
         "receipt_id",
         "label",
         "items",
@@ -39,9 +40,9 @@ FROM live_sales WHERE event_date = DATE '2026-09-05' GROUP BY receipt_id, format
 """
 
 
-def receipt_class_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def receipt_class_means(spark: SparkSession, data_dir: str, day: date = RECEIPT_DAY) -> DataFrame:
     """The average receipts of members and of other buyers."""
-    return datasets.class_means(receipt_dataset(spark, data_dir))
+    return datasets.class_means(receipt_dataset(spark, data_dir, day))
 
 
 RECEIPT_CLASS_MEANS_SQL = f"""
@@ -51,9 +52,9 @@ FROM ({RECEIPT_DATASET_SQL}) GROUP BY label
 """
 
 
-def payment_label_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_label_pivot(spark: SparkSession, data_dir: str, day: date = RECEIPT_DAY) -> DataFrame:
     """Receipts by payment method and loyalty label."""
-    return datasets.labels_by_payment(receipt_dataset(spark, data_dir))
+    return datasets.labels_by_payment(receipt_dataset(spark, data_dir, day))
 
 
 PAYMENT_LABEL_PIVOT_SQL = f"""
@@ -63,52 +64,64 @@ FROM ({RECEIPT_DATASET_SQL}) GROUP BY payment_method
 """
 
 
-def receipt_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def receipt_random_split(spark: SparkSession, data_dir: str, day: date = RECEIPT_DAY) -> DataFrame:
     """Every receipt's side of the repeatable random split into 80% train and 20% test."""
-    receipts = datasets.with_random_split(receipt_dataset(spark, data_dir))
+    receipts = datasets.with_random_split(receipt_dataset(spark, data_dir, day))
     return receipts.select(*loyalty.FEATURES.key, "label", "split")
 
 
-def loyalty_logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def loyalty_logistic_scores(
+    spark: SparkSession, data_dir: str, day: date = RECEIPT_DAY
+) -> DataFrame:
     """Every receipt scored by a logistic model."""
-    receipts = _split_receipts(spark, data_dir)
+    receipts = _split_receipts(spark, data_dir, day)
     return _scores(receipts, loyalty.fit_logistic(receipts))
 
 
-def loyalty_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def loyalty_model_evaluation(
+    spark: SparkSession, data_dir: str, day: date = RECEIPT_DAY
+) -> DataFrame:
     """The logistic model's confusion matrix, accuracy, precision, recall and AUC on test rows."""
-    return loyalty.evaluation(loyalty_logistic_scores(spark, data_dir))
+    return loyalty.evaluation(loyalty_logistic_scores(spark, data_dir, day))
 
 
-def loyalty_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def loyalty_threshold_curve(
+    spark: SparkSession, data_dir: str, day: date = RECEIPT_DAY
+) -> DataFrame:
     """How precision and recall trade off as the logistic model's threshold moves."""
-    return loyalty.threshold_curve(loyalty_logistic_scores(spark, data_dir))
+    return loyalty.threshold_curve(loyalty_logistic_scores(spark, data_dir, day))
 
 
-def loyalty_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+def loyalty_logistic_coefficients(
+    spark: SparkSession, data_dir: str, day: date = RECEIPT_DAY
+) -> DataFrame:
     """The logistic model's coefficients per standard deviation; positive ones favour members."""
-    return coefficients(spark, loyalty.fit_logistic(_split_receipts(spark, data_dir)))
+    return coefficients(spark, loyalty.fit_logistic(_split_receipts(spark, data_dir, day)))
 
 
-def loyalty_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def loyalty_forest_scores(spark: SparkSession, data_dir: str, day: date = RECEIPT_DAY) -> DataFrame:
     """Every receipt scored by a random forest."""
-    receipts = _split_receipts(spark, data_dir)
+    receipts = _split_receipts(spark, data_dir, day)
     return _scores(receipts, loyalty.fit_forest(receipts))
 
 
-def loyalty_boosted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def loyalty_boosted_scores(
+    spark: SparkSession, data_dir: str, day: date = RECEIPT_DAY
+) -> DataFrame:
     """Every receipt scored by boosted trees. The counts by label and prediction are logged."""
-    receipts = _split_receipts(spark, data_dir)
+    receipts = _split_receipts(spark, data_dir, day)
     scores = _scores(receipts, loyalty.fit_boosted(receipts))
     for cell in loyalty.confusion_counts(scores).collect():
         log.info("label %s, prediction %s: %d receipts", *cell)
     return scores
 
 
-def loyalty_card_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
+def loyalty_card_prospects(
+    spark: SparkSession, data_dir: str, day: date = RECEIPT_DAY
+) -> DataFrame:
     """Non-members' receipts of all days, and whether the logistic model would offer a card."""
     receipts = checkpoint(_all_receipts(spark, data_dir))
-    model = loyalty.fit_logistic(datasets.with_random_split(_of_day(receipts)))
+    model = loyalty.fit_logistic(datasets.with_random_split(_of_day(receipts, day)))
     return loyalty.card_prospects(receipts, model)
 
 
@@ -118,12 +131,12 @@ def _all_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.receipts(silver, inputs.stores)
 
 
-def _of_day(receipts: DataFrame) -> DataFrame:
-    return receipts.where(F.col("event_date") == RECEIPT_DAY)
+def _of_day(receipts: DataFrame, day: date) -> DataFrame:
+    return receipts.where(F.col("event_date") == day)
 
 
-def _split_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checkpoint(datasets.with_random_split(receipt_dataset(spark, data_dir)))
+def _split_receipts(spark: SparkSession, data_dir: str, day: date) -> DataFrame:
+    return checkpoint(datasets.with_random_split(receipt_dataset(spark, data_dir, day)))
 
 
 def _scores(receipts: DataFrame, model: FittedModel | None) -> DataFrame:

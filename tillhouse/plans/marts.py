@@ -1,5 +1,7 @@
 """The marts, published and read back, and the reports that build on them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.marts import AVERAGE_CHECK, DAILY_REVENUE, PAYMENT_MIX, TOP_PRODUCTS
@@ -90,10 +92,10 @@ FROM live_sales GROUP BY region, payment_method
 """
 
 
-def mart_refresh_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the last day's files, with their late rows and cancels, restate the published days."""
+def mart_refresh_restatement(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
+    """How the files from a day on, with their late rows and cancels, restate the days before."""
     inputs, workspace = open_inputs(spark, data_dir), Workspace(spark)
-    before = checkpoint(workspace.published(DAILY_REVENUE, _daily_revenue(inputs.before(LAST_DAY))))
+    before = checkpoint(workspace.published(DAILY_REVENUE, _daily_revenue(inputs.before(day))))
     after = workspace.published(DAILY_REVENUE, _daily_revenue(inputs))
     return dashboards.restatement(before, after)
 

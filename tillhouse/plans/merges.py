@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import date_of, falls_on
 from tillhouse.jobs import bronze, silver, upkeep
 from tillhouse.jobs.read_audit import audit_reads
 from tillhouse.operators.cleaning import apply_corrections
@@ -29,10 +28,9 @@ SILVER_BUILD_SQL = f"WITH {SILVER} SELECT * FROM silver"
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each merge changed when the feed came day by day and the last day was merged again."""
     inputs, house = open_inputs(spark, data_dir), Workspace(spark)
-    days = sorted(row[0] for row in inputs.raw.select(date_of("file_hour")).distinct().collect())
-    for day in days + days[-1:]:
-        files_of_day = inputs.raw.where(falls_on("file_hour", day))
-        silver.merge_increment(house, files_of_day, inputs.stores, through_date=day)
+    days = inputs.days_of_files()
+    for day, files in days + days[-1:]:
+        silver.merge_increment(house, files, inputs.stores, through_date=day)
     counts = ("inserted", "flagged", "total_rows", "total_cancelled")
     return house.silver.history().select(
         F.col("version").alias("run_no"),

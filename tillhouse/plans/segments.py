@@ -1,6 +1,6 @@
 """Segmenting the stores by how they trade."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +17,13 @@ from tillhouse.session import concurrently
 THIS_WEEK = date(2026, 9, 7)
 NEXT_WEEK = date(2026, 9, 14)
 
+_FEATURE_INPUTS = ("receipt_id", "payment_method")
 
-def store_features(spark: SparkSession, data_dir: str, before: date | None = None) -> DataFrame:
-    """Each store's traffic, average check, basket size and cash share, up to a day if given."""
+
+def store_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's traffic, average check, basket size and cash share."""
     inputs = open_inputs(spark, data_dir)
-    silver = inputs.silver("receipt_id", "payment_method")
-    if before is not None:
-        silver = silver.where(F.col("event_date") < before)
-    return datasets.store_features(silver, inputs.stores)
+    return datasets.store_features(inputs.silver(*_FEATURE_INPUTS), inputs.stores)
 
 
 STORE_FEATURES_SQL = f"""
@@ -90,14 +89,19 @@ def segment_run_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def segment_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which stores changed segment between the models without and with the last day's sales."""
-    house = Workspace(spark)
-    job = SegmentationJob(house)
-    old_stores, new_stores = concurrently(
-        spark, *(partial(_scaled_stores, spark, data_dir, before) for before in (LAST_DAY, None))
-    )
-    old, new = job.run(old_stores, LAST_DAY), job.run(new_stores, THIS_WEEK)
+def segment_version_comparison(
+    spark: SparkSession, data_dir: str, day: date = LAST_DAY
+) -> DataFrame:
+    """Which stores changed segment between the models without and with the sales from a day on."""
+    inputs, job = open_inputs(spark, data_dir), SegmentationJob(Workspace(spark))
+    silver = inputs.silver(*_FEATURE_INPUTS)
+
+    def scaled(sales: DataFrame) -> segments.ScaledStores:
+        return segments.standardize(datasets.store_features(sales, inputs.stores))
+
+    earlier = silver.where(F.col("event_date") < day)
+    old_stores, new_stores = concurrently(spark, partial(scaled, earlier), partial(scaled, silver))
+    old, new = job.run(old_stores, day), job.run(new_stores, day + timedelta(days=1))
     return segments.moves(old.stores, new.stores)
 
 
@@ -106,10 +110,8 @@ def store_kmeans_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_from_revenue_bands(_scaled_stores(spark, data_dir))
 
 
-def _scaled_stores(
-    spark: SparkSession, data_dir: str, before: date | None = None
-) -> segments.ScaledStores:
-    return segments.standardize(store_features(spark, data_dir, before))
+def _scaled_stores(spark: SparkSession, data_dir: str) -> segments.ScaledStores:
+    return segments.standardize(store_features(spark, data_dir))
 
 
 def _segmented_stores(spark: SparkSession, data_dir: str) -> DataFrame:

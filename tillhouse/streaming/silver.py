@@ -38,4 +38,4 @@ class LiveChain:
         """Handle one batch."""
         self._ingest(lines, label)
         merge_new_loads(self._house)
-        refresh_daily_revenue(self._house, self._house.dimension("stores"))
+        refresh_daily_revenue(self._house, self._house.store_list())
