@@ -1,0 +1,50 @@
+"""Bitmap id sets behave as Python's sets do, broadcast or not."""
+
+from collections import Counter
+
+import pytest
+from hypothesis import example, given
+from hypothesis import strategies as st
+
+from tests.building import setting, values
+from tillhouse.operators.id_sets import IdSet
+from tillhouse.sources.literals import small_table
+
+EDGES = [-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1]
+ID_LISTS = st.lists(st.integers(-130, 130) | st.sampled_from(EDGES), min_size=30, max_size=120)
+
+
+def id_rows(spark, ids):
+    return small_table(spark, zip([*ids, None]), "event_id long")
+
+
+@pytest.mark.usefixtures("either_join")
+@given(ours=ID_LISTS, theirs=ID_LISTS)
+@example(ours=EDGES, theirs=[])
+def test_membership(spark, ours, theirs):
+    left, right = id_rows(spark, ours), id_rows(spark, theirs)
+    probes = id_rows(spark, {*ours, *theirs})
+    assert values(IdSet.of(left).drop(probes)) == [*sorted({*theirs} - {*ours}), None]
+    assert values(IdSet.shared(left, right).keep(probes)) == sorted({*ours} & {*theirs})
+    assert values(IdSet.unshared(left, right).keep(probes)) == sorted({*ours} - {*theirs})
+
+
+@given(ids=ID_LISTS)
+@example(ids=[1, 1, 1, 2, 64, 64, 64, 64, 65, 128, 128, 129, 129, 129])
+def test_no_repeated_id_is_missed(spark, ids):
+    found = IdSet.maybe_repeated(id_rows(spark, ids)).keep(id_rows(spark, set(ids)))
+    assert set(values(found)) >= {number for number, copies in Counter(ids).items() if copies > 1}
+
+
+def test_ids_that_come_twice_cast_no_suspicion_on_their_neighbours(spark):
+    repeated = IdSet.maybe_repeated(id_rows(spark, [*range(200), 5, 63, 64]))
+    assert values(repeated.keep(id_rows(spark, range(200)))) == [5, 63, 64]
+
+
+def test_a_set_is_small_up_to_the_broadcast_threshold(spark):
+    rows = id_rows(spark, range(64 * 64 + 1))
+    fitting, too_large = IdSet.of(rows.where("event_id < 64 * 64")), IdSet.of(rows)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1kb"):
+        assert fitting.is_small and not too_large.is_small
+        assert values(fitting.prefilter(id_rows(spark, [-1, 1]))) == [1]
+        assert values(too_large.prefilter(id_rows(spark, [-1, 1]))) == [-1, 1, None]

@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
@@ -90,15 +90,15 @@ def segment(stores: ScaledStores, k: int = DEFAULT_SEGMENTS, seed: int = SEED) -
     """Divide the stores into ``k`` segments, or fewer if they have fewer distinct points."""
     if stores.scaling is None:
         return Segmentation(stores.rows.withColumn("segment", F.lit(None).cast("int")), None, 0)
-    k_means = KMeans(k=k, predictionCol="cluster", maxIter=MAX_ITERATIONS, tol=STILL)
+    wanted = min(k, stores.distinct_points)
     for start in range(MAX_STARTS):
-        centres = k_means.setParams(seed=seed + start, initSteps=2 + start).fit(stores.rows)
-        clustered = centres.transform(stores.rows)
+        clustering = _fit_clusters(stores, k, seed, start)
+        clustered = clustering.transform(stores.rows)
         clusters = clusters_by_revenue(clustered)
-        if len(clusters) == min(k, stores.distinct_points):
+        if len(clusters) == wanted:
             numbering = segment_numbering(clusters)
-            model = PipelineModel([*stores.scaling.stages, centres, numbering])
-            return Segmentation(numbering.transform(clustered), model, len(clusters))
+            model = PipelineModel([*stores.scaling.stages, clustering, numbering])
+            return Segmentation(numbering.transform(clustered), model, wanted)
     raise RuntimeError(f"k-means left a cluster empty from each of {MAX_STARTS} starts")
 
 
@@ -181,3 +181,11 @@ def moves(old: DataFrame, new: DataFrame) -> DataFrame:
         .join(side(old, "old"), "store_id", "left")
         .select("store_id", "old_daily_rub", "new_daily_rub", "old_segment", "new_segment", moved)
     )
+
+
+def _fit_clusters(stores: ScaledStores, k: int, seed: int, start: int) -> Transformer:
+    """A pipeline stage that adds ``cluster``. Spark's k-means fails when it has a single centre."""
+    if min(k, stores.distinct_points) == 1:
+        return SQLTransformer(statement="SELECT *, 0 AS cluster FROM __THIS__")
+    k_means = KMeans(k=k, predictionCol="cluster", maxIter=MAX_ITERATIONS, tol=STILL)
+    return k_means.setParams(seed=seed + start, initSteps=2 + start).fit(stores.rows)

@@ -1,5 +1,6 @@
-"""Sets of operation ids, to test a large feed against without shuffling it."""
+"""Sets of ids, to test a large feed against without shuffling it."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
@@ -15,7 +16,7 @@ _BYTES_PER_BLOCK = 16
 
 @dataclass(frozen=True)
 class IdSet:
-    """Values of ``event_id`` as bitmaps, checkpointed and counted.
+    """Values of the id column ``key`` as bitmaps, checkpointed and counted.
 
     Making a set runs a job that reads the ids and shuffles only their bitmaps. A set within the
     session's broadcast threshold is broadcast; a larger one is joined by a shuffle on the block.
@@ -23,26 +24,28 @@ class IdSet:
 
     blocks: DataFrame
     block_count: int
+    key: str
 
     @classmethod
-    def of(cls, rows: DataFrame) -> Self:
+    def of(cls, rows: DataFrame, key: str = _ID) -> Self:
         """The ids of the rows."""
-        return cls._measured(_by_block(rows, bits=ids_seen(_ID)))
+        return cls._measured(_by_block(rows, key, ids_seen), key)
 
     @classmethod
-    def maybe_repeated(cls, rows: DataFrame) -> Self:
+    def maybe_repeated(cls, rows: DataFrame, key: str = _ID) -> Self:
         """Every id that occurs more than once, and the neighbours of those that occur often."""
-        return cls._measured(_by_block(rows, bits=ids_repeated(_ID)))
+        return cls._measured(_by_block(rows, key, ids_repeated), key)
 
     @classmethod
-    def shared(cls, rows: DataFrame, others: DataFrame) -> Self:
+    def shared(cls, rows: DataFrame, others: DataFrame, key: str = _ID) -> Self:
         """The ids that occur on both sides."""
-        return cls._measured(_masked(rows, others, F.col("other_bits")))
+        return cls._measured(_masked(rows, others, key, F.col("other_bits")), key)
 
     @classmethod
-    def unshared(cls, rows: DataFrame, others: DataFrame) -> Self:
+    def unshared(cls, rows: DataFrame, others: DataFrame, key: str = _ID) -> Self:
         """The ids of ``rows`` that ``others`` lack."""
-        return cls._measured(_masked(rows, others, F.bitwise_not(F.zeroifnull("other_bits"))))
+        absent = F.bitwise_not(F.zeroifnull("other_bits"))
+        return cls._measured(_masked(rows, others, key, absent), key)
 
     @property
     def is_empty(self) -> bool:
@@ -59,8 +62,8 @@ class IdSet:
         if self.is_empty:
             return rows.withColumn(name, F.lit(False))
         blocks = F.broadcast(self.blocks) if self.is_small else self.blocks.hint("shuffle_hash")
-        is_member = F.col("bits").bitwiseAND(id_bit(_ID)) != 0
-        joined = rows.join(blocks, id_block(_ID) == F.col("block"), "left")
+        is_member = F.col("bits").bitwiseAND(id_bit(self.key)) != 0
+        joined = rows.join(blocks, id_block(self.key) == F.col("block"), "left")
         return joined.select(*rows.columns, is_member.eqNullSafe(True).alias(name))
 
     def keep(self, rows: DataFrame) -> DataFrame:
@@ -76,17 +79,17 @@ class IdSet:
         return self.keep(rows) if self.is_small else rows
 
     @classmethod
-    def _measured(cls, blocks: DataFrame) -> Self:
+    def _measured(cls, blocks: DataFrame, key: str) -> Self:
         occupied = checkpoint(blocks.where(F.col("bits") != 0))
-        return cls(occupied, occupied.count())
+        return cls(occupied, occupied.count(), key)
 
 
-def _by_block(rows: DataFrame, **bitmaps: Column) -> DataFrame:
-    blocks = rows.where(F.col(_ID).isNotNull()).groupBy(id_block(_ID).alias("block"))
-    return blocks.agg(*(bitmap.alias(name) for name, bitmap in bitmaps.items()))
+def _by_block(rows: DataFrame, key: str, bitmap: Callable[[str], Column]) -> DataFrame:
+    blocks = rows.where(F.col(key).isNotNull()).groupBy(id_block(key).alias("block"))
+    return blocks.agg(bitmap(key).alias("bits"))
 
 
-def _masked(rows: DataFrame, others: DataFrame, mask: Column) -> DataFrame:
-    ours, theirs = _by_block(rows, bits=ids_seen(_ID)), _by_block(others, other_bits=ids_seen(_ID))
-    masked = F.col("bits").bitwiseAND(mask).alias("bits")
-    return ours.join(theirs.hint("shuffle_hash"), "block", "left").select("block", masked)
+def _masked(rows: DataFrame, others: DataFrame, key: str, mask: Column) -> DataFrame:
+    theirs = _by_block(others, key, ids_seen).withColumnRenamed("bits", "other_bits")
+    both = _by_block(rows, key, ids_seen).join(theirs, "block", "left")
+    return both.select("block", F.col("bits").bitwiseAND(mask).alias("bits"))

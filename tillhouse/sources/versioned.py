@@ -13,11 +13,11 @@ time; a commit that finds its version number taken fails with ``ConcurrentWriteE
 """
 
 import json
+import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +38,9 @@ FULL_LISTING_INTERVAL = 100
 # A batch's keys are summed up in this many ranges to find the slices that may hold them.
 KEY_RANGES = 4096
 
+# How Spark names the folder of a null partition, and the characters that it escapes in others.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\[\\\]^{]""")
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -266,7 +268,8 @@ class VersionedTable:
         folder = self._folder.path(f"data/write_id={piece.write_id}")
         if self.partition_by is None:
             return folder
-        return f"{folder}/{self.partition_by}={quote(piece.partition or _NULL_PARTITION, ' ')}"
+        value = _ESCAPED.sub(lambda hit: f"%{ord(hit[0]):02X}", piece.partition or _NULL_PARTITION)
+        return f"{folder}/{self.partition_by}={value}"
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(schema_of(self.schema, write_id=StringType()))
