@@ -50,7 +50,7 @@ def test_an_hour_that_the_session_zone_skips_is_an_ordinary_hour(spark):
     ("type_name", "fitting", "misfits"),
     [
         ("int", {"+07": 7, "-2147483648": -(2**31)}, ["2147483648", " 1", "1\n", "1.0", "٣", "-"]),
-        ("bigint", {"2147483648": 2**31}, ["9223372036854775808", "1e3", "1L", "1 ", "\x7f1"]),
+        ("bigint", {"2147483648": 2**31}, ["9223372036854775808", "1e3", "1L", "1 1", "\x7f1"]),
         ("double", {"1.": 1.0, "-.5": -0.5}, [".", "1e3", "NaN", "1.2.3"]),
         ("boolean", {"TRUE": True, "false": False}, ["yes", "1", "t", " true"]),
         ("date", {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2024-2-9", "2024"]),

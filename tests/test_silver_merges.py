@@ -14,6 +14,7 @@ from tests.odd_data import tangled_feed
 from tillhouse.jobs import bronze, silver, upkeep
 from tillhouse.jobs.dimensions import replace_dimensions
 from tillhouse.jobs.silver import MergeReport
+from tillhouse.lakehouse import Lakehouse
 from tillhouse.operators.quality import QualityError
 from tillhouse.schemas import SILVER, STORES
 
@@ -61,6 +62,17 @@ def test_a_cancel_rewrites_only_the_day_of_its_sale(spark, house, stores):
     assert changed_days(before, house.silver.snapshot()) == {"2026-09-05"}
 
 
+def test_a_cancel_rewrites_only_the_file_of_its_sale(spark, house, stores):
+    feed = [sale(number) for number in range(40)]
+    silver.merge(house.silver, frame(spark, feed).repartitionByRange(4, "event_id"), stores)
+    for late in (cancel(101, of=5), cancel(102, of=35), cancel(103, of=6)):
+        feed.append(late)
+        silver.merge_increment(house, frame(spark, [late]), stores)
+    assert values(house.silver.history(), "deleted_records") == [0, 10, 10, 10]
+    reopened = Lakehouse(spark, house.root).silver
+    assert records(reopened.read(), "event_id") == brute_force.silver_of(feed)
+
+
 def test_a_waiting_cancel_survives_a_stop_between_the_two_commits(spark, house, stores):
     batch = frame(spark, [sale(1), cancel(3, of=2)])
     with patch.object(house.cancel_ledger, "commit", side_effect=OSError), pytest.raises(OSError):

@@ -64,7 +64,7 @@ def test_the_slower_of_two_writers_fails_and_leaves_no_trace(open_table, rows):
     with pytest.raises(ConcurrentWriteError):
         slow.commit(base, "append", staged)
     assert values(slow.read()) == [2]
-    assert slow.unused_folders(keep_versions=1) == [str(Path(slow.folders(staged)[0]).parent)]
+    assert slow.unused_folders(keep_versions=1) == [str(Path(slow.paths(staged)[0]).parent)]
 
 
 def test_a_long_history_is_opened_from_its_last_full_listing(open_table, rows, tmp_path):
@@ -88,7 +88,7 @@ def test_the_inventory_describes_the_files_of_the_current_version(open_table, ro
     table = open_table()
     table.append(rows((0, "a")))
     current = table.replace(rows((1, "a"), (2, "a"), (3, "a")))
-    sizes = [file.stat().st_size for file in Path(*table.folders(current.slices)).glob("*.parquet")]
+    sizes = [file.stat().st_size for file in Path(*table.paths(current.slices)).glob("*.parquet")]
     described = {"record_count": 3, "file_count": len(sizes), "total_bytes": sum(sizes)}
     assert records(table.partitions()) == [{"shelf": "a", **described}]
 

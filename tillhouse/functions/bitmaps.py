@@ -24,12 +24,12 @@ def id_bit(name: str) -> Column:
 
 def ids_seen(name: str) -> Column:
     """Aggregate over one block: the bitmap of the ids that occur."""
-    return F.bit_or(id_bit(name))
+    return F.zeroifnull(F.bit_or(id_bit(name)))
 
 
 def ids_counted(name: str) -> Column:
     """Aggregate over one block: its distinct ids. Summed over blocks, an exact distinct count."""
-    return F.zeroifnull(F.bit_count(ids_seen(name)))
+    return F.bit_count(ids_seen(name))
 
 
 def ids_repeated(name: str) -> Column:

@@ -31,11 +31,21 @@ SURE_PATTERNS = {
 }
 
 
+def is_written_as(text: Column, type_name: str) -> Column:
+    """Whether the field has the written form of the type."""
+    return text.rlike(rf"\A{FIELD_PATTERNS[type_name]}\z")
+
+
 def parse_field(text: Column, type_name: str) -> Column:
     """The field's value, or null if it is empty, missing or not of that type."""
     if type_name == "string":
         return F.when(text != "", text)
-    return F.when(text.rlike(rf"\A{FIELD_PATTERNS[type_name]}\z"), text.try_cast(type_name))
+    if type_name in ("int", "bigint"):
+        # The cast is lenient only about padding, which a look at both ends rules out quickly.
+        well_formed = text.between("+", ":") & F.substring(text, -1, 1).between("0", "9")
+    else:
+        well_formed = is_written_as(text, type_name)
+    return F.when(well_formed, text.try_cast(type_name))
 
 
 def split_fields(line: Column) -> Column:

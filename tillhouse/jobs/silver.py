@@ -1,7 +1,7 @@
 """Merges into the clean table: one row per operation, with cancels folded into a flag.
 
 The first write of an operation wins; later a merge only ever raises its flag. New rows are
-flagged on their way in, and a stored slice is rewritten only if a cancel hits one of its rows.
+flagged on their way in, and a stored file is rewritten only if a cancel hits one of its rows.
 Inserts and flags of one merge become visible together.
 """
 
@@ -197,12 +197,23 @@ def _insert(silver: VersionedTable, new: Operations, cancelled: IdSet, days: int
 def _reflag(
     silver: VersionedTable, slices: Set[Slice], cancelled: IdSet
 ) -> tuple[list[Slice], set[Slice]]:
-    """Write flagged copies of the slices that a new cancel hits; return copies and originals."""
+    """Rewrite the files that a new cancel hits; return the slices to add and those to remove."""
     if cancelled.is_empty or not slices:
         return [], set()
-    stale = silver.slices_with(slices, lambda rows: cancelled.keep(rows.where("NOT is_cancelled")))
+
+    def mark(rows: DataFrame) -> DataFrame:
+        return cancelled.mark(rows, "hit").withColumn("hit", F.col("hit") & ~F.col("is_cancelled"))
+
+    files = silver.by_file(slices, mark)
+    stale = {file for file, hit in files.items() if hit}
     rows = flag_cancelled(silver.read_slices(stale), cancelled)
-    return _stage(silver, rows, len({piece.partition for piece in stale})), stale
+    rewritten = _stage(silver, rows, len({file.partition for file in stale}))
+
+    # A folder that loses some of its files stays in the table as its other files.
+    origins = {file.origin for file in stale}
+    before = {piece for piece in slices if piece.origin in origins}
+    after = {file for file in files if file.origin in origins} - stale
+    return [*rewritten, *after - before], before - after
 
 
 def _commit(

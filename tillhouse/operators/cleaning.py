@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.bitmaps import ids_repeated, ids_seen
 from tillhouse.functions.clock import date_of
 from tillhouse.functions.metrics import has_negative_price, is_cancel, is_sale
 from tillhouse.operators.id_sets import IdSet
@@ -83,8 +84,14 @@ class Operations:
     def of(cls, rows: DataFrame) -> Self:
         """The operations among some rows, valid or not. Rows without an id are left out."""
         identified = rows.where(F.col("event_id").isNotNull())
-        mentions = F.explode(F.array("event_id", "ref_event_id")).alias("event_id")
-        return cls(identified, IdSet.maybe_repeated(identified.select(mentions)))
+        both_ids = F.posexplode(F.array("event_id", "ref_event_id")).alias("place", "event_id")
+        mentions = identified.select(both_ids).select(
+            "event_id",
+            F.when(F.col("place") == 0, F.col("event_id")).alias("own"),
+            F.when(F.col("place") == 1, F.col("event_id")).alias("named"),
+        )
+        repeated_or_named = ids_repeated("own").bitwiseOR(ids_seen("named"))
+        return cls(identified, IdSet.of(mentions, bitmap=repeated_or_named))
 
     @classmethod
     def clean(cls, raw: DataFrame, stores: DataFrame) -> Self:

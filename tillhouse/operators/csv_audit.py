@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.fields import is_data_line, parse_field, split_fields, surely_fits
+from tillhouse.functions.fields import (
+    is_data_line,
+    is_written_as,
+    parse_field,
+    split_fields,
+    surely_fits,
+)
 from tillhouse.schemas import TILL_FILE
 
 # The types that inference tries, in order, each with the narrowest types whose values it holds.
@@ -44,12 +50,13 @@ def inferred_schema(lines: DataFrame) -> DataFrame:
     Each value is classified once; the rest follows from the counts by position and class.
     """
     fields = F.slice(F.split("line_text", ","), 1, len(TILL_FILE))
+    text = F.col("text")
     classes = (
         _data_lines(lines)
         .select(F.posexplode(fields).alias("index", "text"))
-        .where(F.col("text") != "")
-        .withColumn("number", parse_field(F.col("text"), "bigint"))
-        .groupBy("index", _narrowest_type(F.col("text"), F.col("number")).alias("narrowest"))
+        .where(text != "")
+        .withColumn("number", F.when(is_written_as(text, "bigint"), text.try_cast("bigint")))
+        .groupBy("index", _narrowest_type(text, F.col("number")).alias("narrowest"))
         .count()
     )
     misfits = {

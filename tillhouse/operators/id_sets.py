@@ -1,6 +1,5 @@
 """Sets of ids, to test a large feed against without shuffling it."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
@@ -27,25 +26,24 @@ class IdSet:
     key: str
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str = _ID) -> Self:
-        """The ids of the rows."""
-        return cls._measured(_by_block(rows, key, ids_seen), key)
+    def of(cls, rows: DataFrame, key: str = _ID, bitmap: Column | None = None) -> Self:
+        """The ids of the rows, or those of them that an aggregate ``bitmap`` picks."""
+        return cls._measured(_by_block(rows, key, bitmap), key)
 
     @classmethod
     def maybe_repeated(cls, rows: DataFrame, key: str = _ID) -> Self:
         """Every id that occurs more than once, and the neighbours of those that occur often."""
-        return cls._measured(_by_block(rows, key, ids_repeated), key)
+        return cls.of(rows, key, ids_repeated(key))
 
     @classmethod
-    def shared(cls, rows: DataFrame, others: DataFrame, key: str = _ID) -> Self:
-        """The ids that occur on both sides."""
-        return cls._measured(_masked(rows, others, key, F.col("other_bits")), key)
+    def shared(cls, rows: DataFrame, others: DataFrame) -> Self:
+        """The operation ids that occur on both sides."""
+        return cls._measured(_masked(rows, others, F.col("other_bits")), _ID)
 
     @classmethod
-    def unshared(cls, rows: DataFrame, others: DataFrame, key: str = _ID) -> Self:
-        """The ids of ``rows`` that ``others`` lack."""
-        absent = F.bitwise_not(F.zeroifnull("other_bits"))
-        return cls._measured(_masked(rows, others, key, absent), key)
+    def unshared(cls, rows: DataFrame, others: DataFrame) -> Self:
+        """The operation ids of ``rows`` that ``others`` lack."""
+        return cls._measured(_masked(rows, others, F.bitwise_not(F.zeroifnull("other_bits"))), _ID)
 
     @property
     def is_empty(self) -> bool:
@@ -84,12 +82,12 @@ class IdSet:
         return cls(occupied, occupied.count(), key)
 
 
-def _by_block(rows: DataFrame, key: str, bitmap: Callable[[str], Column]) -> DataFrame:
+def _by_block(rows: DataFrame, key: str = _ID, bitmap: Column | None = None) -> DataFrame:
     blocks = rows.where(F.col(key).isNotNull()).groupBy(id_block(key).alias("block"))
-    return blocks.agg(bitmap(key).alias("bits"))
+    return blocks.agg((ids_seen(key) if bitmap is None else bitmap).alias("bits"))
 
 
-def _masked(rows: DataFrame, others: DataFrame, key: str, mask: Column) -> DataFrame:
-    theirs = _by_block(others, key, ids_seen).withColumnRenamed("bits", "other_bits")
-    both = _by_block(rows, key, ids_seen).join(theirs, "block", "left")
+def _masked(rows: DataFrame, others: DataFrame, mask: Column) -> DataFrame:
+    theirs = _by_block(others).withColumnRenamed("bits", "other_bits")
+    both = _by_block(rows).join(theirs, "block", "left")
     return both.select("block", F.col("bits").bitwiseAND(mask).alias("bits"))

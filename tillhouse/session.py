@@ -20,6 +20,8 @@ SESSION_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     # A stream checkpoints some id sets in every batch, and would pile them up otherwise.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A task meets few hours or days, so it can write them side by side instead of sorting first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Recording the Python call site of each column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

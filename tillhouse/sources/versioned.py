@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -49,7 +49,10 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Slice:
-    """The rows that one write gave to one partition. One without rows marks it as loaded."""
+    """The rows that one write gave to one partition, or with ``file`` one file of them.
+
+    A slice without rows marks its partition as loaded.
+    """
 
     write_id: str
     partition: str | None
@@ -59,6 +62,12 @@ class Slice:
     max_key: int | None = None
     delivery: int | None = None
     compacted: bool = False
+    file: str | None = None
+
+    @property
+    def origin(self) -> tuple[str, str | None]:
+        """What the slices of one folder have in common."""
+        return self.write_id, self.partition
 
 
 @dataclass(frozen=True)
@@ -127,11 +136,11 @@ class VersionedTable:
 
     def read_slices(self, slices: Iterable[Slice]) -> DataFrame:
         """The rows of some slices."""
-        return self._scan(self.folders(slices)).select(self.schema.names)
+        return self._scan(self.paths(slices)).select(self.schema.names)
 
-    def folders(self, slices: Iterable[Slice]) -> list[str]:
-        """Where the files of these slices lie."""
-        return sorted(self._slice_folder(piece) for piece in slices if piece.rows)
+    def paths(self, slices: Iterable[Slice]) -> list[str]:
+        """The folders and files that hold these slices."""
+        return sorted(self._path(piece) for piece in slices if piece.rows)
 
     def history(self) -> DataFrame:
         """One row per commit: its time, operation, partitions, row counts and summary."""
@@ -142,7 +151,7 @@ class VersionedTable:
     def files(self) -> DataFrame:
         """One row per data file of the current version: partition, path, rows and bytes."""
         return (
-            self._scan(self.folders(self.snapshot().slices))
+            self._scan(self.paths(self.snapshot().slices))
             .groupBy(*self._partition_columns(), "_metadata.file_path", "_metadata.file_size")
             .agg(F.count("*").alias("record_count"))
         )
@@ -169,26 +178,30 @@ class VersionedTable:
         unused = set(self._folder.names("data")) - used
         return [self._folder.path(f"data/{name}") for name in sorted(unused)]
 
-    def slices_with(
-        self, slices: Iterable[Slice], pick: Callable[[DataFrame], DataFrame]
-    ) -> set[Slice]:
-        """Exactly those of the slices of which the filter ``pick`` lets at least one row pass."""
-        by_name = {(piece.write_id, piece.partition): piece for piece in slices}
-        hits = pick(self._scan(self.folders(by_name.values()))).select(self._slice_columns())
-        return {by_name[name] for name in self._collect_by_slice(hits.distinct())}
+    def by_file(
+        self, slices: Iterable[Slice], mark: Callable[[DataFrame], DataFrame]
+    ) -> dict[Slice, bool]:
+        """The single files of some slices, each with whether it holds a row of interest.
+
+        ``mark`` adds the boolean column ``hit`` to the rows.
+        """
+        marked = mark(self._scan(self.paths(slices)).select("*", "_metadata.file_name"))
+        files = marked.groupBy("write_id", *self._partition_columns(), "file_name").agg(
+            self._description(), F.bool_or("hit").alias("hit")
+        )
+        return {
+            Slice(row.write_id, file=row.file_name, **row.description.asDict()): row.hit
+            for row in files.collect()
+        }
 
     def stage(self, rows: DataFrame) -> list[Slice]:
         """Write ``rows`` as they are spread over tasks; they stay invisible until committed."""
-        folder = self._folder.path(f"data/write_id={unique_name()}")
+        write_id = unique_name()
+        folder = self._folder.path(f"data/write_id={write_id}")
         rows.select(self.schema.names).write.parquet(folder, partitionBy=self.partition_by)
-        measures = [F.count("*").alias("rows")]
-        if self._flag:
-            measures.append(F.count_if(self._flag).alias("flagged"))
-        if self._keys:
-            measures.append(F.array_min(F.array(*map(F.min, self._keys))).alias("min_key"))
-            measures.append(F.array_max(F.array(*map(F.max, self._keys))).alias("max_key"))
-        written = self._scan([folder]).groupBy(self._slice_columns()).agg(*measures)
-        return [Slice(*name, **values) for name, values in self._collect_by_slice(written).items()]
+        written = self._scan([folder]).groupBy(*self._partition_columns()).agg(self._description())
+        slices = [Slice(write_id, **row.description.asDict()) for row in written.collect()]
+        return [piece for piece in slices if piece.rows]
 
     def regroup(self, rows: DataFrame) -> DataFrame:
         """Bring a partition's rows together in files of even size; a large one gets many tasks."""
@@ -206,13 +219,15 @@ class VersionedTable:
         added, removed = frozenset(added), frozenset(removed)
         notes = {name: str(value) for name, value in summary.items()}
         after = Snapshot(base.version + 1, base.slices - removed | added, notes)
+        left = {piece.origin for piece in removed}
+        staying = sum(piece.rows for piece in added if piece.file and piece.origin in left)
         record = {
             "version": after.version,
             "committed_at": datetime.now(UTC).isoformat(),
             "operation": operation,
             "partitions": sorted({piece.partition for piece in added | removed} - {None}),
-            "added_records": sum(piece.rows for piece in added),
-            "deleted_records": sum(piece.rows for piece in removed),
+            "added_records": sum(piece.rows for piece in added) - staying,
+            "deleted_records": sum(piece.rows for piece in removed) - staying,
             "total_records": after.rows,
             "summary": notes,
             "added": [asdict(piece) for piece in added],
@@ -264,12 +279,12 @@ class VersionedTable:
             base, "rollback", wanted.slices - base.slices, base.slices - wanted.slices, **summary
         )
 
-    def _slice_folder(self, piece: Slice) -> str:
-        folder = self._folder.path(f"data/write_id={piece.write_id}")
-        if self.partition_by is None:
-            return folder
-        value = _ESCAPED.sub(lambda hit: f"%{ord(hit[0]):02X}", piece.partition or _NULL_PARTITION)
-        return f"{folder}/{self.partition_by}={value}"
+    def _path(self, piece: Slice) -> str:
+        path = self._folder.path(f"data/write_id={piece.write_id}")
+        if self.partition_by:
+            value = _ESCAPED.sub(lambda hit: f"%{ord(hit[0]):02X}", piece.partition or "")
+            path += f"/{self.partition_by}={value or _NULL_PARTITION}"
+        return f"{path}/{piece.file}" if piece.file else path
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(schema_of(self.schema, write_id=StringType()))
@@ -280,14 +295,16 @@ class VersionedTable:
     def _partition_columns(self) -> list[str]:
         return [self.partition_by] if self.partition_by else []
 
-    def _slice_columns(self) -> list[str]:
-        return ["write_id", *self._partition_columns()]
-
-    def _collect_by_slice(self, per_slice: DataFrame) -> dict[tuple[str, str | None], dict]:
+    def _description(self) -> Column:
+        """Aggregate: the fields of a ``Slice`` that follow from its rows."""
         partition = F.col(self.partition_by) if self.partition_by else F.lit(None)
-        measures = [name for name in per_slice.columns if name not in self._slice_columns()]
-        rows = per_slice.select("write_id", partition.cast("string"), *measures).collect()
-        return {row[:2]: dict(zip(measures, row[2:], strict=True)) for row in rows}
+        fields = [partition.cast("string").alias("partition"), F.count("*").alias("rows")]
+        if self._flag:
+            fields.append(F.count_if(self._flag).alias("flagged"))
+        if self._keys:
+            fields.append(F.array_min(F.array(*map(F.min, self._keys))).alias("min_key"))
+            fields.append(F.array_max(F.array(*map(F.max, self._keys))).alias("max_key"))
+        return F.struct(*fields).alias("description")
 
 
 def slices_near(slices: Iterable[Slice], keys: DataFrame) -> set[Slice]:
