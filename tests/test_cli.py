@@ -52,6 +52,8 @@ def test_a_correction_is_loaded_applied_and_undone(run, landing):
     assert run("rebuild") == "3 rows stored"
     assert run("rollback", "1") == "6 rows stored"
     assert "rollback" in run("history", "bronze")
+    assert "CANCEL" in run("read", "bronze")
+    assert "CANCEL" not in run("read", "bronze", "--version", "2")
 
 
 def test_the_health_journal_outlives_the_session_catalog(spark, run, landing):

@@ -104,6 +104,12 @@ def test_dimensions_are_replaced_whole_with_their_quotes_undone(house, stores, l
     assert values(reader_under_way, "store_id") == [1, 2, 3, 4]
 
 
+def test_the_catalog_follows_each_dimension_load(spark, house, stores):
+    for count in (0, 4, 2, 0):
+        dimensions.replace_dimensions(house, stores=stores.limit(count))
+        assert spark.table(f"{house.namespace}.stores").count() == count
+
+
 def test_an_incomplete_dimension_export_changes_nothing(house, landing):
     write_lines(landing / "stores.csv", ["1,Mill"])
     with pytest.raises(FileNotFoundError, match="categories.csv, products.csv"):
@@ -122,7 +128,7 @@ def test_an_export_reproduces_the_lines_and_a_rerun_replaces_it(spark, landing,
     assert values(export.read_export(spark, target), "file_date") == [date(2026, 9, 6)] * 2
 
 
-@pytest.mark.parametrize("failing_stage", ["merge_new_loads", "publish_mart"])
+@pytest.mark.parametrize("failing_stage", ["merge_new_loads", "refresh_daily_revenue"])
 def test_the_chain_can_be_started_again_after_a_stop(house, landing, tmp_path, failing_stage):
     land(landing, 10, [sale(1), sale(2), sale(3), refund(4, of=None, price_paid_kop=1)])
     landings = land_dimensions(tmp_path / "lists"), land(landing, 11, [sale(1), cancel(5, of=2)])

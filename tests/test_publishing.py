@@ -84,14 +84,21 @@ def test_session_settings_choose_the_database(spark, house, database):
 
 def test_a_refresh_restates_only_the_days_that_changed(spark, house, stores):
     silver.merge(house.silver, frame(spark, [sale(1, at=1), sale(2, at=25)]), stores)
-    assert marts.refresh_daily_revenue(house, stores) == ["2026-09-04", "2026-09-05"]
+    assert marts.refresh_daily_revenue(house, stores).days == ["2026-09-04", "2026-09-05"]
     silver.merge(house.silver, frame(spark, [cancel(3, of=1, at=50)]), stores)
-    assert marts.refresh_daily_revenue(house, stores) == ["2026-09-04"]
-    assert marts.refresh_daily_revenue(house, stores) == []
+    assert marts.refresh_daily_revenue(house, stores).days == ["2026-09-04"]
+    assert marts.refresh_daily_revenue(house, stores) == marts.Refresh(days=[], rows=2)
     published = mapping(house.reporting.read(marts.DAILY_REVENUE), "event_date", "revenue_rub")
     assert published == {date(2026, 9, 4): 0, date(2026, 9, 5): 10}
 
 
+def test_a_store_that_changes_region_takes_its_history_along(spark, house, stores):
+    silver.merge(house.silver, frame(spark, [sale(1, at=1), sale(2, at=25)]), stores)
+    marts.refresh_daily_revenue(house, stores)
+    marts.refresh_daily_revenue(house, stores.replace("North", "West"))
+    assert values(house.reporting.read(marts.DAILY_REVENUE), "region") == ["West", "West"]
+
+
 def test_an_unfinished_edition_never_becomes_current(spark, tmp_path):
     def fail_halfway(folder):
         write_lines(Path(folder, "half"), [])

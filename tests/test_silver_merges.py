@@ -12,6 +12,7 @@ from tests import brute_force
 from tests.building import STORE_ROWS, cancel, frame, hour, mapping, records, sale, values
 from tests.odd_data import tangled_feed
 from tillhouse.jobs import bronze, silver, upkeep
+from tillhouse.jobs.acceptance import accept_changes
 from tillhouse.jobs.dimensions import replace_dimensions
 from tillhouse.jobs.silver import MergeReport
 from tillhouse.lakehouse import Lakehouse
@@ -124,11 +125,14 @@ def test_a_rebuild_forgets_what_a_corrected_file_withdrew(spark, house, stores):
         (sale(2, product_id=None), "no_broken_rows"),
     ],
 )
-def test_acceptance_names_the_check_that_fails(spark, house, intruder, check):
+def test_acceptance_keeps_failing_until_the_fault_is_gone(spark, house, stores, intruder, check):
     stored = {"is_cancelled": False, "event_date": date(2026, 9, 4)}
-    house.silver.append(frame(spark, [sale(1) | stored, intruder | stored], SILVER))
-    with pytest.raises(QualityError, match=f"silver fails {check}:"):
-        silver.accept(house.silver)
+    silver.merge(house.silver, frame(spark, [sale(1, at=30), sale(900, at=60)]), stores)
+    assert [accept_changes(house).row_count for _ in range(2)] == [2, 0]
+    house.silver.append(frame(spark, [intruder | stored], SILVER))
+    for _ in range(2):
+        with pytest.raises(QualityError, match=f"silver fails {check}:"):
+            accept_changes(house)
 
 
 def test_compaction_keeps_the_rows_and_skips_open_and_compacted_days(spark, house, stores):

@@ -27,7 +27,7 @@ from tillhouse.streaming.closing import read_closed_hours, write_closed_hours
 from tillhouse.streaming.dedup import Deduplicator
 from tillhouse.streaming.hourly import HourlyRevenue
 from tillhouse.streaming.ingest import BronzeIngest
-from tillhouse.streaming.silver import LiveChain, SilverUpsert
+from tillhouse.streaming.silver import DailyRevenue, LiveChain
 
 
 def follow_with_a_crash(house, stream, handle):
@@ -76,7 +76,7 @@ def test_a_pair_is_written_once_whichever_side_comes_days_late(house, stores):
 
 
 def test_a_later_cancel_takes_back_revenue_and_receipt(house, stores):
-    job = SilverUpsert(house, stores, refresh_mart=True)
+    job = DailyRevenue(house, stores)
     runner.follow(arrive(house, sale(1), sale(2), cancel(13, of=3)), job, house.path("progress"))
     follow_with_a_crash(house, arrive(house, cancel(11, of=1, file=40), sale(3, file=40)), job)
     (day,) = house.reporting.read(DAILY_REVENUE).collect()

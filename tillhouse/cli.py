@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.jobs import bronze, chain, dimensions, export, health, marts, silver, upkeep
+from tillhouse.jobs.acceptance import accept
 from tillhouse.jobs.segmentation import PROFILE_TABLE, SegmentationJob
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.ml import datasets, segments
@@ -23,7 +24,7 @@ from tillhouse.streaming.closing import write_closed_hours
 from tillhouse.streaming.dedup import Deduplicator
 from tillhouse.streaming.hourly import HourlyRevenue
 from tillhouse.streaming.ingest import BronzeIngest
-from tillhouse.streaming.silver import LiveChain, SilverUpsert
+from tillhouse.streaming.silver import DailyRevenue, LiveChain, SilverUpsert
 
 # The values that some positional arguments may take.
 _CHOICES = {
@@ -70,7 +71,7 @@ def rebuild(house: Lakehouse, args: Namespace) -> object:
 
 def check(house: Lakehouse, args: Namespace) -> object:
     """Run the acceptance checks on silver, and fail if it breaks one."""
-    return silver.accept(house.silver).asDict()
+    return accept(house.silver.read()).asDict()
 
 
 def compact(house: Lakehouse, args: Namespace) -> object:
@@ -85,7 +86,7 @@ def publish(house: Lakehouse, args: Namespace) -> object:
 
 def refresh(house: Lakehouse, args: Namespace) -> object:
     """Restate only the days of the daily revenue mart whose silver rows changed."""
-    return f"{len(marts.refresh_daily_revenue(house, house.store_list()))} days restated"
+    return marts.refresh_daily_revenue(house, house.store_list())
 
 
 def run_chain(house: Lakehouse, args: Namespace) -> object:
@@ -126,12 +127,18 @@ def stream_feed(house: Lakehouse, args: Namespace) -> None:
         "hourly": HourlyRevenue(house, stores),
         "silver": SilverUpsert(house, stores),
         "cancels": CancelMatcher(house, stores),
-        "mart": SilverUpsert(house, stores, refresh_mart=True),
+        "mart": DailyRevenue(house, stores),
     }
     if args.job == "closing":
         runner.run(write_closed_hours(house, feed, stores), progress, args.interval)
     else:
-        runner.follow(feed, handlers[args.job], progress, args.interval)
+        job = handlers[args.job]
+        runner.follow(feed.select(*job.columns), job, progress, args.interval)
+
+
+def read(house: Lakehouse, args: Namespace) -> object:
+    """Read a layer as it is now, or as it was at an earlier version."""
+    return _layer(house, args).read(args.version)
 
 
 def history(house: Lakehouse, args: Namespace) -> object:
@@ -151,9 +158,9 @@ def unused(house: Lakehouse, args: Namespace) -> object:
 
 
 def health_check(house: Lakehouse, args: Namespace) -> object:
-    """Count bronze, add the count to the journal, and show how the scan was spread over tasks."""
+    """Count bronze into the journal, and try out the Python workers and the database."""
     health.record_run(house, house.bronze.read())
-    health.rows_per_task(house.bronze.read()).describe("row_count").show()
+    health.publish_workers(house, house.bronze.read()).show()
     return health.read_journal(house).orderBy(F.desc("run_no"))
 
 
@@ -220,6 +227,7 @@ def build_parser() -> ArgumentParser:
     for option in (of_files, of_feed):
         option("--interval", help='keep running, with a batch every so often, such as "1 minute"')
         option("--max-files", type=int, help="the most files in one batch")
+    command(read, "layer")("--version", type=int, help="as the history command lists it")
     command(history, "layer")
     command(partitions, "layer")
     command(unused, "layer")("--keep-versions", type=int, default=100)

@@ -1,9 +1,10 @@
 """The whole way from CSV files to the published daily revenue."""
 
+from tillhouse.jobs.acceptance import accept_changes
 from tillhouse.jobs.bronze import backfill
 from tillhouse.jobs.dimensions import load_dimensions
-from tillhouse.jobs.marts import DAILY_REVENUE, publish_mart
-from tillhouse.jobs.silver import accept, merge_new_loads
+from tillhouse.jobs.marts import refresh_daily_revenue
+from tillhouse.jobs.silver import merge_new_loads
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.session import concurrently
 
@@ -11,8 +12,9 @@ from tillhouse.session import concurrently
 def files_to_revenue(house: Lakehouse, dimension_landing: str, till_landing: str) -> int:
     """Load, merge, check and publish; return the rows of the mart.
 
-    Each stage reads what the one before has stored and skips what it has done already, so the
-    chain can be started again after a stop anywhere. A failed check keeps the mart as it was.
+    Each stage reads what the one before has stored and skips what it has done already. An hourly
+    run therefore never reads all history, and the chain can be started again after a stop
+    anywhere. A failed check keeps the mart as it was.
     """
     concurrently(
         house.spark,
@@ -20,5 +22,5 @@ def files_to_revenue(house: Lakehouse, dimension_landing: str, till_landing: str
         lambda: backfill(house.bronze, till_landing),
     )
     merge_new_loads(house)
-    accept(house.silver)
-    return publish_mart(house, DAILY_REVENUE)
+    accept_changes(house)
+    return refresh_daily_revenue(house, house.store_list()).rows

@@ -32,16 +32,21 @@ def load_dimensions(house: Lakehouse, landing: str) -> dict[str, int]:
 
 
 def replace_dimensions(house: Lakehouse, **dimensions: DataFrame) -> dict[str, int]:
-    """Replace the named dimensions, each in one commit; return the rows now stored in each."""
+    """Replace the named dimensions, each in one commit; return the rows now stored in each.
+
+    Each is also a table of the lakehouse's namespace, for users who only have the catalog.
+    """
     house.create_namespace()
 
     def replace(name: str) -> int:
         rows = dimensions[name]
         if "line_position" not in rows.columns:
             rows = rows.withColumn("line_position", line_position(F.lit(""), F.lit(0)))
-        stored = house.dimensions[name].replace(rows).rows
-        log.info("%s: %d rows stored", name, stored)
-        return stored
+        stored = house.dimensions[name].replace(rows)
+        (folder,) = house.dimensions[name].paths(stored.slices) or [house.path("no_rows")]
+        house.point_catalog_at(name, DIMENSIONS[name], folder)
+        log.info("%s: %d rows stored", name, stored.rows)
+        return stored.rows
 
     steps = [partial(replace, name) for name in dimensions]
     return dict(zip(dimensions, concurrently(house.spark, *steps), strict=True))

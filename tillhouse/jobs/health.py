@@ -1,12 +1,16 @@
-"""A health check that proves the cluster, the storage and the catalog work together."""
+"""A health check that proves the cluster, storage, catalog and database work together."""
+
+import platform
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.lakehouse import Lakehouse
+from tillhouse.operators.exploration import with_user_column
 from tillhouse.operators.ranking import numbered
 
 JOURNAL = "run_journal"
+WORKERS_TABLE = "health_workers"
 
 
 def record_run(house: Lakehouse, feed: DataFrame) -> None:
@@ -23,3 +27,17 @@ def read_journal(house: Lakehouse) -> DataFrame:
 def rows_per_task(feed: DataFrame) -> DataFrame:
     """How a scan's rows fall to its tasks, to tune ``spark.sql.files.maxPartitionBytes`` by."""
     return feed.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("row_count"))
+
+
+def publish_workers(house: Lakehouse, feed: DataFrame) -> DataFrame:
+    """Publish how evenly a scan was spread, by the Python version of the workers; read it back."""
+    tasks = with_user_column(
+        rows_per_task(feed), "python", lambda task: platform.python_version(), "string", "task"
+    )
+    workers = tasks.groupBy("python").agg(
+        F.count("*").alias("tasks"),
+        F.min("row_count").alias("fewest_rows"),
+        F.max("row_count").alias("most_rows"),
+    )
+    house.reporting.replace(WORKERS_TABLE, workers)
+    return house.reporting.read(WORKERS_TABLE)

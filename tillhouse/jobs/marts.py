@@ -1,10 +1,10 @@
 """Publishing the marts from stored silver to the reporting database."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.operators import marts
@@ -23,6 +23,14 @@ MARTS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
 }
 
 
+@dataclass(frozen=True)
+class Refresh:
+    """The days that a refresh restated, and the rows that the mart has afterwards."""
+
+    days: list[str]
+    rows: int
+
+
 def publish_mart(house: Lakehouse, name: str) -> int:
     """Compute one of the ``MARTS`` in full and replace its rows; return how many were written."""
     operator, dimensions = MARTS[name]
@@ -30,23 +38,23 @@ def publish_mart(house: Lakehouse, name: str) -> int:
     return house.reporting.replace(name, mart)
 
 
-def refresh_daily_revenue(house: Lakehouse, stores: DataFrame) -> list[str]:
-    """Restate the days whose silver rows changed since the last refresh, and return them.
+def refresh_daily_revenue(house: Lakehouse, stores: DataFrame) -> Refresh:
+    """Restate the days whose silver rows changed since the last refresh, and read no others.
 
-    Only those days are read. The silver version is noted after the mart is published, so a stop
-    in between restates the same days again. After a change to the stores, use ``publish_mart``.
+    All days are restated if a store was added, removed or moved to another region. The refresh
+    is noted after the mart is published, so a stop in between restates the same days again.
     """
-    refreshes = house.table(f"{DAILY_REVENUE}_refreshes", StructType())
+    refreshes, current = house.logbook(f"{DAILY_REVENUE}_refreshes"), house.silver.snapshot()
     last = refreshes.snapshot()
-    published = house.silver.snapshot(int(last.summary.get("silver_version", 0)))
-    current = house.silver.snapshot()
-    days = {piece.partition for piece in published.slices ^ current.slices}
+    regions = str(stores.agg(F.bit_xor(F.xxhash64("store_id", "region"))).first()[0])
+    still_valid = last.bookmark("silver_version") if last.summary.get("regions") == regions else 0
+    days = {piece.partition for piece in house.silver.snapshot(still_valid).slices ^ current.slices}
 
     rows = house.silver.read_slices(piece for piece in current.slices if piece.partition in days)
     mart = marts.daily_revenue(rows, stores)
-    if last.version:
+    if still_valid:
         unchanged = ~F.col("event_date").cast("string").isin(days)
         mart = mart.unionByName(house.reporting.read(DAILY_REVENUE).where(unchanged))
-    house.reporting.replace(DAILY_REVENUE, mart)
-    refreshes.commit(last, "refresh", silver_version=current.version)
-    return sorted(days)
+    written = house.reporting.replace(DAILY_REVENUE, mart)
+    refreshes.commit(last, "refresh", silver_version=current.version, regions=regions)
+    return Refresh(sorted(days), written)

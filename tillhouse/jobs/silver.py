@@ -9,7 +9,7 @@ import logging
 from collections.abc import Set
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import date_of
@@ -24,7 +24,6 @@ from tillhouse.operators.cleaning import (
     valid_rows,
 )
 from tillhouse.operators.id_sets import IdSet
-from tillhouse.operators.quality import QualityError, acceptance_checks
 from tillhouse.session import concurrently
 from tillhouse.sources.versioned import Slice, Snapshot, VersionedTable, slices_near
 
@@ -114,7 +113,7 @@ def merge_new_loads(
     A long backlog goes in several merges, oldest hours first. With ``everything`` all hours are
     offered again, which admits the rows of stores that have been listed since.
     """
-    bookmark = int(house.cancel_ledger.snapshot().summary.get("bronze_version", 0))
+    bookmark = house.cancel_ledger.snapshot().bookmark("bronze_version")
     merged = house.bronze.snapshot(0 if everything else bookmark)
     current, stores = house.bronze.snapshot(), house.store_list()
     batches = _in_batches(current.slices - merged.slices, max_rows)
@@ -143,21 +142,6 @@ def rebuild_from_bronze(house: Lakehouse) -> Snapshot:
     return rebuilt
 
 
-def accept(silver: VersionedTable) -> Row:
-    """Run the four acceptance checks on the stored table and return their counts and verdicts.
-
-    Duplicates, cancel rows and broken rows raise ``QualityError``. A table without any cancelled
-    sale only draws a warning, since a short period may truly have none.
-    """
-    verdicts = acceptance_checks(silver.read()).first()
-    binding = ("no_duplicates", "no_cancel_rows", "no_broken_rows")
-    if failed := [check for check in binding if not verdicts[check]]:
-        raise QualityError(f"silver fails {', '.join(failed)}: {verdicts.asDict()}")
-    if not verdicts.cancels_applied:
-        log.warning("silver holds no cancelled sale")
-    return verdicts
-
-
 def _size_up(
     raw: DataFrame, stores: DataFrame, slices: Set[Slice] = frozenset()
 ) -> tuple[Operations, int, set[Slice]]:

@@ -47,6 +47,10 @@ class Lakehouse:
         """A versioned table below the root."""
         return VersionedTable(self.spark, self.path(name), schema, **layout)
 
+    def logbook(self, name: str) -> VersionedTable:
+        """A table without rows, in whose commits a job notes how far it has come."""
+        return self.table(name, StructType())
+
     def dimension(self, name: str) -> DataFrame:
         """A dimension as it is safe to join: where its file repeats an id, the first line wins."""
         columns = DIMENSIONS[name].names
@@ -79,6 +83,13 @@ class Lakehouse:
         self.spark.sql(statement, args={"table": table, "folder": folder})
         return table
 
+    def point_catalog_at(self, name: str, schema: StructType, folder: str) -> None:
+        """Let ``<namespace>.<name>`` read a Parquet folder from now on. No data is moved."""
+        args = {"table": f"{self.namespace}.{name}", "folder": folder}
+        create = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({schema.toDDL()}) USING parquet"
+        self.spark.sql(f"{create} LOCATION :folder", args)
+        self.spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :folder", args)
+
     def register_views(self) -> None:
         """Let ``spark.sql`` see the current tables, and the layers' histories, by name."""
         for name, table in (("sales_bronze", self.bronze), ("sales_silver", self.silver)):

@@ -15,15 +15,20 @@ from tillhouse.schemas import SOURCE_COLUMNS
 
 DEFECTS = ("negative_price", "no_product", "unknown_store")
 
+# A valid row has all of these, and a listed ``store_id``.
+REQUIRED_COLUMNS = ("event_id", "event_ts", "operation_type", "product_id", "price_paid_kop")
+
+# What it takes to clean a feed and to total it by time, store and type.
+CORE_COLUMNS = (*REQUIRED_COLUMNS, "store_id", "ref_event_id", "file_hour")
+
 # All that is needed to tell which operations are cancelled.
 CANCEL_COLUMNS = ("operation_type", "ref_event_id")
 
 
 def is_sound() -> Column:
     """Whether a raw row is valid as far as its own fields can tell."""
-    required = ("event_id", "event_ts", "operation_type", "product_id", "price_paid_kop")
     sound = ~has_negative_price()
-    for name in required:
+    for name in REQUIRED_COLUMNS:
         sound &= F.col(name).isNotNull()
     return sound
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.jobs import bronze, silver, upkeep
+from tillhouse.jobs.acceptance import accept
 from tillhouse.jobs.read_audit import audit_reads
 from tillhouse.operators.cleaning import apply_corrections
 from tillhouse.operators.quality import acceptance_checks
@@ -18,7 +19,7 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, table = open_inputs(spark, data_dir), Workspace(spark).silver
     for _ in range(2):
         silver.merge(table, inputs.raw, inputs.stores)
-    silver.accept(table)
+    accept(table.read())
     return table.read()
 
 

@@ -35,6 +35,9 @@ HISTORY_SCHEMA = """
 # Every so many commits list the whole table, so that opening it replays no more than these.
 FULL_LISTING_INTERVAL = 100
 
+# Copies of one row compress to almost nothing, so bytes alone would not keep files comparable.
+MAX_ROWS_PER_FILE = 2_000_000
+
 # A batch's keys are summed up in this many ranges to find the slices that may hold them.
 KEY_RANGES = 4096
 
@@ -88,6 +91,10 @@ class Snapshot:
         """The number of flagged rows in this version."""
         return sum(piece.flagged for piece in self.slices)
 
+    def bookmark(self, name: str) -> int:
+        """The version of another table that this commit noted as dealt with; 0 if none."""
+        return int(self.summary.get(name, 0))
+
 
 class VersionedTable:
     """A Parquet table with atomic commits, history and time travel. The first commit creates it.
@@ -198,7 +205,8 @@ class VersionedTable:
         """Write ``rows`` as they are spread over tasks; they stay invisible until committed."""
         write_id = unique_name()
         folder = self._folder.path(f"data/write_id={write_id}")
-        rows.select(self.schema.names).write.parquet(folder, partitionBy=self.partition_by)
+        writer = rows.select(self.schema.names).write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+        writer.parquet(folder, partitionBy=self.partition_by)
         written = self._scan([folder]).groupBy(*self._partition_columns()).agg(self._description())
         slices = [Slice(write_id, **row.description.asDict()) for row in written.collect()]
         return [piece for piece in slices if piece.rows]

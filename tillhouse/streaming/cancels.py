@@ -10,7 +10,13 @@ from pyspark.sql.types import LongType
 
 from tillhouse.functions.metrics import is_cancel
 from tillhouse.lakehouse import Lakehouse
-from tillhouse.operators.cleaning import CANCEL_COLUMNS, named_ids, touched_ids, valid_rows
+from tillhouse.operators.cleaning import (
+    CANCEL_COLUMNS,
+    CORE_COLUMNS,
+    named_ids,
+    touched_ids,
+    valid_rows,
+)
 from tillhouse.operators.id_sets import IdSet
 from tillhouse.operators.links import timely_cancels
 from tillhouse.schemas import schema_of, source_schema
@@ -31,6 +37,8 @@ _LOGGED = source_schema("event_id", "event_ts", "store_id", "price_paid_kop", *C
 class CancelMatcher:
     """Appends each pair to ``pairs`` once, in the batch that brings the later of its two sides."""
 
+    columns = CORE_COLUMNS
+
     def __init__(self, house: Lakehouse, stores: DataFrame):
         self.pairs = house.table("cancel_pairs", PAIRS)
         self._log = house.table("cancel_pairs_log", _LOGGED, keys=["event_id", "ref_event_id"])
@@ -38,7 +46,7 @@ class CancelMatcher:
 
     def __call__(self, batch: DataFrame, label: str) -> None:
         """Handle one batch."""
-        matched = self._log.snapshot(int(self.pairs.snapshot().summary.get("log_version", 0)))
+        matched = self._log.snapshot(self.pairs.snapshot().bookmark("log_version"))
         # The sale of a return may be days old; logging its id would make every slice seem near.
         rows = batch.withColumn("ref_event_id", F.when(is_cancel(), F.col("ref_event_id")))
         logged = append_unseen(self._log, valid_rows(rows, self._stores))

@@ -33,6 +33,8 @@ def append_unseen(table: VersionedTable, rows: DataFrame) -> Snapshot:
 class Deduplicator:
     """Sorts the feed into ``operations``, each once, and ``too_late``, the rest as it came."""
 
+    columns = tuple(FEED.names)
+
     def __init__(self, house: Lakehouse, horizon_hours: int = HORIZON_HOURS):
         self.operations = house.table("unique_operations", TILL_FILE, keys=["event_id"])
         self.too_late = house.table("late_operations", FEED)

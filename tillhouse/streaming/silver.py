@@ -5,26 +5,35 @@ from pyspark.sql import DataFrame
 from tillhouse.jobs.marts import refresh_daily_revenue
 from tillhouse.jobs.silver import merge_increment, merge_new_loads
 from tillhouse.lakehouse import Lakehouse
+from tillhouse.schemas import FEED
 from tillhouse.streaming.ingest import BronzeIngest
 
 
 class SilverUpsert:
-    """Merges each batch into silver and, with ``refresh_mart``, restates the days it changed.
+    """Merges each batch into silver.
 
     No row is dropped for lateness, and a cancel that overtakes its sale waits in the cancel
     ledger, across restarts too.
     """
 
-    def __init__(self, house: Lakehouse, stores: DataFrame, refresh_mart: bool = False):
+    columns = tuple(FEED.names)
+
+    def __init__(self, house: Lakehouse, stores: DataFrame):
         self._house = house
         self._stores = stores
-        self._refresh_mart = refresh_mart
 
     def __call__(self, batch: DataFrame, label: str) -> None:
         """Handle one batch."""
         merge_increment(self._house, batch, self._stores, stream_batch=label)
-        if self._refresh_mart:
-            refresh_daily_revenue(self._house, self._stores)
+
+
+class DailyRevenue(SilverUpsert):
+    """Also restates, after each batch, the days of the published mart that the batch changed."""
+
+    def __call__(self, batch: DataFrame, label: str) -> None:
+        """Handle one batch."""
+        super().__call__(batch, label)
+        refresh_daily_revenue(self._house, self._stores)
 
 
 class LiveChain:
