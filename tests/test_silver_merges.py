@@ -1,6 +1,7 @@
 """The laws of merging: reruns change nothing, pieces equal the whole, and stops leave no harm."""
 
 from datetime import date
+from pathlib import Path
 from random import Random
 from unittest.mock import patch
 
@@ -74,6 +75,20 @@ def test_a_cancel_rewrites_only_the_file_of_its_sale(spark, house, stores):
     assert records(reopened.read(), "event_id") == brute_force.silver_of(feed)
 
 
+def test_a_batch_reads_nothing_of_unrelated_history(spark, house, stores):
+    def merge_hour(number):
+        first = 1000 * number
+        batch = [sale(first, at=number), cancel(first + 1, of=first), cancel(first + 2, of=-7)]
+        return silver.merge_increment(house, frame(spark, batch), stores)
+
+    merge_hour(1)
+    merge_hour(2)
+    # Corrupted for the test, so that reading any earlier file would fail.
+    for file in Path(house.root).rglob("*.parquet"):
+        file.write_text("not Parquet")
+    assert merge_hour(3) == MergeReport(inserted=1, flagged=1, total_rows=3, total_cancelled=3)
+
+
 def test_a_waiting_cancel_survives_a_stop_between_the_two_commits(spark, house, stores):
     batch = frame(spark, [sale(1), cancel(3, of=2)])
     with patch.object(house.cancel_ledger, "commit", side_effect=OSError), pytest.raises(OSError):

@@ -8,13 +8,8 @@ from tests.building import mapping, records, values
 from tests.comparing import duckdb_result
 from tillhouse.plans import merges
 from tillhouse.sources.literals import small_table
-from tillhouse.sources.versioned import (
-    FULL_LISTING_INTERVAL,
-    ConcurrentWriteError,
-    Slice,
-    VersionedTable,
-    slices_near,
-)
+from tillhouse.sources.slices import Slice, slices_near
+from tillhouse.sources.versioned import FULL_LISTING_INTERVAL, ConcurrentWriteError, VersionedTable
 
 
 @pytest.fixture
@@ -79,8 +74,10 @@ def test_a_long_history_is_opened_from_its_last_full_listing(open_table, rows, t
 
 
 def test_a_stray_old_key_adds_only_its_own_slice(spark):
-    slices = [Slice(f"w{n}", None, min_key=n * 10**6, max_key=n * 10**6 + 999) for n in range(50)]
-    keys = small_table(spark, zip([-5, 3 * 10**6, 9 * 10**6 + 1000, 49 * 10**6 + 999]), "id long")
+    starts = range(0, 50 * 10**6, 10**6)
+    slices = [Slice(f"w{low}", None, bounds={"event_id": (low, low + 999)}) for low in starts]
+    ids = [-5, starts[3], starts[9] + 1000, starts[49] + 999]
+    keys = small_table(spark, zip(ids), "event_id long")
     assert slices_near(slices, keys) == {slices[3], slices[49]}
 
 

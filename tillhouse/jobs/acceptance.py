@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.operators.quality import QualityError, acceptance_checks
-from tillhouse.sources.versioned import slices_near
+from tillhouse.sources.slices import slices_near
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,7 @@ def accept_changes(house: Lakehouse) -> Row:
     last = passes.snapshot()
     accepted, current = silver.snapshot(last.bookmark("silver_version")), silver.snapshot()
     new = current.slices - accepted.slices
-    nearby = slices_near(current.slices - new, silver.read_slices(new).select("event_id"))
+    nearby = slices_near(current.slices - new, silver.read_slices(new))
     verdicts = accept(silver.read_slices(new | nearby))
     passes.commit(last, "accept", silver_version=current.version)
     return verdicts

@@ -23,7 +23,8 @@ from tillhouse.sources.csv_files import (
     read_till_files,
     till_file_name,
 )
-from tillhouse.sources.versioned import Slice, Snapshot, VersionedTable
+from tillhouse.sources.slices import Slice, Snapshot
+from tillhouse.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 

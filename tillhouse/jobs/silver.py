@@ -21,11 +21,11 @@ from tillhouse.operators.cleaning import (
     named_ids,
     touched_ids,
     unflagged_silver,
-    valid_rows,
 )
 from tillhouse.operators.id_sets import IdSet
 from tillhouse.session import concurrently
-from tillhouse.sources.versioned import Slice, Snapshot, VersionedTable, slices_near
+from tillhouse.sources.slices import Slice, Snapshot, slices_near
+from tillhouse.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +58,11 @@ def merge(
     piece by piece, use ``merge_increment``.
     """
     base = silver.snapshot()
-    clean, days, nearby = _size_up(raw, stores, base.slices)
+    (clean, days), nearby = concurrently(
+        silver.spark,
+        lambda: _clean(raw, stores),
+        lambda: slices_near(base.slices, touched_ids(raw)),
+    )
     if not nearby and apply_cancels:
         return _commit(silver, base, _stage(silver, clean.silver(), days), set())
 
@@ -86,9 +90,13 @@ def merge_increment(
     """
     silver, ledger = house.silver, house.cancel_ledger
     base, ledger_base = silver.snapshot(), ledger.snapshot()
-    new, days, nearby = _size_up(batch, stores, base.slices | ledger_base.slices)
-    stored, earlier_cancels = nearby & base.slices, nearby & ledger_base.slices
-    if nearby:
+    (new, days), stored, earlier_cancels = concurrently(
+        house.spark,
+        lambda: _clean(batch, stores),
+        lambda: slices_near(base.slices, touched_ids(batch)),
+        lambda: slices_near(ledger_base.slices, batch, ledger.schema.names),
+    )
+    if stored or earlier_cancels:
         known = silver.read_slices(stored).select("event_id")
         known = known.union(ledger.read_slices(earlier_cancels).select("event_id"))
         new = new.without(IdSet.shared(batch, known))
@@ -128,7 +136,7 @@ def merge_new_loads(
 def rebuild(silver: VersionedTable, raw: DataFrame, stores: DataFrame) -> Snapshot:
     """Replace the table by what ``raw`` gives from scratch, so that corrections take effect."""
     base = silver.snapshot()
-    clean, days, _ = _size_up(raw, stores)
+    clean, days = _clean(raw, stores)
     return silver.commit(base, "replace", _stage(silver, clean.silver(), days), base.slices)
 
 
@@ -142,18 +150,11 @@ def rebuild_from_bronze(house: Lakehouse) -> Snapshot:
     return rebuilt
 
 
-def _size_up(
-    raw: DataFrame, stores: DataFrame, slices: Set[Slice] = frozenset()
-) -> tuple[Operations, int, set[Slice]]:
-    """The clean operations, about how many days they fall on, and the slices they may touch."""
-    valid = valid_rows(raw, stores)
-    clean, days, nearby = concurrently(
-        raw.sparkSession,
-        lambda: Operations.of(valid),
-        lambda: raw.agg(F.approx_count_distinct(date_of("event_ts"))).first()[0],
-        lambda: slices_near(slices, touched_ids(raw)),
-    )
-    return clean, days, nearby
+def _clean(raw: DataFrame, stores: DataFrame) -> tuple[Operations, int]:
+    """The clean operations, and about how many days they fall on."""
+    days = raw.agg(F.approx_count_distinct(date_of("event_ts")))
+    clean, found = concurrently(raw.sparkSession, lambda: Operations.clean(raw, stores), days.first)
+    return clean, found[0]
 
 
 def _in_batches(hours: Set[Slice], max_rows: int) -> list[list[Slice]]:
@@ -203,7 +204,7 @@ def _reflag(
 def _commit(
     silver: VersionedTable, base: Snapshot, added: list[Slice], stale: Set[Slice], **summary: object
 ) -> MergeReport:
-    after = Snapshot(slices=base.slices - stale | set(added))
+    after = base.changed(added, stale)
     report = MergeReport(
         inserted=after.rows - base.rows,
         flagged=after.flagged - base.flagged,

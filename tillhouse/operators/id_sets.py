@@ -59,7 +59,7 @@ class IdSet:
         """Add a column, never null, that says whether the row's id is in the set."""
         if self.is_empty:
             return rows.withColumn(name, F.lit(False))
-        blocks = F.broadcast(self.blocks) if self.is_small else self.blocks.hint("shuffle_hash")
+        blocks = F.broadcast(self.blocks) if self.is_small else self.blocks
         is_member = F.col("bits").bitwiseAND(id_bit(self.key)) != 0
         joined = rows.join(blocks, id_block(self.key) == F.col("block"), "left")
         return joined.select(*rows.columns, is_member.eqNullSafe(True).alias(name))

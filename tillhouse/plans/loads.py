@@ -28,7 +28,8 @@ from tillhouse.session import concurrently
 from tillhouse.sources.archive import restore_files
 from tillhouse.sources.csv_files import HOUR_FORMAT, earliest_by_hour, list_landing
 from tillhouse.sources.literals import small_table
-from tillhouse.sources.versioned import Slice, VersionedTable
+from tillhouse.sources.slices import Slice
+from tillhouse.sources.versioned import VersionedTable
 
 LOADED_COLUMNS = (*FEED.names, "source_file")
 SINGLE_HOUR = datetime(2026, 9, 4, 14)

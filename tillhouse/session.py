@@ -11,22 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-SESSION_SETTINGS = {
+# These must be known before Spark starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
+    # A stream checkpoints some id sets in every batch, and would pile them up otherwise.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of each column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One merge generates more classes than the default cache holds, so each batch would recompile.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+# These give way to whatever the cluster or ``spark-submit`` has set.
+DEFAULT_SETTINGS = {
     # Split a skewed join even where that costs the next aggregate a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Large enough for the id sets of a few hundred million operations.
     "spark.sql.autoBroadcastJoinThreshold": "64m",
-    # A stream checkpoints some id sets in every batch, and would pile them up otherwise.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A task meets few hours or days, so it can write them side by side instead of sorting first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Recording the Python call site of each column expression doubles the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # One merge generates more classes than the default cache holds, so each batch would recompile.
-    "spark.sql.codegen.cache.maxEntries": "1000",
     # Streaming state holds hours of operation ids, which would not fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,8 +40,12 @@ SESSION_SETTINGS = {
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Master, memory and parallelism are left to ``spark-submit``."""
-    chosen = {**SESSION_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    given = chosen | dict(spark.sparkContext.getConf().getAll())
+    for name in DEFAULT_SETTINGS.keys() - given.keys():
+        spark.conf.set(name, DEFAULT_SETTINGS[name])
+    return spark
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

@@ -1,0 +1,90 @@
+"""What a version of a table is made of, and which of its parts a batch of ids has to look at."""
+
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import Self
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A batch's ids are summed up in about this many ranges.
+ID_RANGES = 4096
+
+
+@dataclass(frozen=True)
+class Slice:
+    """The rows that one write gave to one partition, or with ``file`` one file of them.
+
+    ``bounds`` holds the least and greatest value of each id column. A slice without rows marks
+    its partition as loaded.
+    """
+
+    write_id: str
+    partition: str | None
+    file: str | None = None
+    rows: int = 0
+    flagged: int = 0
+    bounds: Mapping[str, Sequence[int | None]] = field(default_factory=dict, compare=False)
+    delivery: int | None = None
+    compacted: bool = False
+
+    @property
+    def origin(self) -> tuple[str, str | None]:
+        """What the slices of one folder have in common."""
+        return self.write_id, self.partition
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """One version of a table. Version 0 is the empty table before any commit."""
+
+    version: int = 0
+    slices: frozenset[Slice] = frozenset()
+    summary: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def rows(self) -> int:
+        """The number of rows in this version."""
+        return sum(piece.rows for piece in self.slices)
+
+    @property
+    def flagged(self) -> int:
+        """The number of flagged rows in this version."""
+        return sum(piece.flagged for piece in self.slices)
+
+    def bookmark(self, name: str) -> int:
+        """The version of another table that this commit noted as dealt with; 0 if none."""
+        return int(self.summary.get(name, 0))
+
+    def changed(self, added: Iterable[Slice], removed: Iterable[Slice], **summary: object) -> Self:
+        """The version that follows this one."""
+        notes = {name: str(value) for name, value in summary.items()}
+        return type(self)(self.version + 1, self.slices.difference(removed).union(added), notes)
+
+
+def slices_near(
+    slices: Iterable[Slice], rows: DataFrame, columns: Sequence[str] = ("event_id",)
+) -> set[Slice]:
+    """Those of the slices that may hold an ``event_id`` of the rows in one of their ``columns``.
+
+    The ids are reduced to a fixed number of ranges in one pass, so that a single stray old id
+    adds its own slice rather than everything since.
+    """
+    spans = [(piece, *piece.bounds[name]) for piece in slices for name in columns]
+    spans = [span for span in spans if None not in span]
+    candidates = {piece for piece, _, _ in spans}
+    if len(candidates) <= 1:
+        return candidates
+    least, greatest = min(span[1] for span in spans), max(span[2] for span in spans)
+    bucket = F.shiftright("event_id", ((greatest - least) // ID_RANGES).bit_length())
+    ranges = sorted(
+        rows.where(F.col("event_id").between(least, greatest))
+        .groupBy(bucket)
+        .agg(F.min("event_id").alias("start"), F.max("event_id").alias("end"))
+        .collect()
+    )
+    starts, ends = [row.start for row in ranges], [row.end for row in ranges]
+    return {
+        piece for piece, low, high in spans if bisect_left(ends, low) < bisect_right(starts, high)
+    }

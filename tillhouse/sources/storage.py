@@ -38,10 +38,6 @@ class Folder:
         entries = self._files.listStatus(self._resolve(relative))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def count(self, pattern: str) -> int:
-        """How many paths match a glob."""
-        return len(self._files.globStatus(self._resolve(pattern)) or ())
-
     def read_text(self, relative: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._resolve(relative))

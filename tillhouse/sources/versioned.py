@@ -14,9 +14,8 @@ time; a commit that finds its version number taken fails with ``ConcurrentWriteE
 
 import json
 import re
-from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +24,7 @@ from pyspark.sql.types import StringType, StructType
 
 from tillhouse.schemas import schema_of
 from tillhouse.sources.literals import small_table
+from tillhouse.sources.slices import Slice, Snapshot
 from tillhouse.sources.storage import Folder, unique_name
 
 HISTORY_SCHEMA = """
@@ -38,9 +38,6 @@ FULL_LISTING_INTERVAL = 100
 # Copies of one row compress to almost nothing, so bytes alone would not keep files comparable.
 MAX_ROWS_PER_FILE = 2_000_000
 
-# A batch's keys are summed up in this many ranges to find the slices that may hold them.
-KEY_RANGES = 4096
-
 # How Spark names the folder of a null partition, and the characters that it escapes in others.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\[\\\]^{]""")
@@ -50,52 +47,6 @@ class ConcurrentWriteError(RuntimeError):
     """Another writer changed the table first. Nothing was committed; rerun the job."""
 
 
-@dataclass(frozen=True)
-class Slice:
-    """The rows that one write gave to one partition, or with ``file`` one file of them.
-
-    A slice without rows marks its partition as loaded.
-    """
-
-    write_id: str
-    partition: str | None
-    rows: int = 0
-    flagged: int = 0
-    min_key: int | None = None
-    max_key: int | None = None
-    delivery: int | None = None
-    compacted: bool = False
-    file: str | None = None
-
-    @property
-    def origin(self) -> tuple[str, str | None]:
-        """What the slices of one folder have in common."""
-        return self.write_id, self.partition
-
-
-@dataclass(frozen=True)
-class Snapshot:
-    """One version of a table. Version 0 is the empty table before any commit."""
-
-    version: int = 0
-    slices: frozenset[Slice] = frozenset()
-    summary: Mapping[str, str] = field(default_factory=dict)
-
-    @property
-    def rows(self) -> int:
-        """The number of rows in this version."""
-        return sum(piece.rows for piece in self.slices)
-
-    @property
-    def flagged(self) -> int:
-        """The number of flagged rows in this version."""
-        return sum(piece.flagged for piece in self.slices)
-
-    def bookmark(self, name: str) -> int:
-        """The version of another table that this commit noted as dealt with; 0 if none."""
-        return int(self.summary.get(name, 0))
-
-
 class VersionedTable:
     """A Parquet table with atomic commits, history and time travel. The first commit creates it.
 
@@ -126,7 +77,7 @@ class VersionedTable:
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The given version, or the current one."""
-        latest = self._folder.count("commits/*.json")
+        latest = self._latest_version()
         version = latest if version is None else version
         if not 0 <= version <= latest:
             raise ValueError(f"{self._folder.root} has versions 0 to {latest}, not {version}")
@@ -197,7 +148,7 @@ class VersionedTable:
             self._description(), F.bool_or("hit").alias("hit")
         )
         return {
-            Slice(row.write_id, file=row.file_name, **row.description.asDict()): row.hit
+            Slice(row.write_id, file=row.file_name, **row.description.asDict(True)): row.hit
             for row in files.collect()
         }
 
@@ -208,7 +159,7 @@ class VersionedTable:
         writer = rows.select(self.schema.names).write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
         writer.parquet(folder, partitionBy=self.partition_by)
         written = self._scan([folder]).groupBy(*self._partition_columns()).agg(self._description())
-        slices = [Slice(write_id, **row.description.asDict()) for row in written.collect()]
+        slices = [Slice(write_id, **row.description.asDict(True)) for row in written.collect()]
         return [piece for piece in slices if piece.rows]
 
     def regroup(self, rows: DataFrame) -> DataFrame:
@@ -225,8 +176,7 @@ class VersionedTable:
     ) -> Snapshot:
         """Publish the version after ``base``, which must still be the current one."""
         added, removed = frozenset(added), frozenset(removed)
-        notes = {name: str(value) for name, value in summary.items()}
-        after = Snapshot(base.version + 1, base.slices - removed | added, notes)
+        after = base.changed(added, removed, **summary)
         left = {piece.origin for piece in removed}
         staying = sum(piece.rows for piece in added if piece.file and piece.origin in left)
         record = {
@@ -237,7 +187,7 @@ class VersionedTable:
             "added_records": sum(piece.rows for piece in added) - staying,
             "deleted_records": sum(piece.rows for piece in removed) - staying,
             "total_records": after.rows,
-            "summary": notes,
+            "summary": after.summary,
             "added": [asdict(piece) for piece in added],
             "removed": [asdict(piece) for piece in removed],
         }
@@ -287,6 +237,16 @@ class VersionedTable:
             base, "rollback", wanted.slices - base.slices, base.slices - wanted.slices, **summary
         )
 
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last however long the history is."""
+        latest, step = self._last_seen.version, 1
+        while step:
+            if self._folder.exists(_commit_file(latest + step)):
+                latest, step = latest + step, step * 2
+            else:
+                step //= 2
+        return latest
+
     def _path(self, piece: Slice) -> str:
         path = self._folder.path(f"data/write_id={piece.write_id}")
         if self.partition_by:
@@ -310,29 +270,11 @@ class VersionedTable:
         if self._flag:
             fields.append(F.count_if(self._flag).alias("flagged"))
         if self._keys:
-            fields.append(F.array_min(F.array(*map(F.min, self._keys))).alias("min_key"))
-            fields.append(F.array_max(F.array(*map(F.max, self._keys))).alias("max_key"))
+            bounds = [F.array(F.min(key), F.max(key)).alias(key) for key in self._keys]
+            fields.append(F.struct(*bounds).alias("bounds"))
         return F.struct(*fields).alias("description")
 
 
-def slices_near(slices: Iterable[Slice], keys: DataFrame) -> set[Slice]:
-    """Those of the slices whose key range may hold a value of the one-column ``keys``.
-
-    The keys are reduced to a fixed number of ranges in one pass, so that a single stray old
-    key adds its own slice rather than everything since.
-    """
-    keyed = {piece for piece in slices if piece.min_key is not None}
-    if len(keyed) <= 1:
-        return keyed
-    low, high = min(p.min_key for p in keyed), max(p.max_key for p in keyed)
-    key = F.col(keys.columns[0])
-    bucket = F.shiftright(key, ((high - low) // KEY_RANGES).bit_length())
-    ranges = keys.where(key.between(low, high)).groupBy(bucket).agg(F.min(key), F.max(key))
-    found = sorted(ranges.collect())
-    starts, ends = [row[1] for row in found], [row[2] for row in found]
-    return {p for p in keyed if bisect_left(ends, p.min_key) < bisect_right(starts, p.max_key)}
-
-
 def _commit_file(version: int) -> str:
     return f"commits/{version:010d}.json"
 
@@ -342,7 +284,5 @@ def _apply(before: Snapshot, record: Mapping) -> Snapshot:
         return frozenset(Slice(**entry) for entry in record[name])
 
     if "slices" in record:
-        slices = listed("slices")
-    else:
-        slices = before.slices - listed("removed") | listed("added")
-    return Snapshot(record["version"], slices, record["summary"])
+        return Snapshot(record["version"], listed("slices"), record["summary"])
+    return before.changed(listed("added"), listed("removed"), **record["summary"])

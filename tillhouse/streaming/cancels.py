@@ -10,17 +10,12 @@ from pyspark.sql.types import LongType
 
 from tillhouse.functions.metrics import is_cancel
 from tillhouse.lakehouse import Lakehouse
-from tillhouse.operators.cleaning import (
-    CANCEL_COLUMNS,
-    CORE_COLUMNS,
-    named_ids,
-    touched_ids,
-    valid_rows,
-)
+from tillhouse.operators.cleaning import CANCEL_COLUMNS, CORE_COLUMNS, named_ids, valid_rows
 from tillhouse.operators.id_sets import IdSet
 from tillhouse.operators.links import timely_cancels
 from tillhouse.schemas import schema_of, source_schema
-from tillhouse.sources.versioned import slices_near
+from tillhouse.session import concurrently
+from tillhouse.sources.slices import slices_near
 from tillhouse.streaming.dedup import append_unseen
 
 PAIRS = schema_of(
@@ -47,13 +42,19 @@ class CancelMatcher:
     def __call__(self, batch: DataFrame, label: str) -> None:
         """Handle one batch."""
         matched = self._log.snapshot(self.pairs.snapshot().bookmark("log_version"))
-        # The sale of a return may be days old; logging its id would make every slice seem near.
+        # The sale of a return may be days old; logging its id would make old slices seem near.
         rows = batch.withColumn("ref_event_id", F.when(is_cancel(), F.col("ref_event_id")))
         logged = append_unseen(self._log, valid_rows(rows, self._stores))
         new = self._log.read_slices(logged.slices - matched.slices)
-        old = self._log.read_slices(slices_near(matched.slices, touched_ids(new)))
-        named = IdSet.of(named_ids(new.union(old)))
-        of_new_cancels = timely_cancels(new.where(is_cancel()), named.prefilter(new.union(old)))
-        of_waiting_cancels = timely_cancels(old.where(is_cancel()), named.prefilter(new))
+        with_sales, with_cancels = concurrently(
+            batch.sparkSession,
+            lambda: slices_near(matched.slices, named_ids(new)),
+            lambda: slices_near(matched.slices, new, ["ref_event_id"]),
+        )
+        waiting = self._log.read_slices(with_cancels).where(is_cancel())
+        named = IdSet.of(named_ids(new.union(waiting)))
+        sales = new.union(self._log.read_slices(with_sales))
+        of_new_cancels = timely_cancels(new.where(is_cancel()), named.prefilter(sales))
+        of_waiting_cancels = timely_cancels(waiting, named.prefilter(new))
         found = self.pairs.regroup(of_new_cancels.union(of_waiting_cancels))
         self.pairs.append(found, log_version=logged.version, batch=label)

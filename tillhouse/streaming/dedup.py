@@ -13,21 +13,20 @@ from tillhouse.operators.cleaning import Operations
 from tillhouse.operators.id_sets import IdSet
 from tillhouse.schemas import FEED, TILL_FILE
 from tillhouse.session import concurrently
-from tillhouse.sources.versioned import Snapshot, VersionedTable, slices_near
+from tillhouse.sources.slices import Snapshot, slices_near
+from tillhouse.sources.versioned import VersionedTable
 
 HORIZON_HOURS = 5
 
 
 def append_unseen(table: VersionedTable, rows: DataFrame) -> Snapshot:
     """Append the first copy of each operation that the table does not hold yet."""
-    new, nearby = concurrently(
-        table.spark,
-        lambda: Operations.of(rows),
-        lambda: slices_near(table.snapshot().slices, rows.select("event_id")),
-    )
-    if nearby:
-        new = new.without(IdSet.shared(rows, table.read_slices(nearby)))
-    return table.append(new.all(table.schema.names))
+
+    def seen_before() -> IdSet:
+        return IdSet.shared(rows, table.read_slices(slices_near(table.snapshot().slices, rows)))
+
+    operations, seen = concurrently(table.spark, lambda: Operations.of(rows), seen_before)
+    return table.append(operations.without(seen).all(table.schema.names))
 
 
 class Deduplicator:
@@ -43,7 +42,12 @@ class Deduplicator:
     def __call__(self, batch: DataFrame, label: str) -> None:
         """Handle one batch. A row without an id or a time cannot be placed and is set aside too."""
         in_time = (late_hours() <= self._horizon_hours) & batch["event_id"].isNotNull()
-        append_unseen(self.operations, batch.where(in_time))
+        concurrently(
+            batch.sparkSession,
+            lambda: append_unseen(self.operations, batch.where(in_time)),
+            lambda: self._set_aside(batch.where(~in_time.eqNullSafe(True)), label),
+        )
+
+    def _set_aside(self, rows: DataFrame, label: str) -> None:
         if self.too_late.snapshot().summary.get("batch") != label:
-            set_aside = batch.where(~in_time.eqNullSafe(True))
-            self.too_late.append(self.too_late.regroup(set_aside), batch=label)
+            self.too_late.append(self.too_late.regroup(rows), batch=label)
