@@ -120,8 +120,8 @@ def loyalty_card_prospects(
     spark: SparkSession, data_dir: str, day: date = RECEIPT_DAY
 ) -> DataFrame:
     """Non-members' receipts of all days, and whether the logistic model would offer a card."""
-    receipts = checkpoint(_all_receipts(spark, data_dir))
-    model = loyalty.fit_logistic(datasets.with_random_split(_of_day(receipts, day)))
+    receipts = _all_receipts(spark, data_dir)
+    model = loyalty.fit_logistic(checkpoint(datasets.with_random_split(_of_day(receipts, day))))
     return loyalty.card_prospects(receipts, model)
 
 

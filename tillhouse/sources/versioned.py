@@ -177,6 +177,7 @@ class VersionedTable:
         """Publish the version after ``base``, which must still be the current one."""
         added, removed = frozenset(added), frozenset(removed)
         after = base.changed(added, removed, **summary)
+        # The files that remain of a removed folder are listed anew, but their rows did not change.
         left = {piece.origin for piece in removed}
         staying = sum(piece.rows for piece in added if piece.file and piece.origin in left)
         record = {
