@@ -1,5 +1,6 @@
 """Loading CSV files: hours, corrections, dimensions, the export and the whole chain."""
 
+import os
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -25,6 +26,7 @@ from tests.building import (
 )
 from tillhouse.jobs import bronze, chain, dimensions, export, health
 from tillhouse.jobs.marts import DAILY_REVENUE
+from tillhouse.lakehouse import Lakehouse
 from tillhouse.operators.cleaning import first_copies
 from tillhouse.schemas import FEED
 from tillhouse.sources.csv_files import list_landing, read_till_files
@@ -107,7 +109,13 @@ def test_dimensions_are_replaced_whole_with_their_quotes_undone(house, stores, l
 def test_the_catalog_follows_each_dimension_load(spark, house, stores):
     for count in (0, 4, 2, 0):
         dimensions.replace_dimensions(house, stores=stores.limit(count))
-        assert spark.table(f"{house.namespace}.stores").count() == count
+        assert spark.table(house.namespace.full_name("stores")).count() == count
+
+
+def test_the_catalog_finds_a_lakehouse_whose_root_is_relative(spark, house, stores):
+    nearby = Lakehouse(spark, os.path.relpath(house.root), house.namespace.name)
+    dimensions.replace_dimensions(nearby, stores=stores)
+    assert spark.table(nearby.namespace.full_name("stores")).count() == 4
 
 
 def test_an_incomplete_dimension_export_changes_nothing(house, landing):

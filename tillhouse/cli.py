@@ -26,11 +26,17 @@ from tillhouse.streaming.hourly import HourlyRevenue
 from tillhouse.streaming.ingest import BronzeIngest
 from tillhouse.streaming.silver import DailyRevenue, LiveChain, SilverUpsert
 
-# The values that some positional arguments may take.
-_CHOICES = {
-    "layer": ("bronze", "silver"),
-    "job": ("dedup", "hourly", "closing", "silver", "cancels", "mart"),
-    "name": sorted(PLANS),
+# The positional arguments that commands share.
+_ARGUMENTS = {
+    "landing": {"help": "the folder in which the CSV files arrive"},
+    "dimension_landing": {"help": "the folder of stores.csv, categories.csv and products.csv"},
+    "inbox": {"help": "the folder in which the Parquet files arrive"},
+    "target": {"help": "the folder to export into"},
+    "scenarios": {"help": "Parquet rows with the four store features"},
+    "statement": {"help": "may name sales_bronze, sales_silver, <layer>_history and dimensions"},
+    "layer": {"choices": ("bronze", "silver")},
+    "job": {"choices": ("dedup", "hourly", "closing", "silver", "cancels", "mart")},
+    "name": {"choices": PLANS, "metavar": "name", "help": "as the reports command lists it"},
 }
 
 
@@ -198,7 +204,7 @@ def build_parser() -> ArgumentParser:
         subparser = commands.add_parser(name, help=about, description=about)
         subparser.set_defaults(command=function)
         for argument in positional:
-            subparser.add_argument(argument, choices=_CHOICES.get(argument), metavar=argument)
+            subparser.add_argument(argument, **_ARGUMENTS[argument])
         return subparser.add_argument
 
     command(load_dimensions, "landing")

@@ -36,15 +36,14 @@ def replace_dimensions(house: Lakehouse, **dimensions: DataFrame) -> dict[str, i
 
     Each is also a table of the lakehouse's namespace, for users who only have the catalog.
     """
-    house.create_namespace()
+    house.namespace.create()
 
     def replace(name: str) -> int:
         rows = dimensions[name]
         if "line_position" not in rows.columns:
             rows = rows.withColumn("line_position", line_position(F.lit(""), F.lit(0)))
         stored = house.dimensions[name].replace(rows)
-        (folder,) = house.dimensions[name].paths(stored.slices) or [house.path("no_rows")]
-        house.point_catalog_at(name, DIMENSIONS[name], folder)
+        house.namespace.point(name, DIMENSIONS[name], *house.dimensions[name].paths(stored.slices))
         log.info("%s: %d rows stored", name, stored.rows)
         return stored.rows
 

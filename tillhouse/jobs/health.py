@@ -4,24 +4,28 @@ import platform
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, TimestampType
 
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.operators.exploration import with_user_column
 from tillhouse.operators.ranking import numbered
+from tillhouse.schemas import schema_of
 
 JOURNAL = "run_journal"
+JOURNAL_SCHEMA = schema_of(run_at=TimestampType(), rows_counted=LongType())
 WORKERS_TABLE = "health_workers"
 
 
 def record_run(house: Lakehouse, feed: DataFrame) -> None:
     """Count the feed and append the count to the journal, a plain table of the catalog."""
-    journal = house.catalog_table(JOURNAL, "run_at TIMESTAMP, rows_counted BIGINT")
-    feed.agg(F.current_timestamp(), F.count("*")).write.insertInto(journal)
+    house.namespace.create_table(JOURNAL, JOURNAL_SCHEMA)
+    entry = feed.agg(F.current_timestamp(), F.count("*"))
+    entry.write.insertInto(house.namespace.full_name(JOURNAL))
 
 
 def read_journal(house: Lakehouse) -> DataFrame:
     """The recorded runs, with ``run_no`` in run order."""
-    return numbered(house.spark.table(f"{house.namespace}.{JOURNAL}"), "run_no", "run_at")
+    return numbered(house.spark.table(house.namespace.full_name(JOURNAL)), "run_no", "run_at")
 
 
 def rows_per_task(feed: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.cleaning import first_copies
 from tillhouse.schemas import BRONZE, CANCEL_LEDGER, DIMENSIONS, LINE_POSITION, SILVER, schema_of
+from tillhouse.sources.catalog import Namespace
 from tillhouse.sources.reporting import Reporting, ReportingDatabase, ResultTables
-from tillhouse.sources.storage import Folder
 from tillhouse.sources.versioned import VersionedTable
 
 
@@ -18,7 +18,7 @@ class Lakehouse:
     def __init__(self, spark: SparkSession, root: str, namespace: str = "retail"):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.namespace = namespace
+        self.namespace = Namespace(spark, namespace, self.path("catalog"))
         self.bronze = self.table("sales_bronze", BRONZE, partition_by="file_hour")
         self.silver = self.table(
             "sales_silver",
@@ -62,34 +62,6 @@ class Lakehouse:
             raise FileNotFoundError(f"{self.root} has no store list yet; load the dimensions first")
         return self.dimension("stores")
 
-    def create_namespace(self) -> None:
-        """Enter the lakehouse's namespace in the session's catalog, if it is absent."""
-        self.spark.sql(
-            "CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
-            args={"name": self.namespace, "folder": self.path("catalog")},
-        )
-
-    def catalog_table(self, name: str, columns: str) -> str:
-        """Create a managed Parquet table in the namespace if it is absent; return its full name.
-
-        Without a metastore each session starts with an empty catalog. It then takes up the folder
-        that an earlier session left, so that no rows are lost.
-        """
-        self.create_namespace()
-        table, folder = f"{self.namespace}.{name}", self.path(f"catalog/{name}")
-        statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({columns}) USING parquet"
-        if Folder(self.spark, folder).exists():
-            statement += " LOCATION :folder"
-        self.spark.sql(statement, args={"table": table, "folder": folder})
-        return table
-
-    def point_catalog_at(self, name: str, schema: StructType, folder: str) -> None:
-        """Let ``<namespace>.<name>`` read a Parquet folder from now on. No data is moved."""
-        args = {"table": f"{self.namespace}.{name}", "folder": folder}
-        create = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({schema.toDDL()}) USING parquet"
-        self.spark.sql(f"{create} LOCATION :folder", args)
-        self.spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :folder", args)
-
     def register_views(self) -> None:
         """Let ``spark.sql`` see the current tables, and the layers' histories, by name."""
         for name, table in (("sales_bronze", self.bronze), ("sales_silver", self.silver)):

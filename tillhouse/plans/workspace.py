@@ -20,7 +20,7 @@ class Workspace(Lakehouse):
     @cached_property
     def reporting(self) -> Reporting:
         """The configured database, else an embedded one in local mode, else Parquet tables."""
-        prefix = f"{self.namespace}_"
+        prefix = f"{self.namespace.name}_"
         if database := ReportingDatabase.configured(self.spark, prefix):
             return database
         if runs_in_one_process(self.spark):
@@ -29,7 +29,7 @@ class Workspace(Lakehouse):
 
     def reopened(self) -> "Workspace":
         """The same tables as another process would find them, knowing only what is stored."""
-        return Workspace(self.spark, self.namespace)
+        return Workspace(self.spark, self.namespace.name)
 
     def published(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish the rows and read the table back."""
@@ -38,6 +38,6 @@ class Workspace(Lakehouse):
 
     def drop_table(self, name: str) -> None:
         """Drop a catalog table with its data. Only a workspace can: all it holds is this run's."""
-        self.create_namespace()
-        table = f"{self.namespace}.{name}"
+        self.namespace.create()
+        table = self.namespace.full_name(name)
         self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table) PURGE", args={"table": table})

@@ -23,6 +23,10 @@ class Folder:
         """The full path, as Spark's readers and writers take it."""
         return f"{self.root}/{relative}" if relative else self.root
 
+    def address(self) -> str:
+        """The absolute URI. The catalog needs it, as it reads relative paths from its warehouse."""
+        return self._files.makeQualified(self._resolve("")).toString()
+
     def exists(self, relative: str = "") -> bool:
         """Whether there is a file or folder at the path."""
         return self._files.exists(self._resolve(relative))
