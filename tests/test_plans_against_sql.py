@@ -1,48 +1,30 @@
 """Every plan that SQL can state gives the rows that DuckDB computes from the same tables."""
 
+from functools import partial
+
 import pytest
 
 from tests.building import write_tables
 from tests.comparing import assert_same_rows, duckdb_result
 from tests.odd_data import write_odd_tables
 from tillhouse.plans.catalogue import PLANS, equivalent_sql
-
-STATED = [name for name in PLANS if equivalent_sql(name)]
-
-# Those that give a row even for no input, and one of each kind that stores or streams.
-ALSO_ON_EMPTY_TABLES = [
-    "duplicate_profile",
-    "broken_row_profile",
-    "csv_schema_inference",
-    "silver_check",
-    "run_journal_append",
-    "revenue_baseline_metrics",
-    "bronze_load_hour",
-    "bronze_commit_history",
-    "files_to_daily_revenue",
-    "stream_daily_revenue_mart",
-]
+from tillhouse.session import concurrently
 
 
 @pytest.fixture(scope="module")
-def odd_data(tmp_path_factory):
-    return write_odd_tables(tmp_path_factory.mktemp("odd"))
-
-
-def assert_matches_sql(spark, name, data_dir):
-    assert_same_rows(PLANS[name](spark, data_dir), duckdb_result(equivalent_sql(name), data_dir))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, small_data, name):
-    assert_matches_sql(spark, name, small_data)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows(spark, odd_data, name):
-    assert_matches_sql(spark, name, odd_data)
-
-
-@pytest.mark.parametrize("name", ALSO_ON_EMPTY_TABLES)
-def test_on_empty_tables(spark, tmp_path, name):
-    assert_matches_sql(spark, name, write_tables(tmp_path))
+def data_dirs(small_data, tmp_path_factory):
+    odd, empty = tmp_path_factory.mktemp("odd"), tmp_path_factory.mktemp("empty")
+    return small_data, write_odd_tables(odd), write_tables(empty)
+
+
+@pytest.mark.parametrize("name", [name for name in PLANS if equivalent_sql(name)])
+def test_on_sample_odd_and_empty_tables(spark, data_dirs, name):
+    def compare(data_dir):
+        expected = duckdb_result(equivalent_sql(name), data_dir)
+        try:
+            assert_same_rows(PLANS[name](spark, data_dir), expected)
+        except Exception as failure:
+            failure.add_note(f"on the tables in {data_dir}")
+            raise
+
+    concurrently(spark, *(partial(compare, data_dir) for data_dir in data_dirs))

@@ -4,8 +4,15 @@ from unittest.mock import Mock
 
 import pytest
 
+from tests.building import setting
 from tillhouse.plans.workspace import Workspace
-from tillhouse.session import SHARED_FOLDER_SETTING, broadcast_limit, concurrently, shared_folder
+from tillhouse.session import (
+    SHARED_FOLDER_SETTING,
+    broadcast_limit,
+    build_session,
+    concurrently,
+    shared_folder,
+)
 from tillhouse.sources.reporting import ResultTables
 
 
@@ -32,6 +39,13 @@ def test_the_broadcast_limit_is_read_in_any_unit(text, size):
     assert broadcast_limit(session) == size
 
 
+def test_a_default_gives_way_to_a_chosen_setting(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    assert broadcast_limit(spark) == 64 << 20
+    with setting(spark, threshold, "-1"):
+        assert broadcast_limit(build_session("tests", {threshold: "1k"})) == 1024
+
+
 def test_concurrent_steps_return_in_order_and_pass_errors_on(spark):
     assert concurrently(spark, spark.range(3).count, lambda: "second") == [3, "second"]
     with pytest.raises(ZeroDivisionError):

@@ -8,6 +8,8 @@ from unittest.mock import patch
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.building import STORE_ROWS, cancel, frame, hour, mapping, records, sale, values
@@ -98,6 +100,19 @@ def test_a_waiting_cancel_survives_a_stop_between_the_two_commits(spark, house,
     assert flags(house) == {1: False, 2: True}
 
 
+def test_tasks_that_are_lost_and_run_again_leave_the_same_table(spark, house, stores):
+    @F.udf("long")
+    def unreliable(quantity):
+        if quantity == 3 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("the machine went away")
+        return quantity
+
+    feed = tangled_feed(Random(1))
+    raw = frame(spark, feed).withColumn("quantity", unreliable("quantity").cast("int"))
+    silver.merge_increment(house, raw, stores)
+    assert records(house.silver.read(), "event_id") == brute_force.silver_of(feed)
+
+
 def test_only_new_loads_are_merged_and_a_backlog_goes_in_parts(spark, house, stores):
     replace_dimensions(house, stores=stores)
     backlog = [sale(1, at=1), cancel(2, of=4, at=2), sale(3, at=3), sale(4, at=3)]

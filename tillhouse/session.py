@@ -29,7 +29,7 @@ DEFAULT_SETTINGS = {
     # Large enough for the id sets of a few hundred million operations.
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     # A task meets few hours or days, so it can write them side by side instead of sorting first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Streaming state holds hours of operation ids, which would not fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
