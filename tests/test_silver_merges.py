@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests import brute_force
@@ -122,6 +123,20 @@ def test_only_new_loads_are_merged_and_a_backlog_goes_in_parts(spark, house, sto
     assert silver.merge_new_loads(house) == []
 
 
+def test_a_stopped_backlog_resumes_and_takes_in_what_came_meanwhile(spark, house, stores):
+    replace_dimensions(house, stores=stores)
+    loaded = bronze.load_feed(house.bronze, frame(spark, [sale(1, at=1), sale(2, at=2)]))
+    second_hour = Path(house.bronze.paths(loaded.slices)[1])
+    unreachable = second_hour.rename(second_hour.with_name("unreachable"))
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        silver.merge_new_loads(house, max_rows=1)
+
+    unreachable.rename(second_hour)
+    bronze.load_feed(house.bronze, frame(spark, [sale(0, at=0)]))
+    assert [report.inserted for report in silver.merge_new_loads(house, max_rows=1)] == [1, 1]
+    assert values(house.silver.read()) == [0, 1, 2]
+
+
 def test_rows_wait_for_their_store_to_be_listed(spark, house, stores):
     bronze.load_feed(house.bronze, frame(spark, [sale(1), sale(2, store_id=50)]))
     with pytest.raises(FileNotFoundError, match="no store list"):

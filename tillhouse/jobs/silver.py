@@ -118,19 +118,28 @@ def merge_new_loads(
 ) -> list[MergeReport]:
     """Merge the bronze hours loaded since the last such merge, and read no others.
 
-    A long backlog goes in several merges, oldest hours first. With ``everything`` all hours are
-    offered again, which admits the rows of stores that have been listed since.
+    A long backlog goes in several merges, oldest hours first, and resumes after the last that
+    finished. With ``everything`` all hours are offered again, which admits the rows of stores that
+    have been listed since.
     """
-    bookmark = house.cancel_ledger.snapshot().bookmark("bronze_version")
-    merged = house.bronze.snapshot(0 if everything else bookmark)
+    progress = Snapshot() if everything else house.cancel_ledger.snapshot()
+    merged = house.bronze.snapshot(progress.bookmark("bronze_version"))
+    begun = house.bronze.snapshot(progress.bookmark("begun_version"))
+    done = {hour for hour in begun.slices if hour.partition <= progress.summary["through_hour"]}
+
     current, stores = house.bronze.snapshot(), house.store_list()
-    batches = _in_batches(current.slices - merged.slices, max_rows)
-    reports = []
-    for batch in batches:
-        reached = current.version if batch is batches[-1] else merged.version
-        loads = house.bronze.read_slices(batch)
-        reports.append(merge_increment(house, loads, stores, bronze_version=reached))
-    return reports
+    batches = _in_batches(current.slices - merged.slices - done, max_rows)
+    return [
+        merge_increment(
+            house,
+            house.bronze.read_slices(batch),
+            stores,
+            bronze_version=current.version if batch is batches[-1] else merged.version,
+            begun_version=current.version,
+            through_hour=batch[-1].partition,
+        )
+        for batch in batches
+    ]
 
 
 def rebuild(silver: VersionedTable, raw: DataFrame, stores: DataFrame) -> Snapshot:
