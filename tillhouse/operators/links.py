@@ -1,4 +1,4 @@
-"""Cancels and returns beside the sales that they name. Inputs have one row per ``event_id``."""
+"""Cancels and returns beside the sales that they name. Copies must be gone from plain rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
