@@ -51,11 +51,15 @@ class Folder:
             stream.close()
 
     def create_text(self, relative: str, text: str) -> None:
+        """``create`` a UTF-8 file."""
+        self.create(relative, text.encode())
+
+    def create(self, relative: str, content: bytes) -> None:
         """Make a small file appear whole, or raise ``FileExistsError`` if the name is taken."""
         draft = posixpath.join(posixpath.dirname(relative), f".{unique_name()}")
         stream = self._files.create(self._resolve(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         try:
