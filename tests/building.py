@@ -158,9 +158,11 @@ def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a session setting for the length of a block."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        spark.conf.unset(name)
+        if before is not None:
+            spark.conf.set(name, before)
