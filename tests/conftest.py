@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from hypothesis import HealthCheck, settings
+from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.building import STORE_ROWS, frame, setting
@@ -14,9 +14,14 @@ from tillhouse.schemas import STORES
 from tillhouse.session import build_session
 from tillhouse.sources.storage import unique_name
 
-# Each example costs several Spark jobs, so there are few of them and they are large.
+# Each example costs several Spark jobs, so there are few of them, large and never shrunk.
 settings.register_profile(
-    "spark", max_examples=4, deadline=None, derandomize=True, suppress_health_check=[*HealthCheck]
+    "spark",
+    max_examples=4,
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=[*HealthCheck],
+    phases=[Phase.explicit, Phase.generate],
 )
 settings.load_profile("spark")
 

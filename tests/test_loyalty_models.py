@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import design_matrix, roc_auc
 from tests.building import mapping
-from tillhouse.ml import datasets, loyalty
+from tillhouse.jobs.loyalty import score, train_and_save
+from tillhouse.ml import datasets, loyalty, training
 from tillhouse.plans import loyalty as plans
 from tillhouse.plans.inputs import RECEIPT_DAY
 from tillhouse.sources.literals import small_table, to_pandas
@@ -140,3 +141,28 @@ def test_one_label_alone_gives_no_model(odd_receipts):
     for fit in (loyalty.fit_logistic, loyalty.fit_forest, loyalty.fit_boosted):
         assert fit(members) is None
     assert loyalty.evaluation(loyalty.with_scores(members, None)).first() == (100, 20, *[None] * 9)
+
+
+def test_thousands_of_payment_codes_are_encoded_sparsely(spark, odd_receipts):
+    codes = spark.range(5000).selectExpr("id % 80 receipt_id", "'code ' || id payment_method")
+    receipts = odd_receipts.drop("payment_method").join(codes, "receipt_id")
+    model = loyalty.fit_logistic(receipts)
+    assert sum(name == "payment_method" for name, _ in training.terms(model)) == 4999
+    assert len(model.transform(receipts).first().features.values) <= 6
+
+
+def test_the_saved_model_scores_every_day_as_the_trained_one_does(spark, medium_data, scored):
+    rows = to_pandas(plans.loyalty_model_reuse(spark, medium_data))
+    new, known = rows[rows.split == "new"], rows[rows.split != "new"].sort_values(KEY)
+    assert RECEIPT_DAY not in set(new.event_date) and new.trained_probability.isna().all()
+    assert rows.probability.between(0, 1).all()
+    np.testing.assert_allclose(known.probability, known.trained_probability, atol=1e-9)
+    np.testing.assert_allclose(known.probability, scored.sort_values(KEY).probability, atol=1e-3)
+
+
+def test_a_rerun_replaces_the_saved_model_and_scoring_needs_no_label(odd_receipts, tmp_path):
+    receipts = odd_receipts.drop("split").withColumn("event_date", F.lit(RECEIPT_DAY))
+    train_and_save(receipts.withColumn("label", 1 - F.col("label")), RECEIPT_DAY, str(tmp_path))
+    model = train_and_save(receipts, RECEIPT_DAY, str(tmp_path))
+    loaded = mapping(score(receipts.drop("label"), str(tmp_path)), "receipt_id", "probability")
+    assert loaded == mapping(loyalty.with_scores(receipts, model), "receipt_id", "probability")

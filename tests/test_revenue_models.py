@@ -109,3 +109,9 @@ def test_base_levels_go_by_code_point_with_null_last():
     assert first_level({None: 1, "a": 1, "Z": 1}) == "Z"
     assert rarest_level({None: 2, "a": 1, "Z": 1}) == "a"
     assert rarest_level({None: 1, "a": 1, "Z": 5}) is None
+
+
+def test_no_tree_of_the_forest_ends_at_the_depth_limit(spark, store_hours):
+    forest = revenue.fit_forest(spark.createDataFrame(store_hours), trees=10)
+    depths = [tree.depth for tree in forest.stages[-1].trees]
+    assert 10 < min(depths) <= max(depths) < revenue.SPARK_MAX_DEPTH

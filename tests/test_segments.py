@@ -9,10 +9,11 @@ import pytest
 
 from tests.brute_force import silhouette, squared_distances, standardized
 from tests.building import mapping
-from tillhouse.jobs.segmentation import SegmentationJob
+from tillhouse.jobs.segmentation import PROFILE_TABLE, SEGMENTS_TABLE, SegmentationJob
 from tillhouse.ml import segments
 from tillhouse.ml.fixed_start import segment_from_revenue_bands
 from tillhouse.plans import segments as plans
+from tillhouse.schemas import StoreFormats
 from tillhouse.sources.literals import small_table, to_pandas
 
 FEATURES = list(segments.FEATURES)
@@ -159,3 +160,27 @@ def test_the_model_trained_last_places_stores_whatever_its_date(spark, house):
     assert placed == {0: 1, 1: 2, 2: 3, 3: None, 4: None, 5: None}
     saved = Path(house.path("models/store_segments")).iterdir()
     assert sorted(folder.name for folder in saved) == ["2026-09-07", "2026-09-14"]
+
+
+def test_a_rollback_republishes_by_the_earlier_model_under_any_format_names(spark, house):
+    job = SegmentationJob(house, StoreFormats("большой", "средний", "малый"))
+    first, second = date(2026, 9, 7), date(2026, 9, 14)
+    current = stores_with_traffic(spark, 95.0, 12.0, 99.0, 60.0).fillna({"format": "малый"})
+    job.run(segments.standardize(stores_with_traffic(spark, 10.0, 11.0, 100.0)), first, k=2)
+    job.run(segments.standardize(current), second, k=3)
+    job.roll_back(current, first)
+
+    published = house.reporting.read(SEGMENTS_TABLE)
+    assert mapping(published, "store_id", "segment") == {0: 2, 1: 1, 2: 2, 3: 2}
+    assert set(mapping(published, "store_id", "model_date").values()) == {first}
+    assert mapping(house.reporting.read(PROFILE_TABLE), "segment", "convenience") == {1: 1, 2: 3}
+    assert mapping(job.journal(), "model_date", "k") == {first: 2, second: 3}
+    with pytest.raises(LookupError, match="no segmentation of 2026-01-01"):
+        job.roll_back(current, date(2026, 1, 1))
+
+
+def test_after_the_rollback_most_stores_are_where_the_first_model_had_them(run, published):
+    stores = run(plans.segment_model_rollback, "store_id")
+    assert stores.store_id.tolist() == published.store_id.tolist()
+    assert (stores.segment.max(), stores.withdrawn_segment.max()) == (4, 7)
+    assert (stores.segment == stores.trained_segment).mean() > 0.5

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.ml import segments
 from tillhouse.operators.ranking import numbered
-from tillhouse.session import concurrently
+from tillhouse.schemas import StoreFormats
+from tillhouse.session import checkpoint, concurrently
 from tillhouse.sources.editions import Publisher, current_edition
 from tillhouse.sources.literals import small_table
 
@@ -42,7 +43,8 @@ class JournalEntry:
 class SegmentationJob:
     """Trains, saves and publishes segmentations, and keeps a journal of doing so."""
 
-    def __init__(self, house: Lakehouse):
+    def __init__(self, house: Lakehouse, formats: StoreFormats = StoreFormats()):
+        self._formats = formats
         self._spark = house.spark
         self._models = house.path("models/store_segments")
         self._reporting = house.reporting
@@ -57,15 +59,11 @@ class SegmentationJob:
         every journalled run is complete.
         """
         result = segments.segment(stores, k)
-        published = segments.for_publication(result.stores).withColumn(
-            "model_date", F.lit(model_date)
-        )
-        model_path, silhouette, *_ = concurrently(
+        model_path, silhouette, _ = concurrently(
             self._spark,
             lambda: self._save(result.model, model_date),
             result.silhouette,
-            lambda: self._reporting.replace(SEGMENTS_TABLE, published),
-            lambda: self._reporting.replace(PROFILE_TABLE, segments.profile(result.stores)),
+            lambda: self._publish(result.stores, model_date),
         )
         silhouette = None if silhouette is None else round(silhouette, 4)
         entry = JournalEntry(model_date, k, stores.count, silhouette, model_path, datetime.now(UTC))
@@ -87,10 +85,30 @@ class SegmentationJob:
     def place(self, candidates: DataFrame) -> DataFrame:
         """Add ``model_date``, ``cluster`` and ``segment`` by the model that was trained last."""
         latest = self._reporting.read(JOURNAL_TABLE).orderBy(F.desc("trained_at")).first()
-        model = None
-        if latest.model_path is not None:
-            model = PipelineModel.load(current_edition(self._spark, latest.model_path))
-        return segments.place(candidates.withColumn("model_date", F.lit(latest.model_date)), model)
+        dated = candidates.withColumn("model_date", F.lit(latest.model_date))
+        return segments.place(dated, self._load(latest.model_path))
+
+    def roll_back(self, features: DataFrame, model_date: date) -> None:
+        """Publish the segments that an earlier date's saved model gives the stores' ``features``.
+
+        Nothing is fitted and no segment is renumbered. All models and journal rows stay.
+        """
+        runs = self._reporting.read(JOURNAL_TABLE).where(F.col("model_date") == model_date)
+        if (run := runs.orderBy(F.desc("trained_at")).first()) is None:
+            raise LookupError(f"the journal has no segmentation of {model_date}")
+        placed = segments.place(features, self._load(run.model_path))
+        self._publish(checkpoint(placed.dropna(subset="segment")), model_date)
+
+    def _publish(self, stores: DataFrame, model_date: date) -> None:
+        published = segments.for_publication(stores).withColumn("model_date", F.lit(model_date))
+        concurrently(
+            self._spark,
+            lambda: self._reporting.replace(SEGMENTS_TABLE, published),
+            lambda: self._reporting.replace(PROFILE_TABLE, segments.profile(stores, self._formats)),
+        )
+
+    def _load(self, model_path: str | None) -> PipelineModel | None:
+        return PipelineModel.load(current_edition(self._spark, model_path)) if model_path else None
 
     def _save(self, model: PipelineModel | None, model_date: date) -> str | None:
         if model is None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.metrics import is_live_sale
 from tillhouse.functions.money import KOPECKS_PER_ROUBLE, float_roubles, percent
 from tillhouse.operators.joins import with_store
-from tillhouse.schemas import CASH, STORE_FORMATS
+from tillhouse.schemas import CASH, StoreFormats
 
 SEED = 42
 TRAIN, TEST = "train", "test"
@@ -32,10 +32,12 @@ def store_hours(silver: DataFrame, stores: DataFrame, test_from: date) -> DataFr
     )
 
 
-def mean_revenue_by_format(store_hour_rows: DataFrame) -> DataFrame:
+def mean_revenue_by_format(
+    store_hour_rows: DataFrame, formats: StoreFormats = StoreFormats()
+) -> DataFrame:
     """A store's mean revenue in each hour of day, in thousands, with a column per format."""
-    by_format = store_hour_rows.groupBy("hour_msk").pivot("format", list(STORE_FORMATS))
-    return by_format.agg(F.avg("revenue_rub") / 1000)
+    by_format = store_hour_rows.groupBy("hour_msk").pivot("format", list(formats))
+    return by_format.agg(F.avg("revenue_rub") / 1000).toDF("hour_msk", *formats._fields)
 
 
 def receipts(silver: DataFrame, stores: DataFrame) -> DataFrame:

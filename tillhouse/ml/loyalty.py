@@ -1,6 +1,6 @@
 """Classifiers that tell a loyalty member's receipt from anyone else's."""
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.ml.datasets import SEED, TEST, held_out_rows, train_rows
-from tillhouse.ml.training import FeatureSet, FittedModel, fit, rarest_level
+from tillhouse.ml.training import FeatureSet, fit, rarest_level
 
 FEATURES = FeatureSet(
     key=("receipt_id", "format"),
@@ -22,23 +22,23 @@ FEATURES = FeatureSet(
 THRESHOLD = 0.5
 
 
-def fit_logistic(receipts: DataFrame) -> FittedModel | None:
+def fit_logistic(receipts: DataFrame) -> PipelineModel | None:
     """Logistic regression without a penalty. Inputs are scaled, so coefficients compare."""
     scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=False)
     return _fit(receipts, scaler, LogisticRegression(featuresCol="scaled", maxIter=200))
 
 
-def fit_forest(receipts: DataFrame, trees: int = 50, max_depth: int = 8) -> FittedModel | None:
+def fit_forest(receipts: DataFrame, trees: int = 50, max_depth: int = 8) -> PipelineModel | None:
     """A random forest. All its trees grow in the same passes, one for each level."""
     return _fit(receipts, RandomForestClassifier(numTrees=trees, maxDepth=max_depth, seed=SEED))
 
 
-def fit_boosted(receipts: DataFrame, trees: int = 50, max_depth: int = 3) -> FittedModel | None:
-    """Gradient-boosted trees. Each level of each tree is a pass over the rows, so they are low."""
+def fit_boosted(receipts: DataFrame, trees: int = 50, max_depth: int = 5) -> PipelineModel | None:
+    """Gradient-boosted trees, each of which mends the errors of those before it."""
     return _fit(receipts, GBTClassifier(maxIter=trees, maxDepth=max_depth, seed=SEED))
 
 
-def with_scores(receipts: DataFrame, model: FittedModel | None) -> DataFrame:
+def with_scores(receipts: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Add the ``probability`` of membership and the ``prediction``; null without a model."""
     if model is None:
         scored = receipts.withColumn("probability", F.lit(None).cast("double"))
@@ -111,7 +111,7 @@ def threshold_curve(scored: DataFrame, steps: int = 20) -> DataFrame:
     )
 
 
-def card_prospects(receipts: DataFrame, model: FittedModel | None) -> DataFrame:
+def card_prospects(receipts: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Non-members' receipts; ``offer_card`` marks those that look like a member's."""
     return with_scores(receipts.where(F.col("label") == 0), model).select(
         "event_date",
@@ -124,9 +124,9 @@ def card_prospects(receipts: DataFrame, model: FittedModel | None) -> DataFrame:
     )
 
 
-def _fit(receipts: DataFrame, *stages: Estimator) -> FittedModel | None:
+def _fit(receipts: DataFrame, *stages: Estimator) -> PipelineModel | None:
     train = train_rows(receipts).where(F.col("label").isNotNull())
-    return fit(train, FEATURES, Pipeline(stages=list(stages))) if _has_both_labels(train) else None
+    return fit(train, FEATURES, stages, class_label="label")
 
 
 def _has_both_labels(rows: DataFrame) -> bool:

@@ -1,12 +1,12 @@
 """Forecasts of a store's hourly revenue from its format, its region and the hour of day."""
 
-from pyspark.ml import Pipeline
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.ml.datasets import SEED, TEST, TRAIN, held_out_rows, train_rows
-from tillhouse.ml.training import FeatureSet, FittedModel, first_level, fit
+from tillhouse.ml.training import FeatureSet, first_level, fit, terms
 from tillhouse.operators.ranking import numbered
 from tillhouse.sources.literals import small_table
 
@@ -20,42 +20,46 @@ FEATURES = FeatureSet(
 # Every row passes through every tree, so a forest is worth spreading even over few rows.
 FOREST_TASKS = 8
 
+# The deepest tree that Spark can grow. The size of the leaves ends these trees before that.
+SPARK_MAX_DEPTH = 30
+
 
 def fit_mean(store_hours: DataFrame) -> float | None:
     """The mean train revenue: the forecast that any model has to beat."""
     return train_rows(store_hours).agg(F.avg("revenue_rub")).first()[0]
 
 
-def fit_linear(store_hours: DataFrame) -> FittedModel | None:
+def fit_linear(store_hours: DataFrame) -> PipelineModel | None:
     """Ordinary least squares on the train rows, by the normal equations in one pass.
 
-    The iteration limits only matter for collinear inputs, which Spark solves iteratively.
+    The iteration limits only matter for collinear or very many inputs, which Spark solves
+    iteratively.
     """
-    regression = LinearRegression(labelCol="revenue_rub", solver="normal", maxIter=5000, tol=1e-15)
-    return fit(train_rows(store_hours), FEATURES, Pipeline(stages=[regression]))
+    regression = LinearRegression(labelCol="revenue_rub", maxIter=5000, tol=1e-15)
+    return fit(train_rows(store_hours), FEATURES, [regression])
 
 
 def fit_forest(
-    store_hours: DataFrame, trees: int = 200, min_leaf_rows: int = 5, max_depth: int = 10
-) -> FittedModel | None:
+    store_hours: DataFrame, trees: int = 200, min_leaf_rows: int = 5
+) -> PipelineModel | None:
     """A random forest on the train rows. Unlike a line, it can follow the daily cycle."""
     forest = RandomForestRegressor(
         labelCol="revenue_rub",
         numTrees=trees,
         minInstancesPerNode=min_leaf_rows,
-        maxDepth=max_depth,
+        maxDepth=SPARK_MAX_DEPTH,
         featureSubsetStrategy="all",
         cacheNodeIds=True,
         seed=SEED,
     )
-    return fit(train_rows(store_hours), FEATURES, Pipeline(stages=[forest]), min_tasks=FOREST_TASKS)
+    return fit(train_rows(store_hours), FEATURES, [forest], min_tasks=FOREST_TASKS)
 
 
 def with_forecast(
-    rows: DataFrame, model: FittedModel | float | None, name: str = "forecast_rub"
+    rows: DataFrame, model: PipelineModel | float | None, name: str = "forecast_rub"
 ) -> DataFrame:
     """Add the forecast of a model or a constant one; it is null without either."""
-    if isinstance(model, FittedModel):
+    if isinstance(model, PipelineModel):
         return model.transform(rows).select(*rows.columns, F.col("prediction").alias(name))
     return rows.withColumn(name, F.lit(model).cast("double"))
 
@@ -92,11 +96,11 @@ def bias_by_store(forecast_rows: DataFrame) -> DataFrame:
     )
 
 
-def importances(spark: SparkSession, forest: FittedModel | None) -> DataFrame:
+def importances(spark: SparkSession, forest: PipelineModel | None) -> DataFrame:
     """Each input's share of the squared error that the forest's splits remove, ranked."""
     rows = []
     if forest is not None:
-        shares = forest.predictor.featureImportances.toArray()
-        rows = [(*term, float(s)) for term, s in zip(forest.encoding.terms, shares, strict=True)]
+        shares = forest.stages[-1].featureImportances.toArray()
+        rows = [(*term, float(s)) for term, s in zip(terms(forest), shares, strict=True)]
     table = small_table(spark, rows, "feature string, level string, importance double")
     return numbered(table, "rank", F.desc("importance"), "feature", F.asc_nulls_last("level"))

@@ -20,7 +20,7 @@ from tillhouse.functions.money import TWO_PLACES
 from tillhouse.ml.datasets import SEED
 from tillhouse.ml.training import stable_layout
 from tillhouse.operators.reconciliation import stacked
-from tillhouse.schemas import CONVENIENCE, HYPERMARKET, SUPERMARKET
+from tillhouse.schemas import StoreFormats
 from tillhouse.session import checkpoint, concurrently
 
 FEATURES = ("receipts_per_day", "avg_check_rub", "items_per_receipt", "cash_share_pct")
@@ -28,11 +28,7 @@ DEFAULT_SEGMENTS = 4
 
 # What the dashboards call a segment, and the profile's column for each store format.
 SEGMENT_LABEL = "Сегмент"
-FORMAT_COLUMNS = {
-    HYPERMARKET: "hypermarkets",
-    SUPERMARKET: "supermarkets",
-    CONVENIENCE: "convenience",
-}
+FORMAT_COLUMNS = ("hypermarkets", "supermarkets", "convenience")
 
 # K-means runs until no centre moves. A start that ends with an empty cluster is drawn again.
 MAX_ITERATIONS = 1000
@@ -147,12 +143,13 @@ def for_publication(stores: DataFrame) -> DataFrame:
     return stores.select("store_id", "store_name", "city", "region", "format", *features, "segment")
 
 
-def profile(stores: DataFrame) -> DataFrame:
+def profile(stores: DataFrame, formats: StoreFormats = StoreFormats()) -> DataFrame:
     """Each segment's size, mean features and mix of formats."""
+    columns = zip(formats, FORMAT_COLUMNS, strict=True)
     return stores.groupBy("segment").agg(
         F.count("*").alias("stores"),
         *(F.avg(name).cast(TWO_PLACES).alias(name) for name in FEATURES),
-        *(F.count_if(F.col("format") == kind).alias(name) for kind, name in FORMAT_COLUMNS.items()),
+        *(F.count_if(F.col("format") == kind).alias(name) for kind, name in columns),
     )
 
 

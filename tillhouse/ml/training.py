@@ -1,11 +1,11 @@
-"""What the models share: indicator columns with named terms, and a repeatable row layout."""
+"""What the models share: a sparse encoding with named terms, and a repeatable row layout."""
 
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +21,8 @@ Level = str | None
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 10_000, 1_000_000
 FEW_TASKS = 16
 
-# Each level is a column of the model, so a feature with more is a fault in the data.
-MAX_LEVELS = 4000
+# An indexer takes no null, so null gets a spelling that no other level has.
+_NULL_LEVEL, _LEVEL_PREFIX = "null", "="
 
 
 def stable_layout(
@@ -58,78 +58,72 @@ class FeatureSet:
     base_level: Callable[[Mapping[Level, int]], Level]
 
 
-@dataclass(frozen=True)
-class Encoding:
-    """A model's input columns. An unseen level counts as the base, and a null number as 0."""
-
-    numeric: Sequence[str]
-    indicators: Sequence[tuple[str, Level]]
-
-    @property
-    def terms(self) -> list[tuple[str, Level]]:
-        """The feature and level of each slot in the vector."""
-        return [*((name, None) for name in self.numeric), *self.indicators]
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Add the vector column ``features``."""
-        values = [F.zeroifnull(name) for name in self.numeric]
-        values += [F.col(name).eqNullSafe(level) for name, level in self.indicators]
-        slots = {f"term_{place}": value.cast("double") for place, value in enumerate(values)}
-        assembler = VectorAssembler(inputCols=list(slots), outputCol="features")
-        return assembler.transform(rows.withColumns(slots)).drop(*slots)
-
-
-@dataclass(frozen=True)
-class FittedModel:
-    """A fitted pipeline with the encoding that was learned from the same rows."""
-
-    encoding: Encoding
-    pipeline: PipelineModel
-
-    @property
-    def predictor(self):
-        """The pipeline's last stage."""
-        return self.pipeline.stages[-1]
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """The rows with the pipeline's output columns."""
-        return self.pipeline.transform(self.encoding.apply(rows))
-
-
 def fit(
-    train: DataFrame, features: FeatureSet, pipeline: Pipeline, min_tasks: int = 1
-) -> FittedModel | None:
-    """Learn the levels and fit the pipeline on the same rows; ``None`` if there are none."""
-    counts = _level_counts(train, features.categorical)
-    row_count = sum(counts[features.categorical[0]].values())
-    if row_count == 0:
+    train: DataFrame,
+    features: FeatureSet,
+    stages: Sequence[Estimator],
+    min_tasks: int = 1,
+    class_label: str | None = None,
+) -> PipelineModel | None:
+    """One model, from plain columns through the encoding to the last of the ``stages``.
+
+    There is none without rows, or if the rows hold fewer than two values of a ``class_label``.
+    """
+    counted = [*features.categorical, *([class_label] if class_label else [])]
+    counts = {name: {} for name in counted}
+    # The model itself has a term for each level, so these counts are no larger than it.
+    codes = train.select(*(F.col(name).cast("string") for name in counted))
+    for name, level, rows in code_counts(codes, *counted).collect():
+        counts[name][level] = rows
+    row_count = sum(counts[counted[0]].values())
+    if row_count == 0 or (class_label and len(counts.pop(class_label)) < 2):
         return None
-    indicators = [
-        (name, level)
-        for name, levels in counts.items()
-        for level in sorted(levels.keys() - {features.base_level(levels)}, key=_level_order)
-    ]
-    encoding = Encoding(features.numeric, indicators)
     laid_out = stable_layout(train, features.key, row_count, min_tasks)
-    with cached(encoding.apply(laid_out)) as encoded:
-        return FittedModel(encoding, pipeline.fit(encoded))
+    encoding = _encoding(features, counts).fit(laid_out)
+    with cached(encoding.transform(laid_out).select(*train.columns, "features")) as encoded:
+        return PipelineModel([*encoding.stages, *Pipeline(stages=[*stages]).fit(encoded).stages])
+
+
+def terms(model: PipelineModel) -> list[tuple[str, Level]]:
+    """The feature and level of each slot in a model's vector."""
+    assembler = next(stage for stage in model.stages if isinstance(stage, VectorAssembler))
+    values = (name for name in assembler.getInputCols() if name.endswith("_value"))
+    found = [(name.removesuffix("_value"), None) for name in values]
+    for indexer in (stage for stage in model.stages if isinstance(stage, StringIndexerModel)):
+        name = indexer.getInputCol().removesuffix("_text")
+        for text in indexer.labels:
+            found.append((name, None if text == _NULL_LEVEL else text.removeprefix(_LEVEL_PREFIX)))
+    return found
 
 
-def coefficients(spark: SparkSession, model: FittedModel | None) -> DataFrame:
+def coefficients(spark: SparkSession, model: PipelineModel | None) -> DataFrame:
     """A linear or logistic model's intercept and coefficients by feature and level."""
     rows = []
     if model is not None:
-        terms = [("intercept", None), *model.encoding.terms]
-        values = [model.predictor.intercept, *model.predictor.coefficients.toArray()]
-        rows = [(*term, float(value)) for term, value in zip(terms, values, strict=True)]
+        names, predictor = [("intercept", None), *terms(model)], model.stages[-1]
+        values = [predictor.intercept, *predictor.coefficients.toArray()]
+        rows = [(*term, float(value)) for term, value in zip(names, values, strict=True)]
     return small_table(spark, rows, "feature string, level string, coefficient double")
 
 
-def _level_counts(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict[Level, int]]:
-    found = code_counts(rows, *columns).take(MAX_LEVELS + 1)
-    if len(found) > MAX_LEVELS:
-        raise ValueError(f"{', '.join(columns)} hold more than {MAX_LEVELS} different values")
-    return {name: {code: n for column, code, n in found if column == name} for name in columns}
+def _encoding(features: FeatureSet, counts: Mapping[str, Mapping[Level, int]]) -> Pipeline:
+    """Stages that add ``features``. An unseen level counts as the base, and a null number as 0."""
+    prepared = [f"CAST(coalesce({name}, 0) AS DOUBLE) AS {name}_value" for name in features.numeric]
+    slots, encoders = [f"{name}_value" for name in features.numeric], []
+    for name, seen in counts.items():
+        levels = sorted(seen.keys() - {features.base_level(seen)}, key=_level_order)
+        if not levels:
+            continue
+        text, index, indicators = f"{name}_text", f"{name}_index", f"{name}_indicators"
+        prepared.append(f"coalesce('{_LEVEL_PREFIX}' || {name}, '{_NULL_LEVEL}') AS {text}")
+        spellings = [_NULL_LEVEL if level is None else _LEVEL_PREFIX + level for level in levels]
+        # Whatever is not listed gets the last index, whose indicator the encoder drops.
+        encoders.append(StringIndexerModel.from_labels(spellings, text, index, "keep"))
+        encoders.append(OneHotEncoder(inputCol=index, outputCol=indicators))
+        slots.append(indicators)
+    preparation = SQLTransformer(statement=f"SELECT *, {', '.join(prepared)} FROM __THIS__")
+    assembler = VectorAssembler(inputCols=slots, outputCol="features")
+    return Pipeline(stages=[preparation, *encoders, assembler])
 
 
 def _level_order(level: Level) -> tuple[bool, str]:

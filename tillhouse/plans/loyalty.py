@@ -3,13 +3,16 @@
 import logging
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.jobs.loyalty import score, train_and_save
 from tillhouse.ml import datasets, loyalty
-from tillhouse.ml.training import FittedModel, coefficients
+from tillhouse.ml.training import coefficients
 from tillhouse.plans.inputs import RECEIPT_DAY, open_inputs
 from tillhouse.plans.shared_sql import LIVE_SALES
+from tillhouse.plans.workspace import Workspace
 from tillhouse.session import checkpoint
 
 log = logging.getLogger(__name__)
@@ -125,6 +128,20 @@ def loyalty_card_prospects(
     return loyalty.card_prospects(receipts, model)
 
 
+def loyalty_model_reuse(spark: SparkSession, data_dir: str, day: date = RECEIPT_DAY) -> DataFrame:
+    """All days' receipts scored by the saved model, beside the scores it gave before saving."""
+    receipts, location = checkpoint(_all_receipts(spark, data_dir)), Workspace(spark).path("model")
+    model, of_day = train_and_save(receipts, day, location), F.col("event_date") == day
+    trained = loyalty.with_scores(datasets.with_random_split(receipts), model).select(
+        *receipts.columns,
+        F.when(of_day, F.col("split")).otherwise("new").alias("split"),
+        F.when(of_day, F.col("probability")).alias("trained_probability"),
+    )
+    scored = score(trained, location) if model else loyalty.with_scores(trained, None)
+    results = ("label", "split", "trained_probability", "probability", "prediction")
+    return scored.select("event_date", *loyalty.FEATURES.key, *results)
+
+
 def _all_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = open_inputs(spark, data_dir)
     silver = inputs.silver("receipt_id", "is_loyalty", "price_regular_kop", "payment_method")
@@ -139,6 +156,6 @@ def _split_receipts(spark: SparkSession, data_dir: str, day: date) -> DataFrame:
     return checkpoint(datasets.with_random_split(receipt_dataset(spark, data_dir, day)))
 
 
-def _scores(receipts: DataFrame, model: FittedModel | None) -> DataFrame:
+def _scores(receipts: DataFrame, model: PipelineModel | None) -> DataFrame:
     scored = loyalty.with_scores(receipts, model)
     return scored.select(*loyalty.FEATURES.key, "label", "split", "probability", "prediction")

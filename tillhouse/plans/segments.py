@@ -12,7 +12,7 @@ from tillhouse.ml.fixed_start import segment_from_revenue_bands
 from tillhouse.plans.inputs import LAST_DAY, open_inputs
 from tillhouse.plans.shared_sql import LIVE_SALES
 from tillhouse.plans.workspace import Workspace
-from tillhouse.session import concurrently
+from tillhouse.session import checkpoint, concurrently
 
 THIS_WEEK = date(2026, 9, 7)
 NEXT_WEEK = date(2026, 9, 14)
@@ -105,6 +105,24 @@ def segment_version_comparison(
     return segments.moves(old.stores, new.stores)
 
 
+def segment_model_rollback(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
+    """The segments after a week's model is withdrawn for the one trained before a day."""
+    inputs, house = open_inputs(spark, data_dir), Workspace(spark)
+    job, silver = SegmentationJob(house), inputs.silver(*_FEATURE_INPUTS)
+    earlier = datasets.store_features(silver.where(F.col("event_date") < day), inputs.stores)
+    current = checkpoint(datasets.store_features(silver, inputs.stores))
+    runs = {
+        "trained_segment": job.run(segments.standardize(earlier), THIS_WEEK, k=4),
+        "withdrawn_segment": job.run(segments.standardize(current), NEXT_WEEK, k=7),
+    }
+    job.roll_back(current, THIS_WEEK)
+    stores = house.reporting.read(SEGMENTS_TABLE)
+    for name, run in runs.items():
+        assigned = run.stores.select("store_id", F.col("segment").alias(name))
+        stores = stores.join(assigned, "store_id", "left")
+    return stores.select("store_id", "format", "model_date", *runs, "segment")
+
+
 def store_kmeans_fixed_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments from a fixed start, which need no random seed to be reproduced."""
     return segment_from_revenue_bands(_scaled_stores(spark, data_dir))

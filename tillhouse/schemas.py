@@ -4,6 +4,8 @@ Money is a whole number of kopecks (``_kop``) until a report turns it into roubl
 Business times are head-office wall clock without a zone, so no result depends on the session's.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -18,11 +20,17 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-# Operation types, payment methods and store formats, spelled as the source systems send them.
+# Operation types and payment methods, spelled as the source systems send them.
 SALE, CANCEL, RETURN = "SALE", "CANCEL", "RETURN"
 CASH, BONUS = "CASH", "BONUS"
-HYPERMARKET, SUPERMARKET, CONVENIENCE = "hypermarket", "supermarket", "convenience"
-STORE_FORMATS = (HYPERMARKET, SUPERMARKET, CONVENIENCE)
+
+
+class StoreFormats(NamedTuple):
+    """How a store list spells the three formats."""
+
+    hypermarket: str = "hypermarket"
+    supermarket: str = "supermarket"
+    convenience: str = "convenience"
 
 
 def schema_of(base: StructType | None = None, /, **columns: DataType) -> StructType:
