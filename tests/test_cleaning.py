@@ -11,7 +11,14 @@ from tests import brute_force
 from tests.building import UNLISTED_STORE, cancel, frame, mapping, records, refund, sale, values
 from tests.odd_data import EDGE_CASES, tangled_feed
 from tillhouse.operators import profiles, quality
-from tillhouse.operators.cleaning import Operations, apply_corrections, valid_rows
+from tillhouse.operators.cleaning import (
+    apply_corrections,
+    clean_rows,
+    corrected_ids,
+    first_copies,
+    fold_cancels,
+    valid_rows,
+)
 from tillhouse.operators.joins import salt, salted_lookup
 from tillhouse.schemas import FEED, STORES
 
@@ -20,7 +27,7 @@ from tillhouse.schemas import FEED, STORES
 @given(seed=st.integers())
 def test_silver_equals_the_brute_force_version(spark, stores, seed):
     feed = tangled_feed(Random(seed)) + EDGE_CASES
-    silver = Operations.clean(frame(spark, feed), stores).silver()
+    silver = fold_cancels(clean_rows(frame(spark, feed), stores))
     assert records(silver, "event_id") == brute_force.silver_of(feed)
 
 
@@ -33,20 +40,21 @@ def test_only_a_valid_first_copy_can_cancel(spark, stores):
         cancel(303, of=3, file=9, store_id=UNLISTED_STORE),
         cancel(303, of=4, file=10),
     ]
-    silver = Operations.clean(frame(spark, feed), stores).silver()
+    silver = fold_cancels(clean_rows(frame(spark, feed), stores))
     flags = {1: False, 2: False, 3: False, 4: True, 202: False}
     assert mapping(silver, "event_id", "is_cancelled") == flags
 
 
-def test_lone_sales_stay_out_of_the_shuffle(spark):
-    feed = [*map(sale, range(500)), sale(7, file=11), cancel(500, of=80), refund(501, of=160)]
-    assert values(Operations.of(frame(spark, feed)).linked()) == [7, 80, 160, 500, 501]
+def test_a_correction_reaches_the_sale_that_a_later_copy_of_its_cancel_names(spark):
+    feed = [*map(sale, (1, 2, 3)), cancel(9, of=1, file=11), cancel(9, of=2, file=12)]
+    corrections = frame(spark, [sale(4, file=11)])
+    assert values(corrected_ids(frame(spark, feed), corrections)) == [1, 2, 4, 9]
 
 
 @pytest.mark.usefixtures("either_join")
 def test_unvalidated_rows_need_only_an_id(spark):
     feed = [sale(1, operation_type=None), sale(2, product_id=None), sale(3) | {"event_id": None}]
-    assert values(Operations.of(frame(spark, feed)).all()) == [1, 2]
+    assert values(first_copies(frame(spark, feed))) == [1, 2]
 
 
 def test_every_row_is_either_valid_or_rejected(spark, stores):

@@ -79,3 +79,12 @@ def test_mistakes_are_reported_before_anything_runs(run):
     with pytest.raises(SystemExit, match="takes no --day"):
         run("report", "sales_by_hour", "--day", "2026-09-04")
     assert "sales_by_hour: The daily cycle" in run("reports")
+
+
+def test_a_preview_changes_nothing_and_the_marts_agree(run, landing, tmp_path):
+    run("backfill", landing)
+    run("merge")
+    assert "added" not in run("preview-dimensions", str(tmp_path / "lists"))
+    agreement = run("reconcile")
+    assert "|true|true|" in agreement and "false" not in agreement
+    assert "|4|" in run("sql", "SELECT count(*) FROM retail.sales_silver")

@@ -28,8 +28,11 @@ from tillhouse.jobs import bronze, chain, dimensions, export, health
 from tillhouse.jobs.marts import DAILY_REVENUE
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.operators.cleaning import first_copies
+from tillhouse.plans import loads
+from tillhouse.plans.workspace import Workspace
 from tillhouse.schemas import FEED
 from tillhouse.sources.csv_files import list_landing, read_till_files
+from tillhouse.sources.storage import Folder
 
 
 @pytest.fixture
@@ -146,3 +149,49 @@ def test_the_chain_can_be_started_again_after_a_stop(house, landing, tmp_path, f
     mart = house.reporting.read(DAILY_REVENUE)
     assert mart.collect() == [(date(2026, 9, 4), "North", Decimal("19.99"), 2)]
     assert house.bronze.snapshot().version == house.silver.snapshot().version == 1
+
+
+def test_a_rollback_survives_scheduled_runs_until_another_file_comes(house, landing, tmp_path):
+    landings = land_dimensions(tmp_path / "lists"), land(landing, 10, [sale(1)])
+    bronze.backfill(house.bronze, str(landing))
+    land(landing, 10, [sale(2)], delivery=2)
+    bronze.reload_redelivered(house.bronze, land(landing, 11, [sale(3)]))
+    bronze.backfill(house.bronze, str(landing))
+    house.bronze.rollback(1)
+    assert bronze.backfill(house.bronze, str(landing)) == []
+    chain.files_to_revenue(house, *landings)
+    assert values(house.bronze.read()) == values(house.silver.read()) == [1]
+
+    land(landing, 10, [sale(4)], delivery=3)
+    chain.files_to_revenue(house, *landings)
+    assert values(house.bronze.read()) == [4]
+
+
+def test_a_file_that_was_overwritten_in_place_is_reloaded_once(house, landing):
+    land(landing, 1, [sale(1)])
+    bronze.backfill(house.bronze, land(landing, 2, [sale(2)]))
+    assert bronze.reload_redelivered(house.bronze, land(landing, 2, [sale(3)])) == [hour(2)]
+    assert bronze.reload_redelivered(house.bronze, str(landing)) == []
+    assert values(house.bronze.read()) == [1, 3]
+
+
+def test_purging_the_journal_takes_its_rows_and_files(spark):
+    workspace = Workspace(spark)
+    health.record_run(workspace, spark.range(3))
+    folder = Folder(spark, workspace.path(f"catalog/{health.JOURNAL}"))
+    assert folder.names()
+    workspace.drop_table(health.JOURNAL)
+    assert not folder.exists()
+    health.record_run(workspace, spark.range(5))
+    assert values(health.read_journal(workspace), "rows_counted") == [5]
+
+
+def test_every_partition_reports_the_rows_that_it_handled(spark, small_data):
+    total = spark.read.parquet(f"{small_data}/till_operations.parquet").count()
+    rows = records(loads.rows_per_partition(spark, small_data), "partition_no")
+    assert [row["partition_no"] for row in rows] == list(range(8))
+    assert sum(row["row_count"] for row in rows) == total
+    for row in rows:
+        assert total / 16 <= row["row_count"] <= total / 4
+        assert row["worker"] and row["worker_rows"] == row["total_rows"] == total
+    assert health.rows_per_worker(spark.range(0), 8).isEmpty()

@@ -9,6 +9,8 @@ from tests.building import frame, sale, setting
 from tillhouse.jobs import bronze, silver
 from tillhouse.jobs.dimensions import replace_dimensions
 from tillhouse.plans.catalogue import PLANS
+from tillhouse.plans.inputs import open_inputs
+from tillhouse.schemas import SOURCE_COLUMNS
 
 
 @pytest.fixture
@@ -44,6 +46,18 @@ def test_beyond_the_threshold_nothing_is_broadcast_and_the_feed_is_read_once(spa
     assert "partial_min_by" in plan
 
 
+@pytest.mark.usefixtures("either_join")
+def test_at_any_size_cleaning_is_one_scan_and_one_wide_shuffle(spark, small_data, capsys):
+    rows = open_inputs(spark, small_data).silver(*SOURCE_COLUMNS)
+    with setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
+        rows.collect()
+        rows.explain()
+    plan = re.sub(r"(?m)^.*ReusedExchange.*$", "", capsys.readouterr().out.split("Initial Plan")[0])
+    assert plan.count("till_operations.parquet") == plan.count("partial_min_by") == 1
+    # The other exchange by id takes the distinct cancelled ids.
+    assert len(re.findall(r"\bExchange hashpartitioning\(event_id", plan)) == 2
+
+
 @pytest.mark.parametrize(
     "name", ["broken_row_profile", "source_rule_violations", "store_features", "return_sale_links"]
 )

@@ -27,4 +27,7 @@ def test_on_sample_odd_and_empty_tables(spark, data_dirs, name):
             failure.add_note(f"on the tables in {data_dir}")
             raise
 
-    concurrently(spark, *(partial(compare, data_dir) for data_dir in data_dirs))
+    # Runs that share the names of catalog tables must take turns.
+    turns = zip(data_dirs) if name == "catalog_layer_tables" else [data_dirs]
+    for together in turns:
+        concurrently(spark, *(partial(compare, data_dir) for data_dir in together))

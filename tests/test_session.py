@@ -8,7 +8,6 @@ from tests.building import setting
 from tillhouse.plans.workspace import Workspace
 from tillhouse.session import (
     SHARED_FOLDER_SETTING,
-    broadcast_limit,
     build_session,
     concurrently,
     shared_folder,
@@ -33,17 +32,11 @@ def test_on_a_cluster_a_workspace_uses_only_what_all_executors_share():
     assert isinstance(workspace.reporting, ResultTables)
 
 
-@pytest.mark.parametrize(("text", "size"), [("-1", -1), ("10485760b", 10 << 20), ("2GB", 2 << 30)])
-def test_the_broadcast_limit_is_read_in_any_unit(text, size):
-    session = cluster_session("yarn", {"spark.sql.autoBroadcastJoinThreshold": text})
-    assert broadcast_limit(session) == size
-
-
 def test_a_default_gives_way_to_a_chosen_setting(spark):
-    threshold = "spark.sql.autoBroadcastJoinThreshold"
-    assert broadcast_limit(spark) == 64 << 20
-    with setting(spark, threshold, "-1"):
-        assert broadcast_limit(build_session("tests", {threshold: "1k"})) == 1024
+    writers = "spark.sql.maxConcurrentOutputFileWriters"
+    assert spark.conf.get(writers) == "4"
+    with setting(spark, writers, "0"):
+        assert build_session("tests", {writers: "2"}).conf.get(writers) == "2"
 
 
 def test_concurrent_steps_return_in_order_and_pass_errors_on(spark):

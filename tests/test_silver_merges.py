@@ -29,7 +29,7 @@ def flags(house):
 
 
 def changed_days(before, after):
-    return {piece.partition for piece in before.slices ^ after.slices}
+    return {day.value for day in before.partitions ^ after.partitions}
 
 
 @pytest.mark.usefixtures("either_join")
@@ -55,7 +55,7 @@ def test_the_first_write_wins_and_a_rerun_rewrites_nothing(spark, house, stores)
 
     before = house.silver.snapshot()
     assert silver.merge(house.silver, corrected, stores) == MergeReport(0, 0, 3, 1)
-    assert house.silver.snapshot().slices == before.slices
+    assert house.silver.snapshot().partitions == before.partitions
 
 
 def test_a_cancel_rewrites_only_the_day_of_its_sale(spark, house, stores):
@@ -67,9 +67,9 @@ def test_a_cancel_rewrites_only_the_day_of_its_sale(spark, house, stores):
     assert changed_days(before, house.silver.snapshot()) == {"2026-09-05"}
 
 
-def test_a_cancel_rewrites_only_the_file_of_its_sale(spark, house, stores):
-    feed = [sale(number) for number in range(40)]
-    silver.merge(house.silver, frame(spark, feed).repartitionByRange(4, "event_id"), stores)
+def test_late_cancels_reach_rows_that_a_whole_merge_stored(spark, house, stores):
+    feed = [sale(number, at=24 * (number // 10)) for number in range(40)]
+    silver.merge(house.silver, frame(spark, feed), stores)
     for late in (cancel(101, of=5), cancel(102, of=35), cancel(103, of=6)):
         feed.append(late)
         silver.merge_increment(house, frame(spark, [late]), stores)
@@ -78,18 +78,34 @@ def test_a_cancel_rewrites_only_the_file_of_its_sale(spark, house, stores):
     assert records(reopened.read(), "event_id") == brute_force.silver_of(feed)
 
 
-def test_a_batch_reads_nothing_of_unrelated_history(spark, house, stores):
-    def merge_hour(number):
-        first = 1000 * number
-        batch = [sale(first, at=number), cancel(first + 1, of=first), cancel(first + 2, of=-7)]
+def test_a_batch_reads_no_rows_of_unrelated_history_even_beside_an_outlier(spark, house, stores):
+    def merge_day(number, first):
+        batch = [sale(first, at=24 * number), cancel(first + 1, of=first)]
         return silver.merge_increment(house, frame(spark, batch), stores)
 
-    merge_hour(1)
-    merge_hour(2)
-    # Corrupted for the test, so that reading any earlier file would fail.
-    for file in Path(house.root).rglob("*.parquet"):
-        file.write_text("not Parquet")
-    assert merge_hour(3) == MergeReport(inserted=1, flagged=1, total_rows=3, total_cancelled=3)
+    for number, first in enumerate((10**8, 2**62, 3 * 10**8)):
+        merge_day(number, first)
+    # Corrupted for the test: the footers stay, but reading any earlier row would fail.
+    for file in Path(house.root).glob("*/data/**/*.parquet"):
+        file.write_bytes(b"PAR1" + bytes(30) + file.read_bytes()[34:])
+        file.with_name(f".{file.name}.crc").unlink()
+    report = merge_day(3, 2 * 10**8)
+    assert report == MergeReport(inserted=1, flagged=1, total_rows=4, total_cancelled=4)
+
+
+@pytest.mark.usefixtures("either_join")
+def test_a_merge_reads_its_feed_once(spark, house, stores):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(quantity):
+        reads.add(1)
+        return quantity
+
+    for number in (1, 2):
+        feed = frame(spark, [sale(1), sale(10 * number), cancel(10 * number + 1, of=1)])
+        silver.merge_increment(house, feed.withColumn("quantity", counted("quantity")), stores)
+        assert reads.value == 3 * number
 
 
 def test_a_waiting_cancel_survives_a_stop_between_the_two_commits(spark, house, stores):
@@ -126,7 +142,7 @@ def test_only_new_loads_are_merged_and_a_backlog_goes_in_parts(spark, house, sto
 def test_a_stopped_backlog_resumes_and_takes_in_what_came_meanwhile(spark, house, stores):
     replace_dimensions(house, stores=stores)
     loaded = bronze.load_feed(house.bronze, frame(spark, [sale(1, at=1), sale(2, at=2)]))
-    second_hour = Path(house.bronze.paths(loaded.slices)[1])
+    second_hour = Path(house.bronze.paths(loaded.partitions)[1])
     unreachable = second_hour.rename(second_hour.with_name("unreachable"))
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         silver.merge_new_loads(house, max_rows=1)

@@ -21,9 +21,12 @@ from tests.building import (
 )
 from tillhouse.jobs.dimensions import replace_dimensions
 from tillhouse.jobs.marts import DAILY_REVENUE
+from tillhouse.operators.id_spread import RUN_BITS
+from tillhouse.schemas import SILVER
+from tillhouse.sources.versioned import VersionedTable
 from tillhouse.streaming import runner
 from tillhouse.streaming.cancels import CancelMatcher
-from tillhouse.streaming.closing import read_closed_hours, write_closed_hours
+from tillhouse.streaming.closing import HourCloser
 from tillhouse.streaming.dedup import Deduplicator
 from tillhouse.streaming.hourly import HourlyRevenue
 from tillhouse.streaming.ingest import BronzeIngest
@@ -114,11 +117,57 @@ def test_the_live_chain_takes_files_all_the_way_to_the_mart(spark, house, stores
     assert values(house.reporting.read(DAILY_REVENUE), "revenue_rub") == [10]
 
 
-def test_an_hour_closes_only_when_its_horizon_has_passed(house, stores):
-    def closed_after(*rows):
-        runner.run(write_closed_hours(house, arrive(house, *rows), stores), house.path("progress"))
-        return mapping(read_closed_hours(house), "hour_start", "sale_count")
+def test_the_live_chain_publishes_nothing_that_fails_the_checks(spark, house, stores, tmp_path):
+    replace_dimensions(house, stores=stores)
+    stored = {"is_cancelled": False, "event_date": hour(0).date()}
+    house.silver.append(frame(spark, [cancel(9, of=1) | stored], SILVER))
+    stream = runner.till_line_stream(spark, land(tmp_path / "landing", 10, [sale(1)]))
+    with pytest.raises(StreamingQueryException, match="silver fails no_cancel_rows"):
+        runner.follow(stream, LiveChain(house), house.path("progress"))
+    assert not house.logbook(f"{DAILY_REVENUE}_refreshes").exists()
+
 
-    assert closed_after(sale(1, at=10), sale(2, at=15.9)) == {}
-    stragglers = sale(1, file=15), sale(3, file=15), sale(4, file=16)
-    assert closed_after(*stragglers, sale(5, at=16)) == {hour(10): 2}
+def test_an_hour_closes_once_when_its_horizon_has_passed(house, stores):
+    job = HourCloser(house, stores)
+
+    def closed_after(*rows):
+        follow_with_a_crash(house, arrive(house, *rows), job)
+        return sorted(job.closed.read().select("hour_start", "sale_count").collect())
+
+    early, far_ahead = sale(2, at=11.001, file=10), sale(6, at=9000, file=10)
+    assert closed_after(sale(1, at=10), early, far_ahead, sale(7, at=15.9)) == []
+    copy_in_another_hour, straggler = sale(1, at=11, file=15), sale(3, file=15)
+    later = copy_in_another_hour, straggler, sale(4, file=16), sale(5, at=17)
+    assert closed_after(*later) == [(hour(10), 2), (hour(11), 1)]
+    assert closed_after(sale(8, at=11, file=11)) == [(hour(10), 2), (hour(11), 1)]
+    assert values(job.too_late.read()) == [4, 8]
+
+
+@pytest.mark.parametrize("cut", [11, 16, 99])
+@pytest.mark.parametrize("remember_all", [False, True])
+def test_an_id_is_forgotten_after_all_its_deadlines(spark, house, remember_all, cut):
+    job = Deduplicator(house, remember_all=remember_all)
+    # The second copy of 1 is a repeat, and yet makes the third one a repeat too.
+    feed = [sale(1, at=10), sale(2, at=10), sale(1, at=15), sale(2, at=16), sale(1, at=20)]
+    job(frame(spark, [row for row in feed if row["file_hour"] < hour(cut)]), "first")
+    job(frame(spark, [row for row in feed if row["file_hour"] >= hour(cut)]), "second")
+    job(frame(spark, [sale(3, at=22)]), "third")
+    assert values(job.operations.read()) == ([1, 2, 3] if remember_all else [1, 2, 2, 3])
+    assert values(job.recent_ids.table.read()) == ([] if remember_all else [1, 3])
+
+
+@pytest.mark.parametrize("handler", [HourlyRevenue, CancelMatcher])
+def test_the_files_that_a_batch_reads_do_not_grow_with_history(spark, house, stores, handler):
+    job, files, read = handler(house, stores), [], VersionedTable.read_partitions
+
+    def counting(table, partitions):
+        rows = read(table, partitions)
+        files[-1].extend(rows.inputFiles())
+        return rows
+
+    with patch.object(VersionedTable, "read_partitions", counting):
+        for number in range(10):
+            files.append([])
+            first = (number // 4 << RUN_BITS) + 2 * number
+            job(frame(spark, [sale(first), cancel(first + 1, of=first)]), f"batch {number}")
+    assert 0 < max(map(len, files)) == len(files[1])

@@ -8,8 +8,7 @@ from tests.building import mapping, records, values
 from tests.comparing import duckdb_result
 from tillhouse.plans import merges
 from tillhouse.sources.literals import small_table
-from tillhouse.sources.slices import Slice, slices_near
-from tillhouse.sources.versioned import FULL_LISTING_INTERVAL, ConcurrentWriteError, VersionedTable
+from tillhouse.sources.versioned import ConcurrentWriteError, VersionedTable
 
 
 @pytest.fixture
@@ -62,30 +61,34 @@ def test_the_slower_of_two_writers_fails_and_leaves_no_trace(open_table, rows):
     assert slow.unused_folders(keep_versions=1) == [str(Path(slow.paths(staged)[0]).parent)]
 
 
-def test_a_long_history_is_opened_from_its_last_full_listing(open_table, rows, tmp_path):
-    table = open_table()
-    table.append(rows((1, "a")))
-    for _ in range(FULL_LISTING_INTERVAL):
-        table.commit(table.snapshot(), "merge")
-    table.append(rows((2, "b")))
-    # Corrupted for the test, to prove that early commits are not read.
-    min((tmp_path / "commits").glob("*.json")).write_text("not JSON")
-    assert values(open_table().read()) == [1, 2]
+def test_a_read_between_a_write_and_its_commit_sees_the_version_before(open_table, rows, tmp_path):
+    writer, seen = open_table(), []
+    writer.append(rows((1, "a"), (2, "b")))
+
+    def look():
+        seen.append((len(list((tmp_path / "data").iterdir())), values(open_table().read())))
 
+    writer.before_commit.append(look)
+    writer.after_commit.append(look)
+    writer.replace(rows((3, "a"), (4, "b")))
+    assert seen == [(2, [1, 2]), (2, [3, 4])]
 
-def test_a_stray_old_key_adds_only_its_own_slice(spark):
-    starts = range(0, 50 * 10**6, 10**6)
-    slices = [Slice(f"w{low}", None, bounds={"event_id": (low, low + 999)}) for low in starts]
-    ids = [-5, starts[3], starts[9] + 1000, starts[49] + 999]
-    keys = small_table(spark, zip(ids), "event_id long")
-    assert slices_near(slices, keys) == {slices[3], slices[49]}
+
+def test_the_commit_table_is_plain_parquet_with_a_row_for_each_folder(spark, open_table, rows):
+    table = open_table()
+    table.append(rows((1, "a"), (2, "b")))
+    table.append(rows((3, "b")))
+    commits = spark.read.parquet(table.folder.path("commits"))
+    listed = sorted(commits.select("version", "partition", "rows").collect())
+    assert listed == [(1, "a", 1), (1, "b", 1), (2, "a", 1), (2, "b", 2)]
 
 
 def test_the_inventory_describes_the_files_of_the_current_version(open_table, rows):
     table = open_table()
     table.append(rows((0, "a")))
     current = table.replace(rows((1, "a"), (2, "a"), (3, "a")))
-    sizes = [file.stat().st_size for file in Path(*table.paths(current.slices)).glob("*.parquet")]
+    files = Path(*table.paths(current.partitions)).glob("*.parquet")
+    sizes = [file.stat().st_size for file in files]
     described = {"record_count": 3, "file_count": len(sizes), "total_bytes": sum(sizes)}
     assert records(table.partitions()) == [{"shelf": "a", **described}]
 

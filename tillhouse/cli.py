@@ -9,23 +9,26 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.jobs import bronze, chain, dimensions, export, health, marts, silver, upkeep
+from tillhouse.jobs import bronze, chain, dimensions, export, health, loyalty, marts, silver, upkeep
 from tillhouse.jobs.acceptance import accept
 from tillhouse.jobs.segmentation import PROFILE_TABLE, SegmentationJob
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.ml import datasets, segments
 from tillhouse.plans.catalogue import PLANS
+from tillhouse.schemas import DIMENSIONS, StoreFormats
 from tillhouse.session import build_session
 from tillhouse.sources.csv_files import HOUR_FORMAT
 from tillhouse.sources.versioned import VersionedTable
 from tillhouse.streaming import runner
 from tillhouse.streaming.cancels import CancelMatcher
-from tillhouse.streaming.closing import write_closed_hours
+from tillhouse.streaming.closing import HourCloser
 from tillhouse.streaming.dedup import Deduplicator
 from tillhouse.streaming.hourly import HourlyRevenue
 from tillhouse.streaming.ingest import BronzeIngest
 from tillhouse.streaming.silver import DailyRevenue, LiveChain, SilverUpsert
 
+_LOYALTY_MODEL = "models/loyalty"
+
 # The positional arguments that commands share.
 _ARGUMENTS = {
     "landing": {"help": "the folder in which the CSV files arrive"},
@@ -34,6 +37,7 @@ _ARGUMENTS = {
     "target": {"help": "the folder to export into"},
     "scenarios": {"help": "Parquet rows with the four store features"},
     "statement": {"help": "may name sales_bronze, sales_silver, <layer>_history and dimensions"},
+    "day": {"type": date.fromisoformat, "help": "such as 2026-09-05"},
     "layer": {"choices": ("bronze", "silver")},
     "job": {"choices": ("dedup", "hourly", "closing", "silver", "cancels", "mart")},
     "name": {"choices": PLANS, "metavar": "name", "help": "as the reports command lists it"},
@@ -45,6 +49,12 @@ def load_dimensions(house: Lakehouse, args: Namespace) -> object:
     return dimensions.load_dimensions(house, args.landing)
 
 
+def preview_dimensions(house: Lakehouse, args: Namespace) -> object:
+    """Show what loading an export would change in the dimensions, and the revenue behind it."""
+    current = {name: house.dimension(name) for name in DIMENSIONS}
+    return dimensions.preview_load(current, house.silver.read(), args.landing)
+
+
 def load_hour(house: Lakehouse, args: Namespace) -> object:
     """Load one hourly till file into bronze, replacing that hour."""
     return f"{bronze.load_hour(house.bronze, args.landing, args.hour, args.strict)} rows stored"
@@ -87,7 +97,13 @@ def compact(house: Lakehouse, args: Namespace) -> object:
 
 def publish(house: Lakehouse, args: Namespace) -> object:
     """Compute marts from silver and replace their rows in the reporting database."""
-    return {name: marts.publish_mart(house, name) for name in args.mart or marts.MARTS}
+    version = house.silver.snapshot().version
+    return {name: marts.publish_mart(house, name, version) for name in args.mart or marts.MARTS}
+
+
+def reconcile(house: Lakehouse, args: Namespace) -> object:
+    """Publish all marts from one version of silver, and show whether their figures agree."""
+    return marts.publish_and_reconcile(house)[1]
 
 
 def refresh(house: Lakehouse, args: Namespace) -> object:
@@ -108,10 +124,32 @@ def export_days(house: Lakehouse, args: Namespace) -> object:
 def segment(house: Lakehouse, args: Namespace) -> object:
     """Retrain the store segments, save the model and publish the results."""
     features = datasets.store_features(house.silver.read(), house.store_list())
-    SegmentationJob(house).run(segments.standardize(features), args.model_date, args.k)
+    job = SegmentationJob(house, StoreFormats(*args.formats))
+    job.run(segments.standardize(features), args.model_date, args.k)
     return house.reporting.read(PROFILE_TABLE).orderBy("segment")
 
 
+def restore_segments(house: Lakehouse, args: Namespace) -> object:
+    """Publish the segments that an earlier date's model gives the stores as they trade now."""
+    features = datasets.store_features(house.silver.read(), house.store_list())
+    SegmentationJob(house, StoreFormats(*args.formats)).roll_back(features, args.model_date)
+    return house.reporting.read(PROFILE_TABLE).orderBy("segment")
+
+
+def train_loyalty(house: Lakehouse, args: Namespace) -> object:
+    """Train the loyalty model on a day's receipts and save it."""
+    receipts = datasets.receipts(house.silver.read(), house.store_list())
+    if loyalty.train_and_save(receipts, args.day, house.path(_LOYALTY_MODEL)) is None:
+        raise SystemExit(f"the receipts of {args.day} do not hold both labels")
+    return f"saved at {house.path(_LOYALTY_MODEL)}"
+
+
+def score_loyalty(house: Lakehouse, args: Namespace) -> object:
+    """Score a day's receipts with the saved loyalty model."""
+    of_day = house.silver.read().where(F.col("event_date") == args.day)
+    return loyalty.score(datasets.receipts(of_day, house.store_list()), house.path(_LOYALTY_MODEL))
+
+
 def place_stores(house: Lakehouse, args: Namespace) -> object:
     """Place stores that might open into the segments of the newest model."""
     return SegmentationJob(house).place(house.spark.read.parquet(args.scenarios))
@@ -129,17 +167,15 @@ def stream_feed(house: Lakehouse, args: Namespace) -> None:
     feed = runner.feed_stream(house.spark, args.inbox, args.max_files)
     stores, progress = house.store_list(), house.path(f"progress/{args.job}")
     handlers = {
-        "dedup": Deduplicator(house),
+        "dedup": Deduplicator(house, remember_all=args.remember_all),
+        "closing": HourCloser(house, stores),
         "hourly": HourlyRevenue(house, stores),
         "silver": SilverUpsert(house, stores),
         "cancels": CancelMatcher(house, stores),
         "mart": DailyRevenue(house, stores),
     }
-    if args.job == "closing":
-        runner.run(write_closed_hours(house, feed, stores), progress, args.interval)
-    else:
-        job = handlers[args.job]
-        runner.follow(feed.select(*job.columns), job, progress, args.interval)
+    job = handlers[args.job]
+    runner.follow(feed.select(*job.columns), job, progress, args.interval)
 
 
 def read(house: Lakehouse, args: Namespace) -> object:
@@ -172,6 +208,7 @@ def health_check(house: Lakehouse, args: Namespace) -> object:
 
 def sql(house: Lakehouse, args: Namespace) -> object:
     """Run Spark SQL over the layers, their histories and the dimensions."""
+    house.register_tables()
     house.register_views()
     return house.spark.sql(args.statement)
 
@@ -208,6 +245,7 @@ def build_parser() -> ArgumentParser:
         return subparser.add_argument
 
     command(load_dimensions, "landing")
+    command(preview_dimensions, "landing")
     option = command(load_hour, "landing")
     option("hour", type=_hour, help="such as 2026-09-04T14")
     option("--strict", action="store_true", help="fail at a negative price")
@@ -221,18 +259,24 @@ def build_parser() -> ArgumentParser:
     command(check)
     command(compact)("--before", type=date.fromisoformat, default=date.max, help="first open day")
     command(publish)("--mart", action="append", choices=marts.MARTS, help="default: all of them")
+    command(reconcile)
     command(refresh)
     command(run_chain, "dimension_landing", "landing")
     command(export_days, "landing", "target")
-    option = command(segment)
-    option("--model-date", type=date.fromisoformat, required=True)
-    option("--k", type=int, default=segments.DEFAULT_SEGMENTS, help="the number of segments")
+    of_training, of_restoring = command(segment), command(restore_segments)
+    of_training("--k", type=int, default=segments.DEFAULT_SEGMENTS, help="the number of segments")
+    for option in (of_training, of_restoring):
+        option("--model-date", type=date.fromisoformat, required=True)
+        option("--formats", nargs=3, default=(), metavar=StoreFormats._fields, help="their names")
+    command(train_loyalty, "day")
+    command(score_loyalty, "day")
     command(place_stores, "scenarios")
     of_files, of_feed = command(stream_files, "landing"), command(stream_feed, "job", "inbox")
     of_files("--to-mart", action="store_true", help="also merge and restate the daily revenue")
+    of_feed("--remember-all", action="store_true", help="dedup: never forget an id")
     for option in (of_files, of_feed):
         option("--interval", help='keep running, with a batch every so often, such as "1 minute"')
-        option("--max-files", type=int, help="the most files in one batch")
+        option("--max-files", type=int, default=runner.MAX_FILES, help="the most in one batch")
     command(read, "layer")("--version", type=int, help="as the history command lists it")
     command(history, "layer")
     command(partitions, "layer")

@@ -30,15 +30,3 @@ def ids_seen(name: str) -> Column:
 def ids_counted(name: str) -> Column:
     """Aggregate over one block: its distinct ids. Summed over blocks, an exact distinct count."""
     return F.bit_count(ids_seen(name))
-
-
-def ids_repeated(name: str) -> Column:
-    """Aggregate over one block: a bitmap that holds every id which occurs more than once.
-
-    Parity reveals the ids that occur twice. If the row count shows that one occurs more often
-    still, it cannot be told which, and all ids of the block are included.
-    """
-    seen = ids_seen(name)
-    twice = seen.bitwiseXOR(F.bit_xor(id_bit(name)))
-    explained = F.count(name) == F.bit_count(seen) + F.bit_count(twice)
-    return F.when(explained, twice).otherwise(seen)

@@ -9,8 +9,8 @@ import logging
 from pyspark.sql import DataFrame, Row
 
 from tillhouse.lakehouse import Lakehouse
+from tillhouse.operators.id_spread import IdSpread
 from tillhouse.operators.quality import QualityError, acceptance_checks
-from tillhouse.sources.slices import slices_near
 
 log = logging.getLogger(__name__)
 
@@ -32,8 +32,8 @@ def accept_changes(house: Lakehouse) -> Row:
     passes, silver = house.logbook("silver_acceptances"), house.silver
     last = passes.snapshot()
     accepted, current = silver.snapshot(last.bookmark("silver_version")), silver.snapshot()
-    new = current.slices - accepted.slices
-    nearby = slices_near(current.slices - new, silver.read_slices(new))
-    verdicts = accept(silver.read_slices(new | nearby))
+    changed = silver.read_partitions(current.partitions - accepted.partitions)
+    others = silver.read_partitions(current.partitions & accepted.partitions)
+    verdicts = accept(changed.union(others.where(IdSpread.of(changed).covers())))
     passes.commit(last, "accept", silver_version=current.version)
     return verdicts

@@ -2,11 +2,12 @@
 
 Rows are stored as they came, repeats and defects included. A load replaces its hours whole, so
 repeating it never doubles a row. The commit that stores an hour also records it as finished, with
-the delivery it came from, even when its file had no data lines.
+the file that it came from, even when that had no data lines.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -23,8 +24,8 @@ from tillhouse.sources.csv_files import (
     read_till_files,
     till_file_name,
 )
-from tillhouse.sources.slices import Slice, Snapshot
-from tillhouse.sources.versioned import VersionedTable
+from tillhouse.sources.storage import Folder
+from tillhouse.sources.versioned import Partition, Snapshot, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +38,7 @@ def load_hour(bronze: VersionedTable, landing: str, hour: datetime, strict: bool
     if file is None:
         raise FileNotFoundError(f"{landing} has no till file for {hour:{HOUR_FORMAT}}")
     after = load_files(bronze, [file], strict)
-    return sum(piece.rows for piece in after.slices if piece.partition == str(hour))
+    return sum(partition.rows for partition in after.only([hour]))
 
 
 def backfill(
@@ -50,41 +51,62 @@ def backfill(
     """Load the unfinished hours from ``first`` to ``last`` inclusive, and return them.
 
     Many hours go into one Spark job and one commit; a stop loses only the commit under way. An
-    hour without a file stays unfinished, so that a later run picks it up.
+    hour without a file stays unfinished, so that a later run picks it up. A finished hour is left
+    alone, whatever has come for it since.
     """
-    pending = [file for file in pending_files(bronze, landing) if first <= file.hour <= last]
+    finished, files = finished_hours(bronze), _latest_files(bronze, landing)
+    pending = [file for file in files if first <= file.hour <= last and file.hour not in finished]
     for start in range(0, len(pending), hours_per_commit):
         load_files(bronze, pending[start : start + hours_per_commit])
     return [file.hour for file in pending]
 
 
 def reload_redelivered(bronze: VersionedTable, landing: str) -> list[datetime]:
-    """Replace, in one commit, the stored hours whose file was sent again; return them."""
+    """Replace, in one commit, the stored hours whose file was sent again; return them.
+
+    That is a later delivery, or the same one overwritten in place, as its size or time shows. A
+    file that was loaded and then rolled back is not taken again.
+    """
     finished = finished_hours(bronze)
-    redelivered = [file for file in pending_files(bronze, landing) if file.hour in finished]
+
+    def is_new(file: LandedFile) -> bool:
+        known = finished[file.hour]
+        if file.delivery != known.delivery:
+            return file.delivery > known.delivery
+        return known.stamp not in (None, source_of(bronze, file).stamp)
+
+    files = _latest_files(bronze, landing)
+    redelivered = [file for file in files if file.hour in finished and is_new(file)]
     if redelivered:
         load_files(bronze, redelivered)
     return [file.hour for file in redelivered]
 
 
-def finished_hours(bronze: VersionedTable) -> dict[datetime, int]:
-    """The delivery that each loaded hour holds."""
+def finished_hours(bronze: VersionedTable) -> dict[datetime, Partition]:
+    """The loaded hours. One that did not come from a file counts as its first delivery."""
     return {
-        datetime.fromisoformat(piece.partition): (
-            FIRST_DELIVERY if piece.delivery is None else piece.delivery
+        datetime.fromisoformat(hour.value): (
+            replace(hour, delivery=FIRST_DELIVERY) if hour.delivery is None else hour
         )
-        for piece in bronze.snapshot().slices
+        for hour in bronze.snapshot().partitions
     }
 
 
-def pending_files(bronze: VersionedTable, landing: str) -> list[LandedFile]:
-    """In hour order, the latest till files that are newer than what the table holds."""
-    finished = finished_hours(bronze)
-    return [
-        file
-        for hour, file in sorted(latest_by_hour(list_landing(bronze.spark, landing)).items())
-        if hour not in finished or file.delivery > finished[hour]
-    ]
+def source_of(bronze: VersionedTable, file: LandedFile) -> Partition:
+    """The file's hour without rows, marked with the file as it is now."""
+    stamp = Folder(bronze.spark, file.path).stamp()
+    return Partition(str(file.hour), delivery=file.delivery, stamp=stamp)
+
+
+def replace_hours(
+    bronze: VersionedTable, rows: DataFrame, files: Iterable[LandedFile], **summary: object
+) -> Snapshot:
+    """Let the rows of some files replace their hours in one commit; an empty file empties its."""
+    # Taken before the rows are read, so that a file which changes meanwhile is loaded again.
+    hours = {source.value: source for source in (source_of(bronze, file) for file in files)}
+    for staged in bronze.stage(rows):
+        hours[staged.value] = replace(hours[staged.value], folder=staged.folder, rows=staged.rows)
+    return bronze.overwrite_partitions(hours.values(), **summary)
 
 
 def load_files(
@@ -95,22 +117,21 @@ def load_files(
     A ``strict`` load fails at a negative price and leaves the table as it was.
     """
     rows = with_load_time(read_till_files(bronze.spark, files))
-    staged = bronze.stage(asserting_prices(rows) if strict else rows)
-    after = bronze.overwrite_partitions(staged, {str(file.hour): file.delivery for file in files})
-    loaded = sum(piece.rows for piece in staged)
+    after = replace_hours(bronze, asserting_prices(rows) if strict else rows, files)
+    loaded = sum(hour.rows for hour in after.only(file.hour for file in files))
     log.info("bronze version %d: %d rows from %d files", after.version, loaded, len(files))
     return after
 
 
-def stage_feed(bronze: VersionedTable, feed: DataFrame) -> list[Slice]:
-    """Write rows that are already typed; return one uncommitted slice per hour, in hour order."""
+def stage_feed(bronze: VersionedTable, feed: DataFrame) -> list[Partition]:
+    """Write rows that are already typed; return their uncommitted hours, in order."""
     origin = {
         "source_file": till_file_name("file_hour"),
         "line_position": F.lit(None).cast(LINE_POSITION),
     }
     by_hour = feed if _lies_by_hour(feed) else bronze.regroup(feed)
     staged = bronze.stage(with_load_time(by_hour.withColumns(origin)))
-    return sorted(staged, key=lambda piece: piece.partition)
+    return sorted(staged, key=lambda hour: hour.value)
 
 
 def load_feed(bronze: VersionedTable, feed: DataFrame) -> Snapshot:
@@ -123,6 +144,12 @@ def with_load_time(rows: DataFrame) -> DataFrame:
     return rows.withColumn("loaded_at", F.current_timestamp())
 
 
+def _latest_files(bronze: VersionedTable, landing: str) -> list[LandedFile]:
+    """The last sending of each hour's file, in hour order."""
+    latest = latest_by_hour(list_landing(bronze.spark, landing))
+    return [latest[hour] for hour in sorted(latest)]
+
+
 def _lies_by_hour(feed: DataFrame) -> bool:
     """Whether the rows keep the cluster busy as they are, with each task meeting few hours.
 

@@ -1,7 +1,7 @@
 """The whole way from CSV files to the published daily revenue."""
 
 from tillhouse.jobs.acceptance import accept_changes
-from tillhouse.jobs.bronze import backfill
+from tillhouse.jobs.bronze import backfill, reload_redelivered
 from tillhouse.jobs.dimensions import load_dimensions
 from tillhouse.jobs.marts import refresh_daily_revenue
 from tillhouse.jobs.silver import merge_new_loads
@@ -16,11 +16,12 @@ def files_to_revenue(house: Lakehouse, dimension_landing: str, till_landing: str
     run therefore never reads all history, and the chain can be started again after a stop
     anywhere. A failed check keeps the mart as it was.
     """
-    concurrently(
-        house.spark,
-        lambda: load_dimensions(house, dimension_landing),
-        lambda: backfill(house.bronze, till_landing),
-    )
+
+    def load_till_files() -> None:
+        reload_redelivered(house.bronze, till_landing)
+        backfill(house.bronze, till_landing)
+
+    concurrently(house.spark, lambda: load_dimensions(house, dimension_landing), load_till_files)
     merge_new_loads(house)
     accept_changes(house)
     return refresh_daily_revenue(house, house.store_list()).rows

@@ -1,12 +1,15 @@
 """Full load of the store, category and product tables."""
 
 import logging
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.lakehouse import Lakehouse
+from tillhouse.operators.cleaning import first_copies
+from tillhouse.operators.reconciliation import reload_impact
 from tillhouse.schemas import DIMENSIONS
 from tillhouse.session import concurrently
 from tillhouse.sources.csv_files import line_position, list_landing, read_dimension_file
@@ -21,14 +24,27 @@ def load_dimensions(house: Lakehouse, landing: str) -> dict[str, int]:
 
     An incomplete export changes nothing.
     """
-    paths = {file.name: file.path for file in list_landing(house.spark, landing)}
+    return replace_dimensions(house, **read_export(house.spark, landing))
+
+
+def read_export(spark: SparkSession, landing: str) -> dict[str, DataFrame]:
+    """The lines of each dimension's CSV file, typed. All three files must be there."""
+    paths = {file.name: file.path for file in list_landing(spark, landing)}
     if missing := [file for file in DIMENSION_FILES.values() if file not in paths]:
         raise FileNotFoundError(f"{landing} lacks {', '.join(missing)}")
-    exports = {
-        name: read_dimension_file(house.spark, paths[file], DIMENSIONS[name])
+    return {
+        name: read_dimension_file(spark, paths[file], DIMENSIONS[name])
         for name, file in DIMENSION_FILES.items()
     }
-    return replace_dimensions(house, **exports)
+
+
+def preview_load(current: Mapping[str, DataFrame], silver: DataFrame, landing: str) -> DataFrame:
+    """What loading an export would add, remove and change, and the revenue that this touches."""
+    fresh = {
+        name: first_copies(lines, DIMENSIONS[name].names, key=DIMENSIONS[name].names[0])
+        for name, lines in read_export(silver.sparkSession, landing).items()
+    }
+    return reload_impact(current, fresh, silver)
 
 
 def replace_dimensions(house: Lakehouse, **dimensions: DataFrame) -> dict[str, int]:
@@ -43,7 +59,8 @@ def replace_dimensions(house: Lakehouse, **dimensions: DataFrame) -> dict[str, i
         if "line_position" not in rows.columns:
             rows = rows.withColumn("line_position", line_position(F.lit(""), F.lit(0)))
         stored = house.dimensions[name].replace(rows)
-        house.namespace.point(name, DIMENSIONS[name], *house.dimensions[name].paths(stored.slices))
+        folders = house.dimensions[name].paths(stored.partitions)
+        house.namespace.point(name, DIMENSIONS[name], *folders)
         log.info("%s: %d rows stored", name, stored.rows)
         return stored.rows
 

@@ -1,8 +1,11 @@
 """A health check that proves the cluster, storage, catalog and database work together."""
 
 import platform
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, TimestampType
 
@@ -33,6 +36,29 @@ def rows_per_task(feed: DataFrame) -> DataFrame:
     return feed.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("row_count"))
 
 
+def rows_per_worker(feed: DataFrame, partitions: int) -> DataFrame:
+    """Deal the feed into partitions, and count each where it is processed.
+
+    Returns ``partition_no``, ``row_count``, the host name ``worker``, and the totals of that worker
+    and of the feed. No column of the feed is read.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if rows := sum(batch.num_rows for batch in batches):
+            number = pa.array([TaskContext.get().partitionId()], pa.int32())
+            columns = {"partition_no": number, "row_count": [rows], "worker": [platform.node()]}
+            yield pa.record_batch(columns)
+
+    dealt = feed.select(F.lit(True).alias("row")).repartition(partitions)
+    counts = dealt.mapInArrow(count, "partition_no int, row_count bigint, worker string")
+    return counts.withColumns(
+        {
+            "worker_rows": F.sum("row_count").over(Window.partitionBy("worker")),
+            "total_rows": F.sum("row_count").over(Window.partitionBy()),
+        }
+    )
+
+
 def publish_workers(house: Lakehouse, feed: DataFrame) -> DataFrame:
     """Publish how evenly a scan was spread, by the Python version of the workers; read it back."""
     tasks = with_user_column(

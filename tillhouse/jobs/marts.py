@@ -1,13 +1,19 @@
 """Publishing the marts from stored silver to the reporting database."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.operators import marts
+from tillhouse.operators.reconciliation import mart_agreement
+from tillhouse.session import concurrently
+
+log = logging.getLogger(__name__)
 
 DAILY_REVENUE = "mart_daily_revenue"
 AVERAGE_CHECK = "mart_avg_check"
@@ -31,13 +37,26 @@ class Refresh:
     rows: int
 
 
-def publish_mart(house: Lakehouse, name: str) -> int:
+def publish_mart(house: Lakehouse, name: str, silver_version: int | None = None) -> int:
     """Compute one of the ``MARTS`` in full and replace its rows; return how many were written."""
     operator, dimensions = MARTS[name]
-    mart = operator(house.silver.read(), *map(house.dimension, dimensions))
+    mart = operator(house.silver.read(silver_version), *map(house.dimension, dimensions))
     return house.reporting.replace(name, mart)
 
 
+def publish_and_reconcile(house: Lakehouse) -> tuple[dict[str, int], DataFrame]:
+    """Publish all ``MARTS`` from one version of silver, even if a merge commits meanwhile.
+
+    Returns the rows written to each, and for each region whether the published figures agree.
+    """
+    version, reporting = house.silver.snapshot().version, house.reporting
+    steps = (partial(publish_mart, house, name, version) for name in MARTS)
+    written = dict(zip(MARTS, concurrently(house.spark, *steps), strict=True))
+    log.info("marts of silver version %d: %s", version, written)
+    published = map(reporting.read, (DAILY_REVENUE, PAYMENT_MIX, AVERAGE_CHECK))
+    return written, mart_agreement(*published, house.silver.read(version), house.store_list())
+
+
 def refresh_daily_revenue(house: Lakehouse, stores: DataFrame) -> Refresh:
     """Restate the days whose silver rows changed since the last refresh, and read no others.
 
@@ -48,9 +67,10 @@ def refresh_daily_revenue(house: Lakehouse, stores: DataFrame) -> Refresh:
     last = refreshes.snapshot()
     regions = str(stores.agg(F.bit_xor(F.xxhash64("store_id", "region"))).first()[0])
     still_valid = last.bookmark("silver_version") if last.summary.get("regions") == regions else 0
-    days = {piece.partition for piece in house.silver.snapshot(still_valid).slices ^ current.slices}
+    changed = house.silver.snapshot(still_valid).partitions ^ current.partitions
+    days = {day.value for day in changed}
 
-    rows = house.silver.read_slices(piece for piece in current.slices if piece.partition in days)
+    rows = house.silver.read_partitions(current.only(days))
     mart = marts.daily_revenue(rows, stores)
     if still_valid:
         unchanged = ~F.col("event_date").cast("string").isin(days)

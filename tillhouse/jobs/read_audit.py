@@ -1,63 +1,60 @@
 """Reads tables while they are being written, to prove that no reader sees half a change."""
 
-from collections.abc import Callable, Mapping
-from threading import Event
+from collections.abc import Callable, Iterable
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.lakehouse import Lakehouse
 from tillhouse.session import concurrently
 from tillhouse.sources.literals import small_table
-from tillhouse.sources.versioned import Snapshot, VersionedTable
 
-PAUSE_SECONDS = 0.5
+LAYERS = ("bronze", "silver")
 
 _READING_SCHEMA = """
-    table_name string, version_no int, committed_rows bigint, rows bigint, paid_kop bigint
+    table_name string, version_no int, mid_write boolean, committed_rows bigint, rows bigint,
+    paid_kop bigint
 """
 
 
-def audit_reads(
-    spark: SparkSession, tables: Mapping[str, VersionedTable], write: Callable[[], object]
-) -> DataFrame:
-    """Run ``write`` while another thread keeps totalling the current version of each table.
+def audit_reads(house: Lakehouse, writes: Iterable[tuple[str, Callable[[], object]]]) -> DataFrame:
+    """Run each write of a layer while a reader with handles of its own totals that layer.
 
-    Afterwards every version is read once more at rest. The result has one row per table and
-    version; ``consistent`` says that all its readings agree with each other and with its commit.
+    It reads once alongside the write, once when the new files are stored but not committed, and
+    every version again at rest. The result has one row per layer and version: ``consistent`` says
+    that its readings agree with each other and with its commit, and ``reads_mid_write`` counts
+    those that met the uncommitted files of the next version.
     """
-    written = Event()
-
-    def write_and_signal() -> None:
+    reader, readings = Lakehouse(house.spark, house.root, house.namespace.name), []
+
+    def read(layer: str, mid_write: bool = False, version: int | None = None) -> None:
+        table = getattr(reader, layer)
+        seen = table.snapshot(version)
+        rows = table.read_partitions(seen.partitions)
+        totals = rows.agg(F.count("*"), F.zeroifnull(F.sum("price_paid_kop"))).first()
+        readings.append((layer, seen.version, mid_write, seen.rows, *totals))
+
+    for layer, write in writes:
+        pending = getattr(house, layer).before_commit
+        pending.append(partial(read, layer, mid_write=True))
         try:
-            write()
+            concurrently(house.spark, write, partial(read, layer))
         finally:
-            written.set()
-
-    def keep_reading() -> list[tuple]:
-        readings = []
-        while not written.wait(PAUSE_SECONDS):
-            readings += [_reading(name, table, table.snapshot()) for name, table in tables.items()]
-        return readings
-
-    _, readings = concurrently(spark, write_and_signal, keep_reading)
-    for name, table in tables.items():
-        versions = range(1, table.snapshot().version + 1)
-        readings += [_reading(name, table, table.snapshot(version)) for version in versions]
+            pending.pop()
+    for layer in LAYERS:
+        for version in range(1, getattr(reader, layer).snapshot().version + 1):
+            read(layer, version=version)
 
     complete = F.every(F.col("rows") == F.col("committed_rows"))
     return (
-        small_table(spark, readings, _READING_SCHEMA)
+        small_table(house.spark, readings, _READING_SCHEMA)
         .where(F.col("version_no") > 0)
         .groupBy("table_name", "version_no")
         .agg(
             F.max("rows").alias("row_count"),
             F.max("paid_kop").alias("paid_kop"),
             (complete & (F.min("paid_kop") == F.max("paid_kop"))).alias("consistent"),
+            F.count_if("mid_write").alias("reads_mid_write"),
         )
     )
-
-
-def _reading(name: str, table: VersionedTable, snapshot: Snapshot) -> tuple:
-    rows = table.read_slices(snapshot.slices)
-    totals = rows.agg(F.count("*"), F.zeroifnull(F.sum("price_paid_kop"))).first()
-    return (name, snapshot.version, snapshot.rows, *totals)

@@ -1,8 +1,9 @@
 """Merges into the clean table: one row per operation, with cancels folded into a flag.
 
-The first write of an operation wins; later a merge only ever raises its flag. New rows are
-flagged on their way in, and a stored file is rewritten only if a cancel hits one of its rows.
-Inserts and flags of one merge become visible together.
+The first write of an operation wins; later a merge only ever raises its flag. A merge reads its
+batch once, cleans it with one shuffle by ``event_id``, and keeps it so while it looks up the stored
+ids in the batch's ranges. Only the dates that gain a row or a flag are rewritten, and they become
+visible together.
 """
 
 import logging
@@ -12,28 +13,29 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import date_of
 from tillhouse.functions.metrics import is_cancel
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.operators.cleaning import (
-    Operations,
+    CANCEL_COLUMNS,
+    cancelled_ids,
+    clean_rows,
     flag_cancelled,
-    named_ids,
+    fold_cancels,
     touched_ids,
     unflagged_silver,
 )
-from tillhouse.operators.id_sets import IdSet
-from tillhouse.session import concurrently
-from tillhouse.sources.slices import Slice, Snapshot, slices_near
-from tillhouse.sources.versioned import VersionedTable
+from tillhouse.operators.id_spread import IdSpread, id_bucket
+from tillhouse.session import cached
+from tillhouse.sources.versioned import Partition, Snapshot, VersionedTable
 
 log = logging.getLogger(__name__)
 
-# Each task writes a file for every day that it meets. Beyond so many days a shuffle is the lesser
-# evil; below, the rows are written straight from the tasks that read them.
-MAX_DAYS_UNGROUPED = 4
+# Each task writes a file for every day that it meets. Beyond so many days a second shuffle is the
+# lesser evil. A small batch is written by few tasks.
+MAX_DAYS_UNGROUPED = 8
+MIN_ROWS_PER_TASK = 50_000
 
-# A stop loses the work of one merge, and the id sets of so many rows can still be broadcast.
+# A stop loses the work of one merge, which keeps its clean rows on the executors.
 MAX_ROWS_PER_MERGE = 250_000_000
 
 
@@ -52,31 +54,17 @@ def merge(
 ) -> MergeReport:
     """Insert the operations of ``raw`` that are not stored yet and apply its cancels.
 
-    Much of ``raw`` may be stored already, so the new ids are found first and only their rows are
-    carried on. Without ``apply_cancels`` the merge ends after the inserts, and the next one sets
-    the flags. A cancel whose sale is neither stored nor in ``raw`` is forgotten: to feed the table
-    piece by piece, use ``merge_increment``.
+    Without ``apply_cancels`` the merge ends after the inserts, and the next one sets the flags. A
+    cancel whose sale is neither stored nor in ``raw`` is forgotten: to feed the table piece by
+    piece, use ``merge_increment``.
     """
     base = silver.snapshot()
-    (clean, days), nearby = concurrently(
-        silver.spark,
-        lambda: _clean(raw, stores),
-        lambda: slices_near(base.slices, touched_ids(raw)),
-    )
-    if not nearby and apply_cancels:
-        return _commit(silver, base, _stage(silver, clean.silver(), days), set())
-
-    new_ids, cancelled = concurrently(
-        silver.spark,
-        lambda: IdSet.unshared(clean.rows.where(~is_cancel()), silver.read_slices(nearby)),
-        lambda: IdSet.of(named_ids(clean.cancels().where(F.lit(apply_cancels)))),
-    )
-    inserted, (rewritten, stale) = concurrently(
-        silver.spark,
-        lambda: [] if new_ids.is_empty else _insert(silver, clean.only(new_ids), cancelled, days),
-        lambda: _reflag(silver, nearby, cancelled),
-    )
-    return _commit(silver, base, inserted + rewritten, stale)
+    with cached(clean_rows(raw, stores)) as clean:
+        spread = IdSpread.of(touched_ids(clean))
+        stored = _stored_near(silver, base, spread)
+        new = clean.join(stored, "event_id", "left_anti")
+        cancelled = cancelled_ids(clean).where(F.lit(apply_cancels))
+        return _write(silver, base, stored, new, cancelled, spread)
 
 
 def merge_increment(
@@ -90,26 +78,16 @@ def merge_increment(
     """
     silver, ledger = house.silver, house.cancel_ledger
     base, ledger_base = silver.snapshot(), ledger.snapshot()
-    (new, days), stored, earlier_cancels = concurrently(
-        house.spark,
-        lambda: _clean(batch, stores),
-        lambda: slices_near(base.slices, touched_ids(batch)),
-        lambda: slices_near(ledger_base.slices, batch, ledger.schema.names),
-    )
-    if stored or earlier_cancels:
-        known = silver.read_slices(stored).select("event_id")
-        known = known.union(ledger.read_slices(earlier_cancels).select("event_id"))
-        new = new.without(IdSet.shared(batch, known))
-
-    noted = ledger.stage(new.cancels())
-    cancelled = IdSet.of(named_ids(ledger.read_slices([*earlier_cancels, *noted])))
-    inserted, (rewritten, stale) = concurrently(
-        house.spark,
-        lambda: _insert(silver, new, cancelled, days),
-        lambda: _reflag(silver, stored, cancelled),
-    )
-    report = _commit(silver, base, inserted + rewritten, stale, **summary)
-    ledger.commit(ledger_base, "append", noted, **{**ledger_base.summary, **summary})
+    with cached(clean_rows(batch, stores)) as clean:
+        spread = IdSpread.of(touched_ids(clean))
+        stored = _stored_near(silver, base, spread)
+        noted = ledger.read_partitions(ledger_base.only(spread.buckets)).where(spread.covers())
+        known = stored.select("event_id").union(noted.where("NOT is_cancelled").select("event_id"))
+        new = clean.join(known, "event_id", "left_anti")
+        with cached(_ledger_entries(new)) as entries:
+            cancelled = entries.union(noted).where("is_cancelled").select("event_id").distinct()
+            report = _write(silver, base, stored, new, cancelled, spread, **summary)
+            ledger.append(entries, spread.buckets, **{**ledger_base.summary, **summary})
     return report
 
 
@@ -125,18 +103,18 @@ def merge_new_loads(
     progress = Snapshot() if everything else house.cancel_ledger.snapshot()
     merged = house.bronze.snapshot(progress.bookmark("bronze_version"))
     begun = house.bronze.snapshot(progress.bookmark("begun_version"))
-    done = {hour for hour in begun.slices if hour.partition <= progress.summary["through_hour"]}
+    done = {hour for hour in begun.partitions if hour.value <= progress.summary["through_hour"]}
 
     current, stores = house.bronze.snapshot(), house.store_list()
-    batches = _in_batches(current.slices - merged.slices - done, max_rows)
+    batches = _in_batches(current.partitions - merged.partitions - done, max_rows)
     return [
         merge_increment(
             house,
-            house.bronze.read_slices(batch),
+            house.bronze.read_partitions(batch),
             stores,
             bronze_version=current.version if batch is batches[-1] else merged.version,
             begun_version=current.version,
-            through_hour=batch[-1].partition,
+            through_hour=batch[-1].value,
         )
         for batch in batches
     ]
@@ -144,32 +122,38 @@ def merge_new_loads(
 
 def rebuild(silver: VersionedTable, raw: DataFrame, stores: DataFrame) -> Snapshot:
     """Replace the table by what ``raw`` gives from scratch, so that corrections take effect."""
-    base = silver.snapshot()
-    clean, days = _clean(raw, stores)
-    return silver.commit(base, "replace", _stage(silver, clean.silver(), days), base.slices)
+    return silver.replace(silver.regroup(fold_cancels(clean_rows(raw, stores))))
 
 
 def rebuild_from_bronze(house: Lakehouse) -> Snapshot:
     """Rebuild silver and the cancel ledger from the current raw table and store list."""
     current, stores = house.bronze.snapshot(), house.store_list()
-    raw = house.bronze.read_slices(current.slices)
+    raw = house.bronze.read_partitions(current.partitions)
     rebuilt = rebuild(house.silver, raw, stores)
-    ledger, cancels = house.cancel_ledger, Operations.clean(raw, stores).cancels()
-    ledger.replace(ledger.regroup(cancels), bronze_version=current.version)
+    ledger, entries = house.cancel_ledger, _ledger_entries(clean_rows(raw, stores, CANCEL_COLUMNS))
+    ledger.replace(ledger.regroup(entries), bronze_version=current.version)
     return rebuilt
 
 
-def _clean(raw: DataFrame, stores: DataFrame) -> tuple[Operations, int]:
-    """The clean operations, and about how many days they fall on."""
-    days = raw.agg(F.approx_count_distinct(date_of("event_ts")))
-    clean, found = concurrently(raw.sparkSession, lambda: Operations.clean(raw, stores), days.first)
-    return clean, found[0]
+def _stored_near(silver: VersionedTable, base: Snapshot, spread: IdSpread) -> DataFrame:
+    """The id, date and flag of the stored rows that the batch may repeat or cancel."""
+    rows = silver.read_partitions(base.partitions).where(spread.covers() & F.lit(base.rows > 0))
+    return rows.select("event_id", "event_date", "is_cancelled")
+
+
+def _ledger_entries(clean: DataFrame) -> DataFrame:
+    """The id of each cancel, and with ``is_cancelled`` each id that one names."""
+    ids = F.posexplode(F.array("event_id", "ref_event_id")).alias("place", "event_id")
+    entries = clean.where(is_cancel()).select(ids).dropna().distinct()
+    return entries.select(
+        "event_id", (F.col("place") == 1).alias("is_cancelled"), id_bucket().alias("id_bucket")
+    )
 
 
-def _in_batches(hours: Set[Slice], max_rows: int) -> list[list[Slice]]:
+def _in_batches(hours: Set[Partition], max_rows: int) -> list[list[Partition]]:
     """Runs of whole hours, in order; only a single hour may exceed ``max_rows``."""
     batches, rows = [], 0
-    for hour in sorted(hours, key=lambda piece: piece.partition):
+    for hour in sorted(hours, key=lambda partition: partition.value):
         if not batches or rows + hour.rows > max_rows:
             batches.append([])
             rows = 0
@@ -178,48 +162,34 @@ def _in_batches(hours: Set[Slice], max_rows: int) -> list[list[Slice]]:
     return batches
 
 
-def _stage(silver: VersionedTable, rows: DataFrame, days: int) -> list[Slice]:
-    if days == 0:
-        return []
-    return silver.stage(silver.regroup(rows) if days > MAX_DAYS_UNGROUPED else rows)
-
-
-def _insert(silver: VersionedTable, new: Operations, cancelled: IdSet, days: int) -> list[Slice]:
-    return _stage(silver, flag_cancelled(unflagged_silver(new.all()), cancelled), days)
-
-
-def _reflag(
-    silver: VersionedTable, slices: Set[Slice], cancelled: IdSet
-) -> tuple[list[Slice], set[Slice]]:
-    """Rewrite the files that a new cancel hits; return the slices to add and those to remove."""
-    if cancelled.is_empty or not slices:
-        return [], set()
-
-    def mark(rows: DataFrame) -> DataFrame:
-        return cancelled.mark(rows, "hit").withColumn("hit", F.col("hit") & ~F.col("is_cancelled"))
-
-    files = silver.by_file(slices, mark)
-    stale = {file for file, hit in files.items() if hit}
-    rows = flag_cancelled(silver.read_slices(stale), cancelled)
-    rewritten = _stage(silver, rows, len({file.partition for file in stale}))
-
-    # A folder that loses some of its files stays in the table as its other files.
-    origins = {file.origin for file in stale}
-    before = {piece for piece in slices if piece.origin in origins}
-    after = {file for file in files if file.origin in origins} - stale
-    return [*rewritten, *after - before], before - after
-
-
-def _commit(
-    silver: VersionedTable, base: Snapshot, added: list[Slice], stale: Set[Slice], **summary: object
+def _write(
+    silver: VersionedTable,
+    base: Snapshot,
+    stored: DataFrame,
+    new: DataFrame,
+    cancelled: DataFrame,
+    spread: IdSpread,
+    **summary: object,
 ) -> MergeReport:
-    after = base.changed(added, stale)
+    """Rewrite the dates that gain ``new`` rows or ``cancelled`` ids, and commit them."""
+    inserts = unflagged_silver(new)
+    hits = stored.where("NOT is_cancelled").join(cancelled, "event_id", "left_semi")
+    # Once the hits are cached their size is known, and Spark can flag without a shuffle if few.
+    with cached(hits) as hits:
+        dates = inserts.select("event_date").union(hits.select("event_date")).distinct()
+        days = [day for (day,) in dates.collect()]
+        rows = flag_cancelled(inserts, cancelled).coalesce(1 + spread.count // MIN_ROWS_PER_TASK)
+        if len(days) > MAX_DAYS_UNGROUPED:
+            rows = silver.regroup(rows)
+        if touched := base.only(days):
+            rows = rows.unionByName(flag_cancelled(silver.read_partitions(touched), hits))
+        after = Snapshot(partitions=base.overwritten(silver.stage(rows) if days else []))
     report = MergeReport(
         inserted=after.rows - base.rows,
         flagged=after.flagged - base.flagged,
         total_rows=after.rows,
         total_cancelled=after.flagged,
     )
-    version = silver.commit(base, "merge", added, stale, **asdict(report), **summary).version
+    version = silver.commit(base, "merge", after.partitions, **asdict(report), **summary).version
     log.info("silver version %d: %s", version, report)
     return report

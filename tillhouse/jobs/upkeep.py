@@ -22,13 +22,11 @@ def compact(silver: VersionedTable, before: date = date.max) -> list[str]:
     No row changes. Ids are unique, so ranges of them divide even the largest day evenly.
     """
     base = silver.snapshot()
-    changed = {piece.partition for piece in base.slices if not piece.compacted}
-    days = {day for day in changed if day < before.isoformat()}
-    if days:
-        scattered = [piece for piece in base.slices if piece.partition in days]
-        rows = silver.read_slices(scattered).repartitionByRange(*_ORDER)
+    scattered = [p for p in base.partitions if not p.compacted and p.value < before.isoformat()]
+    if scattered:
+        rows = silver.read_partitions(scattered).repartitionByRange(*_ORDER)
         staged = silver.stage(rows.sortWithinPartitions(*_ORDER))
-        compacted = [replace(piece, compacted=True) for piece in staged]
-        version = silver.commit(base, "compact", compacted, scattered).version
-        log.info("silver version %d: %d days compacted", version, len(days))
-    return sorted(days)
+        compacted = base.overwritten(replace(day, compacted=True) for day in staged)
+        version = silver.commit(base, "compact", compacted).version
+        log.info("silver version %d: %d days compacted", version, len(scattered))
+    return sorted(day.value for day in scattered)

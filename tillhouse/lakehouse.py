@@ -1,6 +1,6 @@
 """The stored tables of one retail chain, under one root folder."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,7 +13,10 @@ from tillhouse.sources.versioned import VersionedTable
 
 
 class Lakehouse:
-    """Handles on the tables. Opening them touches no file; a table's first commit creates it."""
+    """Handles on the tables. Opening them touches no file; a table's first commit creates it.
+
+    Every commit to one of the two ``layers`` also brings its table in the catalog up to date.
+    """
 
     def __init__(self, spark: SparkSession, root: str, namespace: str = "retail"):
         self.spark = spark
@@ -21,13 +24,12 @@ class Lakehouse:
         self.namespace = Namespace(spark, namespace, self.path("catalog"))
         self.bronze = self.table("sales_bronze", BRONZE, partition_by="file_hour")
         self.silver = self.table(
-            "sales_silver",
-            SILVER,
-            partition_by="event_date",
-            keys=["event_id"],
-            flag="is_cancelled",
+            "sales_silver", SILVER, partition_by="event_date", flag="is_cancelled"
         )
-        self.cancel_ledger = self.table("cancel_ledger", CANCEL_LEDGER, keys=CANCEL_LEDGER.names)
+        self.layers = {"sales_bronze": self.bronze, "sales_silver": self.silver}
+        for name, layer in self.layers.items():
+            layer.after_commit.append(partial(self.namespace.mirror, name, layer))
+        self.cancel_ledger = self.table("cancel_ledger", CANCEL_LEDGER, partition_by="id_bucket")
         self.dimensions = {
             name: self.table(name, schema_of(schema, line_position=LINE_POSITION))
             for name, schema in DIMENSIONS.items()
@@ -62,9 +64,14 @@ class Lakehouse:
             raise FileNotFoundError(f"{self.root} has no store list yet; load the dimensions first")
         return self.dimension("stores")
 
+    def register_tables(self) -> None:
+        """Enter both layers in the catalog, even if empty. A session without a metastore must."""
+        for name, layer in self.layers.items():
+            self.namespace.mirror(name, layer)
+
     def register_views(self) -> None:
         """Let ``spark.sql`` see the current tables, and the layers' histories, by name."""
-        for name, table in (("sales_bronze", self.bronze), ("sales_silver", self.silver)):
+        for name, table in self.layers.items():
             table.read().createOrReplaceTempView(name)
             table.history().createOrReplaceTempView(f"{name}_history")
         for name in DIMENSIONS:

@@ -1,16 +1,12 @@
 """From raw rows to silver: drop broken rows, keep each operation's first copy, fold in cancels."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.bitmaps import ids_repeated, ids_seen
-from tillhouse.functions.clock import date_of
-from tillhouse.functions.metrics import has_negative_price, is_cancel, is_sale
-from tillhouse.operators.id_sets import IdSet
+from tillhouse.functions.clock import date_of, wall_clock
+from tillhouse.functions.metrics import has_negative_price, is_cancel
 from tillhouse.schemas import SOURCE_COLUMNS
 
 DEFECTS = ("negative_price", "no_product", "unknown_store")
@@ -72,77 +68,16 @@ def first_copies(
     )
 
 
-@dataclass(frozen=True)
-class Operations:
-    """The operations in a feed, each as its first copy.
+def clean_rows(
+    raw: DataFrame, stores: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS
+) -> DataFrame:
+    """The id and ``columns`` of the first valid copy of each operation, cancels included."""
+    return first_copies(valid_rows(raw, stores), columns)
 
-    Nine rows in ten are lone sales: they came once and no other row names them, so there is
-    nothing to decide about them. One narrow pass finds the ids that are mentioned again. Only
-    these, the cancels and the returns are shuffled; lone sales stay in their task and in file
-    order. If the set of such ids is too large to broadcast, every row takes the shuffle.
-    """
 
-    rows: DataFrame
-    mentioned_again: IdSet
-
-    @classmethod
-    def of(cls, rows: DataFrame) -> Self:
-        """The operations among some rows, valid or not. Rows without an id are left out."""
-        identified = rows.where(F.col("event_id").isNotNull())
-        both_ids = F.posexplode(F.array("event_id", "ref_event_id")).alias("place", "event_id")
-        mentions = identified.select(both_ids).select(
-            "event_id",
-            F.when(F.col("place") == 0, F.col("event_id")).alias("own"),
-            F.when(F.col("place") == 1, F.col("event_id")).alias("named"),
-        )
-        repeated_or_named = ids_repeated("own").bitwiseOR(ids_seen("named"))
-        return cls(identified, IdSet.of(mentions, bitmap=repeated_or_named))
-
-    @classmethod
-    def clean(cls, raw: DataFrame, stores: DataFrame) -> Self:
-        """The operations among the valid rows."""
-        return cls.of(valid_rows(raw, stores))
-
-    def only(self, ids: IdSet) -> Self:
-        """The operations with one of these ids."""
-        return replace(self, rows=ids.keep(self.rows))
-
-    def without(self, ids: IdSet) -> Self:
-        """The operations with none of these ids."""
-        return replace(self, rows=ids.drop(self.rows))
-
-    def linked(self, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
-        """At least every cancel and return, and every operation that one of them names."""
-        return first_copies(self._split()[1], columns)
-
-    def cancels(self) -> DataFrame:
-        """The ``event_id`` and ``ref_event_id`` of every cancel."""
-        return self.linked(CANCEL_COLUMNS).where(is_cancel()).drop("operation_type")
-
-    def all(self, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
-        """Every operation, cancels included."""
-        lone, others = self._split()
-        linked = first_copies(others, columns)
-        return lone.select(linked.columns).union(linked)
-
-    def silver(self, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
-        """Every operation other than a cancel, with ``is_cancelled`` and ``event_date``."""
-        lone, others = self._split()
-        linked = first_copies(others, columns)
-        return unflagged_silver(lone.select(linked.columns)).unionByName(fold_cancels(linked))
-
-    def _split(self) -> tuple[DataFrame, DataFrame]:
-        """The rows known to be lone sales, and all others."""
-        if not self.mentioned_again.is_small:
-            return self.rows.where(F.lit(False)), self.rows
-        marked = self.mentioned_again.mark(self.rows, "mentioned_again")
-        is_lone = is_sale().eqNullSafe(True) & ~F.col("mentioned_again")
-        return marked.where(is_lone), marked.where(~is_lone)
-
-
-def named_ids(cancels: DataFrame) -> DataFrame:
-    """The operations that these rows name, as ``event_id``, repeats included."""
-    return cancels.select(F.col("ref_event_id").alias("event_id"))
+def cancelled_ids(clean: DataFrame) -> DataFrame:
+    """Each operation that a cancel among these rows names, once, as ``event_id``."""
+    return clean.where(is_cancel()).select(F.col("ref_event_id").alias("event_id")).distinct()
 
 
 def touched_ids(raw: DataFrame) -> DataFrame:
@@ -157,10 +92,11 @@ def unflagged_silver(clean: DataFrame) -> DataFrame:
     return clean.where(~is_cancel()).withColumns(silver_columns)
 
 
-def flag_cancelled(silver: DataFrame, cancelled: IdSet) -> DataFrame:
-    """Set ``is_cancelled`` on the rows whose id is in ``cancelled``. No flag is ever cleared."""
-    flag = F.col("is_cancelled") | F.col("named")
-    return cancelled.mark(silver, "named").withColumn("is_cancelled", flag).drop("named")
+def flag_cancelled(silver: DataFrame, cancelled: DataFrame) -> DataFrame:
+    """Set ``is_cancelled`` on the rows with one of some distinct ids. No flag is ever cleared."""
+    named = cancelled.select("event_id", F.lit(True).alias("named"))
+    flag = F.col("is_cancelled") | F.col("named").isNotNull()
+    return silver.join(named, "event_id", "left").withColumn("is_cancelled", flag).drop("named")
 
 
 def fold_cancels(clean: DataFrame) -> DataFrame:
@@ -169,16 +105,28 @@ def fold_cancels(clean: DataFrame) -> DataFrame:
     First copies are already partitioned by ``event_id``, so only the cancelled ids are shuffled,
     each once however many cancels name it.
     """
-    named = named_ids(clean.where(is_cancel())).distinct().withColumn("named", F.lit(True))
-    marked = unflagged_silver(clean).join(named, "event_id", "left")
-    return marked.withColumn("is_cancelled", F.col("named").isNotNull()).drop("named")
+    return flag_cancelled(unflagged_silver(clean), cancelled_ids(clean))
 
 
 def apply_corrections(raw: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The feed with every corrected hour replaced, whole, by its correction.
+    """The feed with every corrected hour replaced, whole, by its correction."""
+    kept = raw.where(~_in_hours_of(corrections))
+    return kept.unionByName(corrections, allowMissingColumns=True).select(raw.columns)
+
 
-    The calendar bounds the broadcast hours: under 9,000 a year, however many rows they hold.
+def corrected_ids(raw: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The only operations that corrections can change, as distinct ``event_id``.
+
+    These are the ones that the corrected hours hold, before or after, and those that any copy of
+    them cancels.
     """
-    hours = F.broadcast(corrections.select("file_hour").distinct())
-    kept = raw.join(hours, "file_hour", "left_anti")
-    return kept.unionByName(corrections, allowMissingColumns=True).select(raw.columns)
+    columns = ["event_id", *CANCEL_COLUMNS]
+    held = raw.where(_in_hours_of(corrections)).select(columns).union(corrections.select(columns))
+    copies = raw.where(is_cancel()).select(columns).join(held, "event_id", "left_semi")
+    return touched_ids(held.union(copies)).dropna().distinct()
+
+
+def _in_hours_of(feed: DataFrame) -> Column:
+    """Whether a row's file hour occurs in a feed. The calendar bounds these: 8,760 a year."""
+    hours = feed.select("file_hour").dropna().distinct().collect()
+    return F.col("file_hour").isin([wall_clock(hour) for (hour,) in hours]).eqNullSafe(True)

@@ -1,11 +1,11 @@
-"""Cancels and returns beside the sales that they name. Copies must be gone from plain rows."""
+"""Cancels and returns beside the sales that they name. Only a ``feed`` may hold copies."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import SECONDS_PER_HOUR, date_of, millis_between, seconds_between
 from tillhouse.functions.metrics import is_cancel, is_return, is_sale
-from tillhouse.operators.cleaning import CANCEL_COLUMNS, Operations, fold_cancels
+from tillhouse.operators.cleaning import CANCEL_COLUMNS, first_copies, fold_cancels
 from tillhouse.operators.joins import salted_lookup
 
 # A cashier can cancel a line for five minutes.
@@ -23,10 +23,10 @@ def with_sale(rows: DataFrame, operations: DataFrame, *columns: str) -> DataFram
     return linked.withColumn("sale_found", F.col("sale_found").isNotNull())
 
 
-def cancels_with_sales(operations: Operations) -> DataFrame:
+def cancels_with_sales(feed: DataFrame) -> DataFrame:
     """Every cancel, and how it relates to its sale if there is one."""
     compared = ("event_ts", "price_paid_kop", "receipt_id", "line_no", "file_hour")
-    rows = operations.linked([*compared, *CANCEL_COLUMNS])
+    rows = first_copies(feed, [*compared, *CANCEL_COLUMNS])
     linked = with_sale(rows.where(is_cancel()), rows, *compared)
     same_receipt = F.col("receipt_id") == F.col("sale_receipt_id")
     file_lag = seconds_between("sale_file_hour", "file_hour") / SECONDS_PER_HOUR
@@ -56,10 +56,10 @@ def timely_cancels(cancels: DataFrame, operations: DataFrame) -> DataFrame:
     )
 
 
-def returns_with_sales(operations: Operations) -> DataFrame:
+def returns_with_sales(feed: DataFrame) -> DataFrame:
     """Every return, and the purchase that it undoes if that is known."""
     compared = ("event_ts", "receipt_id", "price_paid_kop")
-    rows = operations.linked([*compared, *CANCEL_COLUMNS])
+    rows = first_copies(feed, [*compared, *CANCEL_COLUMNS])
     linked = with_sale(rows.where(is_return()), fold_cancels(rows), *compared, "is_cancelled")
     delay = seconds_between("sale_event_ts", "event_ts").cast("double") / SECONDS_PER_HOUR
     return linked.select(

@@ -3,14 +3,22 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.bitmaps import id_block, ids_counted
 from tillhouse.functions.clock import date_of
-from tillhouse.functions.metrics import is_cancel, is_return, is_sale, net_kop, paid_kop
-from tillhouse.functions.money import roubles
-from tillhouse.operators.cleaning import CANCEL_COLUMNS, Operations, with_defects
+from tillhouse.functions.metrics import (
+    is_cancel,
+    is_return,
+    is_sale,
+    moves_money,
+    net_kop,
+    paid_kop,
+)
+from tillhouse.functions.money import TWO_PLACES, roubles
+from tillhouse.operators.cleaning import CANCEL_COLUMNS, clean_rows, fold_cancels, with_defects
+from tillhouse.operators.joins import with_store
 from tillhouse.schemas import SOURCE_COLUMNS
 
 
@@ -20,7 +28,7 @@ def stacked(column: str, reports: Mapping[object, DataFrame]) -> DataFrame:
 
 
 def side_by_side(key: str, *totals: DataFrame) -> DataFrame:
-    """Several reports of whole numbers in one row per ``key``, with 0 where one has no row."""
+    """Several reports of exact numbers in one row per ``key``, with 0 where one has no row."""
     rows = _union(totals)
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns if name != key]
     return rows.groupBy(key).agg(*sums)
@@ -59,8 +67,7 @@ def row_fates(raw: DataFrame, stores: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("raw_rows"), F.count_if("is_valid").alias("valid_rows"))
     )
     kept = (
-        Operations.clean(raw, stores)
-        .all(["file_hour", "operation_type"])
+        clean_rows(raw, stores, ["file_hour", "operation_type"])
         .groupBy("file_hour")
         .agg(F.count("*").alias("kept_rows"), F.count_if(is_cancel()).alias("cancel_rows"))
     )
@@ -85,8 +92,7 @@ def revenue_bridge(raw: DataFrame, stores: DataFrame) -> DataFrame:
         )
     )
     kept = (
-        Operations.clean(raw, stores)
-        .silver(["event_ts", "price_paid_kop", *CANCEL_COLUMNS])
+        fold_cancels(clean_rows(raw, stores, ["event_ts", "price_paid_kop", *CANCEL_COLUMNS]))
         .groupBy("event_date")
         .agg(
             paid_kop(is_sale()).alias("clean"),
@@ -112,14 +118,9 @@ def silver_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     sides = old.select("event_id", compared.alias("old")).join(
         new.select("event_id", compared.alias("new")), "event_id", "full"
     )
-    change_type = (
-        F.when(F.col("old").isNull(), "added")
-        .when(F.col("new").isNull(), "removed")
-        .otherwise("changed")
-    )
     return sides.where(~F.col("old").eqNullSafe(F.col("new"))).select(
         "event_id",
-        change_type.alias("change_type"),
+        _change_type().alias("change_type"),
         F.col("old.price_paid_kop").alias("old_paid_kop"),
         F.col("new.price_paid_kop").alias("new_paid_kop"),
         F.col("old.is_cancelled").alias("old_cancelled"),
@@ -127,5 +128,71 @@ def silver_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def mart_agreement(
+    daily: DataFrame, payments: DataFrame, checks: DataFrame, silver: DataFrame, stores: DataFrame
+) -> DataFrame:
+    """For each region of the daily mart, whether the payment and average check marts agree.
+
+    Net revenue must be sales less returns. A published average check is rounded, so the sales that
+    it implies may be off by half a kopeck for each receipt.
+    """
+    returns = with_store(silver.where(is_return()), stores, "region")
+    implied = (F.col("receipts") * F.col("avg_check_rub")).cast(TWO_PLACES)
+    figures = [
+        daily.select("region", F.col("revenue_rub").alias("net_rub"), F.lit(1).alias("days")),
+        payments.select("region", F.col("revenue_rub").alias("sales_rub")),
+        returns.select("region", roubles(F.col("price_paid_kop")).alias("returns_rub")),
+        checks.select(
+            "region", F.col("receipts").alias("check_receipts"), implied.alias("check_sales_rub")
+        ),
+    ]
+    totals = side_by_side("region", *figures).where("days > 0").drop("days")
+    amounts = {name: F.col(name).cast(TWO_PLACES) for name in totals.columns if "_rub" in name}
+    return totals.withColumns(amounts).withColumns(
+        {
+            "net_agrees": F.expr("net_rub = sales_rub - returns_rub"),
+            "check_agrees": F.expr("200 * abs(check_sales_rub - sales_rub) <= check_receipts"),
+        }
+    )
+
+
+def dimension_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The ids, of the first column, that two versions of a list disagree on, and in what."""
+    key, *details = old.columns
+    sides = old.select(key, F.struct(*details).alias("old")).join(
+        new.select(key, F.struct(*details).alias("new")), key, "full"
+    )
+    differing = (F.when(~F.col("old")[n].eqNullSafe(F.col("new")[n]), n) for n in details)
+    return sides.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        F.col(key).alias("dim_id"),
+        _change_type().alias("change_type"),
+        F.when(_change_type() == "changed", F.concat_ws(",", *differing)).alias("changed_columns"),
+    )
+
+
+def reload_impact(
+    old: Mapping[str, DataFrame], new: Mapping[str, DataFrame], silver: DataFrame
+) -> DataFrame:
+    """What replacing some lists would change, with the operations and revenue behind each id."""
+    changes = stacked("dim_name", {name: dimension_changes(old[name], new[name]) for name in old})
+    ids = F.create_map(*(part for name in old for part in (F.lit(name), old[name].columns[0])))
+    totals = (
+        silver.where(moves_money())
+        .select("*", F.explode(ids).alias("dim_name", "dim_id"))
+        .groupBy("dim_name", "dim_id")
+        .agg(F.count("*").alias("operations"), net_kop().alias("net"))
+    )
+    return changes.join(totals, ["dim_name", "dim_id"], "left").select(
+        *changes.columns,
+        F.zeroifnull("operations").alias("operations"),
+        roubles(F.zeroifnull("net")).alias("revenue_rub"),
+    )
+
+
+def _change_type() -> Column:
+    added, removed = F.col("old").isNull(), F.col("new").isNull()
+    return F.when(added, "added").when(removed, "removed").otherwise("changed")
+
+
 def _union(reports: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), reports)

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import seconds_between
 from tillhouse.functions.metrics import is_cancel, is_return, is_sale
-from tillhouse.operators.cleaning import CANCEL_COLUMNS, Operations
-from tillhouse.operators.id_sets import IdSet
+from tillhouse.operators.cleaning import CANCEL_COLUMNS, first_copies
 from tillhouse.operators.joins import salt
 from tillhouse.operators.links import CANCEL_WINDOW_SECONDS, with_sale
 from tillhouse.schemas import BONUS
@@ -30,14 +29,11 @@ _CHECKED_COLUMNS = (
 
 def violations(raw: DataFrame, products: DataFrame) -> DataFrame:
     """One row per operation and rule that its first copy breaks, broken rows included."""
-    operations = Operations.of(raw)
-    lines = operations.all(_CHECKED_COLUMNS)
-    methods = raw.where(is_sale()).select("receipt_id", "payment_method").distinct()
-    maybe_mixed = IdSet.maybe_repeated(methods, "receipt_id")
+    lines = first_copies(raw, _CHECKED_COLUMNS)
     return (
         _line_violations(lines, products)
-        .unionByName(_link_violations(operations.linked(_CHECKED_COLUMNS)))
-        .unionByName(_mixed_payments(maybe_mixed.prefilter(lines)))
+        .unionByName(_link_violations(lines))
+        .unionByName(_mixed_payments(lines))
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.functions.clock import date_of, falls_on, wall_clock
 from tillhouse.lakehouse import Lakehouse
-from tillhouse.operators.cleaning import CANCEL_COLUMNS, Operations
+from tillhouse.operators.cleaning import CANCEL_COLUMNS, clean_rows, fold_cancels
 
 # The period that the plans look at unless they are given another.
 FIRST_HOUR = datetime(2026, 9, 4, 0)
@@ -74,7 +74,7 @@ class Inputs:
 
     def silver(self, *more_columns: str) -> DataFrame:
         """Silver, computed on the fly: id, time, store, type, amount paid and further columns."""
-        return Operations.clean(self.raw, self.stores).silver([*_REVENUE_COLUMNS, *more_columns])
+        return fold_cancels(clean_rows(self.raw, self.stores, [*_REVENUE_COLUMNS, *more_columns]))
 
 
 class StoredInputs(Inputs):

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.jobs import bronze, export, health
 from tillhouse.jobs.chain import files_to_revenue
-from tillhouse.jobs.dimensions import DIMENSION_FILES, load_dimensions, replace_dimensions
+from tillhouse.jobs.dimensions import (
+    DIMENSION_FILES,
+    load_dimensions,
+    preview_load,
+    replace_dimensions,
+)
 from tillhouse.jobs.marts import DAILY_REVENUE
 from tillhouse.operators.reconciliation import control_totals, feed_totals, side_by_side, stacked
 from tillhouse.plans.inputs import FIRST_HOUR, LAST_HOUR, Inputs, open_inputs
@@ -17,10 +22,13 @@ from tillhouse.plans.shared_sql import (
     DIMENSION_FIELDS,
     LIVE,
     NET_RUB,
+    SIGN,
+    SILVER,
     SOURCE,
     TILL_ROWS,
     day,
     integer,
+    rub,
 )
 from tillhouse.plans.workspace import Workspace
 from tillhouse.schemas import DIMENSIONS, FEED
@@ -28,8 +36,7 @@ from tillhouse.session import concurrently
 from tillhouse.sources.archive import restore_files
 from tillhouse.sources.csv_files import HOUR_FORMAT, earliest_by_hour, list_landing
 from tillhouse.sources.literals import small_table
-from tillhouse.sources.slices import Slice
-from tillhouse.sources.versioned import VersionedTable
+from tillhouse.sources.versioned import Partition, VersionedTable
 
 LOADED_COLUMNS = (*FEED.names, "source_file")
 SINGLE_HOUR = datetime(2026, 9, 4, 14)
@@ -49,20 +56,58 @@ def dims_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked("dim_name", {name: listed(name) for name in DIMENSIONS})
 
 
-DIMS_FULL_LOAD_SQL = f"""
+_DIMENSION_LINES = f"""
 WITH {DIMENSION_FIELDS}
 SELECT 'stores' AS dim_name, {integer("f[1]")} AS dim_id, f[2] AS name, f[3] AS city,
-       f[4] AS region, f[5] AS format, {day("f[6]")} AS open_date
+       f[4] AS region, f[5] AS format, {day("f[6]")} AS open_date, line_id
 FROM dimension_fields WHERE source_file = 'stores.csv'
 UNION ALL BY NAME
-SELECT 'categories' AS dim_name, {integer("f[1]")} AS dim_id, f[2] AS name, f[3] AS group_name
+SELECT 'categories' AS dim_name, {integer("f[1]")} AS dim_id, f[2] AS name, f[3] AS group_name,
+       line_id
 FROM dimension_fields WHERE source_file = 'categories.csv'
 UNION ALL BY NAME
 SELECT 'products' AS dim_name, {integer("f[1]")} AS dim_id, f[2] AS name,
-       {integer("f[3]")} AS category_id, {integer("f[4]")} AS base_price_kop
+       {integer("f[3]")} AS category_id, {integer("f[4]")} AS base_price_kop, line_id
 FROM dimension_fields WHERE source_file = 'products.csv'
 """
 
+DIMS_FULL_LOAD_SQL = f"SELECT * EXCLUDE (line_id) FROM ({_DIMENSION_LINES})"
+
+
+def dims_reload_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the fresh CSV export would change in the dimensions, and the revenue behind each id."""
+    inputs = open_inputs(spark, data_dir)
+    current = {name: inputs.table(name) for name in DIMENSIONS}
+    landing = _dimension_landing(inputs, Workspace(spark))
+    return preview_load(current, inputs.silver("category_id", "product_id"), landing)
+
+
+def _dimension_impact_sql(name: str) -> str:
+    key, label, *details = DIMENSIONS[name].names
+    tests = (f"if(o.{c} IS DISTINCT FROM n.{c}, '{c}', NULL)" for c in (label, *details))
+    return f"""
+SELECT '{name}' AS dim_name, {key} AS dim_id,
+       CASE WHEN o.{key} IS NULL THEN 'added' WHEN n.{key} IS NULL THEN 'removed'
+            ELSE 'changed' END AS change_type,
+       if(change_type = 'changed', concat_ws(',', {", ".join(tests)}), NULL) AS changed_columns,
+       coalesce(lines, 0) AS operations, {rub("coalesce(net, 0)")} AS revenue_rub
+FROM {name} AS o
+FULL JOIN (SELECT *, dim_id AS {key}, name AS {label} FROM (
+    SELECT dim_id, name, {", ".join(details)} FROM export WHERE dim_name = '{name}')) AS n
+    USING ({key})
+LEFT JOIN (SELECT {key}, count(*) AS lines, sum({SIGN} * price_paid_kop) AS net
+           FROM silver WHERE {SIGN} <> 0 GROUP BY {key}) USING ({key})
+WHERE changed_columns IS DISTINCT FROM ''"""
+
+
+DIMS_RELOAD_IMPACT_SQL = f"""
+WITH {SILVER},
+export AS (
+    SELECT * FROM ({_DIMENSION_LINES}) WHERE dim_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY dim_name, dim_id ORDER BY line_id) = 1)
+{" UNION ALL ".join(map(_dimension_impact_sql, DIMENSIONS))}
+"""
+
 
 def bronze_load_hour(spark: SparkSession, data_dir: str, hour: datetime = SINGLE_HOUR) -> DataFrame:
     """The raw table after one hourly file was loaded twice: the rerun replaces, never doubles."""
@@ -235,6 +280,11 @@ SELECT unnest([1, 2]) AS run_no, count(*) AS rows_counted FROM till_operations
 """
 
 
+def rows_per_partition(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
+    """How many rows of the feed each partition, and each worker, really handled."""
+    return health.rows_per_worker(open_inputs(spark, data_dir).raw, partitions)
+
+
 def files_to_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily revenue mart as the whole chain publishes it, starting from the CSV files."""
     inputs, house = open_inputs(spark, data_dir), Workspace(spark)
@@ -265,7 +315,7 @@ FROM flagged GROUP BY event_date, region
 """
 
 
-def _stage_feeds(inputs: Inputs, table: VersionedTable) -> list[list[Slice]]:
+def _stage_feeds(inputs: Inputs, table: VersionedTable) -> list[list[Partition]]:
     """The hours of the feed and of its corrections, written but not yet committed."""
     feeds = inputs.raw, inputs.table("till_corrections")
     return concurrently(table.spark, *(partial(bronze.stage_feed, table, feed) for feed in feeds))

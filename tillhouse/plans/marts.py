@@ -4,7 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs.marts import AVERAGE_CHECK, DAILY_REVENUE, PAYMENT_MIX, TOP_PRODUCTS
+from tillhouse.jobs.dimensions import replace_dimensions
+from tillhouse.jobs.marts import (
+    AVERAGE_CHECK,
+    DAILY_REVENUE,
+    PAYMENT_MIX,
+    TOP_PRODUCTS,
+    publish_and_reconcile,
+)
+from tillhouse.jobs.silver import merge
 from tillhouse.operators import assortment, dashboards, estimates, marts
 from tillhouse.plans.inputs import LAST_DAY, Inputs, open_inputs
 from tillhouse.plans.shared_sql import (
@@ -19,6 +27,7 @@ from tillhouse.plans.shared_sql import (
     rub,
 )
 from tillhouse.plans.workspace import Workspace
+from tillhouse.schemas import DIMENSIONS
 from tillhouse.session import checkpoint
 
 
@@ -92,6 +101,35 @@ FROM live_sales GROUP BY region, payment_method
 """
 
 
+def marts_refresh_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the revenue figures agree, by region, after all marts were published together."""
+    inputs, house = open_inputs(spark, data_dir), Workspace(spark)
+    replace_dimensions(house, **{name: inputs.table(name) for name in DIMENSIONS})
+    merge(house.silver, inputs.raw, inputs.stores)
+    return publish_and_reconcile(house)[1]
+
+
+MARTS_REFRESH_RECONCILIATION_SQL = f"""
+WITH figures AS (
+    SELECT region, revenue_rub AS net FROM ({MART_DAILY_REVENUE_SQL})
+    UNION ALL BY NAME SELECT region, revenue_rub AS sales FROM ({MART_PAYMENT_MIX_SQL})
+    UNION ALL BY NAME
+    SELECT region, receipts, receipts * avg_check_rub AS implied FROM ({MART_AVG_CHECK_SQL})
+    UNION ALL BY NAME (
+        WITH {SILVER}
+        SELECT region, price_paid_kop AS returned FROM clean JOIN stores USING (store_id)
+        WHERE operation_type = 'RETURN'))
+SELECT region, CAST(sum(net) AS DECIMAL(18, 2)) AS net_rub,
+       CAST(coalesce(sum(sales), 0) AS DECIMAL(18, 2)) AS sales_rub,
+       {rub("coalesce(sum(returned), 0)")} AS returns_rub,
+       CAST(coalesce(sum(receipts), 0) AS BIGINT) AS check_receipts,
+       CAST(coalesce(sum(implied), 0) AS DECIMAL(18, 2)) AS check_sales_rub,
+       net_rub = sales_rub - returns_rub AS net_agrees,
+       abs(check_sales_rub - sales_rub) <= 0.005 * check_receipts AS check_agrees
+FROM figures GROUP BY region HAVING net_rub IS NOT NULL
+"""
+
+
 def mart_refresh_restatement(spark: SparkSession, data_dir: str, day: date = LAST_DAY) -> DataFrame:
     """How the files from a day on, with their late rows and cancels, restate the days before."""
     inputs, workspace = open_inputs(spark, data_dir), Workspace(spark)

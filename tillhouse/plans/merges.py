@@ -1,17 +1,22 @@
 """Building and maintaining the clean table: reruns, increments, restarts and corrections."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.clock import wall_clock
 from tillhouse.jobs import bronze, silver, upkeep
 from tillhouse.jobs.acceptance import accept
+from tillhouse.jobs.dimensions import replace_dimensions
 from tillhouse.jobs.read_audit import audit_reads
-from tillhouse.operators.cleaning import apply_corrections
+from tillhouse.operators.cleaning import apply_corrections, corrected_ids
 from tillhouse.operators.quality import acceptance_checks
 from tillhouse.operators.reconciliation import control_totals, side_by_side, silver_changes, stacked
 from tillhouse.plans.inputs import LAST_DAY, Inputs, open_inputs
 from tillhouse.plans.shared_sql import BEFORE_LAST_DAY, CORRECTED, SILVER, SOURCE, cleaning
 from tillhouse.plans.workspace import Workspace
+from tillhouse.session import cached, checkpoint
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +119,11 @@ def silver_rebuild_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, table = open_inputs(spark, data_dir), Workspace(spark).silver
     old = silver.rebuild(table, inputs.raw, inputs.stores)
     new = silver.rebuild(table, _corrected(inputs), inputs.stores)
-    return silver_changes(table.read(old.version), table.read(new.version))
+    # Once these ids are cached their size is known, and Spark need not shuffle silver if few.
+    with cached(corrected_ids(inputs.raw, inputs.table("till_corrections"))) as ids:
+        ids.count()
+        sides = (table.read(side.version).join(ids, "event_id", "left_semi") for side in (old, new))
+        return checkpoint(silver_changes(*sides))
 
 
 SILVER_REBUILD_CHANGES_SQL = f"""
@@ -164,45 +173,95 @@ def silver_partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's control totals before and after its files are compacted, which must agree."""
-    inputs, table = open_inputs(spark, data_dir), Workspace(spark).silver
-    silver.merge(table, inputs.raw, inputs.stores)
-    before = control_totals(table.read(), "event_date", "before")
-    upkeep.compact(table)
-    return side_by_side("event_date", before, control_totals(table.read(), "event_date", "after"))
+    """Each day's files and control totals after daily merges, and after they are compacted."""
+    inputs, house = open_inputs(spark, data_dir), Workspace(spark)
 
+    def figures(moment: str) -> list[DataFrame]:
+        files = F.col("file_count").alias(f"files_{moment}")
+        totals = control_totals(house.silver.read(), "event_date", moment)
+        return [totals, house.silver.partitions().select("event_date", files)]
 
-SILVER_COMPACTION_SQL = f"""
-WITH {SILVER}
-SELECT event_date, count(*) AS rows_before, CAST(sum(price_paid_kop) AS BIGINT) AS paid_kop_before,
-       rows_before AS rows_after, paid_kop_before AS paid_kop_after
-FROM silver GROUP BY event_date
-"""
+    for _, day_of_files in inputs.days_of_files():
+        silver.merge_increment(house, day_of_files, inputs.stores)
+    before = figures("before")
+    upkeep.compact(house.silver)
+    return side_by_side("event_date", *before, *figures("after"))
 
 
 def load_under_concurrent_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of both layers, and whether it read the same all through loads and merges."""
     inputs, house = open_inputs(spark, data_dir), Workspace(spark)
 
-    def load_and_merge() -> None:
-        for feed in (inputs.raw, inputs.table("till_corrections")):
-            bronze.load_feed(house.bronze, feed)
-            silver.merge(house.silver, house.bronze.read(), inputs.stores)
+    def merge() -> None:
+        silver.merge(house.silver, house.bronze.read(), inputs.stores)
 
-    reader = house.reopened()
-    return audit_reads(spark, {"bronze": reader.bronze, "silver": reader.silver}, load_and_merge)
+    writes = []
+    for feed in (inputs.raw, inputs.table("till_corrections")):
+        writes += [("bronze", partial(bronze.load_feed, house.bronze, feed)), ("silver", merge)]
+    return audit_reads(house, writes)
 
 
 _VERSION_TOTALS = """count(*) AS row_count,
        CAST(coalesce(sum(price_paid_kop), 0) AS BIGINT) AS paid_kop, true AS consistent"""
 
 LOAD_UNDER_CONCURRENT_READS_SQL = f"""
-SELECT 'bronze' AS table_name, 1 AS version_no, {_VERSION_TOTALS} FROM till_operations
-UNION ALL SELECT 'bronze', 2, {_VERSION_TOTALS} FROM {CORRECTED}
-UNION ALL SELECT 'silver', 1, {_VERSION_TOTALS} FROM ({SILVER_BUILD_SQL})
-UNION ALL SELECT 'silver', 2, {_VERSION_TOTALS} FROM ({SILVER_MERGE_CORRECTIONS_SQL})
+SELECT *, CAST(version_no = 1 AS BIGINT) AS reads_mid_write FROM (
+    SELECT 'bronze' AS table_name, 1 AS version_no, {_VERSION_TOTALS} FROM till_operations
+    UNION ALL SELECT 'bronze', 2, {_VERSION_TOTALS} FROM {CORRECTED}
+    UNION ALL SELECT 'silver', 1, {_VERSION_TOTALS} FROM ({SILVER_BUILD_SQL})
+    UNION ALL SELECT 'silver', 2, {_VERSION_TOTALS} FROM ({SILVER_MERGE_CORRECTIONS_SQL}))
 """
 
 
+def catalog_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a reader of the two layers' names sees after two loads, a reload and a rollback."""
+    inputs, house = open_inputs(spark, data_dir), Workspace.in_namespace(spark, "retail")
+    replace_dimensions(house, stores=inputs.stores)
+    house.register_tables()
+
+    def named(table: str) -> DataFrame:
+        return spark.table(house.namespace.full_name(table))
+
+    def totals(table: str, partition: str, cancelled: Column) -> DataFrame:
+        start = F.col(partition).cast("timestamp_ntz").alias("partition_start")
+        return named(table).groupBy(F.lit(table).alias("table_name"), start).agg(
+            F.count("*").alias("row_count"),
+            F.sum("price_paid_kop").alias("paid_kop"),
+            F.count_if(cancelled).alias("cancelled_rows"),
+        )
+
+    def seen() -> DataFrame:
+        raw = totals("sales_bronze", "file_hour", F.lit(False))
+        return checkpoint(raw.union(totals("sales_silver", "event_date", F.col("is_cancelled"))))
+
+    early, stages = F.col("file_hour") < wall_clock(LAST_DAY), []
+    feeds = inputs.raw.where(early), inputs.raw.where(~early), inputs.table("till_corrections")
+    for feed in feeds:
+        loaded = bronze.load_feed(house.bronze, feed)
+        silver.merge(house.silver, named("sales_bronze"), named("stores"))
+        stages.append(seen())
+    house.bronze.rollback(loaded.version - 1)
+    return stacked("stage_no", dict(enumerate([*stages, seen()], 1)))
+
+
+def _layer_totals_sql(stage: int, raw: str, clean: str) -> str:
+    totals = "count(*) AS row_count, CAST(sum(price_paid_kop) AS BIGINT) AS paid_kop"
+    return f"""
+SELECT {stage} AS stage_no, 'sales_bronze' AS table_name, file_hour AS partition_start, {totals},
+       CAST(0 AS BIGINT) AS cancelled_rows FROM {raw} GROUP BY file_hour
+UNION ALL SELECT {stage}, 'sales_silver', CAST(event_date AS TIMESTAMP), {totals},
+       count(*) FILTER (is_cancelled) FROM ({clean}) GROUP BY event_date"""
+
+
+CATALOG_LAYER_TABLES_SQL = " UNION ALL ".join(
+    [
+        _layer_totals_sql(1, BEFORE_LAST_DAY, f"WITH {cleaning(BEFORE_LAST_DAY)} FROM silver"),
+        _layer_totals_sql(2, "till_operations", SILVER_BUILD_SQL),
+        _layer_totals_sql(3, CORRECTED, SILVER_MERGE_CORRECTIONS_SQL),
+        _layer_totals_sql(4, "till_operations", SILVER_MERGE_CORRECTIONS_SQL),
+    ]
+)
+
+
 def _corrected(inputs: Inputs) -> DataFrame:
     return apply_corrections(inputs.raw, inputs.table("till_corrections"))

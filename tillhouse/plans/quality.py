@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import csv_audit, links, profiles, quality, reconciliation, source_rules
-from tillhouse.operators.cleaning import Operations
+from tillhouse.operators.cleaning import valid_rows
 from tillhouse.plans.inputs import open_inputs
 from tillhouse.plans.shared_sql import (
     FIRST_COPIES,
@@ -215,7 +215,7 @@ FROM steps
 
 def cancel_sale_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cancel beside the sale that it names, broken rows and missing sales included."""
-    return links.cancels_with_sales(Operations.of(open_inputs(spark, data_dir).raw))
+    return links.cancels_with_sales(open_inputs(spark, data_dir).raw)
 
 
 CANCEL_SALE_PAIRS_SQL = f"""
@@ -235,7 +235,7 @@ WHERE c.operation_type = 'CANCEL'
 def return_sale_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which day's purchase each clean return undoes, and how much later."""
     inputs = open_inputs(spark, data_dir)
-    return links.returns_with_sales(Operations.clean(inputs.raw, inputs.stores))
+    return links.returns_with_sales(valid_rows(inputs.raw, inputs.stores))
 
 
 RETURN_SALE_LINKS_SQL = f"""

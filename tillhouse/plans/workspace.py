@@ -1,5 +1,6 @@
 """A private lakehouse and reporting tables for one run of a plan."""
 
+import re
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +14,24 @@ from tillhouse.sources.storage import unique_name
 class Workspace(Lakehouse):
     """A new, empty lakehouse in the shared folder. It stays, since lazy results read from it."""
 
-    def __init__(self, spark: SparkSession, name: str | None = None):
-        name = name or unique_name()
-        super().__init__(spark, f"{shared_folder(spark)}/tillhouse/{name}", namespace=name)
+    def __init__(self, spark: SparkSession, name: str | None = None, namespace: str | None = None):
+        self.name = name or unique_name()
+        root = f"{shared_folder(spark)}/tillhouse/{self.name}"
+        super().__init__(spark, root, namespace or self.name)
+
+    @classmethod
+    def in_namespace(cls, spark: SparkSession, namespace: str) -> "Workspace":
+        """A workspace that takes a namespace over, unless a real lakehouse has it."""
+        if spark.catalog.databaseExists(namespace):
+            location = spark.catalog.getDatabase(namespace).locationUri
+            if not re.search("/tillhouse/t[0-9a-f]{15}/catalog$", location):
+                return cls(spark)
+        return cls(spark, namespace=namespace)
 
     @cached_property
     def reporting(self) -> Reporting:
         """The configured database, else an embedded one in local mode, else Parquet tables."""
-        prefix = f"{self.namespace.name}_"
+        prefix = f"{self.name}_"
         if database := ReportingDatabase.configured(self.spark, prefix):
             return database
         if runs_in_one_process(self.spark):
@@ -29,7 +40,7 @@ class Workspace(Lakehouse):
 
     def reopened(self) -> "Workspace":
         """The same tables as another process would find them, knowing only what is stored."""
-        return Workspace(self.spark, self.namespace.name)
+        return Workspace(self.spark, self.name, self.namespace.name)
 
     def published(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish the rows and read the table back."""

@@ -66,7 +66,7 @@ BRONZE = schema_of(
     FEED, source_file=StringType(), line_position=LINE_POSITION, loaded_at=TimestampType()
 )
 SILVER = schema_of(TILL_FILE, is_cancelled=BooleanType(), event_date=DateType())
-CANCEL_LEDGER = schema_of(event_id=LongType(), ref_event_id=LongType())
+CANCEL_LEDGER = schema_of(event_id=LongType(), is_cancelled=BooleanType(), id_bucket=IntegerType())
 
 STORES = schema_of(
     store_id=LongType(),

@@ -14,7 +14,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # These must be known before Spark starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    # A stream checkpoints some id sets in every batch, and would pile them up otherwise.
+    # A long job would pile up its checkpoints otherwise.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of each column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -26,8 +26,6 @@ STARTUP_SETTINGS = {
 DEFAULT_SETTINGS = {
     # Split a skewed join even where that costs the next aggregate a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Large enough for the id sets of a few hundred million operations.
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
     # A task meets few hours or days, so it can write them side by side instead of sorting first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -53,13 +51,6 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative if broadcasts are switched off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The working folder that every executor can reach.
 

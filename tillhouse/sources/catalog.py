@@ -1,9 +1,16 @@
 """Tables in the session's catalog, which anyone can read by name without this library."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.sources.storage import Folder
+from tillhouse.sources.versioned import VersionedTable
+
+# The table property that says which version of which table the catalog shows.
+_SHOWN = "tillhouse.shown"
+_TABLE = "IDENTIFIER(:table)"
 
 
 class Namespace:
@@ -42,6 +49,57 @@ class Namespace:
         self._run(f"{_create_table(schema)} LOCATION :folder", table, folder)
         self._run("ALTER TABLE IDENTIFIER(:table) SET LOCATION :folder", table, folder)
 
+    def mirror(self, table: str, source: VersionedTable) -> None:
+        """Let an external partitioned table show the current version of ``source``.
+
+        Each changed partition switches to its new folder in one step. The version is noted last,
+        so after a stop, or in a session with a new catalog, the next call catches up.
+        """
+        current, address = source.snapshot(), source.folder.address()
+        shown = source.snapshot(self._shown_version(table, source))
+        wanted, before = (
+            {part.value: f"{address}/data/{part.folder}" for part in state.partitions if part.rows}
+            for state in (current, shown)
+        )
+        # A call that stopped may have got half way to any version in between.
+        in_step = current.version - shown.version <= 1
+        listed = self._spark.sql(f"SHOW PARTITIONS {_TABLE}", args={"table": self.full_name(table)})
+        present = {unquote(name.partition("=")[2]) for (name,) in listed.collect()}
+
+        def partition(value: str) -> str:
+            return f"PARTITION ({source.partition_by} = {_literal(value)})"
+
+        changes = [f"DROP {partition(value)}" for value in present - wanted.keys()]
+        changes += [
+            f"{partition(value)} SET LOCATION {_literal(wanted[value])}"
+            for value in present & wanted.keys()
+            if not in_step or wanted[value] != before.get(value)
+        ]
+        if added := wanted.keys() - present:
+            places = (f"{partition(value)} LOCATION {_literal(wanted[value])}" for value in added)
+            changes.append(f"ADD {' '.join(places)}")
+        for change in (*changes, f"SET {_shown_property(current.version, address)}"):
+            self._spark.sql(f"ALTER TABLE IDENTIFIER({_literal(self.full_name(table))}) {change}")
+
+    def _shown_version(self, table: str, source: VersionedTable) -> int:
+        """The version that a mirror shows. One that is absent, or of another table, starts at 0."""
+        name = self.full_name(table)
+        if self._spark.catalog.tableExists(name):
+            properties = self._spark.sql(f"SHOW TBLPROPERTIES {_TABLE}", args={"table": name})
+            version, _, address = dict(properties.collect()).get(_SHOWN, "").partition(" ")
+            if address == source.folder.address():
+                return int(version)
+            if not address:
+                raise FileExistsError(f"the catalog has another table by the name {name}")
+            # A mirror is an external table, so no data goes with it.
+            self._run(f"DROP TABLE {_TABLE}", table)
+        self.create()
+        layout = f"PARTITIONED BY ({source.partition_by}) LOCATION :folder"
+        noted = _shown_property(0, source.folder.address())
+        statement = f"{_create_table(source.schema)} {layout} {noted}"
+        self._run(statement, table, source.folder.path("data"))
+        return 0
+
     def _run(self, statement: str, table: str, folder: str | None = None) -> None:
         address = Folder(self._spark, folder or self._folder.path(table)).address()
         self._spark.sql(statement, args={"table": self.full_name(table), "folder": address})
@@ -49,3 +107,13 @@ class Namespace:
 
 def _create_table(schema: StructType) -> str:
     return f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({schema.toDDL()}) USING parquet"
+
+
+def _shown_property(version: int, address: str) -> str:
+    return f"TBLPROPERTIES ('{_SHOWN}' = {_literal(f'{version} {address}')})"
+
+
+def _literal(text: str) -> str:
+    """A string in SQL, for the clauses that take no parameter."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"

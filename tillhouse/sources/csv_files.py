@@ -9,6 +9,7 @@ import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,10 +73,12 @@ def list_landing(spark: SparkSession, landing: str) -> list[LandedFile]:
     return sorted(found)
 
 
-def landed_file(path: str) -> LandedFile:
-    """The sending that a file, or a part of one, anywhere in a landing folder belongs to."""
+def landed_file(address: str) -> LandedFile:
+    """The sending that a file, or a part of one, belongs to, by the URI that a scan gives it."""
+    path = unquote(address)
     place = re.search(rf"/(?:{_DELIVERY_FOLDER}/)?(?:{_PARTS_PREFIX}([^/]+)/)?([^/]+)\Z", path)
-    return LandedFile(int(place[1] or FIRST_DELIVERY), place[2] or place[3], path)
+    whole = path[: place.end(2)] if place[2] else path
+    return LandedFile(int(place[1] or FIRST_DELIVERY), place[2] or place[3], whole)
 
 
 def latest_by_hour(files: Iterable[LandedFile]) -> dict[datetime, LandedFile]:

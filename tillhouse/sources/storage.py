@@ -2,6 +2,7 @@
 
 import posixpath
 import uuid
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -42,13 +43,11 @@ class Folder:
         entries = self._files.listStatus(self._resolve(relative))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def read_text(self, relative: str) -> str:
-        """The content of a small UTF-8 file."""
-        stream = self._files.open(self._resolve(relative))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+    def stamp(self, relative: str = "") -> str:
+        """The size and modification time of a file, or of the files in a folder together."""
+        entries = list(self._files.listStatus(self._resolve(relative)))
+        modified = max((entry.getModificationTime() for entry in entries), default=0)
+        return f"{sum(entry.getLen() for entry in entries)} bytes at {modified}"
 
     def create_text(self, relative: str, text: str) -> None:
         """``create`` a UTF-8 file."""
@@ -68,6 +67,12 @@ class Folder:
             self._files.delete(self._resolve(draft), False)
             raise
 
+    def create_folder(self, relative: str, fill: Callable[[str], object]) -> None:
+        """Make a folder appear whole, or raise ``FileExistsError`` if the name is taken."""
+        draft = f"_drafts/{unique_name()}"
+        fill(self.path(draft))
+        self.move(draft, relative)
+
     def move(self, source: str, target: str) -> None:
         """Rename a path, never over an existing one."""
         if self.exists(target):

@@ -1,22 +1,18 @@
-"""Parquet tables that change one whole version at a time.
+"""Parquet tables with a commit table beside them, both written and read by Spark.
 
-Plain Parquet has no ``MERGE``, no history and no way to swap several partitions at once. Here
-Spark writes every change into new folders, and one small commit file then says which folders
-entered and left the table::
+A change is written into new folders, one for each partition that it replaces. The commit table has
+a row for each version and partition, which names the folder::
 
     data/write_id=<id>/<partition column>=<value>/part-*.parquet
-    commits/<version>.json
+    commits/version=<n>/part-*.parquet
 
-Nothing written is ever changed or removed. A reader therefore sees one whole version, a failed
-job leaves no trace in the table, and earlier versions stay readable. A table has one writer at a
-time; a commit that finds its version number taken fails with ``ConcurrentWriteError``.
+No folder is ever changed. A reader therefore sees one whole version, a failed job leaves no trace
+in the table, and earlier versions stay readable. A table has one writer at a time.
 """
 
-import json
-import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, replace
-from datetime import UTC, datetime
+from collections.abc import Callable, Iterable
+from dataclasses import astuple, dataclass, field, replace
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,34 +20,76 @@ from pyspark.sql.types import StringType, StructType
 
 from tillhouse.schemas import schema_of
 from tillhouse.sources.literals import small_table
-from tillhouse.sources.slices import Slice, Snapshot
 from tillhouse.sources.storage import Folder, unique_name
 
-HISTORY_SCHEMA = """
-    version int, committed_at timestamp, operation string, partitions array<string>,
-    added_records bigint, deleted_records bigint, total_records bigint, summary map<string, string>
+# The fields of a ``Partition``, and then those that all rows of a version share.
+COMMIT_SCHEMA = """
+    partition string, folder string, rows bigint, flagged bigint, delivery int, stamp string,
+    compacted boolean, operation string, summary map<string, string>
 """
 
-# Every so many commits list the whole table, so that opening it replays no more than these.
-FULL_LISTING_INTERVAL = 100
-
 # Copies of one row compress to almost nothing, so bytes alone would not keep files comparable.
 MAX_ROWS_PER_FILE = 2_000_000
 
-# How Spark names the folder of a null partition, and the characters that it escapes in others.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\[\\\]^{]""")
-
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed the table first. Nothing was committed; rerun the job."""
 
 
+@dataclass(frozen=True)
+class Partition:
+    """A partition's folder in some version. One without a folder was loaded, but is empty.
+
+    ``delivery`` and ``stamp`` identify the last source file that was dealt with for it.
+    """
+
+    value: str | None
+    folder: str | None = None
+    rows: int = 0
+    flagged: int = 0
+    delivery: int | None = None
+    stamp: str | None = None
+    compacted: bool = False
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """One version of a table. Version 0 is the empty table before any commit."""
+
+    version: int = 0
+    partitions: frozenset[Partition] = frozenset()
+    summary: dict[str, str] = field(default_factory=dict)
+
+    @property
+    def rows(self) -> int:
+        """The number of rows in this version."""
+        return sum(partition.rows for partition in self.partitions)
+
+    @property
+    def flagged(self) -> int:
+        """The number of flagged rows in this version."""
+        return sum(partition.flagged for partition in self.partitions)
+
+    def bookmark(self, name: str) -> int:
+        """The version of another table that this commit noted as dealt with; 0 if none."""
+        return int(self.summary.get(name, 0))
+
+    def only(self, values: Iterable[object]) -> list[Partition]:
+        """The partitions that have one of these values."""
+        wanted = {None if value is None else str(value) for value in values}
+        return [partition for partition in self.partitions if partition.value in wanted]
+
+    def overwritten(self, new: Iterable[Partition]) -> frozenset[Partition]:
+        """The partitions after the new ones have replaced those with their values."""
+        return frozenset({part.value: part for part in (*self.partitions, *new)}.values())
+
+
 class VersionedTable:
     """A Parquet table with atomic commits, history and time travel. The first commit creates it.
 
-    ``keys`` names integer id columns whose range is noted for each slice, so that lookups skip
-    slices. ``flag`` names a boolean column whose true values are counted for each slice.
+    ``flag`` names a boolean column whose true values are counted for each partition. The steps in
+    ``before_commit`` run when a change is written but not yet visible, those in ``after_commit``
+    when it is.
     """
 
     def __init__(
@@ -60,67 +98,88 @@ class VersionedTable:
         root: str,
         schema: StructType,
         partition_by: str | None = None,
-        keys: Sequence[str] = (),
         flag: str | None = None,
     ):
         self.spark = spark
         self.schema = schema
         self.partition_by = partition_by
-        self._keys = keys
+        self.folder = Folder(spark, root)
+        self.before_commit: list[Callable[[], object]] = []
+        self.after_commit: list[Callable[[], object]] = []
         self._flag = flag
-        self._folder = Folder(spark, root)
         self._last_seen = Snapshot()
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
-        return self._folder.exists(_commit_file(1))
+        return self.folder.exists(_commit_folder(1))
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The given version, or the current one."""
         latest = self._latest_version()
         version = latest if version is None else version
         if not 0 <= version <= latest:
-            raise ValueError(f"{self._folder.root} has versions 0 to {latest}, not {version}")
-        known = self._last_seen if self._last_seen.version <= version else Snapshot()
-        first = max(known.version + 1, version - version % FULL_LISTING_INTERVAL)
-        for number in range(first, version + 1):
-            known = _apply(known, json.loads(self._folder.read_text(_commit_file(number))))
-        self._last_seen = known
-        return known
+            raise ValueError(f"{self.folder.root} has versions 0 to {latest}, not {version}")
+        if version in (0, (known := self._last_seen).version):
+            return known if version else Snapshot()
+        reader = self.spark.read.schema(COMMIT_SCHEMA)
+        rows = reader.parquet(self.folder.path(_commit_folder(version))).collect()
+        partitions = frozenset(Partition(*row[:-2]) for row in rows) - {Partition(None)}
+        found = Snapshot(version, partitions, rows[0].summary)
+        if version == latest:
+            self._last_seen = found
+        return found
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the given or the current version. Later commits do not change them."""
-        return self.read_slices(self.snapshot(version).slices)
+        return self.read_partitions(self.snapshot(version).partitions)
 
-    def read_slices(self, slices: Iterable[Slice]) -> DataFrame:
-        """The rows of some slices."""
-        return self._scan(self.paths(slices)).select(self.schema.names)
+    def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
+        """The rows of some partitions."""
+        return self._scan(self.paths(partitions)).select(self.schema.names)
 
-    def paths(self, slices: Iterable[Slice]) -> list[str]:
-        """The folders and files that hold these slices."""
-        return sorted(self._path(piece) for piece in slices if piece.rows)
+    def paths(self, partitions: Iterable[Partition]) -> list[str]:
+        """The folders of these partitions."""
+        return sorted(self.folder.path(f"data/{part.folder}") for part in partitions if part.folder)
 
     def history(self) -> DataFrame:
-        """One row per commit: its time, operation, partitions, row counts and summary."""
-        if not self.exists():
-            return small_table(self.spark, [], HISTORY_SCHEMA)
-        return self.spark.read.schema(HISTORY_SCHEMA).json(self._folder.path("commits"))
-
-    def files(self) -> DataFrame:
-        """One row per data file of the current version: partition, path, rows and bytes."""
-        return (
-            self._scan(self.paths(self.snapshot().slices))
-            .groupBy(*self._partition_columns(), "_metadata.file_path", "_metadata.file_size")
-            .agg(F.count("*").alias("record_count"))
+        """One row per commit: its time, operation, changed partitions, row counts and summary."""
+        reader = self.spark.read.schema(f"{COMMIT_SCHEMA}, committed_at timestamp, version int")
+        commits = reader.parquet(*([self.folder.path("commits")] if self.exists() else []))
+        # A folder counts for its version and against the next, so one that stays cancels out.
+        before = commits.withColumns({"version": F.col("version") + 1, "rows": -F.col("rows")})
+        changes = (
+            commits.union(before)
+            .groupBy("version", "partition", "folder")
+            .agg(F.sum("rows").alias("change"))
+            .where("change <> 0")
+            .groupBy("version")
+            .agg(
+                F.sort_array(F.collect_set("partition")).alias("partitions"),
+                F.sum(F.greatest("change", F.lit(0))).alias("added_records"),
+                F.sum(F.greatest(-F.col("change"), F.lit(0))).alias("deleted_records"),
+            )
+        )
+        shared = (F.first(name).alias(name) for name in ("committed_at", "operation", "summary"))
+        versions = commits.groupBy("version").agg(*shared, F.sum("rows").alias("total_records"))
+        return versions.join(changes, "version", "left").select(
+            "version",
+            "committed_at",
+            "operation",
+            F.coalesce("partitions", F.array()).alias("partitions"),
+            *(F.zeroifnull(name).alias(name) for name in ("added_records", "deleted_records")),
+            "total_records",
+            "summary",
         )
 
     def partitions(self) -> DataFrame:
         """One row per partition of the current version that holds rows: rows, files and bytes."""
         return (
-            self.files()
+            self._scan(self.paths(self.snapshot().partitions))
+            .groupBy(*self._partition_columns(), "_metadata.file_path", "_metadata.file_size")
+            .count()
             .groupBy(self._partition_columns())
             .agg(
-                F.sum("record_count").alias("record_count"),
+                F.sum("count").alias("record_count"),
                 F.count("*").alias("file_count"),
                 F.sum("file_size").alias("total_bytes"),
             )
@@ -132,35 +191,20 @@ class VersionedTable:
         They may be deleted while no job is writing. The library itself leaves them alone.
         """
         versions = range(self.snapshot().version + 1)[-keep_versions:]
-        used = {f"write_id={piece.write_id}" for n in versions for piece in self.snapshot(n).slices}
-        unused = set(self._folder.names("data")) - used
-        return [self._folder.path(f"data/{name}") for name in sorted(unused)]
+        kept = (part.folder for version in versions for part in self.snapshot(version).partitions)
+        unused = set(self.folder.names("data")) - {name.split("/")[0] for name in kept if name}
+        return [self.folder.path(f"data/{name}") for name in sorted(unused)]
 
-    def by_file(
-        self, slices: Iterable[Slice], mark: Callable[[DataFrame], DataFrame]
-    ) -> dict[Slice, bool]:
-        """The single files of some slices, each with whether it holds a row of interest.
-
-        ``mark`` adds the boolean column ``hit`` to the rows.
-        """
-        marked = mark(self._scan(self.paths(slices)).select("*", "_metadata.file_name"))
-        files = marked.groupBy("write_id", *self._partition_columns(), "file_name").agg(
-            self._description(), F.bool_or("hit").alias("hit")
-        )
-        return {
-            Slice(row.write_id, file=row.file_name, **row.description.asDict(True)): row.hit
-            for row in files.collect()
-        }
-
-    def stage(self, rows: DataFrame) -> list[Slice]:
+    def stage(self, rows: DataFrame) -> list[Partition]:
         """Write ``rows`` as they are spread over tasks; they stay invisible until committed."""
-        write_id = unique_name()
-        folder = self._folder.path(f"data/write_id={write_id}")
+        target = self.folder.path(f"data/write_id={unique_name()}")
         writer = rows.select(self.schema.names).write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-        writer.parquet(folder, partitionBy=self.partition_by)
-        written = self._scan([folder]).groupBy(*self._partition_columns()).agg(self._description())
-        slices = [Slice(write_id, **row.description.asDict(True)) for row in written.collect()]
-        return [piece for piece in slices if piece.rows]
+        writer.parquet(target, partitionBy=self.partition_by)
+        folder = F.substring_index("_metadata.file_path", "/data/", -1)
+        folder = F.substring_index(folder, "/", 1 + len(self._partition_columns()))
+        counts = F.count("*"), F.count_if(self._flag or F.lit(False))
+        written = self._scan([target]).groupBy(self._value(), folder).agg(*counts).collect()
+        return [Partition(value, unquote(address), *counts) for value, address, *counts in written]
 
     def regroup(self, rows: DataFrame) -> DataFrame:
         """Bring a partition's rows together in files of even size; a large one gets many tasks."""
@@ -170,120 +214,89 @@ class VersionedTable:
         self,
         base: Snapshot,
         operation: str,
-        added: Iterable[Slice] = (),
-        removed: Iterable[Slice] = (),
+        partitions: Iterable[Partition] = (),
         **summary: object,
     ) -> Snapshot:
-        """Publish the version after ``base``, which must still be the current one."""
-        added, removed = frozenset(added), frozenset(removed)
-        after = base.changed(added, removed, **summary)
-        # The files that remain of a removed folder are listed anew, but their rows did not change.
-        left = {piece.origin for piece in removed}
-        staying = sum(piece.rows for piece in added if piece.file and piece.origin in left)
-        record = {
-            "version": after.version,
-            "committed_at": datetime.now(UTC).isoformat(),
-            "operation": operation,
-            "partitions": sorted({piece.partition for piece in added | removed} - {None}),
-            "added_records": sum(piece.rows for piece in added) - staying,
-            "deleted_records": sum(piece.rows for piece in removed) - staying,
-            "total_records": after.rows,
-            "summary": after.summary,
-            "added": [asdict(piece) for piece in added],
-            "removed": [asdict(piece) for piece in removed],
-        }
-        if after.version % FULL_LISTING_INTERVAL == 0:
-            record["slices"] = [asdict(piece) for piece in after.slices]
+        """Publish these partitions as the version after ``base``, which must be the current one."""
+        notes = {name: str(value) for name, value in summary.items()}
+        after = Snapshot(base.version + 1, frozenset(partitions), notes)
+        # An empty version still needs a row.
+        listed = [(*astuple(p), operation, notes) for p in after.partitions or [Partition(None)]]
+        rows = small_table(self.spark, listed, COMMIT_SCHEMA)
+        for step in self.before_commit:
+            step()
         try:
-            self._folder.create_text(_commit_file(after.version), json.dumps(record))
+            stamped = rows.withColumn("committed_at", F.current_timestamp()).coalesce(1)
+            self.folder.create_folder(_commit_folder(after.version), stamped.write.parquet)
         except FileExistsError as taken:
-            message = f"{self._folder.root} has moved on from version {base.version}"
+            message = f"{self.folder.root} has moved on from version {base.version}"
             raise ConcurrentWriteError(message) from taken
         self._last_seen = after
+        for step in self.after_commit:
+            step()
         return after
 
-    def append(self, rows: DataFrame, **summary: object) -> Snapshot:
-        """Add rows. Appending them twice stores them twice."""
-        return self.commit(self.snapshot(), "append", self.stage(rows), **summary)
+    def append(
+        self, rows: DataFrame, values: Iterable[object] | None = None, **summary: object
+    ) -> Snapshot:
+        """Add rows, by rewriting their partitions. Appending them twice stores them twice.
 
-    def replace(self, rows: DataFrame, **summary: object) -> Snapshot:
-        """Replace the whole table."""
+        A caller that knows the partitions' ``values`` spares a pass over the rows.
+        """
+        if values is None:
+            values = [value for (value,) in rows.select(self._value()).distinct().collect()]
         base = self.snapshot()
-        return self.commit(base, "replace", self.stage(rows), base.slices, **summary)
+        together = self.read_partitions(base.only(values)).union(rows.select(self.schema.names))
+        staged = self.stage(self.regroup(together))
+        return self.commit(base, "append", base.overwritten(staged), **summary)
 
-    def overwrite_partitions(
-        self,
-        staged: Iterable[Slice],
-        deliveries: Mapping[str, int] | None = None,
-        **summary: object,
-    ) -> Snapshot:
-        """Replace the partitions of the staged slices; others stay.
+    def replace(self, rows: DataFrame, **summary: object) -> Snapshot:
+        """Replace the whole table."""
+        return self.commit(self.snapshot(), "replace", self.stage(rows), **summary)
 
-        ``deliveries`` notes which sending of its source each partition now holds. A partition
-        that it names is emptied if nothing was staged for it.
-        """
-        by_partition = {piece.partition: piece for piece in staged}
-        for partition, delivery in (deliveries or {}).items():
-            piece = by_partition.get(partition) or Slice(unique_name(), partition)
-            by_partition[partition] = replace(piece, delivery=delivery)
+    def overwrite_partitions(self, staged: Iterable[Partition], **summary: object) -> Snapshot:
+        """Replace the partitions that have the values of the staged ones; others stay."""
         base = self.snapshot()
-        replaced = [piece for piece in base.slices if piece.partition in by_partition]
-        return self.commit(base, "overwrite", by_partition.values(), replaced, **summary)
+        return self.commit(base, "overwrite", base.overwritten(staged), **summary)
 
     def rollback(self, version: int) -> Snapshot:
-        """Make an earlier version current again, as a new commit that moves no data."""
+        """Make an earlier version current again, as a new commit that moves no data.
+
+        The source files loaded since then stay noted as dealt with. They are thereby refused: no
+        scheduled load brings them back.
+        """
         wanted, base = self.snapshot(version), self.snapshot()
+        restored = {partition.value: partition for partition in wanted.partitions}
+        for undone in base.partitions:
+            if undone.delivery is not None:
+                earlier = restored.get(undone.value, Partition(undone.value))
+                source = {"delivery": undone.delivery, "stamp": undone.stamp}
+                restored[undone.value] = replace(earlier, **source)
         summary = {**wanted.summary, "restored_version": version}
-        return self.commit(
-            base, "rollback", wanted.slices - base.slices, base.slices - wanted.slices, **summary
-        )
+        return self.commit(base, "rollback", restored.values(), **summary)
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so a few probes find the last however long the history is."""
         latest, step = self._last_seen.version, 1
         while step:
-            if self._folder.exists(_commit_file(latest + step)):
+            if self.folder.exists(_commit_folder(latest + step)):
                 latest, step = latest + step, step * 2
             else:
                 step //= 2
         return latest
 
-    def _path(self, piece: Slice) -> str:
-        path = self._folder.path(f"data/write_id={piece.write_id}")
-        if self.partition_by:
-            value = _ESCAPED.sub(lambda hit: f"%{ord(hit[0]):02X}", piece.partition or "")
-            path += f"/{self.partition_by}={value or _NULL_PARTITION}"
-        return f"{path}/{piece.file}" if piece.file else path
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.read.schema(self.schema).parquet()
         reader = self.spark.read.schema(schema_of(self.schema, write_id=StringType()))
-        if folders:
-            reader = reader.option("basePath", self._folder.path("data"))
-        return reader.parquet(*folders)
+        return reader.option("basePath", self.folder.path("data")).parquet(*folders)
 
     def _partition_columns(self) -> list[str]:
         return [self.partition_by] if self.partition_by else []
 
-    def _description(self) -> Column:
-        """Aggregate: the fields of a ``Slice`` that follow from its rows."""
-        partition = F.col(self.partition_by) if self.partition_by else F.lit(None)
-        fields = [partition.cast("string").alias("partition"), F.count("*").alias("rows")]
-        if self._flag:
-            fields.append(F.count_if(self._flag).alias("flagged"))
-        if self._keys:
-            bounds = [F.array(F.min(key), F.max(key)).alias(key) for key in self._keys]
-            fields.append(F.struct(*bounds).alias("bounds"))
-        return F.struct(*fields).alias("description")
-
-
-def _commit_file(version: int) -> str:
-    return f"commits/{version:010d}.json"
-
+    def _value(self) -> Column:
+        return (F.col(self.partition_by) if self.partition_by else F.lit(None)).cast("string")
 
-def _apply(before: Snapshot, record: Mapping) -> Snapshot:
-    def listed(name: str) -> frozenset[Slice]:
-        return frozenset(Slice(**entry) for entry in record[name])
 
-    if "slices" in record:
-        return Snapshot(record["version"], listed("slices"), record["summary"])
-    return before.changed(listed("added"), listed("removed"), **record["summary"])
+def _commit_folder(version: int) -> str:
+    return f"commits/version={version}"

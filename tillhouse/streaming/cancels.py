@@ -10,13 +10,12 @@ from pyspark.sql.types import LongType
 
 from tillhouse.functions.metrics import is_cancel
 from tillhouse.lakehouse import Lakehouse
-from tillhouse.operators.cleaning import CANCEL_COLUMNS, CORE_COLUMNS, named_ids, valid_rows
-from tillhouse.operators.id_sets import IdSet
+from tillhouse.operators.cleaning import CANCEL_COLUMNS, CORE_COLUMNS, clean_rows, touched_ids
+from tillhouse.operators.id_spread import IdSpread
 from tillhouse.operators.links import timely_cancels
 from tillhouse.schemas import schema_of, source_schema
-from tillhouse.session import concurrently
-from tillhouse.sources.slices import slices_near
-from tillhouse.streaming.dedup import append_unseen
+from tillhouse.session import cached, concurrently
+from tillhouse.streaming.state import IdLog, Output
 
 PAIRS = schema_of(
     cancel_event_id=LongType(),
@@ -35,26 +34,24 @@ class CancelMatcher:
     columns = CORE_COLUMNS
 
     def __init__(self, house: Lakehouse, stores: DataFrame):
-        self.pairs = house.table("cancel_pairs", PAIRS)
-        self._log = house.table("cancel_pairs_log", _LOGGED, keys=["event_id", "ref_event_id"])
+        self.pairs = Output(house, "cancel_pairs", PAIRS)
+        self._log = IdLog(house, "cancel_pairs_log", schema_of(_LOGGED, key=LongType()), "key")
         self._stores = stores
 
     def __call__(self, batch: DataFrame, label: str) -> None:
-        """Handle one batch."""
-        matched = self._log.snapshot(self.pairs.snapshot().bookmark("log_version"))
-        # The sale of a return may be days old; logging its id would make old slices seem near.
-        rows = batch.withColumn("ref_event_id", F.when(is_cancel(), F.col("ref_event_id")))
-        logged = append_unseen(self._log, valid_rows(rows, self._stores))
-        new = self._log.read_slices(logged.slices - matched.slices)
-        with_sales, with_cancels = concurrently(
-            batch.sparkSession,
-            lambda: slices_near(matched.slices, named_ids(new)),
-            lambda: slices_near(matched.slices, new, ["ref_event_id"]),
-        )
-        waiting = self._log.read_slices(with_cancels).where(is_cancel())
-        named = IdSet.of(named_ids(new.union(waiting)))
-        sales = new.union(self._log.read_slices(with_sales))
-        of_new_cancels = timely_cancels(new.where(is_cancel()), named.prefilter(sales))
-        of_waiting_cancels = timely_cancels(waiting, named.prefilter(new))
-        found = self.pairs.regroup(of_new_cancels.union(of_waiting_cancels))
-        self.pairs.append(found, log_version=logged.version, batch=label)
+        """Handle one batch. A row is logged under its id, and a cancel also under its sale's."""
+        with cached(clean_rows(batch, self._stores, _LOGGED.names)) as clean:
+            spread = IdSpread.of(touched_ids(clean))
+            logged = self._log.near(spread, label)
+            earlier = logged.where("key = event_id").drop("key")
+            waiting = logged.where("key <> event_id").drop("key")
+            new = clean.join(earlier, "event_id", "left_anti")
+            of_new_cancels = timely_cancels(new.where(is_cancel()), new.unionByName(earlier))
+            pairs = of_new_cancels.union(timely_cancels(waiting, new))
+            keys = F.array("event_id", F.when(is_cancel(), F.col("ref_event_id")))
+            entries = new.withColumn("key", F.explode(F.array_distinct(F.array_compact(keys))))
+            concurrently(
+                batch.sparkSession,
+                lambda: self.pairs.add(pairs.hint("rebalance"), label),
+                lambda: self._log.add(entries, spread, label),
+            )

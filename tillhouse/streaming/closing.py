@@ -1,54 +1,69 @@
 """Closing each store's trading hours: a figure is written once, when it can no longer change.
 
-This is the counterpart of ``hourly``, which restates for ever. Here a watermark ends an hour when
-the lateness horizon has passed, so Spark's state never holds more than the hours still open.
+This is the counterpart of ``hourly``, which restates for ever. An hour closes when a file has come
+that is more than the lateness horizon after it. The clock is that of the files, not a watermark on
+the rows' own times, so a till whose clock runs ahead cannot close anybody's hours.
 """
 
-from pyspark.sql import DataFrame
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, StructType
 
-from tillhouse.functions.clock import hour_as_instant, hour_start
+from tillhouse.functions.clock import wall_clock
 from tillhouse.functions.metrics import late_hours
 from tillhouse.lakehouse import Lakehouse
-from tillhouse.operators.cleaning import valid_rows
-from tillhouse.schemas import schema_of
+from tillhouse.operators.cleaning import CORE_COLUMNS, first_copies, valid_rows
+from tillhouse.operators.id_spread import IdSpread
+from tillhouse.schemas import FEED, schema_of
+from tillhouse.session import cached, concurrently
 from tillhouse.streaming.dedup import HORIZON_HOURS
-from tillhouse.streaming.hourly import TOTALS, totals_by_type
-
-CLOSED_HOURS = schema_of(TOTALS, store_id=LongType())
+from tillhouse.streaming.hourly import COUNTED_COLUMNS, TOTALS, added_up
+from tillhouse.streaming.state import IdLog, Output, State
 
-_TABLE = "closed_store_hours"
+STORE_HOURS = schema_of(TOTALS, store_id=LongType())
+_LATE_ROWS = StructType([FEED[name] for name in CORE_COLUMNS])
 
 
-def closed_hours(
-    feed: DataFrame, stores: DataFrame, horizon_hours: int = HORIZON_HOURS
-) -> DataFrame:
-    """Each store's hourly totals over the valid rows of a stream that came within the horizon.
+class HourCloser:
+    """Adds each store's hours to ``closed`` once, over the first copies of the valid rows.
 
-    Copies are removed by an aggregate rather than by ``dropDuplicates``, so that they are thinned
-    out before the shuffle and the one from the earliest file counts.
+    A row that is stamped ahead of its file counts in its own hour. A valid row that comes after
+    the horizon, or after its hour was closed, goes to ``too_late``.
     """
-    in_time = valid_rows(feed, stores).where(late_hours().between(0, horizon_hours))
-    counted = F.struct("store_id", "operation_type", "price_paid_kop")
-    operations = (
-        in_time.withColumn("instant", hour_as_instant("event_ts"))
-        .withWatermark("instant", f"{horizon_hours} hours")
-        .groupBy(F.window("instant", "1 hour"), hour_start("event_ts").alias("hour"), "event_id")
-        .agg(F.min_by(counted, "file_hour").alias("first"))
-        .select("window", F.col("hour").alias("hour_start"), "first.*")
-    )
-    totals = operations.groupBy("window", "hour_start", "store_id").agg(*totals_by_type())
-    return totals.select(CLOSED_HOURS.names)
-
-
-def write_closed_hours(house: Lakehouse, feed: DataFrame, stores: DataFrame) -> DataStreamWriter:
-    """The job that appends each closed hour, exactly once, to a table of the lakehouse."""
-    writer = closed_hours(feed, stores).writeStream.outputMode("append")
-    return writer.format("parquet").option("path", house.path(_TABLE))
-
-
-def read_closed_hours(house: Lakehouse) -> DataFrame:
-    """The hours closed so far."""
-    return house.spark.read.schema(CLOSED_HOURS).parquet(house.path(_TABLE))
+
+    columns = CORE_COLUMNS
+
+    def __init__(self, house: Lakehouse, stores: DataFrame, horizon_hours: int = HORIZON_HOURS):
+        self.closed = Output(house, "closed_store_hours", STORE_HOURS)
+        self.too_late = Output(house, "closed_hours_late", _LATE_ROWS)
+        self._open = State(house.table("open_store_hours", STORE_HOURS))
+        self._counted = IdLog(house, "closed_hours_ids")
+        self._stores = stores
+        self._horizon_hours = horizon_hours
+
+    def __call__(self, batch: DataFrame, label: str) -> None:
+        """Handle one batch."""
+        noted = self._open.before(label).summary.get("open_from")
+        was_open_from = datetime.fromisoformat(noted) if noted else datetime.min
+        in_time = (late_hours() <= self._horizon_hours) & _since("event_ts", was_open_from)
+        with cached(valid_rows(batch, self._stores)) as valid:
+            open_from = was_open_from
+            if last_file := valid.agg(F.max("file_hour")).first()[0]:
+                open_from = max(open_from, last_file - timedelta(hours=self._horizon_hours))
+            spread, is_open = IdSpread.of(valid), _since("hour_start", open_from)
+            clean = first_copies(valid.where(in_time), [*COUNTED_COLUMNS, "store_id"])
+            new = clean.join(self._counted.near(spread, label), "event_id", "left_anti")
+            with cached(added_up(self._open.read(label), new, "store_id")) as totals:
+                concurrently(
+                    batch.sparkSession,
+                    lambda: self.closed.add(totals.where(~is_open).hint("rebalance"), label),
+                    lambda: self.too_late.add(valid.where(~in_time.eqNullSafe(True)), label),
+                    lambda: self._open.replace(totals.where(is_open), label, open_from=open_from),
+                    lambda: self._counted.add(new, spread, label),
+                )
+
+
+def _since(timestamp: str, moment: datetime) -> Column:
+    return F.col(timestamp) >= wall_clock(moment)

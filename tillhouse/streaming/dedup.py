@@ -1,53 +1,86 @@
-"""Passing each operation on exactly once.
+"""Passing each operation on once, with a memory that ends at the lateness horizon.
 
-The ids seen so far are those in the output table itself, so there is no second state to keep in
-step with it. Ids grow with time, so a batch opens only the few slices of its own horizon. Unlike
-``dropDuplicates``, this keeps the copy from the earliest file where copies differ.
+A row's *deadline* is the horizon after the start of its hour. Its id is remembered until a file
+after that deadline has come, so a batch consults a few hours of ids however long the job has run.
+Unlike ``dropDuplicatesWithinWatermark``, this keeps the copy from the earliest file where copies
+differ, and gives the same rows wherever the batches are cut.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, TimestampNTZType
 
-from tillhouse.functions.metrics import late_hours
+from tillhouse.functions.clock import hour_start
 from tillhouse.lakehouse import Lakehouse
-from tillhouse.operators.cleaning import Operations
-from tillhouse.operators.id_sets import IdSet
-from tillhouse.schemas import FEED, TILL_FILE
-from tillhouse.session import concurrently
-from tillhouse.sources.slices import Snapshot, slices_near
-from tillhouse.sources.versioned import VersionedTable
+from tillhouse.operators.cleaning import first_copies
+from tillhouse.operators.id_spread import IdSpread
+from tillhouse.schemas import FEED, TILL_FILE, schema_of
+from tillhouse.session import cached, concurrently
+from tillhouse.streaming.state import IdLog, Output, State
 
 HORIZON_HOURS = 5
 
-
-def append_unseen(table: VersionedTable, rows: DataFrame) -> Snapshot:
-    """Append the first copy of each operation that the table does not hold yet."""
-
-    def seen_before() -> IdSet:
-        return IdSet.shared(rows, table.read_slices(slices_near(table.snapshot().slices, rows)))
-
-    operations, seen = concurrently(table.spark, lambda: Operations.of(rows), seen_before)
-    return table.append(operations.without(seen).all(table.schema.names))
+_MEMORY = schema_of(event_id=LongType(), remembered_until=TimestampNTZType())
 
 
 class Deduplicator:
-    """Sorts the feed into ``operations``, each once, and ``too_late``, the rest as it came."""
+    """Sorts a feed that comes in file order into ``operations`` and ``too_late``.
+
+    An id can pass again, with a later time, after all its deadlines. With ``remember_all`` it never
+    does, at the price of a log of all ids.
+    """
 
     columns = tuple(FEED.names)
 
-    def __init__(self, house: Lakehouse, horizon_hours: int = HORIZON_HOURS):
-        self.operations = house.table("unique_operations", TILL_FILE, keys=["event_id"])
-        self.too_late = house.table("late_operations", FEED)
-        self._horizon_hours = horizon_hours
+    def __init__(
+        self, house: Lakehouse, horizon_hours: int = HORIZON_HOURS, remember_all: bool = False
+    ):
+        self.operations = Output(house, "unique_operations", TILL_FILE)
+        self.too_late = Output(house, "late_operations", FEED)
+        self.recent_ids = State(house.table("recent_operation_ids", _MEMORY))
+        self._all_ids = IdLog(house, "all_operation_ids")
+        self._deadline = hour_start("event_ts") + F.make_dt_interval(hours=F.lit(horizon_hours))
+        self._pass_on = self._pass_unseen if remember_all else self._pass_forgotten
 
     def __call__(self, batch: DataFrame, label: str) -> None:
         """Handle one batch. A row without an id or a time cannot be placed and is set aside too."""
-        in_time = (late_hours() <= self._horizon_hours) & batch["event_id"].isNotNull()
+        in_time = (F.col("file_hour") <= self._deadline) & F.col("event_id").isNotNull()
+        with cached(batch):
+            concurrently(
+                batch.sparkSession,
+                lambda: self._pass_on(batch.where(in_time), label),
+                lambda: self.too_late.add(batch.where(~in_time.eqNullSafe(True)), label),
+            )
+
+    def _pass_forgotten(self, rows: DataFrame, label: str) -> None:
+        remembered = self.recent_ids.read(label)
+        # Copies within a file are equal, so the set has at most a row for each file of the batch.
+        copy = F.struct(*(name for name in FEED.names if name != "event_id"))
+        distinct = rows.groupBy("event_id").agg(F.collect_set(copy).alias("copies"))
+        in_order = Window.partitionBy("event_id").orderBy("file_hour")
+        earlier = F.max(self._deadline).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        passing = (
+            distinct.select("event_id", F.inline("copies"))
+            .join(remembered, "event_id", "left")
+            .withColumn("repeat", F.greatest("remembered_until", earlier) >= F.col("file_hour"))
+            .where("repeat IS NOT TRUE")
+        )
+        expired = F.col("remembered_until") < rows.agg(F.max("file_hour")).scalar()
+        memory = (
+            remembered.union(rows.select("event_id", self._deadline))
+            .where(~expired.eqNullSafe(True))
+            .groupBy("event_id")
+            .agg(F.max("remembered_until").alias("remembered_until"))
+        )
         concurrently(
-            batch.sparkSession,
-            lambda: append_unseen(self.operations, batch.where(in_time)),
-            lambda: self._set_aside(batch.where(~in_time.eqNullSafe(True)), label),
+            rows.sparkSession,
+            lambda: self.operations.add(passing, label),
+            lambda: self.recent_ids.replace(memory, label),
         )
 
-    def _set_aside(self, rows: DataFrame, label: str) -> None:
-        if self.too_late.snapshot().summary.get("batch") != label:
-            self.too_late.append(self.too_late.regroup(rows), batch=label)
+    def _pass_unseen(self, rows: DataFrame, label: str) -> None:
+        spread = IdSpread.of(rows)
+        seen = self._all_ids.near(spread, label)
+        with cached(first_copies(rows).join(seen, "event_id", "left_anti")) as new:
+            self.operations.add(new, label)
+            self._all_ids.add(new, spread, label)

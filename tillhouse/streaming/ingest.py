@@ -1,12 +1,12 @@
 """Hourly CSV files into the raw table as they appear."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from posixpath import basename
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.jobs.bronze import finished_hours, with_load_time
+from tillhouse.jobs.bronze import finished_hours, replace_hours, with_load_time
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.sources.csv_files import LandedFile, landed_file, latest_by_hour, parse_till_lines
 
@@ -23,26 +23,26 @@ class BronzeIngest:
 
     def __call__(self, lines: DataFrame, label: str) -> None:
         """Handle one batch."""
-        stored = finished_hours(self._bronze)
-        arrived = [landed_file(row.path) for row in lines.select("path").distinct().collect()]
-        deliveries = {
-            str(hour): file.delivery
-            for hour, file in latest_by_hour(arrived).items()
+        stored = {hour: known.delivery for hour, known in finished_hours(self._bronze).items()}
+        # The stream bounds the files of a batch.
+        arrived = {path: landed_file(path) for (path,) in lines.select("path").distinct().collect()}
+        files = {
+            file
+            for hour, file in latest_by_hour(arrived.values()).items()
             if file.delivery >= stored.get(hour, file.delivery)
         }
-        wanted = [file for file in arrived if file.delivery == deliveries.get(str(file.hour))]
-        if not wanted:
+        if not files:
             return
-        is_wanted = F.col("path").isin([file.path for file in wanted])
-        rows = with_load_time(parse_till_lines(lines.where(is_wanted)))
-        if continued := [file for file in wanted if file.delivery == stored.get(file.hour)]:
+        parts = {path: file for path, file in arrived.items() if file in files}
+        rows = with_load_time(parse_till_lines(lines.where(F.col("path").isin(*parts))))
+        continued = {path: f for path, f in parts.items() if f.delivery == stored.get(f.hour)}
+        if continued:
             rows = rows.unionByName(self._other_parts(continued))
-        self._bronze.overwrite_partitions(self._bronze.stage(rows), deliveries, batch=label)
+        replace_hours(self._bronze, rows, files, batch=label)
 
-    def _other_parts(self, parts: Sequence[LandedFile]) -> DataFrame:
+    def _other_parts(self, parts: Mapping[str, LandedFile]) -> DataFrame:
         """The stored rows that came from the same files as these parts, but not from them."""
-        hours = {str(part.hour) for part in parts}
-        slices = [piece for piece in self._bronze.snapshot().slices if piece.partition in hours]
+        hours = self._bronze.snapshot().only(file.hour for file in parts.values())
         origin = F.concat("source_file", F.lit("/"), "line_position.part")
-        resent = origin.isin([f"{part.name}/{basename(part.path)}" for part in parts])
-        return self._bronze.read_slices(slices).where(~resent)
+        resent = origin.isin([f"{file.name}/{basename(path)}" for path, file in parts.items()])
+        return self._bronze.read_partitions(hours).where(~resent)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from tillhouse.jobs.acceptance import accept_changes
 from tillhouse.jobs.marts import refresh_daily_revenue
 from tillhouse.jobs.silver import merge_increment, merge_new_loads
 from tillhouse.lakehouse import Lakehouse
@@ -37,7 +38,7 @@ class DailyRevenue(SilverUpsert):
 
 
 class LiveChain:
-    """Takes each batch of till lines all the way: into bronze, into silver and into the mart."""
+    """Takes each batch of till lines into bronze and silver, and past the checks into the mart."""
 
     def __init__(self, house: Lakehouse):
         self._house = house
@@ -47,4 +48,5 @@ class LiveChain:
         """Handle one batch."""
         self._ingest(lines, label)
         merge_new_loads(self._house)
+        accept_changes(self._house)
         refresh_daily_revenue(self._house, self._house.store_list())
