@@ -3,9 +3,11 @@
 import math
 import random
 
-import pyarrow.parquet as pq
+import duckdb
+import pyarrow as pa
 import pytest
 
+from tests.comparing import assert_same_rows
 from tests.llm.corpus import bag, stored, with_clashes
 from tillhouse.llm import plans
 from tillhouse.llm.top_k import Tiling, top_k
@@ -33,9 +35,10 @@ def plan_by_hand(rows) -> list[tuple]:
 
 
 def test_the_plan_equals_sorting_all_scores(spark, medium_data):
-    table = pq.read_table(f"{medium_data}/embeddings.parquet")
-    rows = zip(table["vec_id"].to_pylist(), table["embedding"].to_pylist())
-    assert bag(plans.exact_top_k_search(spark, medium_data)) == plan_by_hand(rows)
+    with duckdb.connect() as database:
+        database.read_parquet(f"{medium_data}/embeddings.parquet").create_view("embeddings")
+        expected = pa.table(database.sql(plans.EXACT_TOP_K_SEARCH_SQL))
+    assert_same_rows(plans.exact_top_k_search(spark, medium_data), expected)
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_all_rank(spark, tmp_path):

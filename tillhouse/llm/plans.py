@@ -70,6 +70,21 @@ def exact_top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k.top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
 
 
+EXACT_TOP_K_SEARCH_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(64 * CAST(x AS DOUBLE)) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id,
+           CAST(list_inner_product(q.vector, c.vector) AS BIGINT) AS score
+    FROM vectors AS q JOIN vectors AS c ON q.vec_id <> c.vec_id WHERE q.vec_id % 20 = 0)
+SELECT query_id,
+       CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INT) AS rank,
+       vec_id, score
+FROM scores QUALIFY rank <= 20
+"""
+
+
 def warc_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages in the shared folder, and report each capture as it is read back."""
     folder = f"{shared_folder(spark)}/tillhouse/{unique_name()}"
