@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillhouse.llm.batches import (
@@ -17,7 +18,11 @@ from tillhouse.llm.batches import (
     whole_groups,
 )
 
-PARCELS = "bucket long, records binary"
+PARCELS = "bucket long, size long, records binary"
+
+# Spark's own shuffle codec is fast but weak on text. Smaller parcels are not worth a call each.
+_CODEC = "zstd"
+_MIN_COMPRESSED_BYTES = 1024
 
 
 def parcels(records: np.ndarray, keys: np.ndarray, buckets: int) -> Columns:
@@ -26,7 +31,14 @@ def parcels(records: np.ndarray, keys: np.ndarray, buckets: int) -> Columns:
     order = np.argsort(bucket, kind="stable")
     bucket = bucket[order]
     bounds = run_bounds(bucket)
-    return bucket[bounds[:-1]].astype(np.int64), binary_array(records.take(order), bounds)
+    contents = binary_array(records.take(order), bounds)
+    if records.nbytes > _MIN_COMPRESSED_BYTES * len(contents):
+        codec = pa.Codec(_CODEC)
+        contents = [
+            min(plain, codec.compress(plain, asbytes=True), key=len)
+            for plain in contents.to_pylist()
+        ]
+    return bucket[bounds[:-1]].astype(np.int64), np.diff(bounds) * records.itemsize, contents
 
 
 def map_buckets(
@@ -39,7 +51,20 @@ def map_buckets(
 
     def run(batches: Batches) -> Iterator[Columns]:
         for bucket in whole_groups(batches, "bucket"):
-            data = [flat_bytes(chunk)[0] for chunk in bucket["records"].chunks]
+            data = [_unpacked(batch) for batch in bucket.to_batches()]
             yield from work(np.concatenate(data).view(layout))
 
     return map_batches(grouped(sent, "bucket"), run, schema)
+
+
+def _unpacked(batch: pa.RecordBatch) -> np.ndarray:
+    """The bytes of some parcels' records. One that is shorter than its size is compressed."""
+    data, sizes = flat_bytes(batch["records"])[0], batch["size"].to_numpy()
+    if len(data) == sizes.sum():
+        return data
+    codec = pa.Codec(_CODEC)
+    plain = (
+        content if len(content) == size else codec.decompress(content, size)
+        for content, size in zip(batch["records"].to_pylist(), sizes.tolist())
+    )
+    return np.frombuffer(b"".join(plain), np.uint8)

@@ -40,7 +40,7 @@ from tillhouse.llm.batches import (
     with_columns,
 )
 from tillhouse.llm.parcels import PARCELS, map_buckets, parcels
-from tillhouse.llm.stages import settle
+from tillhouse.llm.stages import settle, settled_briefly
 from tillhouse.llm.suffix_array import common_prefixes, suffix_array
 
 # ``variant``, a hash of the text, tells apart the rows that share an id.
@@ -164,18 +164,19 @@ class _Search:
             starts, sizes, ids = bounds[:-1], np.diff(bounds), anchors["doc_id"]
             shared = np.minimum.reduceat(ids, starts) < np.maximum.reduceat(ids, starts)
             shared |= np.logical_or.reduceat(anchors["copies"] != 1, starts)
-            bucket, spans = self._send_spans(anchors.compress(np.repeat(shared, sizes)))
-            yield bucket, spans, pa.nulls(len(bucket)), pa.nulls(len(bucket))
+            spans = self._send_spans(anchors.compress(np.repeat(shared, sizes)))
+            yield *spans, *[pa.nulls(len(spans[0]))] * 2
             copies = np.add.reduceat(anchors["copies"], starts, dtype=np.int64)
             hot = np.flatnonzero(copies > hot_copies)
-            yield pa.nulls(len(hot)), pa.nulls(len(hot)), anchors["check"][starts[hot]], copies[hot]
-
-        sent = map_batches(texts, send, PARCELS)
-        found = settle(map_buckets(sent, _ANCHOR, compare, f"{PARCELS}, hot long, copies long"))
-        ranked = found.where("hot IS NOT NULL").orderBy(F.desc("copies"), "hot")
-        hot = ranked.limit(_MAX_HOT_ANCHORS).select("hot").toArrow()["hot"].to_numpy()
-        suspects = found.where("bucket IS NOT NULL").select("bucket", "records")
-        return _spans_by_text(suspects), np.sort(hot.astype(np.uint32))
+            yield *[pa.nulls(len(hot))] * len(spans), anchors["check"][starts[hot]], copies[hot]
+
+        # A row of the outcome is either a parcel of spans or a hot anchor.
+        sent, outcome = map_batches(texts, send, PARCELS), f"{PARCELS}, hot long, copies long"
+        with settled_briefly(map_buckets(sent, _ANCHOR, compare, outcome)) as found:
+            ranked = found.where("hot IS NOT NULL").orderBy(F.desc("copies"), "hot")
+            hot = ranked.limit(_MAX_HOT_ANCHORS).select("hot").toArrow()["hot"].to_numpy()
+            suspects = found.where("bucket IS NOT NULL").drop("hot", "copies")
+            return _spans_by_text(suspects), np.sort(hot.astype(np.uint32))
 
     def repeated_spans(self, suspects: DataFrame, hot: np.ndarray, shards: int) -> DataFrame:
         """The spans to remove from texts that come with their suspect ``spans``."""

@@ -1,8 +1,12 @@
 """Ending one stage of a long job before the next begins."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from tillhouse.session import checkpoint
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.session import checkpoint, shared_folder
+from tillhouse.sources.storage import OwnFolder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -13,11 +17,29 @@ def settle(rows: DataFrame) -> DataFrame:
     A job then needs disk for its largest stage rather than for all of them, and a lost executor
     costs only the stage in progress.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         # A DataFrame reads the setting when it is made.
         return checkpoint(rows.select("*"))
+
+
+@contextmanager
+def settled_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``settle``, but as a table that is removed at the end of the block."""
+    spark = rows.sparkSession
+    folder = OwnFolder(spark, f"{shared_folder(spark)}/tillhouse")
+    try:
+        with _freeing_shuffles(spark):
+            rows.select("*").write.parquet(folder.root)
+        yield spark.read.schema(rows.schema).parquet(folder.root)
+    finally:
+        folder.discard()
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
