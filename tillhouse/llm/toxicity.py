@@ -46,6 +46,8 @@ class Training:
     max_markers: int = 4096
     # The log-likelihood ratio by which a marker must be more frequent in toxic documents.
     min_evidence: float = 6.0
+    # How far a marker alone must move the chance of being toxic, from the prior to certainty.
+    min_gain: float = 0.1
     steps: int = 300
     learning_rate: float = 0.1
     weight_decay: float = 5e-5
@@ -92,7 +94,7 @@ def train(
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), np.log(prior / (1 - prior)))
 
     marked = marked.fillna({"positive": False})
-    markers = _find_markers(marked, positives / documents, training)
+    markers = _find_markers(marked, positives / documents, prior, training)
     examples = _examples(marked, markers, training.max_unlabelled / documents, training)
     *weights, bias = fit(examples, len(markers), prior, training)
     return ToxicityModel(markers, np.array(weights), bias)
@@ -134,7 +136,9 @@ def fit(examples: pa.Table, markers: int, prior: float, training: Training) -> n
     return terms
 
 
-def _find_markers(marked: DataFrame, positive_share: float, training: Training) -> np.ndarray:
+def _find_markers(
+    marked: DataFrame, positive_share: float, prior: float, training: Training
+) -> np.ndarray:
     """The features with the most evidence, by their frequencies in all documents."""
 
     def count(batches: Batches) -> Iterator[Columns]:
@@ -148,7 +152,8 @@ def _find_markers(marked: DataFrame, positive_share: float, training: Training)
 
     counts = map_batches(marked, count, "feature int, holders int, toxic_holders int")
     found, expected = F.sum("toxic_holders"), F.sum("holders") * positive_share
-    evidence = F.when(found > expected, found * F.log(found / expected) - found + expected)
+    telling = found * prior > expected * (prior + training.min_gain * (1 - prior))
+    evidence = F.when(telling, found * F.log(found / expected) - found + expected)
     best = (
         counts.groupBy("feature")
         .agg(evidence.alias("evidence"))
