@@ -1,6 +1,9 @@
 """Each stage's decisions reach the packed sequences."""
 
+from unittest.mock import patch
+
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
 from tests.building import setting
@@ -49,5 +52,22 @@ def test_all_stages_but_the_last_return_documents(spark, small_data):
         assert docs.where("n_chars = length(text)").count() == docs.count() > first.count() / 2
 
 
+def test_tasks_that_are_lost_after_their_work_change_nothing(spark, small_data):
+    frame_type = type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+
+    def unreliable(rows, work, schema):
+        def first_attempt_fails(batches):
+            yield from work(batches)
+            if TaskContext.get().attemptNumber() == TaskContext.get().partitionId() == 0:
+                raise OSError("the machine went away")
+
+        return map_in_arrow(rows, first_attempt_fails, schema)
+
+    with patch.object(frame_type, "mapInArrow", unreliable):
+        disturbed = bag(corpus_pipeline.run(spark, small_data))
+    assert disturbed == bag(corpus_pipeline.run(spark, small_data))
+
+
 def test_an_empty_corpus_has_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, stored(documents(spark, []), tmp_path)).collect() == []

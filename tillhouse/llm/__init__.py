@@ -5,4 +5,5 @@ library depends on this package.
 
 Common rules: a null text counts as an empty one, an empty table gives an empty result with the
 usual columns, and an input column that has the name of a result column is replaced by it.
+Operators that compare documents read their input several times, so give them a stored table.
 """
