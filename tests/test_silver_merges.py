@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.building import STORE_ROWS, cancel, frame, hour, mapping, records, sale, values
+from tests.comparing import duckdb_result
 from tests.odd_data import tangled_feed
 from tillhouse.jobs import bronze, silver, upkeep
 from tillhouse.jobs.acceptance import accept_changes
@@ -21,6 +22,7 @@ from tillhouse.jobs.dimensions import replace_dimensions
 from tillhouse.jobs.silver import MergeReport
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.operators.quality import QualityError
+from tillhouse.plans import merges
 from tillhouse.schemas import SILVER, STORES
 
 
@@ -204,3 +206,13 @@ def test_compaction_keeps_the_rows_and_skips_open_and_compacted_days(spark, hous
     assert upkeep.compact(house.silver) == []
     assert values(house.silver.partitions(), "file_count") == [1, 1, 1]
     assert records(house.silver.read(), "event_id") == brute_force.silver_of(feed)
+
+
+def test_compaction_after_daily_merges_leaves_fewer_files_and_the_same_totals(spark, small_data):
+    totals = f"""SELECT event_date, count(*), CAST(sum(price_paid_kop) AS BIGINT)
+        FROM ({merges.SILVER_BUILD_SQL}) GROUP BY ALL ORDER BY ALL"""
+    expected = list(zip(*duckdb_result(totals, small_data).to_pydict().values()))
+    days = merges.silver_compaction(spark, small_data).orderBy("event_date").collect()
+    assert [(day.event_date, day.rows_before, day.paid_kop_before) for day in days] == expected
+    assert [(day.event_date, day.rows_after, day.paid_kop_after) for day in days] == expected
+    assert sum(day.files_after for day in days) < sum(day.files_before for day in days)

@@ -107,7 +107,7 @@ class VersionedTable:
         self.before_commit: list[Callable[[], object]] = []
         self.after_commit: list[Callable[[], object]] = []
         self._flag = flag
-        self._last_seen = Snapshot()
+        self._last_seen = self._last_base = Snapshot()
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
@@ -119,8 +119,9 @@ class VersionedTable:
         version = latest if version is None else version
         if not 0 <= version <= latest:
             raise ValueError(f"{self.folder.root} has versions 0 to {latest}, not {version}")
-        if version in (0, (known := self._last_seen).version):
-            return known if version else Snapshot()
+        for known in (self._last_seen, self._last_base, Snapshot()):
+            if known.version == version:
+                return known
         reader = self.spark.read.schema(COMMIT_SCHEMA)
         rows = reader.parquet(self.folder.path(_commit_folder(version))).collect()
         partitions = frozenset(Partition(*row[:-2]) for row in rows) - {Partition(None)}
@@ -231,7 +232,7 @@ class VersionedTable:
         except FileExistsError as taken:
             message = f"{self.folder.root} has moved on from version {base.version}"
             raise ConcurrentWriteError(message) from taken
-        self._last_seen = after
+        self._last_seen, self._last_base = after, base
         for step in self.after_commit:
             step()
         return after
