@@ -63,8 +63,12 @@ def test_odd_rows_ties_and_chains(spark):
 
 @pytest.mark.parametrize(
     ("forest", "most_edits"),
-    [(Forest(), 9), (Forest(region_documents=16, region_shingles=1500, task_documents=40), 1)],
-    ids=["whole_roots", "deep_regions"],
+    [
+        (Forest(), 9),
+        (Forest(region_documents=8), 9),
+        (Forest(region_documents=16, region_shingles=1500, task_documents=40), 1),
+    ],
+    ids=["whole_roots", "deep_regions", "roots_over_tasks"],
 )
 def test_large_groups_of_copies(spark, forest, most_edits):
     original = prose(150, 1)

@@ -4,12 +4,14 @@ Tree ``t`` reads the signature round from position ``t * min_depth``. Sorting by
 the tree's leaves in a row, where documents with a long common prefix stand side by side. Those that
 share the first ``min_depth`` values hang under one *root*. A sparse root is one region of
 candidates. In a crowded one the depth adapts: the row is cut where the common prefix of neighbours
-is shortest, until the regions are small enough to be compared in full.
+is shortest, until the regions are small enough to be compared in full. Each of these also gets the
+root's most typical documents, since edited copies may be near their original but not each other.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 from tillhouse.llm.batches import Batches, Columns, flat_bytes, map_batches, mixed, run_bounds
 from tillhouse.llm.words import ShingleSets
 
+_DOCUMENTS_PER_TYPICAL = 16
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -60,8 +64,8 @@ class Forest:
     def regions(self, signed: DataFrame, threshold: float) -> DataFrame:
         """The candidates, as rows of ``region`` and ``doc_id``.
 
-        ``signed`` has ``doc_id``, ``n_shingles``, ``roots`` and ``signature``. A document is in at
-        most two regions of a tree, and a region that several trees find is given once.
+        ``signed`` has ``doc_id``, ``n_shingles``, ``roots`` and ``signature``. A region that
+        several trees find is given once.
         """
         leaves = signed.select("doc_id", F.posexplode("roots").alias("tree", "root"))
         # Most documents are alone under their roots, and their signatures need not travel.
@@ -86,7 +90,7 @@ class Forest:
         return members.distinct()
 
     def _walk(self, batches: Batches, threshold: float) -> Iterator[Columns]:
-        """Stream along the sorted orders, holding back only the region that is still open."""
+        """Stream along the sorted orders, holding back only the root that is still open."""
         layout = [("root", "i8"), ("doc_id", "i8"), ("n_shingles", "i8")]
         held = np.zeros(0, [*layout, ("path", "u1", (self.hashes,))])
         for batch in batches:
@@ -94,28 +98,34 @@ class Forest:
             for name, _ in layout:
                 leaves[name] = batch[name].to_numpy()
             leaves["path"] = flat_bytes(batch["path"])[0].reshape(-1, self.hashes)
-            *closed, held = self._cut(np.concatenate([held, leaves]))
-            yield self._members(closed, threshold)
-        yield self._members([held], threshold)
-
-    def _cut(self, leaves: np.ndarray) -> Iterator[np.ndarray]:
-        """The regions. Those of one root overlap by a document, so no neighbours are parted."""
-        bounds = run_bounds(leaves["root"]).tolist()
-        for start, end in zip(bounds, bounds[1:]):
-            while end - start > 2:
-                ahead = leaves[start : min(end, start + self.region_documents)]
-                fitting = max(2, int((ahead["n_shingles"].cumsum() <= self.region_shingles).sum()))
-                if start + fitting == end:
-                    break
-                first = start + fitting // 2
-                paths = leaves["path"][first : start + fitting + 1]
-                depths = np.logical_and.accumulate(paths[1:] == paths[:-1], axis=1).sum(axis=1)
-                last = first + int(depths.argmin())
-                yield leaves[start : last + 1]
-                start = last
-            yield leaves[start:end]
-
-    def _members(self, regions: list[np.ndarray], threshold: float) -> Columns:
+            leaves = np.concatenate([held, leaves])
+            *closed, held = np.split(leaves, run_bounds(leaves["root"])[1:-1])
+            if len(held) > self.task_documents:
+                closed, held = [*closed, held], held[-1:]
+            yield self._members(chain.from_iterable(map(self._cut, closed)), threshold)
+        yield self._members(self._cut(held), threshold)
+
+    def _cut(self, root: np.ndarray) -> list[np.ndarray]:
+        """The regions of a root. They overlap by a document, so no neighbours are parted."""
+        regions, rest = [], root
+        while len(rest) > 2:
+            shingles = rest["n_shingles"][: self.region_documents].cumsum()
+            fitting = max(2, int((shingles <= self.region_shingles).sum()))
+            if fitting == len(rest):
+                break
+            paths = rest["path"][fitting // 2 : fitting + 1]
+            depths = np.logical_and.accumulate(paths[1:] == paths[:-1], axis=1).sum(axis=1)
+            last = fitting // 2 + int(depths.argmin())
+            regions.append(rest[: last + 1])
+            rest = rest[last:]
+        if not regions:
+            return [root]
+        commonest = [np.bincount(values).argmax() for values in root["path"].T]
+        by_distance = np.argsort((root["path"] != commonest).sum(axis=1), kind="stable")
+        typical = root[by_distance[: 1 + min(map(len, regions)) // _DOCUMENTS_PER_TYPICAL]]
+        return [np.concatenate([region, typical]) for region in (*regions, rest)]
+
+    def _members(self, regions: Iterable[np.ndarray], threshold: float) -> Columns:
         """The documents whose signature is near enough to another of their region for a link.
 
         Signatures of a true link fall five standard deviations short about once in a million.

@@ -133,7 +133,7 @@ def _confirmed_links(
                 smallest[start:end] = _smallest_linked(linked, ids[start:end])
             yield ids[smallest < ids], smallest[smallest < ids]
 
-    # The forest bounds the regions of a document by twice its number of trees.
+    # In a tree, a document has two regions at most, or as a typical one those of one task's run.
     wanted = regions.groupBy("doc_id").agg(F.sort_array(F.collect_list("region")).alias("regions"))
     texts = docs.select(F.col("doc_id").cast("long"), text_of("text").alias("text"))
     # Dealt out afresh, so that the join can split a much repeated row, which is then thinned out.
