@@ -5,6 +5,7 @@ import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,10 @@ DEFAULT_SETTINGS = {
     ),
 }
 
+_MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_MAX_TASKS_PER_CORE = 8
+_cache_setting = Lock()
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Master, memory and parallelism are left to ``spark-submit``."""
@@ -76,8 +81,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the several actions of a block. Lost blocks are computed again."""
-    rows.persist()
+    """Keep ``rows`` for the several actions of a block. Lost blocks are computed again.
+
+    They keep their partitioning, for joins to use. Only in a session with far more shuffle
+    partitions than cores may Spark merge the small ones, as it does for rows that are not cached.
+    """
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    too_fine = partitions > _MAX_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    with _cache_setting:
+        before = spark.conf.get(_MERGE_CACHED_PARTITIONS)
+        spark.conf.set(_MERGE_CACHED_PARTITIONS, "true" if too_fine else before)
+        try:
+            rows.persist()
+        finally:
+            spark.conf.set(_MERGE_CACHED_PARTITIONS, before)
     try:
         yield rows
     finally:
