@@ -97,7 +97,7 @@ def test_cutting_leaves_valid_text_and_all_columns(spark):
     # The first bytes of "é" and "è" are equal, and so are the last ones of "ä" and "Ĥ".
     passage = prose(20, 4)
     rows = [(1, f"ä{passage}é"), (2, f"xĤ{passage}èy"), (3, None), (4, passage), (5, "")]
-    cut = without_repeats(with_clashes(documents(spark, rows), "kept", "spans"))
+    cut = without_repeats(with_clashes(documents(spark, rows), "a.`b", "spans"))
     expected = [rows[0], (2, "xy"), (3, None), (4, ""), (5, "")]
     assert bag(cut) == bag((*row, "clash", "clash") for row in expected)
 

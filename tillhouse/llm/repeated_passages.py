@@ -42,6 +42,7 @@ from tillhouse.llm.batches import (
 from tillhouse.llm.parcels import PARCELS, map_buckets, parcels
 from tillhouse.llm.stages import settle, settled_briefly
 from tillhouse.llm.suffix_array import common_prefixes, suffix_array
+from tillhouse.sources.storage import unique_name
 
 # ``variant``, a hash of the text, tells apart the rows that share an id.
 _PLACE = [("doc_id", "<i8"), ("variant", "<i4"), ("start", "<i4")]
@@ -57,6 +58,7 @@ _MAX_HOT_ANCHORS = 1 << 20
 # A task gathers records of about this size, and combines their copies, before it sends them.
 _COMBINER_BYTES = 12 << 20
 _FRAGMENTS_PER_SPLIT = 4096
+_PIECES_PER_SLICE = 1024
 
 Keyed = tuple[np.ndarray, np.ndarray]
 
@@ -87,18 +89,17 @@ def without_repeats(
     A character of which only some bytes were removed goes as a whole, so the text stays valid.
     """
 
+    def text_from(pieces: list[bytes] | None) -> str | None:
+        return pieces and "".join(piece.decode(errors="ignore") for piece in pieces)
+
     def decode(texts: pa.Array) -> Columns:
-        return [
-            [
-                pieces and "".join(piece.decode(errors="ignore") for piece in pieces)
-                for pieces in texts.to_pylist()
-            ]
-        ]
+        return [[*map(text_from, texts.to_pylist())]]
 
     joined, _, pieces = _joined(docs, _repeats(docs, min_bytes, shard_bytes, hot_copies))
-    pieces = F.when(docs["text"].isNotNull(), pieces).alias("text")
-    columns = [pieces if name == "text" else docs[f"`{name}`"] for name in docs.columns]
-    return with_columns(joined.select(columns), F.col("text"), decode, "text string", 1024)
+    rest = unique_name()
+    cut = joined.select(docs["*"], F.when(docs["text"].isNotNull(), pieces).alias(rest))
+    cut = cut.withColumn("text", F.col(rest)).drop(rest)
+    return with_columns(cut, F.col("text"), decode, "text string", _PIECES_PER_SLICE)
 
 
 def _repeats(docs: DataFrame, min_bytes: int, shard_bytes: int, hot_copies: int) -> DataFrame:
@@ -149,7 +150,7 @@ class _Search:
         """The spans of each text that may hold repeats, and the sorted checks of hot anchors."""
 
         def send(batches: Batches) -> Iterator[Columns]:
-            for anchors, keys in _gathered(map(self._anchors, slices(batches, "text"))):
+            for anchors, keys in _gathered(map(self._anchors, _distinct_texts(batches))):
                 # One occurrence of an anchor speaks for all. The others are suspect anyway, and
                 # pass through the bucket of their document instead.
                 order = np.argsort(keys)
@@ -182,7 +183,7 @@ class _Search:
         """The spans to remove from texts that come with their suspect ``spans``."""
 
         def send(batches: Batches) -> Iterator[Columns]:
-            for gathered in _gathered(map(self._fragments, slices(batches, "text"))):
+            for gathered in _gathered(map(self._fragments, _distinct_texts(batches))):
                 fragments, keys = _combined(*gathered)
                 checks = keys.astype(np.uint32)
                 crowded = hot.searchsorted(checks) < hot.searchsorted(checks, "right")
@@ -274,6 +275,15 @@ class _Search:
         return parcels(spans, _document_keys(spans), self.buckets)
 
 
+def _distinct_texts(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Slices of the rows, with a row that a batch repeats given only once."""
+    for batch in batches:
+        keys = np.stack([batch["doc_id"].to_numpy(), batch["variant"].to_numpy()])
+        order = np.lexsort(keys)
+        firsts = np.sort(order[run_bounds(*keys[:, order])[:-1]])
+        yield from slices([batch if len(firsts) == len(batch) else batch.take(firsts)], "text")
+
+
 def _placed(part: pa.RecordBatch, row: np.ndarray, start: np.ndarray, layout) -> np.ndarray:
     records = np.zeros(len(row), layout)
     records["doc_id"] = part["doc_id"].to_numpy()[row]
