@@ -1,6 +1,6 @@
 """An LSH forest over MinHash signatures (Bawa, Condie and Ganesan, 2005), as sorted orders.
 
-Tree ``t`` reads the signature round from position ``t * min_depth``. Sorting by that reading lays
+Tree ``t`` reads the signature as a ring from place ``t * min_depth``. Sorting by that reading lays
 the tree's leaves in a row, where documents with a long common prefix stand side by side. Those that
 share the first ``min_depth`` values hang under one *root*. A sparse root is one region of
 candidates. In a crowded one the depth adapts: the row is cut where the common prefix of neighbours
