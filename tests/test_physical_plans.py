@@ -2,10 +2,11 @@
 
 import re
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
-from tests.building import frame, sale, setting
+from tests.building import cancel, frame, sale, setting
 from tillhouse.jobs import bronze, silver
 from tillhouse.jobs.dimensions import replace_dimensions
 from tillhouse.plans.catalogue import PLANS
@@ -74,3 +75,24 @@ def test_a_report_on_one_day_reads_only_that_day_of_stored_silver(spark, house,
     plan = executed("receipt_dataset", house.root)
     assert re.search(rf"PartitionFilters: \[[^]]*event_date#\d+ = {date(2026, 9, 5)}", plan)
     assert "sales_bronze" not in plan
+
+
+def test_a_merge_shuffles_its_whole_rows_by_id_only_to_clean_them(spark, house, stores, capsys):
+    silver.merge(house.silver, frame(spark, [sale(1), sale(5)]), stores)
+    stage = house.silver.stage
+
+    def explained(rows):
+        rows.collect()
+        rows.explain("formatted")
+        return stage(rows)
+
+    batch = frame(spark, [sale(1), sale(2, at=30), sale(3, at=30), cancel(9, of=3, at=30)])
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        with patch.object(house.silver, "stage", explained):
+            silver.merge_increment(house, batch, stores)
+    plan = capsys.readouterr().out
+    final = plan[: plan.index("\n+- == Initial Plan ==")]
+    by_id = re.findall(r"(\d+)\) Exchange\nInput (.*)\nArguments: hashpartitioning\(event_id", plan)
+    carried = [columns for number, columns in by_id if f"Exchange ({number})" in final]
+    assert any("valueWithExtremumOrdering" in columns for columns in carried)
+    assert not any("price_paid_kop" in columns for columns in carried)

@@ -33,12 +33,6 @@ def hour_start(timestamp: str) -> Column:
     return date_of(timestamp).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(timestamp))
 
 
-def hour_as_instant(timestamp: str) -> Column:
-    """The start of the clock hour read as UTC, for watermarks, which take no zoneless time."""
-    hours = F.unix_date(date_of(timestamp)).cast("bigint") * 24 + F.hour(timestamp)
-    return F.timestamp_seconds(hours * SECONDS_PER_HOUR)
-
-
 def clock_hours_between(start: str, end: str) -> Column:
     """Hours from the start of one clock hour to the start of another: 13:59 to 14:00 is 1."""
     days = F.datediff(date_of(end), date_of(start)).cast("bigint")
