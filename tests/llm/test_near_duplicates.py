@@ -1,6 +1,8 @@
 """The forest finds the groups that comparing all pairs finds."""
 
 import random
+from collections import defaultdict
+from fractions import Fraction
 from itertools import combinations
 
 import pyarrow as pa
@@ -11,6 +13,7 @@ from tillhouse.llm import plans
 from tillhouse.llm.components import smallest_reachable
 from tillhouse.llm.lsh_forest import Forest
 from tillhouse.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from tillhouse.llm.prefix_filter import bridging_regions
 from tillhouse.llm.words import shingle_sets
 from tillhouse.sources.literals import small_table
 
@@ -67,8 +70,9 @@ def test_odd_rows_ties_and_chains(spark):
         (Forest(), 9),
         (Forest(region_documents=8), 9),
         (Forest(region_documents=16, region_shingles=1500, task_documents=40), 1),
+        (Forest(region_documents=16, region_shingles=1500, task_documents=40), 9),
     ],
-    ids=["whole_roots", "deep_regions", "roots_over_tasks"],
+    ids=["whole_roots", "deep_regions", "roots_over_tasks", "strays_over_tasks"],
 )
 def test_large_groups_of_copies(spark, forest, most_edits):
     original = prose(150, 1)
@@ -79,6 +83,49 @@ def test_large_groups_of_copies(spark, forest, most_edits):
     assert bag(found.drop("digest")) == bag(groups_by_hand(rows, 5))
 
 
+def test_links_that_every_tree_parts_are_found_by_the_exact_pass(spark):
+    # Pages of one template with a choice of two words in some places. All are alike, yet each is
+    # near only a few others, which short signatures and tiny regions cannot single out.
+    words, chance = prose(200, 5).split(), random.Random(5)
+    choices = [["x", "y"] if place % 9 == 6 else [word] for place, word in enumerate(words)]
+    rows = [(number, " ".join(map(chance.choice, choices))) for number in range(300)]
+    expected = groups_by_hand(rows, 5)
+    assert 20 < sum(not kept for *_, kept in expected) < 200
+    forest = Forest(trees=12, min_depth=1, region_documents=8)
+    found = near_duplicates(documents(spark, rows), forest=forest)
+    assert bag(found.drop("digest")) == bag(expected)
+
+
+def bridges(spark, sets: list[tuple[int, int, list[int]]], forest: Forest) -> list[set[int]]:
+    table = small_table(spark, sets, "doc_id long, component long, shingles array<long>")
+    regions = defaultdict(set)
+    for region, doc_id in bridging_regions(table, Fraction(4, 5), forest).collect():
+        regions[region].add(doc_id)
+    return list(regions.values())
+
+
+def test_similar_sets_of_different_components_share_a_bridging_region(spark):
+    chance = random.Random(2)
+    sets = [(n, n % 40, chance.sample(range(14), chance.randint(1, 12))) for n in range(200)]
+    regions = bridges(spark, sets, Forest(region_documents=16))
+    similar = [
+        {one, other}
+        for (one, own, left), (other, foreign, right) in combinations(sets, 2)
+        if own != foreign and 5 * len({*left} & {*right}) >= 4 * len({*left, *right})
+    ]
+    assert len(similar) > 50
+    assert all(any(pair <= region for region in regions) for pair in similar)
+
+
+def test_bridges_spare_a_popular_passage_and_the_pairs_within_a_group(spark):
+    passage = list(range(100))
+    copies = [(n, 0, [*passage, -n - 1]) for n in range(400)]
+    quoting = [(n, n, [*passage, *range(100 * n, 100 * n + 30)]) for n in range(400, 800)]
+    regions = bridges(spark, [*copies, *quoting, (900, 900, passage)], Forest(region_documents=40))
+    assert sorted(n for region in regions for n in region - {900}) == list(range(400))
+    assert all(900 in region and len(region) <= 40 for region in regions)
+
+
 def test_dropping_keeps_one_of_each_group_and_all_columns(spark):
     text = prose(200, 3)
     rows = [(3, text), (2, edited(text, 1, 0)), (4, text), (5, None), (None, text), (6, "alone")]

@@ -6,12 +6,12 @@ share the first ``min_depth`` values hang under one *root*. A sparse root is one
 candidates. In a crowded one the depth adapts: the row is cut where the common prefix of neighbours
 is shortest, until the regions are small enough to be compared in full. Each of these also gets the
 root's most typical documents, since edited copies may be near their original but not each other.
+A cut may still part a similar pair, so the roots that were cut are reported for an exact pass.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -62,10 +62,11 @@ class Forest:
         return roots.view(np.int64), values.astype(np.uint8)
 
     def regions(self, signed: DataFrame, threshold: float) -> DataFrame:
-        """The candidates, as rows of ``region`` and ``doc_id``.
+        """The candidates, as rows of ``region``, ``doc_id`` and a false ``cut``.
 
         ``signed`` has ``doc_id``, ``n_shingles``, ``roots`` and ``signature``. A region that
-        several trees find is given once.
+        several trees find is given once. Further rows, with a true ``cut``, list the documents of
+        each root that is not one region; their ``region`` is that root.
         """
         leaves = signed.select("doc_id", F.posexplode("roots").alias("tree", "root"))
         # Most documents are alone under their roots, and their signatures need not travel.
@@ -84,14 +85,13 @@ class Forest:
             .repartitionByRange("root", F.when(spread, F.col("path")), F.when(spread, tie))
             .sortWithinPartitions("root", "path", tie)
         )
-        members = map_batches(
-            orders, lambda batches: self._walk(batches, threshold), "region long, doc_id long"
-        )
+        schema = "region long, doc_id long, cut boolean"
+        members = map_batches(orders, lambda batches: self._walk(batches, threshold), schema)
         return members.distinct()
 
     def _walk(self, batches: Batches, threshold: float) -> Iterator[Columns]:
         """Stream along the sorted orders, holding back only the root that is still open."""
-        layout = [("root", "i8"), ("doc_id", "i8"), ("n_shingles", "i8")]
+        layout = [("root", "i8"), ("doc_id", "i8"), ("n_shingles", "i8"), ("size", "i8")]
         held = np.zeros(0, [*layout, ("path", "u1", (self.hashes,))])
         for batch in batches:
             leaves = np.zeros(batch.num_rows, held.dtype)
@@ -102,8 +102,18 @@ class Forest:
             *closed, held = np.split(leaves, run_bounds(leaves["root"])[1:-1])
             if len(held) > self.task_documents:
                 closed, held = [*closed, held], held[-1:]
-            yield self._members(chain.from_iterable(map(self._cut, closed)), threshold)
-        yield self._members(self._cut(held), threshold)
+            yield from self._report(closed, threshold)
+        yield from self._report([held] if len(held) else [], threshold)
+
+    def _report(self, roots: list[np.ndarray], threshold: float) -> Iterator[Columns]:
+        """The rows for some roots, or for the stretches of them that this task holds."""
+        regions = []
+        for root in roots:
+            regions += (parts := self._cut(root))
+            if len(parts) > 1 or len(root) < root["size"][0]:
+                yield root["root"], root["doc_id"], np.ones(len(root), bool)
+        names, ids = self._members(regions, threshold)
+        yield names, ids, np.zeros(len(ids), bool)
 
     def _cut(self, root: np.ndarray) -> list[np.ndarray]:
         """The regions of a root. They overlap by a document, so no neighbours are parted."""

@@ -4,7 +4,10 @@
 2. The forest gathers representatives into bounded regions of candidates.
 3. Only candidates' texts are sent to their regions. There all links are confirmed on the full
    sets, and reduced to one link for each document.
-4. Connected components join the regions' findings, and copies follow their representative.
+4. Connected components join the regions' findings.
+5. Where a root was cut into regions and still holds several components, an exact prefix filter
+   brings together whatever could link them. So the bounds on a region never cost a link.
+6. Copies follow their representative.
 """
 
 from collections.abc import Iterator
@@ -30,6 +33,7 @@ from tillhouse.llm.batches import (
 )
 from tillhouse.llm.components import smallest_reachable
 from tillhouse.llm.lsh_forest import Forest
+from tillhouse.llm.prefix_filter import bridging_regions, several_components
 from tillhouse.llm.stages import settle
 from tillhouse.llm.words import shingle_sets
 
@@ -50,13 +54,22 @@ def near_duplicates(
     id, which is kept and has no component. Rows that share an id are one node of the graph, and
     each has its result row.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
     signed = settle(_signed(docs, shingle_words, forest))
     linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     alike = (F.first(name).alias(name) for name in ("n_shingles", "roots", "signature"))
     distinct = settle(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike))
 
+    least = Fraction(threshold).limit_denominator(10**6)
     regions = settle(forest.regions(distinct, threshold))
-    roots = smallest_reachable(_confirmed_links(docs, regions, shingle_words, threshold))
+    roots = smallest_reachable(_confirmed_links(docs, regions.where("!cut"), shingle_words, least))
+    undecided = _undecided(regions.where("cut"), roots)
+    if not undecided.isEmpty():
+        bridges = bridging_regions(_hashed_sets(docs, undecided, shingle_words), least, forest)
+        links = _confirmed_links(docs, bridges, shingle_words, least)
+        roots = roots if bridges.isEmpty() else smallest_reachable(roots.union(links))
+
     classes = distinct.join(roots, F.col("doc_id") == F.col("node"), "left").select(
         "digest", F.coalesce("root", "doc_id").alias("class_id")
     )
@@ -113,11 +126,40 @@ def _signed(docs: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
     return map_batches(texts.toDF("doc_id", "text", "digest"), work, schema)
 
 
+def _undecided(leaves: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each ``doc_id``, with its ``component``, under a cut root that holds another component."""
+    placed = leaves.join(roots, F.col("doc_id") == F.col("node"), "left").select(
+        "region", "doc_id", F.coalesce("root", "doc_id").alias("component")
+    )
+    divided = placed.groupBy("region").agg(several_components().alias("divided")).where("divided")
+    members = placed.join(divided.hint("rebalance"), "region")
+    return settle(members.select("doc_id", "component").distinct())
+
+
+def _hashed_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
+    """The rows of ``doc_id`` and ``component``, with the hashes of all their ``shingles``."""
+
+    def work(batches: Batches) -> Iterator[Columns]:
+        for part in slices(batches, "text"):
+            sets = shingle_sets(part["text"], shingle_words)
+            hashes = pa.ListArray.from_arrays(sets.offsets, sets.hashes.view(np.int64))
+            yield part["doc_id"], part["component"], hashes
+
+    schema = "doc_id long, component long, shingles array<long>"
+    return map_batches(_with_texts(docs, wanted), work, schema)
+
+
+def _with_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``wanted`` with each distinct ``text`` that their ``doc_id`` has."""
+    texts = docs.select(F.col("doc_id").cast("long"), text_of("text").alias("text"))
+    # Dealt out afresh, so that the join can split a much repeated row, which is then thinned out.
+    return texts.join(wanted.hint("rebalance"), "doc_id").distinct()
+
+
 def _confirmed_links(
-    docs: DataFrame, regions: DataFrame, shingle_words: int, threshold: float
+    docs: DataFrame, regions: DataFrame, shingle_words: int, least: Fraction
 ) -> DataFrame:
     """Each candidate with the smallest id that it reaches by true links inside a region."""
-    least = Fraction(threshold).limit_denominator(10**6)
 
     def work(batches: Batches) -> Iterator[Columns]:
         for members in _several_regions(batches):
@@ -133,11 +175,9 @@ def _confirmed_links(
                 smallest[start:end] = _smallest_linked(linked, ids[start:end])
             yield ids[smallest < ids], smallest[smallest < ids]
 
-    # In a tree, a document has two regions at most, or as a typical one those of one task's run.
+    # A document has a few regions in each tree, or one for each block of a meeting.
     wanted = regions.groupBy("doc_id").agg(F.sort_array(F.collect_list("region")).alias("regions"))
-    texts = docs.select(F.col("doc_id").cast("long"), text_of("text").alias("text"))
-    # Dealt out afresh, so that the join can split a much repeated row, which is then thinned out.
-    candidates = texts.join(wanted.hint("rebalance"), "doc_id").distinct()
+    candidates = _with_texts(docs, wanted)
     members = candidates.select(F.explode("regions").alias("region"), "doc_id", "text")
     return map_batches(grouped(members, "region"), work, "doc_id long, smallest long")
 
