@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, bag, documents, edited, prose, sample_rows, with_clashes
 from tillhouse.llm import plans
@@ -93,6 +94,14 @@ def test_short_windows_over_two_letters(spark):
     assert found == bag(removal_by_hand(rows, 13))
 
 
+def test_texts_under_one_id_stay_apart_where_a_short_hash_would_mix_them(spark):
+    texts = spark.range(300_000).select(F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    alike = texts.groupBy(F.hash("text")).agg(F.min("text").alias("a"), F.max("text").alias("b"))
+    _, one, other = alike.where("a < b").orderBy("a").first()
+    rows = [(1, one), (2, one), (2, other)]
+    assert removal(documents(spark, rows)) == bag(removal_by_hand(rows, 50))
+
+
 def test_cutting_leaves_valid_text_and_all_columns(spark):
     # The first bytes of "é" and "è" are equal, and so are the last ones of "ä" and "Ĥ".
     passage = prose(20, 4)

@@ -45,12 +45,12 @@ from tillhouse.llm.suffix_array import common_prefixes, suffix_array
 from tillhouse.sources.storage import unique_name
 
 # ``variant``, a hash of the text, tells apart the rows that share an id.
-_PLACE = [("doc_id", "<i8"), ("variant", "<i4"), ("start", "<i4")]
+_PLACE = [("doc_id", "<i8"), ("variant", "<i8"), ("start", "<i4")]
 _SPAN = np.dtype([*_PLACE, ("end", "<i4")])
 # ``copies`` counts the occurrences that a record stands for; 0 if another one stands for it.
 _ANCHOR = np.dtype([*_PLACE, ("windows", "<u2"), ("copies", "<u2"), ("check", "<u4")])
 
-_SPAN_LISTS = "doc_id long, variant int, spans array<struct<start: int, end: int>>"
+_SPAN_LISTS = "doc_id long, variant long, spans array<struct<start: int, end: int>>"
 _NO_DOCUMENT = np.iinfo(np.int64).max
 
 # The hot anchors go to every task. One beyond this many has under a millionth of all fragments.
@@ -106,7 +106,7 @@ def _repeats(docs: DataFrame, min_bytes: int, shard_bytes: int, hot_copies: int)
     """The spans to remove, for the texts that have any."""
     text = text_of("text").cast("binary")
     texts = docs.select(
-        F.col("doc_id").cast("long"), F.hash(text).alias("variant"), text.alias("text")
+        F.col("doc_id").cast("long"), F.xxhash64(text).alias("variant"), text.alias("text")
     ).where(F.col("doc_id").isNotNull() & (F.length("text") >= min_bytes))
     corpus_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     search = _Search(Anchoring(min_bytes), buckets=1 + corpus_bytes // (4 * shard_bytes))
@@ -121,7 +121,7 @@ def _repeats(docs: DataFrame, min_bytes: int, shard_bytes: int, hot_copies: int)
 def _joined(docs: DataFrame, repeats: DataFrame) -> tuple[DataFrame, Column, Column]:
     """The documents beside their repeats, with the removed spans and the remaining pieces."""
     text = F.coalesce(docs["text"], F.lit("")).cast("binary")
-    same = (docs["doc_id"] == repeats["doc_id"]) & (F.hash(text) == repeats["variant"])
+    same = (docs["doc_id"] == repeats["doc_id"]) & (F.xxhash64(text) == repeats["variant"])
     spans = F.coalesce(repeats["spans"], F.array())
     starts = F.concat(F.array(F.lit(0)), spans["end"])
     ends = F.concat(spans["start"], F.array(F.length(text)))
@@ -293,7 +293,7 @@ def _placed(part: pa.RecordBatch, row: np.ndarray, start: np.ndarray, layout) ->
 
 
 def _document_keys(records: np.ndarray) -> np.ndarray:
-    return records["doc_id"].astype(np.uint64) + (records["variant"].astype(np.uint64) << 32)
+    return (records["doc_id"] ^ records["variant"]).view(np.uint64)
 
 
 def _gathered(parts: Iterable[Keyed]) -> Iterator[Keyed]:
@@ -336,7 +336,8 @@ def _spans_by_text(sent: DataFrame) -> DataFrame:
 
     def merge(spans: np.ndarray) -> Iterator[Columns]:
         ids, by_id = np.unique(spans["doc_id"], return_inverse=True)
-        texts, text = np.unique(by_id << 32 | spans["variant"].view("<u4"), return_inverse=True)
+        variants, by_variant = np.unique(spans["variant"], return_inverse=True)
+        texts, text = np.unique(by_id << 32 | by_variant, return_inverse=True)
         # On one line with the texts far apart, a run begins where all earlier spans have ended.
         starts, ends = np.sort(text << 32 | spans["start"]), np.sort(text << 32 | spans["end"])
         gaps = starts[1:] > ends[:-1]
@@ -344,6 +345,6 @@ def _spans_by_text(sent: DataFrame) -> DataFrame:
         limits = [starts.astype(np.int32), ends.astype(np.int32)]
         runs = pa.StructArray.from_arrays(limits, ["start", "end"])
         lists = pa.ListArray.from_arrays(run_bounds(starts >> 32), runs)
-        yield ids[texts >> 32], texts.astype(np.int32), lists
+        yield ids[texts >> 32], variants[texts.astype(np.int32)], lists
 
     return settle(map_buckets(sent, _SPAN, merge, _SPAN_LISTS))
