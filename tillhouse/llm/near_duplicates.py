@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import (
-    SLICE_BYTES,
     Batches,
     Columns,
     binary_array,
@@ -39,6 +38,8 @@ from tillhouse.llm.words import shingle_sets
 
 # Intersections are summed over blocks of this many shingles, which bounds the matrix in memory.
 _SHINGLES_PER_BLOCK = 2048
+# Shingles are numbered in a hash table, which is much faster while it fits the processor's cache.
+_SLICE_BYTES = 512 << 10
 
 
 def near_duplicates(
@@ -108,7 +109,7 @@ def _digest(text: Column) -> Column:
 
 def _signed(docs: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
     def work(batches: Batches) -> Iterator[Columns]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", _SLICE_BYTES):
             sets = shingle_sets(part["text"], shingle_words)
             roots, signatures = forest.sign(sets)
             rows = np.arange(part.num_rows + 1)
@@ -140,7 +141,7 @@ def _hashed_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> Data
     """The rows of ``doc_id`` and ``component``, with the hashes of all their ``shingles``."""
 
     def work(batches: Batches) -> Iterator[Columns]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", _SLICE_BYTES):
             sets = shingle_sets(part["text"], shingle_words)
             hashes = pa.ListArray.from_arrays(sets.offsets, sets.hashes.view(np.int64))
             yield part["doc_id"], part["component"], hashes
@@ -188,7 +189,7 @@ def _several_regions(batches: Batches) -> Iterator[pa.Table]:
     for region in whole_groups(batches, "region"):
         held.append(region)
         size += region["text"].nbytes
-        if size >= SLICE_BYTES // 2:
+        if size >= _SLICE_BYTES:
             yield pa.concat_tables(held)
             held, size = [], 0
     if held:
