@@ -21,7 +21,7 @@ from tillhouse.ml.datasets import SEED
 from tillhouse.ml.training import stable_layout
 from tillhouse.operators.reconciliation import stacked
 from tillhouse.schemas import StoreFormats
-from tillhouse.session import checkpoint, concurrently
+from tillhouse.session import cached, checkpoint, concurrently
 
 FEATURES = ("receipts_per_day", "avg_check_rub", "items_per_receipt", "cash_share_pct")
 DEFAULT_SEGMENTS = 4
@@ -68,17 +68,17 @@ class Segmentation:
 
 def standardize(features: DataFrame) -> ScaledStores:
     """Scale each feature to mean 0 and deviation 1, or traffic alone would decide distances."""
-    features = checkpoint(features)
-    count, distinct_points = features.agg(F.count("*"), F.count_distinct(*FEATURES)).first()
-    if count == 0:
-        return ScaledStores(features, None, 0, 0)
     stages = [
         VectorAssembler(inputCols=list(FEATURES), outputCol="unscaled"),
         StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
     ]
-    laid_out = stable_layout(features, ["store_id"], count)
-    scaling = Pipeline(stages=stages).fit(laid_out)
-    rows = checkpoint(scaling.transform(laid_out).drop("unscaled"))
+    with cached(features):
+        count, distinct_points = features.agg(F.count("*"), F.count_distinct(*FEATURES)).first()
+        if count == 0:
+            return ScaledStores(features.limit(0), None, 0, 0)
+        laid_out = stable_layout(features, ["store_id"], count)
+        scaling = Pipeline(stages=stages).fit(laid_out)
+        rows = checkpoint(scaling.transform(laid_out).drop("unscaled"))
     return ScaledStores(rows, scaling, count, distinct_points)
 
 
