@@ -1,13 +1,14 @@
 """Merges into the clean table: one row per operation, with cancels folded into a flag.
 
-The first write of an operation wins; later a merge only ever raises its flag. A merge reads its
-batch once, cleans it with one shuffle by ``event_id``, and keeps it so while it looks up the stored
-ids in the batch's ranges. Only the dates that gain a row or a flag are rewritten, and they become
-visible together.
+The first write of an operation wins; later a merge only ever raises its flag. A merge sizes its
+tasks by a count of its batch, cleans it with one shuffle by ``event_id``, and keeps it so while it
+looks up the stored ids in the batch's ranges. Only the dates that gain a row or a flag are
+rewritten, and they become visible together.
 """
 
 import logging
 from collections.abc import Set
+from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -23,9 +24,10 @@ from tillhouse.operators.cleaning import (
     fold_cancels,
     touched_ids,
     unflagged_silver,
+    without_merged_files,
 )
 from tillhouse.operators.id_spread import IdSpread, id_bucket
-from tillhouse.session import cached
+from tillhouse.session import bounded_tasks, cached
 from tillhouse.sources.versioned import Partition, Snapshot, VersionedTable
 
 log = logging.getLogger(__name__)
@@ -56,15 +58,18 @@ def merge(
 
     Without ``apply_cancels`` the merge ends after the inserts, and the next one sets the flags. A
     cancel whose sale is neither stored nor in ``raw`` is forgotten: to feed the table piece by
-    piece, use ``merge_increment``.
+    piece, use ``merge_increment``. Of a file with nothing to insert, only the cancels are cleaned.
     """
-    base = silver.snapshot()
-    with cached(clean_rows(raw, stores)) as clean:
-        spread = IdSpread.of(touched_ids(clean))
-        stored = _stored_near(silver, base, spread)
-        new = clean.join(stored, "event_id", "left_anti")
-        cancelled = cancelled_ids(clean).where(F.lit(apply_cancels))
-        return _write(silver, base, stored, new, cancelled, spread)
+    base, offered = silver.snapshot(), IdSpread.of(raw)
+    with _sized_for(silver, base, raw, offered.count):
+        if base.rows and "file_hour" in raw.columns:
+            raw = without_merged_files(raw, stores, _stored_near(silver, base, offered))
+        with cached(clean_rows(raw, stores)) as clean:
+            spread = IdSpread.of(touched_ids(clean))
+            stored = _stored_near(silver, base, spread)
+            new = clean.join(stored, "event_id", "left_anti")
+            cancelled = cancelled_ids(clean).where(F.lit(apply_cancels))
+            return _write(silver, base, stored, new, cancelled, spread)
 
 
 def merge_increment(
@@ -135,6 +140,14 @@ def rebuild_from_bronze(house: Lakehouse) -> Snapshot:
     return rebuilt
 
 
+def _sized_for(
+    silver: VersionedTable, base: Snapshot, batch: DataFrame, rows: int
+) -> AbstractContextManager[None]:
+    """Tasks for a batch and a few stored days, so that a merge's joins share one partitioning."""
+    largest_days = sorted(day.rows for day in base.partitions)[-MAX_DAYS_UNGROUPED:]
+    return bounded_tasks(silver.spark, batch.sparkSession, rows=max(rows, sum(largest_days)))
+
+
 def _stored_near(silver: VersionedTable, base: Snapshot, spread: IdSpread) -> DataFrame:
     """The id, date and flag of the stored rows that the batch may repeat or cancel."""
     rows = silver.read_partitions(base.partitions).where(spread.covers() & F.lit(base.rows > 0))
@@ -183,7 +196,8 @@ def _write(
             rows = silver.regroup(rows)
         if touched := base.only(days):
             rows = rows.unionByName(flag_cancelled(silver.read_partitions(touched), hits))
-        after = Snapshot(partitions=base.overwritten(silver.stage(rows) if days else []))
+        with _sized_for(silver, base, rows, sum(day.rows for day in touched)):
+            after = Snapshot(partitions=base.overwritten(silver.stage(rows) if days else []))
     report = MergeReport(
         inserted=after.rows - base.rows,
         flagged=after.flagged - base.flagged,

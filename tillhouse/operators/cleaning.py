@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.bitmaps import id_block, ids_seen
 from tillhouse.functions.clock import date_of, wall_clock
 from tillhouse.functions.metrics import has_negative_price, is_cancel
 from tillhouse.schemas import SOURCE_COLUMNS
@@ -75,6 +76,26 @@ def clean_rows(
     return first_copies(valid_rows(raw, stores), columns)
 
 
+def without_merged_files(raw: DataFrame, stores: DataFrame, stored: DataFrame) -> DataFrame:
+    """The feed with only the cancels of those files whose other valid rows are all ``stored``.
+
+    Merging it has the same outcome as merging the whole feed: every valid copy stays of an id that
+    is not stored, or that some cancel bears, since the first copy decides whether it is a cancel.
+    Only ids are shuffled to find the files.
+    """
+    block, ids = id_block("event_id").alias("block"), ids_seen("event_id")
+    offered = valid_rows(raw, stores).groupBy(block, "file_hour", is_cancel().alias("cancel"))
+    cancels = F.bit_or(F.when(F.col("cancel"), F.col("ids"))).over(Window.partitionBy("block"))
+    undecided = F.bitwise_not(F.zeroifnull("stored")).bitwiseOR(F.zeroifnull(cancels))
+    needed = (
+        offered.agg(ids.alias("ids"))
+        .join(stored.groupBy(block).agg(ids.alias("stored")), "block", "left")
+        .withColumn("undecided", F.col("ids").bitwiseAND(undecided))
+        .where("NOT cancel AND undecided <> 0")
+    )
+    return raw.where(is_cancel() | F.col("file_hour").isNull() | _in_hours_of(needed))
+
+
 def cancelled_ids(clean: DataFrame) -> DataFrame:
     """Each operation that a cancel among these rows names, once, as ``event_id``."""
     return clean.where(is_cancel()).select(F.col("ref_event_id").alias("event_id")).distinct()

@@ -1,10 +1,12 @@
-"""The Spark session, and ways to keep intermediate results that outlive a lost executor."""
+"""The Spark session, the size of its tasks, and ways to keep results that outlive an executor."""
 
+import math
 import re
 import tempfile
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from threading import Lock
 
 from pyspark import inheritable_thread_target
@@ -12,6 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A million till rows take about 16 MB in Parquet, and about 250 MB while a task sorts them.
+ROWS_PER_TASK_SETTING = "spark.tillhouse.rowsPerTask"
+ROWS_PER_TASK = 1_000_000
+_STORED_BYTES_PER_ROW = 16
+_MIN_SPLIT_BYTES = 2**20
+
 # These must be known before Spark starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -40,6 +48,15 @@ _MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartiti
 _MAX_TASKS_PER_CORE = 8
 _cache_setting = Lock()
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_MERGE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+# By session and name: how many blocks are changing a setting, and its value before the first.
+_holders, _originals, _holding = Counter(), {}, Lock()
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Master, memory and parallelism are left to ``spark-submit``."""
@@ -79,6 +96,25 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def bounded_tasks(*sessions: SparkSession, rows: int = 0) -> Iterator[None]:
+    """Let more ``rows`` mean more tasks for the actions of a block, not larger ones that spill.
+
+    Scans get small splits, and shuffles enough partitions. A stream's batch has a session of its
+    own, so name that beside the session of the tables.
+    """
+    with ExitStack() as changes:
+        for spark in dict.fromkeys(sessions):
+            changes.enter_context(_changed(spark, _task_settings(spark, rows)))
+        yield
+
+
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let a task write a few partition folders side by side, instead of sorting its rows first."""
+    allowed = int(spark.conf.get(_OPEN_FILES)) or DEFAULT_SETTINGS[_OPEN_FILES]
+    return _changed(spark, {_OPEN_FILES: allowed})
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the several actions of a block. Lost blocks are computed again.
@@ -87,8 +123,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     partitions than cores may Spark merge the small ones, as it does for rows that are not cached.
     """
     spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    too_fine = partitions > _MAX_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    too_fine = _is_too_fine(spark)
     with _cache_setting:
         before = spark.conf.get(_MERGE_CACHED_PARTITIONS)
         spark.conf.set(_MERGE_CACHED_PARTITIONS, "true" if too_fine else before)
@@ -107,3 +142,51 @@ def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def _is_too_fine(spark: SparkSession) -> bool:
+    """Whether there are far more shuffle partitions than cores, left for Spark to merge."""
+    most = _MAX_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(_PARTITIONS)) > most and spark.conf.get(_MERGE_PARTITIONS) != "false"
+
+
+def _task_settings(spark: SparkSession, rows: int) -> dict[str, object]:
+    per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
+    split = max(per_task * _STORED_BYTES_PER_ROW, _MIN_SPLIT_BYTES)
+    settings = {_SPLIT_BYTES: min(split, _bytes(spark.conf.get(_SPLIT_BYTES)))}
+    needed = math.ceil(rows / per_task)
+    present = int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(_PARTITIONS))
+    if needed > min(present, spark.sparkContext.defaultParallelism):
+        partitions = needed if _is_too_fine(spark) else max(needed, present)
+        settings |= dict.fromkeys((_PARTITIONS, _INITIAL_PARTITIONS), partitions)
+        # Spark merges partitions by their compressed size, which says little about their rows.
+        settings[_MERGE_PARTITIONS] = "false"
+    return settings
+
+
+def _bytes(size: str) -> int:
+    """A size as settings spell it, such as ``128m``."""
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** ("", *"kmgtp").index(unit)
+
+
+@contextmanager
+def _changed(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change settings for a block. Where blocks overlap, the last to end restores them."""
+    with _holding:
+        for name, value in settings.items():
+            _originals.setdefault((spark, name), spark.conf.get(name, None))
+            _holders[spark, name] += 1
+            spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        with _holding:
+            for name in settings:
+                _holders[spark, name] -= 1
+                if not _holders[spark, name]:
+                    del _holders[spark, name]
+                    if (original := _originals.pop((spark, name))) is None:
+                        spark.conf.unset(name)
+                    else:
+                        spark.conf.set(name, original)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tillhouse.schemas import schema_of
+from tillhouse.session import unsorted_writes
 from tillhouse.sources.literals import small_table
 from tillhouse.sources.storage import Folder, unique_name
 
@@ -200,7 +201,8 @@ class VersionedTable:
         """Write ``rows`` as they are spread over tasks; they stay invisible until committed."""
         target = self.folder.path(f"data/write_id={unique_name()}")
         writer = rows.select(self.schema.names).write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-        writer.parquet(target, partitionBy=self.partition_by)
+        with unsorted_writes(rows.sparkSession):
+            writer.parquet(target, partitionBy=self.partition_by, compression="zstd")
         folder = F.substring_index("_metadata.file_path", "/data/", -1)
         folder = F.substring_index(folder, "/", 1 + len(self._partition_columns()))
         counts = F.count("*"), F.count_if(self._flag or F.lit(False))
