@@ -59,3 +59,19 @@ def test_task_sizes_are_restored_after_overlapping_and_failing_blocks(spark):
         assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16000000"
         raise OSError
     assert spark.conf.getAll == before
+
+
+def test_a_restart_after_the_inserts_cleans_only_the_cancels(spark, house, stores):
+    feed = frame(spark, [sale(1), sale(2, at=30), cancel(3, of=2, at=30)])
+    silver.merge(house.silver, feed, stores, apply_cancels=False)
+    with cleaned_ids() as ids:
+        assert silver.merge(house.silver, feed, stores) == MergeReport(0, 1, 2, 1)
+    assert ids == [3]
+
+
+def test_only_stored_days_that_gain_a_flag_are_joined_to_the_cancels(spark, house, stores):
+    silver.merge(house.silver, frame(spark, [sale(1), sale(2, at=30)]), stores)
+    with patch.object(silver, "flag_cancelled", wraps=silver.flag_cancelled) as flag:
+        report = silver.merge(house.silver, frame(spark, [sale(3), cancel(4, of=2)]), stores)
+    assert values(flag.call_args.args[0]) == [2]
+    assert report == MergeReport(inserted=1, flagged=1, total_rows=3, total_cancelled=1)

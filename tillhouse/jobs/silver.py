@@ -69,7 +69,7 @@ def merge(
             stored = _stored_near(silver, base, spread)
             new = clean.join(stored, "event_id", "left_anti")
             cancelled = cancelled_ids(clean).where(F.lit(apply_cancels))
-            return _write(silver, base, stored, new, cancelled, spread)
+            return _write(silver, base, stored, new, cancelled, offered.count)
 
 
 def merge_increment(
@@ -91,7 +91,7 @@ def merge_increment(
         new = clean.join(known, "event_id", "left_anti")
         with cached(_ledger_entries(new)) as entries:
             cancelled = entries.union(noted).where("is_cancelled").select("event_id").distinct()
-            report = _write(silver, base, stored, new, cancelled, spread, **summary)
+            report = _write(silver, base, stored, new, cancelled, spread.count, **summary)
             ledger.append(entries, spread.buckets, **{**ledger_base.summary, **summary})
     return report
 
@@ -181,22 +181,28 @@ def _write(
     stored: DataFrame,
     new: DataFrame,
     cancelled: DataFrame,
-    spread: IdSpread,
+    offered: int,
     **summary: object,
 ) -> MergeReport:
-    """Rewrite the dates that gain ``new`` rows or ``cancelled`` ids, and commit them."""
+    """Rewrite the dates that gain ``new`` rows or ``cancelled`` ids, and commit them.
+
+    The writing tasks also look up the stored ids, so their number goes by all ``offered`` rows.
+    """
     inserts = unflagged_silver(new)
     hits = stored.where("NOT is_cancelled").join(cancelled, "event_id", "left_semi")
     # Once the hits are cached their size is known, and Spark can flag without a shuffle if few.
     with cached(hits) as hits:
-        dates = inserts.select("event_date").union(hits.select("event_date")).distinct()
-        days = [day for (day,) in dates.collect()]
-        rows = flag_cancelled(inserts, cancelled).coalesce(1 + spread.count // MIN_ROWS_PER_TASK)
+        dates = hits.select("event_date", F.lit(True).alias("hit"))
+        dates = dates.union(inserts.select("event_date", F.lit(False)))
+        days = dict(dates.groupBy("event_date").agg(F.max("hit")).collect())
+        rows = flag_cancelled(inserts, cancelled).coalesce(1 + offered // MIN_ROWS_PER_TASK)
         if len(days) > MAX_DAYS_UNGROUPED:
             rows = silver.regroup(rows)
-        if touched := base.only(days):
-            rows = rows.unionByName(flag_cancelled(silver.read_partitions(touched), hits))
-        with _sized_for(silver, base, rows, sum(day.rows for day in touched)):
+        if to_flag := base.only(day for day, hit in days.items() if hit):
+            rows = rows.unionByName(flag_cancelled(silver.read_partitions(to_flag), hits))
+        if to_copy := base.only(day for day, hit in days.items() if not hit):
+            rows = rows.unionByName(silver.read_partitions(to_copy))
+        with _sized_for(silver, base, rows, sum(day.rows for day in to_flag)):
             after = Snapshot(partitions=base.overwritten(silver.stage(rows) if days else []))
     report = MergeReport(
         inserted=after.rows - base.rows,
