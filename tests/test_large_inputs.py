@@ -4,9 +4,10 @@ from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import cancel, frame, mapping, sale, setting, values
-from tillhouse.jobs import silver
+from tillhouse.jobs import bronze, silver
 from tillhouse.jobs.silver import MergeReport
 from tillhouse.session import ROWS_PER_TASK_SETTING, bounded_tasks
 from tillhouse.sources.storage import unique_name
@@ -75,3 +76,13 @@ def test_only_stored_days_that_gain_a_flag_are_joined_to_the_cancels(spark, hous
         report = silver.merge(house.silver, frame(spark, [sale(3), cancel(4, of=2)]), stores)
     assert values(flag.call_args.args[0]) == [2]
     assert report == MergeReport(inserted=1, flagged=1, total_rows=3, total_cancelled=1)
+
+
+def test_a_feed_that_gives_large_files_is_loaded_without_a_shuffle(spark, house):
+    tasks, hours = max(4, spark.sparkContext.defaultParallelism), 5
+    rows = tasks * hours * 25_000
+    fields = {"event_id": F.col("id"), "file_hour": F.expr("file_hour + id % 5 * INTERVAL 1 HOUR")}
+    feed = spark.range(0, rows, 1, tasks).crossJoin(F.broadcast(frame(spark, [sale(0)])))
+    with patch.object(house.bronze, "regroup", wraps=house.bronze.regroup) as regroup:
+        loaded = bronze.load_feed(house.bronze, feed.withColumns(fields).drop("id"))
+    assert (loaded.rows, len(loaded.partitions), regroup.called) == (rows, hours, False)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.quality import asserting_prices
 from tillhouse.schemas import LINE_POSITION
+from tillhouse.session import bounded_tasks
 from tillhouse.sources.csv_files import (
     FIRST_DELIVERY,
     HOUR_FORMAT,
@@ -31,6 +32,9 @@ log = logging.getLogger(__name__)
 
 HOURS_PER_COMMIT = 24
 
+# Files that average fewer rows are worth a shuffle to bring them together.
+MIN_ROWS_PER_FILE = 25_000
+
 
 def load_hour(bronze: VersionedTable, landing: str, hour: datetime, strict: bool = False) -> int:
     """Load the latest delivery of one hour's file; return the rows now stored for the hour."""
@@ -129,8 +133,9 @@ def stage_feed(bronze: VersionedTable, feed: DataFrame) -> list[Partition]:
         "source_file": till_file_name("file_hour"),
         "line_position": F.lit(None).cast(LINE_POSITION),
     }
-    by_hour = feed if _lies_by_hour(feed) else bronze.regroup(feed)
-    staged = bronze.stage(with_load_time(by_hour.withColumns(origin)))
+    with bounded_tasks(feed.sparkSession):
+        by_hour = feed if _lies_by_hour(feed) else bronze.regroup(feed)
+        staged = bronze.stage(with_load_time(by_hour.withColumns(origin)))
     return sorted(staged, key=lambda hour: hour.value)
 
 
@@ -151,12 +156,13 @@ def _latest_files(bronze: VersionedTable, landing: str) -> list[LandedFile]:
 
 
 def _lies_by_hour(feed: DataFrame) -> bool:
-    """Whether the rows keep the cluster busy as they are, with each task meeting few hours.
+    """Whether the rows keep the cluster busy as they are, and give few files or large ones.
 
     Reading one column to find out spares an ordered feed the shuffle of all its columns.
     """
-    pieces = feed.select(F.spark_partition_id().alias("task"), "file_hour").distinct()
+    placed = feed.select(F.spark_partition_id().alias("task"), "file_hour")
+    pieces = placed.groupBy("task", "file_hour").count()
     counts = F.count("*"), F.approx_count_distinct("task"), F.approx_count_distinct("file_hour")
-    files, tasks, hours = pieces.agg(*counts).first()
+    files, tasks, hours, rows = pieces.agg(*counts, F.zeroifnull(F.sum("count"))).first()
     cores = feed.sparkSession.sparkContext.defaultParallelism
-    return 2 * tasks >= cores and files <= 2 * (tasks + hours)
+    return 2 * tasks >= cores and files <= max(2 * (tasks + hours), rows // MIN_ROWS_PER_FILE)
