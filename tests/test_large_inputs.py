@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.building import cancel, frame, mapping, sale, setting, values
 from tillhouse.jobs import bronze, silver
 from tillhouse.jobs.silver import MergeReport
+from tillhouse.operators.joins import id_bitmaps, with_id_in
 from tillhouse.session import ROWS_PER_TASK_SETTING, bounded_tasks
 from tillhouse.sources.storage import unique_name
 
@@ -86,3 +87,18 @@ def test_a_feed_that_gives_large_files_is_loaded_without_a_shuffle(spark, house)
     with patch.object(house.bronze, "regroup", wraps=house.bronze.regroup) as regroup:
         loaded = bronze.load_feed(house.bronze, feed.withColumns(fields).drop("id"))
     assert (loaded.rows, len(loaded.partitions), regroup.called) == (rows, hours, False)
+
+
+def test_a_rebuild_of_a_few_days_shuffles_once_into_enough_tasks(spark, house, stores):
+    raw = frame(spark, SALES)
+    with patch.object(house.silver, "regroup", wraps=house.silver.regroup) as regroup:
+        assert most_tasks(spark, lambda: silver.rebuild(house.silver, raw, stores)) >= TASKS
+    assert not regroup.called
+    assert values(house.silver.read()) == values(raw)
+
+
+@pytest.mark.usefixtures("either_join")
+def test_a_set_of_bitmaps_selects_exactly_its_ids(spark):
+    wanted = [-(2**63), -64, -1, 0, 63, 64, 2**63 - 1]
+    rows = frame(spark, map(sale, [*wanted, -65, -2, 1, 62, 127, 2**40]))
+    assert values(with_id_in(rows, id_bitmaps(frame(spark, map(sale, wanted * 2))))) == wanted

@@ -14,6 +14,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.clock import date_of
 from tillhouse.functions.metrics import is_cancel
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.operators.cleaning import (
@@ -127,7 +128,10 @@ def merge_new_loads(
 
 def rebuild(silver: VersionedTable, raw: DataFrame, stores: DataFrame) -> Snapshot:
     """Replace the table by what ``raw`` gives from scratch, so that corrections take effect."""
-    return silver.replace(silver.regroup(fold_cancels(clean_rows(raw, stores))))
+    count, days = raw.agg(F.count("*"), F.count_distinct(date_of("event_ts"))).first()
+    rows = fold_cancels(clean_rows(raw, stores))
+    with bounded_tasks(raw.sparkSession, rows=count):
+        return silver.replace(silver.regroup(rows) if days > MAX_DAYS_UNGROUPED else rows)
 
 
 def rebuild_from_bronze(house: Lakehouse) -> Snapshot:
@@ -136,7 +140,8 @@ def rebuild_from_bronze(house: Lakehouse) -> Snapshot:
     raw = house.bronze.read_partitions(current.partitions)
     rebuilt = rebuild(house.silver, raw, stores)
     ledger, entries = house.cancel_ledger, _ledger_entries(clean_rows(raw, stores, CANCEL_COLUMNS))
-    ledger.replace(ledger.regroup(entries), bronze_version=current.version)
+    with bounded_tasks(house.spark, rows=current.rows):
+        ledger.replace(ledger.regroup(entries), bronze_version=current.version)
     return rebuilt
 
 

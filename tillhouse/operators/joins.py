@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.bitmaps import id_bit, id_block, ids_seen
+
 # The rows of one key are spread over at most this many groups, a power of two.
 SALTS = 1024
 
@@ -19,6 +21,18 @@ def with_store(rows: DataFrame, stores: DataFrame, *attributes: str) -> DataFram
     return rows.join(stores.select("store_id", *attributes), "store_id")
 
 
+def id_bitmaps(rows: DataFrame) -> DataFrame:
+    """The set of the rows' ``event_id``, in at most as many rows and for neighbours far fewer."""
+    blocks = rows.groupBy(id_block("event_id").alias("block"))
+    return blocks.agg(ids_seen("event_id").alias("bitmap"))
+
+
+def with_id_in(rows: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """The rows whose ``event_id`` is in a set made by ``id_bitmaps``."""
+    is_set = F.col("bitmap").bitwiseAND(id_bit("event_id")) != 0
+    return rows.join(bitmaps, (id_block("event_id") == F.col("block")) & is_set, "left_semi")
+
+
 def salt(unique_id: str) -> Column:
     """A repeatable number below ``SALTS`` that splits any large group of distinct ids evenly."""
     return F.hash(F.shiftright(unique_id, _NEIGHBOUR_BITS)).bitwiseAND(SALTS - 1)

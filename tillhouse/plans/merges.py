@@ -11,12 +11,13 @@ from tillhouse.jobs.acceptance import accept
 from tillhouse.jobs.dimensions import replace_dimensions
 from tillhouse.jobs.read_audit import audit_reads
 from tillhouse.operators.cleaning import apply_corrections, corrected_ids
+from tillhouse.operators.joins import id_bitmaps, with_id_in
 from tillhouse.operators.quality import acceptance_checks
 from tillhouse.operators.reconciliation import control_totals, side_by_side, silver_changes, stacked
 from tillhouse.plans.inputs import LAST_DAY, Inputs, open_inputs
 from tillhouse.plans.shared_sql import BEFORE_LAST_DAY, CORRECTED, SILVER, SOURCE, cleaning
 from tillhouse.plans.workspace import Workspace
-from tillhouse.session import cached, checkpoint
+from tillhouse.session import bounded_tasks, cached, checkpoint
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,10 +120,11 @@ def silver_rebuild_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, table = open_inputs(spark, data_dir), Workspace(spark).silver
     old = silver.rebuild(table, inputs.raw, inputs.stores)
     new = silver.rebuild(table, _corrected(inputs), inputs.stores)
+    ids = id_bitmaps(corrected_ids(inputs.raw, inputs.table("till_corrections")))
     # Once these ids are cached their size is known, and Spark need not shuffle silver if few.
-    with cached(corrected_ids(inputs.raw, inputs.table("till_corrections"))) as ids:
+    with bounded_tasks(spark, rows=max(old.rows, new.rows)), cached(ids):
         ids.count()
-        sides = (table.read(side.version).join(ids, "event_id", "left_semi") for side in (old, new))
+        sides = (with_id_in(table.read(side.version), ids) for side in (old, new))
         return checkpoint(silver_changes(*sides))
 
 
