@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.building import cancel, frame, mapping, sale, setting, values
 from tillhouse.jobs import bronze, silver
 from tillhouse.jobs.silver import MergeReport
+from tillhouse.operators.cleaning import apply_corrections
 from tillhouse.operators.joins import id_bitmaps, with_id_in
 from tillhouse.session import ROWS_PER_TASK_SETTING, bounded_tasks
 from tillhouse.sources.storage import unique_name
@@ -102,3 +103,15 @@ def test_a_set_of_bitmaps_selects_exactly_its_ids(spark):
     wanted = [-(2**63), -64, -1, 0, 63, 64, 2**63 - 1]
     rows = frame(spark, map(sale, [*wanted, -65, -2, 1, 62, 127, 2**40]))
     assert values(with_id_in(rows, id_bitmaps(frame(spark, map(sale, wanted * 2))))) == wanted
+
+
+def test_merging_corrections_skips_other_files_but_no_first_copy(spark, house, stores):
+    raw = frame(spark, [sale(1, at=1), sale(2, at=2), sale(3, at=3), sale(4, at=4)])
+    silver.merge(house.silver, raw, stores)
+    # The first copy of operation 2 is a sale, so its later copy cancels nothing.
+    corrections = frame(spark, [cancel(2, of=1, at=4), cancel(6, of=3, at=4), sale(5, at=4)])
+    with cleaned_ids() as ids:
+        silver.merge(house.silver, apply_corrections(raw, corrections), stores)
+    assert ids == [2, 2, 5, 6]
+    flags = mapping(house.silver.read(), "event_id", "is_cancelled")
+    assert flags == {1: False, 2: False, 3: True, 4: False, 5: False}
