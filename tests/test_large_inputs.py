@@ -1,13 +1,15 @@
 """A larger input gets more tasks, and rows that cannot change a table are not shuffled again."""
 
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.building import cancel, frame, mapping, sale, setting, values
-from tillhouse.jobs import bronze, silver
+from tillhouse.jobs import bronze, silver, upkeep
 from tillhouse.jobs.silver import MergeReport
 from tillhouse.operators.cleaning import apply_corrections
 from tillhouse.operators.joins import id_bitmaps, with_id_in
@@ -115,3 +117,12 @@ def test_merging_corrections_skips_other_files_but_no_first_copy(spark, house, s
     assert ids == [2, 2, 5, 6]
     flags = mapping(house.silver.read(), "event_id", "is_cancelled")
     assert flags == {1: False, 2: False, 3: True, 4: False, 5: False}
+
+
+def test_compaction_sorts_in_enough_tasks(spark, house, stores):
+    silver.rebuild(house.silver, frame(spark, SALES), stores)
+    assert most_tasks(spark, lambda: upkeep.compact(house.silver)) >= TASKS
+    assert values(house.silver.read()) == list(range(len(SALES)))
+    (folder,) = house.silver.paths(house.silver.snapshot().partitions)
+    files = [pq.read_table(file)["event_id"].to_pylist() for file in Path(folder).glob("*.parquet")]
+    assert [number for file in sorted(files) for number in file] == list(range(len(SALES)))

@@ -84,7 +84,7 @@ def merge_increment(
     """
     silver, ledger = house.silver, house.cancel_ledger
     base, ledger_base = silver.snapshot(), ledger.snapshot()
-    with cached(clean_rows(batch, stores)) as clean:
+    with _sized_for(silver, base, batch, batch.count()), cached(clean_rows(batch, stores)) as clean:
         spread = IdSpread.of(touched_ids(clean))
         stored = _stored_near(silver, base, spread)
         noted = ledger.read_partitions(ledger_base.only(spread.buckets)).where(spread.covers())

@@ -9,6 +9,7 @@ import logging
 from dataclasses import replace
 from datetime import date
 
+from tillhouse.session import bounded_tasks
 from tillhouse.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -25,7 +26,8 @@ def compact(silver: VersionedTable, before: date = date.max) -> list[str]:
     scattered = [p for p in base.partitions if not p.compacted and p.value < before.isoformat()]
     if scattered:
         rows = silver.read_partitions(scattered).repartitionByRange(*_ORDER)
-        staged = silver.stage(rows.sortWithinPartitions(*_ORDER))
+        with bounded_tasks(silver.spark, rows=sum(day.rows for day in scattered)):
+            staged = silver.stage(rows.sortWithinPartitions(*_ORDER))
         compacted = base.overwritten(replace(day, compacted=True) for day in staged)
         version = silver.commit(base, "compact", compacted).version
         log.info("silver version %d: %d days compacted", version, len(scattered))
