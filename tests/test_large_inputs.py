@@ -15,6 +15,7 @@ from tillhouse.operators.cleaning import apply_corrections
 from tillhouse.operators.joins import id_bitmaps, with_id_in
 from tillhouse.session import ROWS_PER_TASK_SETTING, bounded_tasks
 from tillhouse.sources.storage import unique_name
+from tillhouse.streaming.dedup import Deduplicator
 
 SALES = [sale(number, at=number % 20) for number in range(60)]
 ROWS_PER_TASK = 3
@@ -126,3 +127,9 @@ def test_compaction_sorts_in_enough_tasks(spark, house, stores):
     (folder,) = house.silver.paths(house.silver.snapshot().partitions)
     files = [pq.read_table(file)["event_id"].to_pylist() for file in Path(folder).glob("*.parquet")]
     assert [number for file in sorted(files) for number in file] == list(range(len(SALES)))
+
+
+def test_a_large_batch_is_deduplicated_in_enough_tasks(spark, house):
+    job = Deduplicator(house)
+    assert most_tasks(spark, lambda: job(frame(spark, SALES + SALES[:3]), "first")) >= TASKS
+    assert values(job.operations.read()) == list(range(len(SALES)))

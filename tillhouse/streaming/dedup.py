@@ -15,7 +15,7 @@ from tillhouse.lakehouse import Lakehouse
 from tillhouse.operators.cleaning import first_copies
 from tillhouse.operators.id_spread import IdSpread
 from tillhouse.schemas import FEED, TILL_FILE, schema_of
-from tillhouse.session import cached, concurrently
+from tillhouse.session import bounded_tasks, cached, concurrently
 from tillhouse.streaming.state import IdLog, Output, State
 
 HORIZON_HOURS = 5
@@ -45,7 +45,9 @@ class Deduplicator:
     def __call__(self, batch: DataFrame, label: str) -> None:
         """Handle one batch. A row without an id or a time cannot be placed and is set aside too."""
         in_time = (F.col("file_hour") <= self._deadline) & F.col("event_id").isNotNull()
-        with cached(batch):
+        sessions = batch.sparkSession, self.recent_ids.table.spark
+        remembered = self.recent_ids.before(label).rows
+        with cached(batch), bounded_tasks(*sessions, rows=batch.count() + remembered):
             concurrently(
                 batch.sparkSession,
                 lambda: self._pass_on(batch.where(in_time), label),
