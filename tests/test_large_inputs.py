@@ -6,6 +6,7 @@ from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.building import cancel, frame, mapping, sale, setting, values
@@ -16,6 +17,7 @@ from tillhouse.operators.joins import id_bitmaps, with_id_in
 from tillhouse.session import ROWS_PER_TASK_SETTING, bounded_tasks
 from tillhouse.sources.storage import unique_name
 from tillhouse.streaming.dedup import Deduplicator
+from tillhouse.streaming.replay import replay_feed
 
 SALES = [sale(number, at=number % 20) for number in range(60)]
 ROWS_PER_TASK = 3
@@ -133,3 +135,18 @@ def test_a_large_batch_is_deduplicated_in_enough_tasks(spark, house):
     job = Deduplicator(house)
     assert most_tasks(spark, lambda: job(frame(spark, SALES + SALES[:3]), "first")) >= TASKS
     assert values(job.operations.read()) == list(range(len(SALES)))
+
+
+def test_a_replay_writes_its_drops_without_sorting_in_any_session(spark, tmp_path):
+    open_files, allowed = "spark.sql.maxConcurrentOutputFileWriters", []
+    parquet = DataFrameWriter.parquet
+
+    def noting(*arguments, **options):
+        allowed.append(int(spark.conf.get(open_files)))
+        parquet(*arguments, **options)
+
+    with setting(spark, open_files, "0"), patch.object(DataFrameWriter, "parquet", noting):
+        inboxes = list(replay_feed(frame(spark, SALES), str(tmp_path / "replay")))
+        assert spark.conf.get(open_files) == "0"
+    assert min(allowed) > len(inboxes) == 3
+    assert values(spark.read.parquet(inboxes[-1])) == list(range(len(SALES)))
