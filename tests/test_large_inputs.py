@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.building import cancel, frame, mapping, sale, setting, values
-from tillhouse.jobs import bronze, silver, upkeep
+from tillhouse.jobs import bronze, marts, silver, upkeep
 from tillhouse.jobs.silver import MergeReport
 from tillhouse.operators.cleaning import apply_corrections
 from tillhouse.operators.joins import id_bitmaps, with_id_in
@@ -150,3 +150,9 @@ def test_a_replay_writes_its_drops_without_sorting_in_any_session(spark, tmp_pat
         assert spark.conf.get(open_files) == "0"
     assert min(allowed) > len(inboxes) == 3
     assert values(spark.read.parquet(inboxes[-1])) == list(range(len(SALES)))
+
+
+def test_large_days_are_restated_in_enough_tasks(spark, house, stores):
+    silver.rebuild(house.silver, frame(spark, SALES), stores)
+    assert most_tasks(spark, lambda: marts.refresh_daily_revenue(house, stores)) >= TASKS
+    assert values(house.reporting.read(marts.DAILY_REVENUE), "receipts") == [len(SALES)]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.lakehouse import Lakehouse
 from tillhouse.operators import marts
 from tillhouse.operators.reconciliation import mart_agreement
-from tillhouse.session import concurrently
+from tillhouse.session import bounded_tasks, concurrently
 
 log = logging.getLogger(__name__)
 
@@ -75,6 +75,7 @@ def refresh_daily_revenue(house: Lakehouse, stores: DataFrame) -> Refresh:
     if still_valid:
         unchanged = ~F.col("event_date").cast("string").isin(days)
         mart = mart.unionByName(house.reporting.read(DAILY_REVENUE).where(unchanged))
-    written = house.reporting.replace(DAILY_REVENUE, mart)
+    with bounded_tasks(house.spark, rows=sum(day.rows for day in current.only(days))):
+        written = house.reporting.replace(DAILY_REVENUE, mart)
     refreshes.commit(last, "refresh", silver_version=current.version, regions=regions)
     return Refresh(sorted(days), written)
