@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.building import cancel, frame, mapping, sale, setting, values
 from tillhouse.jobs import bronze, marts, silver, upkeep
 from tillhouse.jobs.silver import MergeReport
+from tillhouse.operators import profiles
 from tillhouse.operators.cleaning import apply_corrections
 from tillhouse.operators.joins import id_bitmaps, with_id_in
 from tillhouse.session import ROWS_PER_TASK_SETTING, bounded_tasks
@@ -156,3 +157,12 @@ def test_large_days_are_restated_in_enough_tasks(spark, house, stores):
     silver.rebuild(house.silver, frame(spark, SALES), stores)
     assert most_tasks(spark, lambda: marts.refresh_daily_revenue(house, stores)) >= TASKS
     assert values(house.reporting.read(marts.DAILY_REVENUE), "receipts") == [len(SALES)]
+
+
+def test_resent_operations_are_found_in_enough_tasks(spark):
+    raw = frame(spark, [*SALES, SALES[1], SALES[2], sale(2, at=2, file=3)])
+
+    def find():
+        assert mapping(profiles.resent_operations(raw), "event_id", "copies") == {2: 3}
+
+    assert most_tasks(spark, find) >= TASKS

@@ -7,6 +7,7 @@ from tillhouse.functions.bitmaps import id_block, ids_seen
 from tillhouse.functions.metrics import late_hours
 from tillhouse.functions.money import percent
 from tillhouse.operators.cleaning import DEFECTS, with_defects
+from tillhouse.session import bounded_tasks, checkpoint
 from tillhouse.sources.csv_files import till_file_name
 
 
@@ -51,8 +52,11 @@ def duplicates(raw: DataFrame) -> DataFrame:
 
 
 def resent_operations(raw: DataFrame) -> DataFrame:
-    """The operations that came in more than one hourly file."""
-    return (
+    """The operations that came in more than one hourly file.
+
+    There are nearly as many groups as rows, so they are computed at once, in tasks of bounded size.
+    """
+    resent = (
         raw.where(F.col("event_id").isNotNull())
         .groupBy("event_id")
         .agg(
@@ -63,6 +67,8 @@ def resent_operations(raw: DataFrame) -> DataFrame:
         )
         .where(F.col("file_count") > 1)
     )
+    with bounded_tasks(raw.sparkSession, rows=raw.count()):
+        return checkpoint(resent)
 
 
 def lateness(raw: DataFrame) -> DataFrame:
