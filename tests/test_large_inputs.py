@@ -166,3 +166,9 @@ def test_resent_operations_are_found_in_enough_tasks(spark):
         assert mapping(profiles.resent_operations(raw), "event_id", "copies") == {2: 3}
 
     assert most_tasks(spark, find) >= TASKS
+
+
+def test_a_large_increment_is_merged_in_enough_tasks(spark, house, stores):
+    batch = frame(spark, [*SALES, cancel(100, of=1)])
+    assert most_tasks(spark, lambda: silver.merge_increment(house, batch, stores)) >= TASKS
+    assert (house.silver.snapshot().rows, house.silver.snapshot().flagged) == (len(SALES), 1)
