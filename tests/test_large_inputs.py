@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.building import cancel, frame, mapping, sale, setting, values
 from tillhouse.jobs import bronze, marts, silver, upkeep
+from tillhouse.jobs.dimensions import replace_dimensions
 from tillhouse.jobs.silver import MergeReport
 from tillhouse.operators import profiles
 from tillhouse.operators.cleaning import apply_corrections
@@ -172,3 +173,10 @@ def test_a_large_increment_is_merged_in_enough_tasks(spark, house, stores):
     batch = frame(spark, [*SALES, cancel(100, of=1)])
     assert most_tasks(spark, lambda: silver.merge_increment(house, batch, stores)) >= TASKS
     assert (house.silver.snapshot().rows, house.silver.snapshot().flagged) == (len(SALES), 1)
+
+
+def test_a_mart_of_a_large_table_is_computed_in_enough_tasks(spark, house, stores):
+    replace_dimensions(house, stores=stores)
+    silver.rebuild(house.silver, frame(spark, SALES), stores)
+    assert most_tasks(spark, lambda: marts.publish_mart(house, marts.AVERAGE_CHECK)) >= TASKS
+    assert values(house.reporting.read(marts.AVERAGE_CHECK), "receipts") == [len(SALES)]

@@ -40,8 +40,10 @@ class Refresh:
 def publish_mart(house: Lakehouse, name: str, silver_version: int | None = None) -> int:
     """Compute one of the ``MARTS`` in full and replace its rows; return how many were written."""
     operator, dimensions = MARTS[name]
-    mart = operator(house.silver.read(silver_version), *map(house.dimension, dimensions))
-    return house.reporting.replace(name, mart)
+    source = house.silver.snapshot(silver_version)
+    mart = operator(house.silver.read(source.version), *map(house.dimension, dimensions))
+    with bounded_tasks(house.spark, rows=source.rows):
+        return house.reporting.replace(name, mart)
 
 
 def publish_and_reconcile(house: Lakehouse) -> tuple[dict[str, int], DataFrame]:
