@@ -180,3 +180,11 @@ def test_a_mart_of_a_large_table_is_computed_in_enough_tasks(spark, house, store
     silver.rebuild(house.silver, frame(spark, SALES), stores)
     assert most_tasks(spark, lambda: marts.publish_mart(house, marts.AVERAGE_CHECK)) >= TASKS
     assert values(house.reporting.read(marts.AVERAGE_CHECK), "receipts") == [len(SALES)]
+
+
+def test_a_first_merge_has_enough_tasks_and_its_files_are_all_listed(spark, house, stores):
+    raw = frame(spark, SALES)
+    assert most_tasks(spark, lambda: silver.merge(house.silver, raw, stores)) >= TASKS
+    sizes = [file.stat().st_size for file in Path(house.root).glob("*/data/**/*.parquet")]
+    (day,) = house.silver.partitions().collect()
+    assert day[1:] == (len(SALES), len(sizes), sum(sizes))
