@@ -13,7 +13,7 @@ from tests.building import cancel, frame, mapping, sale, setting, values
 from tillhouse.jobs import bronze, marts, silver, upkeep
 from tillhouse.jobs.dimensions import replace_dimensions
 from tillhouse.jobs.silver import MergeReport
-from tillhouse.operators import profiles
+from tillhouse.operators import joins, profiles
 from tillhouse.operators.cleaning import apply_corrections
 from tillhouse.operators.joins import id_bitmaps, with_id_in
 from tillhouse.session import ROWS_PER_TASK_SETTING, bounded_tasks
@@ -50,6 +50,25 @@ def cleaned_ids():
     ids += values(clean_rows.call_args.args[0])
 
 
+@contextmanager
+def stored_ids_read(spark):
+    """A count of the stored ids that the block's merges take from the table's files."""
+    reads, stored_near = spark.sparkContext.accumulator(0), silver._stored_near
+
+    @F.udf("boolean")
+    def counted(event_id):
+        reads.add(1)
+        return True
+
+    def counting(*arguments):
+        return stored_near(*arguments).where(counted("event_id"))
+
+    with patch.object(silver, "_stored_near", counting):
+        # Spark would copy the counting filter to the other side of each join.
+        with setting(spark, "spark.sql.constraintPropagation.enabled", "false"):
+            yield reads
+
+
 def test_a_merge_cleans_only_new_files_and_cancels(spark, house, stores):
     early = [sale(1, at=1), sale(2, at=1), cancel(3, of=5, at=1), sale(4, at=1, product_id=None)]
     silver.merge(house.silver, frame(spark, early), stores)
@@ -87,6 +106,23 @@ def test_only_stored_days_that_gain_a_flag_are_joined_to_the_cancels(spark, hous
     assert report == MergeReport(inserted=1, flagged=1, total_rows=3, total_cancelled=1)
 
 
+@pytest.mark.usefixtures("either_join")
+def test_rows_that_no_cancel_names_pass_the_join_in_their_day(spark, house, stores):
+    silver.merge(house.silver, frame(spark, SALES), stores)
+    with patch.object(silver, "flag_cancelled", wraps=silver.flag_cancelled) as flag:
+        report = silver.merge(house.silver, frame(spark, [cancel(100, of=7)]), stores)
+    assert values(flag.call_args.args[0]) == [7]
+    assert report == MergeReport(inserted=0, flagged=1, total_rows=60, total_cancelled=1)
+
+
+def test_a_crowded_sieve_loses_no_row_and_flags_no_other(spark, house, stores):
+    silver.merge(house.silver, frame(spark, [*SALES, cancel(100, of=3)]), stores)
+    with patch.object(joins, "SIEVE_SLOTS", 4):
+        silver.merge(house.silver, frame(spark, [cancel(101, of=7), cancel(102, of=8)]), stores)
+    flags = mapping(house.silver.read(), "event_id", "is_cancelled")
+    assert flags == {number: number in (3, 7, 8) for number in range(len(SALES))}
+
+
 def test_a_feed_that_gives_large_files_is_loaded_without_a_shuffle(spark, house):
     tasks, hours = max(4, spark.sparkContext.defaultParallelism), 5
     rows = tasks * hours * 25_000
@@ -188,3 +224,15 @@ def test_a_first_merge_has_enough_tasks_and_its_files_are_all_listed(spark, hous
     sizes = [file.stat().st_size for file in Path(house.root).glob("*/data/**/*.parquet")]
     (day,) = house.silver.partitions().collect()
     assert day[1:] == (len(SALES), len(sizes), sum(sizes))
+
+
+@pytest.mark.usefixtures("either_join")
+def test_the_joins_of_a_merge_share_one_pass_over_the_stored_ids(spark, house, stores):
+    raw = frame(spark, SALES)
+    silver.merge(house.silver, raw, stores)
+    corrections = frame(spark, [sale(-1, at=4), cancel(100, of=0, at=4)])
+    with stored_ids_read(spark) as reads:
+        report = silver.merge(house.silver, apply_corrections(raw, corrections), stores)
+    assert report == MergeReport(inserted=1, flagged=1, total_rows=61, total_cancelled=1)
+    # The other pass finds the files that are already merged.
+    assert reads.value == 2 * len(SALES)

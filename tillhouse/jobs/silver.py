@@ -2,13 +2,13 @@
 
 The first write of an operation wins; later a merge only ever raises its flag. A merge sizes its
 tasks by a count of its batch, cleans it with one shuffle by ``event_id``, and keeps it so while it
-looks up the stored ids in the batch's ranges. Only the dates that gain a row or a flag are
-rewritten, and they become visible together.
+looks up the stored ids in the batch's ranges, which are shuffled once as well. Only the dates that
+gain a row or a flag are rewritten, and they become visible together.
 """
 
 import logging
 from collections.abc import Set
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -28,6 +28,7 @@ from tillhouse.operators.cleaning import (
     without_merged_files,
 )
 from tillhouse.operators.id_spread import IdSpread, id_bucket
+from tillhouse.operators.joins import sift
 from tillhouse.session import bounded_tasks, cached
 from tillhouse.sources.versioned import Partition, Snapshot, VersionedTable
 
@@ -66,11 +67,10 @@ def merge(
         if base.rows and "file_hour" in raw.columns:
             raw = without_merged_files(raw, stores, _stored_near(silver, base, offered))
         with cached(clean_rows(raw, stores)) as clean:
-            spread = IdSpread.of(touched_ids(clean))
-            stored = _stored_near(silver, base, spread)
-            new = clean.join(stored, "event_id", "left_anti")
-            cancelled = cancelled_ids(clean).where(F.lit(apply_cancels))
-            return _write(silver, base, stored, new, cancelled, offered.count)
+            with _stored_by_id(silver, base, IdSpread.of(touched_ids(clean))) as stored:
+                new = clean.join(stored, "event_id", "left_anti")
+                cancelled = cancelled_ids(clean).where(F.lit(apply_cancels))
+                return _write(silver, base, stored, new, cancelled, offered.count)
 
 
 def merge_increment(
@@ -159,6 +159,16 @@ def _stored_near(silver: VersionedTable, base: Snapshot, spread: IdSpread) -> Da
     return rows.select("event_id", "event_date", "is_cancelled")
 
 
+def _stored_by_id(
+    silver: VersionedTable, base: Snapshot, spread: IdSpread
+) -> AbstractContextManager[DataFrame]:
+    """``_stored_near``, kept partitioned and sorted like clean rows, for all joins of a merge."""
+    rows = _stored_near(silver, base, spread)
+    if not (base.rows and spread.count):
+        return nullcontext(rows)
+    return cached(rows.repartition("event_id").sortWithinPartitions("event_id"))
+
+
 def _ledger_entries(clean: DataFrame) -> DataFrame:
     """The id of each cancel, and with ``is_cancelled`` each id that one names."""
     ids = F.posexplode(F.array("event_id", "ref_event_id")).alias("place", "event_id")
@@ -192,6 +202,7 @@ def _write(
     """Rewrite the dates that gain ``new`` rows or ``cancelled`` ids, and commit them.
 
     The writing tasks also look up the stored ids, so their number goes by all ``offered`` rows.
+    Stored rows that cannot gain a flag are copied past the join, and so are never shuffled.
     """
     inserts = unflagged_silver(new)
     hits = stored.where("NOT is_cancelled").join(cancelled, "event_id", "left_semi")
@@ -204,7 +215,8 @@ def _write(
         if len(days) > MAX_DAYS_UNGROUPED:
             rows = silver.regroup(rows)
         if to_flag := base.only(day for day, hit in days.items() if hit):
-            rows = rows.unionByName(flag_cancelled(silver.read_partitions(to_flag), hits))
+            caught, rest = sift(silver.read_partitions(to_flag), hits)
+            rows = rows.unionByName(flag_cancelled(caught, hits)).unionByName(rest)
         if to_copy := base.only(day for day, hit in days.items() if not hit):
             rows = rows.unionByName(silver.read_partitions(to_copy))
         with _sized_for(silver, base, rows, sum(day.rows for day in to_flag)):

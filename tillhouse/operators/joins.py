@@ -11,6 +11,9 @@ SALTS = 1024
 # Runs of 2**8 neighbouring ids share a salt, so an ordinary receipt stays one group.
 _NEIGHBOUR_BITS = 8
 
+# However many ids a sieve holds, its slots make at most about a million bitmaps.
+SIEVE_SLOTS = 2**26
+
 
 def with_store(rows: DataFrame, stores: DataFrame, *attributes: str) -> DataFrame:
     """Rows of listed stores, with some of the store's attributes.
@@ -29,8 +32,21 @@ def id_bitmaps(rows: DataFrame) -> DataFrame:
 
 def with_id_in(rows: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """The rows whose ``event_id`` is in a set made by ``id_bitmaps``."""
-    is_set = F.col("bitmap").bitwiseAND(id_bit("event_id")) != 0
-    return rows.join(bitmaps, (id_block("event_id") == F.col("block")) & is_set, "left_semi")
+    return rows.join(bitmaps, _is_set("event_id"), "left_semi")
+
+
+def sift(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows, unshuffled, into those whose ``event_id`` may be among ``ids``, and the rest.
+
+    The ids are hashed into a sieve of bounded size, which is broadcast. Each million ids make it
+    catch about 1.5 % of the other rows too, so the first part still needs an exact join.
+    """
+    slot = F.pmod(F.xxhash64("event_id"), F.lit(SIEVE_SLOTS)).alias("slot")
+    blocks = ids.select(slot).groupBy(id_block("slot").alias("block"))
+    sieve = F.broadcast(blocks.agg(ids_seen("slot").alias("bitmap")))
+    slotted = rows.select("*", slot)
+    caught, rest = (slotted.join(sieve, _is_set("slot"), how) for how in ("left_semi", "left_anti"))
+    return caught.drop("slot"), rest.drop("slot")
 
 
 def salt(unique_id: str) -> Column:
@@ -47,3 +63,8 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, unique_id: str)
     salted = rows.withColumn("salt", salt(unique_id))
     asked_for = salted.select(key, "salt").distinct().join(lookup, key)
     return salted.join(asked_for, [key, "salt"], "left").drop("salt")
+
+
+def _is_set(name: str) -> Column:
+    """The condition that joins a number to the ``block`` and ``bitmap`` that hold it."""
+    return (id_block(name) == F.col("block")) & (F.col("bitmap").bitwiseAND(id_bit(name)) != 0)
