@@ -236,3 +236,21 @@ def test_the_joins_of_a_merge_share_one_pass_over_the_stored_ids(spark, house, s
     assert report == MergeReport(inserted=1, flagged=1, total_rows=61, total_cancelled=1)
     # The other pass finds the files that are already merged.
     assert reads.value == 2 * len(SALES)
+
+
+def test_a_repeated_increment_cleans_only_cancels_and_reads_stored_ids_once(spark, house, stores):
+    batch = frame(spark, [*SALES, cancel(100, of=1), cancel(101, of=70)])
+    silver.merge_increment(house, batch, stores)
+    before = house.silver.snapshot()
+    with stored_ids_read(spark) as reads, cleaned_ids() as ids:
+        assert silver.merge_increment(house, batch, stores) == MergeReport(0, 0, len(SALES), 1)
+    assert (ids, reads.value) == ([100, 101], len(SALES))
+    assert house.silver.snapshot().partitions == before.partitions
+    assert values(house.cancel_ledger.read()) == [1, 70, 100, 101]
+
+
+def test_a_waiting_cancel_reaches_a_sale_in_a_file_that_is_skipped(spark, house, stores):
+    silver.merge_increment(house, frame(spark, [cancel(9, of=1)]), stores)
+    late = frame(spark, [sale(1, file=12)])
+    silver.merge(house.silver, late, stores)
+    assert silver.merge_increment(house, late, stores) == MergeReport(0, 1, 1, 1)

@@ -64,8 +64,7 @@ def merge(
     """
     base, offered = silver.snapshot(), IdSpread.of(raw)
     with _sized_for(silver, base, raw, offered.count):
-        if base.rows and "file_hour" in raw.columns:
-            raw = without_merged_files(raw, stores, _stored_near(silver, base, offered))
+        raw = _unmerged(base, raw, stores, _stored_near(silver, base, offered))
         with cached(clean_rows(raw, stores)) as clean:
             with _stored_by_id(silver, base, IdSpread.of(touched_ids(clean))) as stored:
                 new = clean.join(stored, "event_id", "left_anti")
@@ -80,16 +79,22 @@ def merge_increment(
 
     A ledger remembers every cancel, so that one which overtakes its sale takes effect when the
     sale comes, and a resent one counts as a copy. The ledger commits last: after a stop in
-    between, the same batch adds nothing to silver and completes the ledger.
+    between, the same batch adds nothing to silver and completes the ledger. As in ``merge``, a file
+    with nothing to insert gives only its cancels.
     """
     silver, ledger = house.silver, house.cancel_ledger
     base, ledger_base = silver.snapshot(), ledger.snapshot()
-    with _sized_for(silver, base, batch, batch.count()), cached(clean_rows(batch, stores)) as clean:
-        spread = IdSpread.of(touched_ids(clean))
-        stored = _stored_near(silver, base, spread)
-        noted = ledger.read_partitions(ledger_base.only(spread.buckets)).where(spread.covers())
-        known = stored.select("event_id").union(noted.where("NOT is_cancelled").select("event_id"))
-        new = clean.join(known, "event_id", "left_anti")
+    spread = IdSpread.of(touched_ids(batch))
+    noted = ledger.read_partitions(ledger_base.only(spread.buckets)).where(spread.covers())
+    with (
+        _sized_for(silver, base, batch, spread.count),
+        _stored_by_id(silver, base, spread) as stored,
+        cached(clean_rows(_unmerged(base, batch, stores, stored), stores)) as clean,
+    ):
+        # Spark plans the joins by the partitioning of these rows only once they are computed.
+        clean.count()
+        new = clean.join(stored, "event_id", "left_anti")
+        new = new.join(noted.where("NOT is_cancelled"), "event_id", "left_anti")
         with cached(_ledger_entries(new)) as entries:
             cancelled = entries.union(noted).where("is_cancelled").select("event_id").distinct()
             report = _write(silver, base, stored, new, cancelled, spread.count, **summary)
@@ -169,6 +174,13 @@ def _stored_by_id(
     return cached(rows.repartition("event_id").sortWithinPartitions("event_id"))
 
 
+def _unmerged(base: Snapshot, raw: DataFrame, stores: DataFrame, stored: DataFrame) -> DataFrame:
+    """``without_merged_files``, if the table holds rows and the feed tells its files apart."""
+    if base.rows and "file_hour" in raw.columns:
+        return without_merged_files(raw, stores, stored)
+    return raw
+
+
 def _ledger_entries(clean: DataFrame) -> DataFrame:
     """The id of each cancel, and with ``is_cancelled`` each id that one names."""
     ids = F.posexplode(F.array("event_id", "ref_event_id")).alias("place", "event_id")
