@@ -254,3 +254,23 @@ def test_a_waiting_cancel_reaches_a_sale_in_a_file_that_is_skipped(spark, house,
     late = frame(spark, [sale(1, file=12)])
     silver.merge(house.silver, late, stores)
     assert silver.merge_increment(house, late, stores) == MergeReport(0, 1, 1, 1)
+
+
+def test_a_tightly_packed_feed_is_split_by_its_rows(spark, house, stores, tmp_path):
+    per_task, copies, path = 400_000, 20_000, tmp_path / "feed.parquet"
+    resent = frame(spark, SALES).toArrow().take(list(range(len(SALES))) * copies)
+    pq.write_table(resent, path, row_group_size=50_000, compression="none")
+    clean_rows, task_rows = silver.clean_rows, []
+
+    def noting(raw, *arguments):
+        task_rows.extend(values(raw.groupBy(F.spark_partition_id()).count(), "count"))
+        return clean_rows(raw, *arguments)
+
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    with setting(spark, ROWS_PER_TASK_SETTING, str(per_task)):
+        with patch.object(silver, "clean_rows", noting):
+            silver.merge(house.silver, spark.read.parquet(str(path)), stores)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split
+    assert sum(task_rows) == len(resent)
+    assert max(task_rows) <= per_task
+    assert values(house.silver.partitions(), "record_count") == [len(SALES)]

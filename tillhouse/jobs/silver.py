@@ -29,7 +29,7 @@ from tillhouse.operators.cleaning import (
 )
 from tillhouse.operators.id_spread import IdSpread, id_bucket
 from tillhouse.operators.joins import sift
-from tillhouse.session import bounded_tasks, cached
+from tillhouse.session import bounded_scan, bounded_tasks, cached
 from tillhouse.sources.versioned import Partition, Snapshot, VersionedTable
 
 log = logging.getLogger(__name__)
@@ -63,7 +63,7 @@ def merge(
     piece, use ``merge_increment``. Of a file with nothing to insert, only the cancels are cleaned.
     """
     base, offered = silver.snapshot(), IdSpread.of(raw)
-    with _sized_for(silver, base, raw, offered.count):
+    with _sized_for(silver, base, raw, offered.count), bounded_scan(raw, offered.count):
         raw = _unmerged(base, raw, stores, _stored_near(silver, base, offered))
         with cached(clean_rows(raw, stores)) as clean:
             with _stored_by_id(silver, base, IdSpread.of(touched_ids(clean))) as stored:
@@ -88,6 +88,7 @@ def merge_increment(
     noted = ledger.read_partitions(ledger_base.only(spread.buckets)).where(spread.covers())
     with (
         _sized_for(silver, base, batch, spread.count),
+        bounded_scan(batch, spread.count),
         _stored_by_id(silver, base, spread) as stored,
         cached(clean_rows(_unmerged(base, batch, stores, stored), stores)) as clean,
     ):
@@ -135,7 +136,7 @@ def rebuild(silver: VersionedTable, raw: DataFrame, stores: DataFrame) -> Snapsh
     """Replace the table by what ``raw`` gives from scratch, so that corrections take effect."""
     count, days = raw.agg(F.count("*"), F.count_distinct(date_of("event_ts"))).first()
     rows = fold_cancels(clean_rows(raw, stores))
-    with bounded_tasks(raw.sparkSession, rows=count):
+    with bounded_tasks(raw.sparkSession, rows=count), bounded_scan(raw, count):
         return silver.replace(silver.regroup(rows) if days > MAX_DAYS_UNGROUPED else rows)
 
 

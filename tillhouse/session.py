@@ -11,6 +11,7 @@ from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -109,6 +110,23 @@ def bounded_tasks(*sessions: SparkSession, rows: int = 0) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def bounded_scan(source: DataFrame, rows: int) -> Iterator[None]:
+    """Shrink the splits for a block, if the ``rows`` of a source are packed unusually tightly.
+
+    Spark splits files by bytes, but a task sorts rows, and copies take hardly any bytes. Of splits
+    that divide the rows equally well, as within a row group all do, the largest is kept.
+    """
+    spark = source.sparkSession
+    per_task, split = _rows_per_task(spark), _bytes(spark.conf.get(_SPLIT_BYTES))
+    fullest = {split: _fullest_task(source, split) if rows > per_task else rows}
+    while fullest[split] > per_task and split > _MIN_SPLIT_BYTES:
+        split = max(split // 2, _MIN_SPLIT_BYTES)
+        fullest[split] = _fullest_task(source, split)
+    with _changed(spark, {_SPLIT_BYTES: min(fullest, key=fullest.get)}):
+        yield
+
+
 def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
     """Let a task write a few partition folders side by side, instead of sorting its rows first."""
     allowed = int(spark.conf.get(_OPEN_FILES)) or DEFAULT_SETTINGS[_OPEN_FILES]
@@ -150,8 +168,19 @@ def _is_too_fine(spark: SparkSession) -> bool:
     return int(spark.conf.get(_PARTITIONS)) > most and spark.conf.get(_MERGE_PARTITIONS) != "false"
 
 
+def _rows_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
+
+
+def _fullest_task(source: DataFrame, split: int) -> int:
+    """The most rows that one task reads with splits of so many bytes."""
+    with _changed(source.sparkSession, {_SPLIT_BYTES: split}):
+        tasks = source.groupBy(F.spark_partition_id()).count()
+        return tasks.agg(F.zeroifnull(F.max("count"))).first()[0]
+
+
 def _task_settings(spark: SparkSession, rows: int) -> dict[str, object]:
-    per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
+    per_task = _rows_per_task(spark)
     split = max(per_task * _STORED_BYTES_PER_ROW, _MIN_SPLIT_BYTES)
     settings = {_SPLIT_BYTES: min(split, _bytes(spark.conf.get(_SPLIT_BYTES)))}
     needed = math.ceil(rows / per_task)
